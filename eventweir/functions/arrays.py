@@ -1,0 +1,16 @@
+"""Lookups in array columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search. Nulls give 0."""
+    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(max_length, 1).bit_length()))))
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(ascending, count + stride) <= value, count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)
