@@ -1,0 +1,121 @@
+"""Iterative computations over links between entities. Each step is checkpointed in the shared folder."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventweir.operators.routing import stack
+from eventweir.storage import materialize
+
+# A contracted graph with at most this many links is finished in one task.
+MAX_FINISHING_LINKS = 500_000
+# A node's outgoing links are divided into parts of about this many.
+LINKS_PER_PART = 200_000
+# Scores of at most this many bytes are sent to the links instead of being shuffled.
+MAX_BROADCAST_BYTES = 16 << 20
+
+
+def connected_components(links: DataFrame, finish_below: int = MAX_FINISHING_LINKS) -> DataFrame:
+    """A ``component`` for each ``node`` of the undirected links ``a``, ``b``: one of the nodes connected to it.
+
+    In each step every node merges into the neighbour, or itself, that draws the lowest hash. That shrinks a
+    graph of any shape by a steady factor, so the steps grow with the logarithm of its size and not with the length
+    of its chains (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    merges = []
+    while True:
+        merges.append(materialize(_lowest_neighbours(links, seed=len(merges))))
+        links = materialize(_contract(links, merges[-1]))
+        remaining = links.count()
+        if remaining <= finish_below:
+            break
+    if remaining:
+        merges.append(links.coalesce(1).mapInArrow(_finish_components, merges[-1].schema))
+    components = merges.pop()
+    for merge in reversed(merges):
+        onward = components.toDF("component", "final")
+        merged = merge.join(onward, "component", "left")
+        components = materialize(merged.select("node", F.coalesce("final", "component").alias("component")))
+    return components
+
+
+def page_rank(nodes: DataFrame, moves: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The ``score`` of each ``node`` after a fixed number of iterations; the scores add up to 1.
+
+    ``moves`` has a row ``source``, ``target`` per move, so repeats add weight. A node without outgoing moves
+    hands its score to all nodes evenly.
+    """
+    links = _weighted_links(nodes, moves).repartition("source", "part").persist()
+    try:
+        own_links = links.where("parts IS NOT NULL")
+        row_bytes = F.octet_length(F.col("source").cast("string")) + 32
+        count, size = own_links.agg(F.count("*"), F.sum(row_bytes * F.col("parts"))).first()
+        if not count:
+            return nodes.withColumn("score", F.lit(0.0))
+        received = own_links.select(F.col("source").alias("node"), "parts", F.lit(0.0).alias("amount"))
+        even_share = 1 / count
+        for _ in range(iterations):
+            scores = received.select(
+                F.col("node").alias("source"),
+                F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
+                ((F.col("amount") + even_share) * damping).alias("score"),
+            )
+            flows = links.join(scores.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash"), ["source", "part"])
+            sums = flows.groupBy(F.col("target").alias("node")).agg(
+                F.expr("max(parts) AS parts"), F.expr("sum(share * score) AS amount")
+            )
+            received = materialize(sums)
+            # Whatever did not travel along a link is handed to all nodes.
+            even_share = (1 - received.agg(F.sum("amount")).first()[0]) / count
+        return received.select("node", (F.col("amount") + even_share).alias("score"))
+    finally:
+        links.unpersist()
+
+
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    drawn = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in "ab"]
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*drawn).alias("lowest"))
+    return ends.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
+
+
+def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct links that remain between merged nodes."""
+    renamed = links.join(merges.toDF("a", "x"), "a").join(merges.toDF("b", "y"), "b")
+    return renamed.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
+
+
+def _finish_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = pa.Table.from_batches(batches)
+    ends = pa.chunked_array([*links["a"].chunks, *links["b"].chunks]).combine_chunks().dictionary_encode()
+    a, b = np.split(ends.indices.to_numpy(), 2)
+    root = np.arange(len(ends.dictionary))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
+
+
+def _weighted_links(nodes: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each link's ``share`` of its source's moves, and the ``part`` of the source's links that it is in.
+
+    Every node also has a link to itself, maybe of share 0. It carries the node's number of ``parts``, and keeps a
+    node that nothing leads to from dropping out of the sums.
+    """
+    rows = stack(moves.withColumn("moves", F.lit(1)), nodes.selectExpr("node AS source", "node AS target", "0 AS moves"))
+    weights = materialize(rows.groupBy("source", "target").agg(F.sum("moves").alias("moves")))
+    sources = weights.groupBy("source").agg(
+        F.sum("moves").alias("outgoing"), F.ceil(F.count("*") / LINKS_PER_PART).cast("int").alias("parts")
+    )
+    return weights.join(sources, "source").selectExpr(
+        "source",
+        "pmod(hash(target), parts) AS part",
+        "target",
+        "moves / greatest(outgoing, 1) AS share",
+        "if(source = target, parts, NULL) AS parts",
+    )
