@@ -1,0 +1,31 @@
+"""Salting for joins of two live feeds."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import asdict
+
+from pyspark.sql import SparkSession
+
+from eventweir.plans.skew import HotKeys, JoinSkew
+from eventweir.sources.feeds import Feed
+from eventweir.streaming.run import StreamRun
+
+# Each partner of a hot key is kept in state once per part, so the parts are few.
+MAX_PARTS = 32
+
+
+def landed_skew(
+    spark: SparkSession, left: tuple[Feed, str], right: tuple[Feed, str], on: Sequence[str], run: StreamRun
+) -> JoinSkew:
+    """The hot keys among what had landed in two feeds' folders when the job first started.
+
+    The answer is kept with the checkpoint: rows in state could not find their partners if the salting changed.
+    """
+
+    def hot_keys(feed: Feed, folder: str) -> HotKeys:
+        found = HotKeys.find(spark.read.schema(feed.schema).parquet(folder).dropna(subset=list(on)), on)
+        return HotKeys(found.hashes, min(found.parts, MAX_PARTS))
+
+    sides = run.remembered(spark, "hot_keys", lambda: [asdict(hot_keys(*side)) for side in (left, right)])
+    return JoinSkew(*(HotKeys(**side) for side in sides))
