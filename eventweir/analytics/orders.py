@@ -59,7 +59,8 @@ def settlement_audit(
     It is ``confirmed`` if some app row and some provider row are at most ``tolerance`` apart, and it
     ``needs_review`` if the two answers differ.
     """
-    events, app, provider = (df.dropna(subset=["order_id", "ts"]) for df in (order_events, app_payments, provider_payments))
+    feeds = order_events, app_payments, provider_payments
+    events, app, provider = (feed.dropna(subset=["order_id", "ts"]) for feed in feeds)
     orders = events.groupBy("order_id").agg(F.min(F.when(is_create(), F.col("ts"))).alias("ts"))
     app = any_within(app, provider, ["order_id"], -millis(tolerance), tolerance, "confirmed")
     facts = stack(

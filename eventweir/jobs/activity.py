@@ -1,4 +1,7 @@
-"""Running figures and rule matches for every arriving row. The feeds must land in ``seq`` order."""
+"""Running figures and rule matches for every arriving row.
+
+The feeds must land in ``seq`` order. Jobs that take a table ``late`` set aside there the rows that do not.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.text import labelled
-from eventweir.operators.running import count_changelog, mean_at_every_nth, occurrence_number
-from eventweir.sources.feeds import ACTION_RULES, PAGE_VIEWS, USER_ACTIONS
+from eventweir.operators.running import count_changelog, mean_at_every_nth, occurrence_number, running_min_by
+from eventweir.sources.feeds import ACTION_RULES, PAGE_VIEWS, PRICE_OFFERS, USER_ACTIONS
 from eventweir.sources.landing import events_where
 from eventweir.streaming.incremental import Clock, run_incremental
-from eventweir.streaming.operators import RuleMatches
+from eventweir.streaming.operators import RuleMatches, RunningLeader, RunningMinimum
 from eventweir.streaming.run import StreamRun, appender
 from eventweir.streaming.tallies import stream_tally
 
@@ -41,10 +44,23 @@ def publish_count_changes(spark: SparkSession, source: str, output: str, run: St
     stream_tally(clicks, count_changelog(["user_id"], "url"), output, run)
 
 
+def watch_most_active_user(spark: SparkSession, source: str, output: str, late: str, run: StreamRun) -> None:
+    """After every live click, name the user with the most page views so far."""
+    clicks = events_where(run.feed(spark, PAGE_VIEWS, source), F.col("user_id").isNotNull())
+    run_incremental({"clicks": clicks}, RunningLeader("user_id"), Clock.arrival(), appender(output), run, late)
+
+
+def watch_cheapest_offers(spark: SparkSession, source: str, output: str, late: str, run: StreamRun) -> None:
+    """Append every live offer together with ``best``, the record of its item's cheapest offer so far."""
+    offers = events_where(run.feed(spark, PRICE_OFFERS, source), F.expr("sku IS NOT NULL AND price_cents IS NOT NULL"))
+    cheapest = RunningMinimum(running_min_by, ["sku"], "price_cents")
+    run_incremental({"offers": offers}, cheapest, Clock.arrival(), appender(output), run, late)
+
+
 def watch_rules(spark: SparkSession, source: str, rules: str, output: str, late: str, run: StreamRun) -> None:
     """Detect users whose last two actions fit the rule in force.
 
-    Rules added to the table ``rules`` apply from the next micro-batch. Actions out of ``seq`` order go to ``late``.
+    Rules added to the table ``rules`` apply from the next micro-batch.
     """
     ACTION_RULES.check(spark, rules)
     matches = RuleMatches(lambda: spark.read.schema(ACTION_RULES.schema).parquet(rules))

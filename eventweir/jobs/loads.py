@@ -66,7 +66,7 @@ def summarize_url_visitors(spark: SparkSession, source: str, summaries: str) ->
 def roll_up_url_visitors(spark: SparkSession, summaries: str, output: str) -> DataFrame:
     """Estimate each url's distinct visitors per UTC day from the hourly summaries alone."""
     days = VersionedTable(spark, summaries).read().groupBy("url", floor_time("hour_start", "1 day").alias("day_start"))
-    daily = days.agg(F.count("*").cast("int").alias("active_hours"), merged_distinct_count("visitors").alias("visitors"))
+    daily = days.agg(F.expr("int(count(*)) AS active_hours"), merged_distinct_count("visitors").alias("visitors"))
     return replace_table(daily, output)
 
 

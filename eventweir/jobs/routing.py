@@ -39,5 +39,5 @@ def rebalance_clicks(spark: SparkSession, source: str, output: str, slots: int =
 
 
 def shard_offers(spark: SparkSession, source: str, output: str, rule: str, shards: int) -> DataFrame:
-    """Write each offer to the new folder ``output/shard=<n>``, n being the SQL expression ``rule`` modulo ``shards``."""
+    """Write each offer to a new folder ``output/shard=<n>``: the SQL expression ``rule`` modulo ``shards``."""
     return write_outputs(assign_shard(PRICE_OFFERS.read(spark, source), shards, F.expr(rule)), output, "shard")

@@ -15,12 +15,12 @@ from eventweir.operators.parsing import OK, bad_lines, good_clicks, parse_clicks
 from eventweir.operators.ranking import top_items, top_per_window
 from eventweir.operators.routing import stack
 from eventweir.operators.sketches import approx_visitors
-from eventweir.operators.windows import unique_visitors, views_per_visitor, window_counts
+from eventweir.operators.windows import early_counts, unique_visitors, views_per_visitor, window_counts
 from eventweir.sinks.tables import append_batch, replace_table
 from eventweir.sources.feeds import CLICK_LINES, PAGE_VIEWS
 from eventweir.sources.landing import events_only, events_where
 from eventweir.streaming.incremental import Clock, run_incremental
-from eventweir.streaming.operators import BucketCounts
+from eventweir.streaming.operators import BucketCounts, RecentWindows
 from eventweir.streaming.run import StreamRun, appender
 from eventweir.streaming.windows import on_event_time
 
@@ -41,7 +41,12 @@ def watch_counts(
 
 
 def watch_visitors(
-    spark: SparkSession, source: str, output: str, run: StreamRun, size: Duration = "10 seconds", delay: Duration | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    run: StreamRun,
+    size: Duration = "10 seconds",
+    delay: Duration | None = None,
 ) -> None:
     """Count the site's distinct visitors per window of the live feed, exactly."""
     count = partial(unique_visitors, user="user_id", size=size)
@@ -93,7 +98,25 @@ def watch_top_urls(
     run.each_batch(_closed_windows(spark, source, "url", count, slide, delay, run), rank, cache=False)
 
 
-def watch_url_buckets(spark: SparkSession, source: str, output: str, run: StreamRun, size: Duration = "10 seconds") -> None:
+def watch_url_progress(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    late: str,
+    run: StreamRun,
+    size: Duration = "10 seconds",
+    every: Duration = "1 second",
+    delay: Duration | None = None,
+) -> None:
+    """Report each url's count so far at every tick of its window, without waiting for the window to end."""
+    clicks = events_where(run.feed(spark, PAGE_VIEWS, source), F.expr("url IS NOT NULL AND ts IS NOT NULL"))
+    progress = RecentWindows(partial(early_counts, keys=["url"], size=size, every=every), F.col("tick"), size)
+    run_incremental({"clicks": clicks}, progress, Clock.event_time(delay), appender(output), run, late)
+
+
+def watch_url_buckets(
+    spark: SparkSession, source: str, output: str, run: StreamRun, size: Duration = "10 seconds"
+) -> None:
     """Report views per url and bucket without waiting, then send further partial counts for late clicks."""
     clicks = events_where(run.feed(spark, PAGE_VIEWS, source), F.expr("url IS NOT NULL AND ts IS NOT NULL"))
     run_incremental({"clicks": clicks}, BucketCounts(["url"], size), Clock.event_time(0), appender(output), run, None)
@@ -121,7 +144,12 @@ def watch_click_log(
 
 
 def backfill_top_urls(
-    spark: SparkSession, source: str, output: str, size: Duration = "10 seconds", slide: Duration = "5 seconds", top: int = 2
+    spark: SparkSession,
+    source: str,
+    output: str,
+    size: Duration = "10 seconds",
+    slide: Duration = "5 seconds",
+    top: int = 2,
 ) -> DataFrame:
     """Rank the most viewed urls of every sliding window of stored clicks, replacing an earlier run's table."""
     clicks = PAGE_VIEWS.read(spark, source).dropna(subset="url")

@@ -29,7 +29,8 @@ def url_traffic(clicks: DataFrame, size: Duration) -> DataFrame:
 def train(traffic: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each url's usual ``share``. Windows that stand out against a first estimate are left out of the second."""
     site_total = traffic.agg(F.sum("cnt")).scalar()
-    first = traffic.groupBy("url").agg(F.sum("cnt").alias("views")).select("url", (F.col("views") / site_total).alias("share"))
+    views = traffic.groupBy("url").agg(F.sum("cnt").alias("views"))
+    first = views.select("url", (F.col("views") / site_total).alias("share"))
     surges = _scored(traffic.join(first, "url")).withColumn("is_surge", F.col("score") >= threshold)
     usual = surges.groupBy("url").agg(
         F.expr("sum(if(is_surge, 0, cnt)) AS views"), F.expr("sum(if(is_surge, site_cnt, 0)) AS left_out")

@@ -65,7 +65,8 @@ def page_rank(nodes: DataFrame, moves: DataFrame, iterations: int = 20, damping:
                 F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
                 ((F.col("amount") + even_share) * damping).alias("score"),
             )
-            flows = links.join(scores.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash"), ["source", "part"])
+            strategy = "broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash"
+            flows = links.join(scores.hint(strategy), ["source", "part"])
             sums = flows.groupBy(F.col("target").alias("node")).agg(
                 F.expr("max(parts) AS parts"), F.expr("sum(share * score) AS amount")
             )
@@ -107,7 +108,8 @@ def _weighted_links(nodes: DataFrame, moves: DataFrame) -> DataFrame:
     Every node also has a link to itself, maybe of share 0. It carries the node's number of ``parts``, and keeps a
     node that nothing leads to from dropping out of the sums.
     """
-    rows = stack(moves.withColumn("moves", F.lit(1)), nodes.selectExpr("node AS source", "node AS target", "0 AS moves"))
+    own_links = nodes.selectExpr("node AS source", "node AS target", "0 AS moves")
+    rows = stack(moves.withColumn("moves", F.lit(1)), own_links)
     weights = materialize(rows.groupBy("source", "target").agg(F.sum("moves").alias("moves")))
     sources = weights.groupBy("source").agg(
         F.sum("moves").alias("outgoing"), F.ceil(F.count("*") / LINKS_PER_PART).cast("int").alias("parts")

@@ -24,7 +24,8 @@ def cumulated(rows: str, step: int, size: int) -> str:
     """Each of the ``rows`` once per growing window of its period that holds it."""
     return f"""(
         SELECT * REPLACE (epoch_ms(end_ms) AS window_end)
-        FROM (SELECT *, start_ms + unnest(generate_series({step}, {size}, {step})) AS end_ms FROM {windowed(rows, size)})
+        FROM (SELECT *, start_ms + unnest(generate_series({step}, {size}, {step})) AS end_ms
+              FROM {windowed(rows, size)})
         WHERE ms < end_ms)"""
 
 

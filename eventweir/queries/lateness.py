@@ -57,7 +57,8 @@ def late_click_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_CLICK_SPLIT_SQL = f"""
 SELECT seq, ts, window_end,
-       CASE WHEN seen >= start_ms + 15000 THEN 'dropped' WHEN seen > ms THEN 'out_of_order' ELSE 'in_order' END AS status
+       CASE WHEN seen >= start_ms + 15000 THEN 'dropped'
+            WHEN seen > ms THEN 'out_of_order' ELSE 'in_order' END AS status
 FROM {_SEEN}"""
 
 

@@ -66,6 +66,14 @@ def transition_table_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return machines.alerts(attempts, ["user_id"], "event_type").select("machine", "seq", "user_id", "transition_id")
 
 
+def stream_transition_table_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of the state machines in the transition table, raised at once on the live feed."""
+    transitions = LOGIN_TRANSITIONS.path_in(data_dir)
+    with Replay(spark, data_dir, LOGIN_EVENTS) as replay:
+        logins.watch_login_states(spark, replay.source, replay.output, replay.folder("late"), replay.run, transitions)
+    return read_table(spark, replay.output).select("machine", "seq", "user_id", "transition_id")
+
+
 TRANSITION_TABLE_MATCHES_SQL = """
 WITH RECURSIVE moves AS MATERIALIZED (
     SELECT * FROM login_transitions
@@ -83,11 +91,13 @@ walk(machine, user_id, number, state, seq, alert_id) AS (
     FROM walk JOIN events ON events.user_id = walk.user_id AND events.number = walk.number + 1
     LEFT JOIN moves ON moves.machine = walk.machine AND from_state = state AND symbol = event_type)
 SELECT machine, seq, user_id, alert_id AS transition_id FROM walk WHERE alert_id IS NOT NULL"""
+STREAM_TRANSITION_TABLE_MATCHES_SQL = TRANSITION_TABLE_MATCHES_SQL
 
 
 def orders_after_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders placed less than 15 minutes after three failed logins in a row on the same account."""
-    alerts = failure_runs(LOGIN_EVENTS.stored_in(spark, data_dir)).selectExpr("user_id", "element_at(events, -1).ts AS ts")
+    runs = failure_runs(LOGIN_EVENTS.stored_in(spark, data_dir))
+    alerts = runs.selectExpr("user_id", "element_at(events, -1).ts AS ts")
     return orders_after_alerts(ORDER_EVENTS.stored_in(spark, data_dir), alerts, within="15 minutes")
 
 

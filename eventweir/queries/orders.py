@@ -134,7 +134,8 @@ WHERE visit.user_id IS NOT NULL GROUP BY ALL"""
 
 def order_settlement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order checked against both payment feeds, to find paid orders without confirmed money and the reverse."""
-    return settlement_audit(*(feed.stored_in(spark, data_dir) for feed in (ORDER_EVENTS, APP_PAYMENTS, PROVIDER_PAYMENTS)))
+    feeds = ORDER_EVENTS, APP_PAYMENTS, PROVIDER_PAYMENTS
+    return settlement_audit(*(feed.stored_in(spark, data_dir) for feed in feeds))
 
 
 ORDER_SETTLEMENT_AUDIT_SQL = f"""

@@ -40,6 +40,16 @@ SELECT seq, last_value(if(cnt = leader_cnt, user_id, NULL) IGNORE NULLS) OVER (O
 FROM (SELECT *, max(cnt) OVER (ORDER BY seq) AS leader_cnt FROM ({RUNNING_USER_VIEWS_SQL}))"""
 
 
+def stream_most_active_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every click of the live feed, the user with the most page views so far."""
+    with Replay(spark, data_dir, PAGE_VIEWS) as replay:
+        activity.watch_most_active_user(spark, replay.source, replay.output, replay.folder("late"), replay.run)
+    return read_table(spark, replay.output)
+
+
+STREAM_MOST_ACTIVE_USER_SQL = MOST_ACTIVE_USER_SO_FAR_SQL
+
+
 def running_min_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every offer, its item's lowest price so far and the seller of the item's first offer."""
     lowest = running_min(_priced_offers(spark, data_dir), ["sku"], "price_cents")
@@ -53,8 +63,14 @@ FROM price_offers WHERE sku IS NOT NULL AND price_cents IS NOT NULL WINDOW so_fa
 
 def running_cheapest_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every offer, the whole record of its item's cheapest offer so far."""
-    cheapest = running_min_by(_priced_offers(spark, data_dir), ["sku"], "price_cents")
-    return cheapest.selectExpr("seq", "sku", *(f"best.{name} AS best_{name}" for name in ("seq", "price_cents", "seller")))
+    return _with_best_flat(running_min_by(_priced_offers(spark, data_dir), ["sku"], "price_cents"))
+
+
+def stream_cheapest_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every offer of the live feed, the whole record of its item's cheapest offer so far."""
+    with Replay(spark, data_dir, PRICE_OFFERS) as replay:
+        activity.watch_cheapest_offers(spark, replay.source, replay.output, replay.folder("late"), replay.run)
+    return _with_best_flat(read_table(spark, replay.output))
 
 
 RUNNING_CHEAPEST_OFFER_SQL = """
@@ -62,6 +78,7 @@ SELECT so_far.seq, so_far.sku, best.seq AS best_seq, best.price_cents AS best_pr
 FROM (SELECT seq, sku, min([price_cents, seq]) OVER (PARTITION BY sku ORDER BY seq) AS lowest
       FROM price_offers WHERE sku IS NOT NULL AND price_cents IS NOT NULL) so_far
 JOIN price_offers best ON best.seq = so_far.lowest[2]"""
+STREAM_CHEAPEST_OFFER_SQL = RUNNING_CHEAPEST_OFFER_SQL
 
 
 def every_tenth_offer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +89,8 @@ def every_tenth_offer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EVERY_TENTH_OFFER_SQL = """
 SELECT seq, price_cents, remainder, number // 10 AS block_no
-FROM (SELECT *, (price_cents % 10 + 10) % 10 AS remainder, row_number() OVER (PARTITION BY remainder ORDER BY seq) AS number
+FROM (SELECT *, (price_cents % 10 + 10) % 10 AS remainder,
+             row_number() OVER (PARTITION BY remainder ORDER BY seq) AS number
       FROM price_offers WHERE price_cents IS NOT NULL)
 WHERE number % 10 = 0"""
 
@@ -135,3 +153,8 @@ UNION ALL SELECT seq, '+U', user_id, cnt FROM counted WHERE number > 1 AND url I
 
 def _priced_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return PRICE_OFFERS.stored_in(spark, data_dir).dropna(subset=["sku", "price_cents"])
+
+
+def _with_best_flat(offers: DataFrame) -> DataFrame:
+    fields = (f"best.{name} AS best_{name}" for name in ("seq", "price_cents", "seller"))
+    return offers.selectExpr("seq", "sku", *fields)

@@ -48,6 +48,17 @@ def stream_sql_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_SQL_USER_VISITS_SQL = "SELECT url, user_id FROM page_views WHERE user_id = 'guest'"
 
 
+def stream_sql_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final state of an updating table of url counts per user, kept by a query without a window."""
+    query = "SELECT user_id, count(url) AS cnt FROM clicks GROUP BY user_id"
+    with Replay(spark, data_dir, PAGE_VIEWS) as replay:
+        run_updating_sql(spark, replay.source, query, replay.output, replay.run)
+    return read_latest(spark, replay.output, ["user_id"])
+
+
+STREAM_SQL_USER_COUNTS_SQL = "SELECT user_id, count(url) AS cnt FROM page_views GROUP BY user_id"
+
+
 def sql_hourly_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visited urls per hour."""
     as_table(PAGE_VIEWS.stored_in(spark, data_dir), "clicks", event_time="ts")
@@ -82,7 +93,8 @@ def sql_cumulative_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SQL_CUMULATIVE_USER_COUNTS_SQL = f"""
-SELECT user_id, window_start, window_end, count(url) AS cnt FROM {cumulated(CLICKS, 1_800_000, 3_600_000)} GROUP BY ALL"""
+SELECT user_id, window_start, window_end, count(url) AS cnt
+FROM {cumulated(CLICKS, 1_800_000, 3_600_000)} GROUP BY ALL"""
 
 
 def stream_sql_cumulative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +112,16 @@ SELECT user_id, window_start, window_end, count(url) AS cnt FROM {cumulated(CLIC
 def sql_user_hash_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click's user labelled with a hash code by a scalar function."""
     as_table(PAGE_VIEWS.stored_in(spark, data_dir), "clicks")
-    define_function(spark, "with_hash_code(text STRING)", "STRING", f"text || ', hashCode: ' || {string_hash31_sql('text')}")
+    body = f"text || ', hashCode: ' || {string_hash31_sql('text')}"
+    define_function(spark, "with_hash_code(text STRING)", "STRING", body)
     return spark.sql("SELECT seq, with_hash_code(user_id) AS label FROM clicks")
 
 
 SQL_USER_HASH_LABEL_SQL = """
 SELECT seq, user_id || ', hashCode: ' || ((code + 2147483648) % 4294967296 - 2147483648) AS label
 FROM (SELECT *, [unicode(user_id[place])::BIGINT FOR place IN generate_series(1, length(user_id))] AS points,
-             flatten([if(point < 65536, [point], [55232 + point // 1024, 56320 + point % 1024]) FOR point IN points]) AS units,
+             flatten([if(point < 65536, [point], [55232 + point // 1024, 56320 + point % 1024])
+                      FOR point IN points]) AS units,
              list_reduce(units, lambda code, unit: (code * 31 + unit) % 4294967296, 0::BIGINT) AS code
       FROM page_views)"""
 
@@ -147,4 +161,5 @@ def sql_user_url_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SQL_USER_URL_TRAIL_SQL = """
 SELECT user_id, coalesce(string_agg(coalesce(url, ''), ', ' ORDER BY seq) FILTER (seq >= first_seq), '') AS trail
-FROM (SELECT *, min(seq) FILTER (url != '') OVER (PARTITION BY user_id) AS first_seq FROM page_views) GROUP BY user_id"""
+FROM (SELECT *, min(seq) FILTER (url != '') OVER (PARTITION BY user_id) AS first_seq FROM page_views)
+GROUP BY user_id"""

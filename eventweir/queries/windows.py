@@ -98,10 +98,19 @@ def url_window_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return early_counts(clicks, ["url"], "10 seconds", every="1 second")
 
 
+def stream_url_window_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each url's count so far at every second of a 10-second window, sent as early results from the live feed."""
+    with Replay(spark, data_dir, PAGE_VIEWS) as replay:
+        late = replay.folder("late")
+        traffic.watch_url_progress(spark, replay.source, replay.output, late, replay.run, delay=replay.delay())
+    return read_table(spark, replay.output)
+
+
 URL_WINDOW_PROGRESS_SQL = f"""
 SELECT url, window_start, window_end, epoch_ms(tick_ms) AS tick, count(*) AS cnt
 FROM (SELECT *, start_ms + unnest(list_append(range(0, 10000, 1000), 9999)) AS tick_ms FROM {windowed(CLICKS, 10_000)})
 WHERE url IS NOT NULL AND ms <= tick_ms GROUP BY ALL"""
+STREAM_URL_WINDOW_PROGRESS_SQL = URL_WINDOW_PROGRESS_SQL
 
 
 def url_window_custom_measure(spark: SparkSession, data_dir: str) -> DataFrame:

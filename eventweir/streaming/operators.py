@@ -14,6 +14,7 @@ from eventweir.operators.patterns import followed_by, match_sequence
 from eventweir.operators.reconcile import reconcile
 from eventweir.operators.routing import stack
 from eventweir.operators.rules import match_rules
+from eventweir.operators.running import running_leader
 from eventweir.operators.timers import periodic_counts
 from eventweir.streaming.incremental import Progress
 
@@ -142,6 +143,63 @@ class BucketCounts:
         return progress.has_passed(F.unix_millis("window_start") + (millis(self.size) - 1))
 
 
+@dataclass(frozen=True)
+class RecentWindows:
+    """Any operator on tables whose results depend only on the rows of the ``span`` up to their time ``as_of``.
+
+    Each result is emitted when event time has passed it, even in mid-window. Holds the rows of one span.
+    """
+
+    operator: Callable[[DataFrame], DataFrame]
+    as_of: Column
+    span: Duration
+
+    def evaluate(self, rows: DataFrame) -> DataFrame:
+        return self.operator(rows)
+
+    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
+        return results.where(progress.just_passed(F.unix_millis(self.as_of)))
+
+    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
+        return rows.where(~progress.has_passed(F.unix_millis("ts") + millis(self.span)))
+
+
+@dataclass(frozen=True)
+class RunningMinimum:
+    """``running_min`` or ``running_min_by`` in arrival order. Holds each key's first and lowest row."""
+
+    operator: Callable[[DataFrame, Sequence[str], str], DataFrame]
+    keys: Sequence[str]
+    field: str
+
+    def evaluate(self, rows: DataFrame) -> DataFrame:
+        return self.operator(rows.drop("feed"), self.keys, self.field)
+
+    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
+        return results.where(progress.just_passed(F.col("seq")))
+
+    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
+        row, rank = F.struct(*rows.columns), F.struct(F.isnull(self.field), self.field, "seq")
+        extremes = F.array_distinct(F.array(F.min_by(row, "seq"), F.min_by(row, rank)))
+        return rows.groupBy(*self.keys).agg(extremes.alias("extremes")).select(F.inline("extremes"))
+
+
+@dataclass(frozen=True)
+class RunningLeader:
+    """``running_leader`` in arrival order. Holds each key's count, at the place of its last row."""
+
+    key: str
+
+    def evaluate(self, rows: DataFrame) -> DataFrame:
+        return running_leader(rows, self.key, _weight(rows))
+
+    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
+        return results.where(progress.just_passed(F.col("seq")))
+
+    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
+        return rows.groupBy(self.key).agg(F.max("seq").alias("seq"), F.sum(_weight(rows)).alias("_weight"))
+
+
 @dataclass(frozen=True)
 class RuleMatches:
     """``match_rules`` in arrival order, reading the rules anew for every batch. Holds each user's last action."""
