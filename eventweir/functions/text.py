@@ -11,8 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
-
 
 def split_fields_sql(text: str, separator: str) -> str:
     """SQL that cuts the expression ``text`` at every ``separator``, a single character.
@@ -52,7 +50,7 @@ def string_hash31(column: str) -> Column:
 
 def trim_controls(text: Column) -> Column:
     """``text`` without characters up to U+0020 at its ends. Other Unicode spaces stay."""
-    return F.btrim(text, F.lit(_SPACE_AND_CONTROLS))
+    return F.btrim(text, F.lit("".join(map(chr, range(0x21)))))
 
 
 def spelled_out(value: Column) -> Column:

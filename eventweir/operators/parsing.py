@@ -29,12 +29,15 @@ def parse_clicks(df: DataFrame, line: str = "line") -> DataFrame:
     Fields are trimmed, may be empty, and are ignored after the third. A bad line never fails the job: its
     status names the fault and its three values are null.
     """
-    fields = F.split(line, ",", 4)
-    user, url, time = (trim_controls(F.get(fields, index)) for index in range(3))
-    status = F.when(F.size(fields) < 3, TOO_FEW_FIELDS).when(time.rlike(_EPOCH_MILLIS), OK).otherwise(BAD_TIME)
-    values = {"user_id": user, "url": url, "ts": F.timestamp_millis(time.try_cast("long"))}
-    is_ok = F.col("status") == OK
-    return df.withColumn("status", status).withColumns({name: F.when(is_ok, value) for name, value in values.items()})
+    user, url, time = (trim_controls(F.get("_fields", index)) for index in range(3))
+    ts = F.when(time.rlike(_EPOCH_MILLIS), F.timestamp_millis(time.try_cast("long")))
+    # Behind a generator a line is parsed once, and not again within every later filter on the results.
+    values = F.explode(F.array(F.struct(user.alias("user_id"), url.alias("url"), ts.alias("ts"))))
+    parsed = df.withColumn("_fields", F.split(line, ",", 4)).withColumn("_click", values)
+    is_ok = F.col("_click.ts").isNotNull()
+    status = F.when(is_ok, OK).when(F.size("_fields") < 3, TOO_FEW_FIELDS).otherwise(BAD_TIME)
+    click = (F.when(is_ok, F.col("_click")[name]).alias(name) for name in ("user_id", "url", "ts"))
+    return parsed.select(*df.columns, status.alias("status"), *click)
 
 
 def good_clicks(parsed: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.arrays import count_at_most
 from eventweir.functions.time import Duration, floor_to, millis
 from eventweir.operators.routing import stack
+from eventweir.plans.search import with_count_at_most
 from eventweir.plans.timeline import Fold, Timeline, highest
 
 MAX_BROADCAST_VERSIONS = 10_000
@@ -71,5 +71,5 @@ def in_force(df: DataFrame, versions: DataFrame, since: str, tiebreaker: str, na
         return folds_up_to(df, versions.withColumn("ts", F.col(since)), [], {name: highest(version)})
     history = versions.agg(F.sort_array(F.collect_list(version)).alias("versions"))
     lookup = history.select(F.struct("versions", F.col("versions")[since].alias("times"))).scalar()
-    begun = count_at_most(F.col("_history.times"), F.col("ts"), count)
-    return df.withColumn("_history", lookup).withColumn(name, F.get("_history.versions", begun - 1)).drop("_history")
+    searched = with_count_at_most(df.withColumn("_history", lookup), "_begun", "_history.times", F.col("ts"), count)
+    return searched.select(*df.columns, F.expr("get(_history.versions, _begun - 1)").alias(name))

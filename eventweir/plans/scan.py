@@ -40,8 +40,7 @@ def scan(timeline: Timeline, value: str, recurrences: Mapping[str, Recurrence])
     if timeline.is_sliced:
         frame = frame.join(F.broadcast(_entry_states(timeline, value, recurrences)), SLICE, "left")
         frame = frame.withColumns({name: F.coalesce(f"_entry_{name}", name) for name in recurrences})
-    groups = [*timeline.keys, SLICE] if timeline.is_sliced else timeline.keys
-    frame = frame.sortWithinPartitions(*groups, *timeline.order).select(*timeline.rows.columns, "_begins")
+    frame = frame.sortWithinPartitions(*timeline.groups, *timeline.order).select(*timeline.rows.columns, "_begins")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = dict.fromkeys(recurrences, 0)
@@ -84,6 +83,6 @@ def _entry_states(timeline: Timeline, value: str, recurrences: Mapping[str, Recu
 
     rows = timeline.hot_rows.select(*dict.fromkeys([*identity, *timeline.order, value]))
     summary_fields = [rows.select(*identity).schema.toDDL(), *(f"_summary_{n} array<long>" for n in recurrences)]
-    entry_fields = [f"{SLICE} long", *(f"_entry_{name} long" for name in recurrences)]
+    entry_fields = [f"{SLICE} int", *(f"_entry_{name} long" for name in recurrences)]
     summaries = rows.groupBy(SLICE).applyInArrow(summarize, ", ".join(summary_fields))
     return summaries.groupBy(*timeline.keys).applyInArrow(chain, ", ".join(entry_fields))

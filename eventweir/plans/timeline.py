@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventweir.functions.arrays import count_at_most
+from eventweir.plans.search import with_count_at_most
 from eventweir.plans.skew import sample_for_skew
 
 SLICE = "_slice"
+_IS_HOT = "_is_hot"
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,8 @@ def highest(value: Column) -> Fold:
 class Timeline:
     """Rows in order within each key.
 
-    ``frame`` has an extra column ``SLICE``. It is null for keys that stay whole. For hot keys it rises with
-    the order, and no two keys share a value.
+    ``frame`` has an extra column ``SLICE``. It is 0 for keys that stay whole. A hot key's slices have
+    consecutive numbers, and an unused number lies between those of any two keys.
     """
 
     frame: DataFrame
@@ -77,31 +78,38 @@ class Timeline:
         may_cut = F.lit(True) if cut_before is None else cut_before
         cuts = _choose_cuts(df.select(key.alias("_key"), F.when(may_cut, position).alias("position")), reach)
         if cuts is None:
-            return cls(df.withColumn(SLICE, F.lit(None).cast("long")), keys, order, False, reach)
+            return cls(df.withColumn(SLICE, F.lit(0)), keys, order, False, reach)
 
         lengths = pc.list_value_length(cuts["_cuts"]).to_numpy()
-        first_slices = np.cumsum(lengths + 1) - (lengths + 1)
+        first_slices = np.cumsum(lengths + 2, dtype=np.int32) - lengths
         table = df.sparkSession.createDataFrame(cuts.append_column("_first", pa.array(first_slices)))
         if keys:
             frame = df.join(F.broadcast(table), key == F.col("_key"), "left")
         else:
-            frame = df.withColumns({"_cuts": table.select("_cuts").scalar(), "_first": F.lit(0).cast("long")})
-        number = F.col("_first") + count_at_most(F.col("_cuts"), position, int(lengths.max()))
-        return cls(frame.withColumn(SLICE, number).drop("_key", "_cuts", "_first"), keys, order, True, reach)
+            frame = df.withColumns({"_cuts": table.select("_cuts").scalar(), "_first": F.lit(int(first_slices[0]))})
+        frame = with_count_at_most(frame, "_passed", "_cuts", position, int(lengths.max())).withColumns(
+            {SLICE: F.expr("coalesce(_first + _passed, 0)"), _IS_HOT: F.expr("_first IS NOT NULL")}
+        )
+        return cls(frame.drop("_key", "_cuts", "_first", "_passed"), keys, order, True, reach)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.frame.drop(SLICE)
+        return self.frame.drop(SLICE, _IS_HOT)
 
     @property
     def hot_rows(self) -> DataFrame:
-        return self.frame.where(F.col(SLICE).isNotNull())
+        return self.frame.where(_IS_HOT)
+
+    @property
+    def groups(self) -> list[str]:
+        """The columns that tell slices, and keys that stay whole, apart."""
+        # The slice implies the flag, but naming it lets the filter for hot rows move below a window.
+        return [*self.keys, SLICE, _IS_HOT] if self.is_sliced else list(self.keys)
 
     def within_slice(self, backwards: bool = False) -> WindowSpec:
         """The window over one slice, or over one key that stays whole."""
-        groups = [*self.keys, SLICE] if self.is_sliced else self.keys
-        return Window.partitionBy(*groups).orderBy(*map(F.desc if backwards else F.asc, self.order))
+        return Window.partitionBy(*self.groups).orderBy(*map(F.desc if backwards else F.asc, self.order))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Timeline:
         return replace(self, frame=self.frame.withColumns(dict(columns)))
@@ -129,15 +137,23 @@ class Timeline:
         offsets = [offset for _, offset in columns.values()]
         if max(map(abs, offsets)) > self.reach:
             raise ValueError(f"offsets {offsets} go beyond this timeline's reach of {self.reach}")
-        added = {name: F.lag(value, -offset).over(self.within_slice()) for name, (value, offset) in columns.items()}
+        order = self.within_slice()
+        found = {name: F.lag(value, -offset).over(order) for name, (value, offset) in columns.items()}
         if not self.is_sliced:
-            return self.with_columns(added)
-        frame = self.frame.withColumn("_borrowed", F.lit(False))
-        if min(offsets) < 0:
-            frame = frame.unionByName(self._lend(-min(offsets), to_next=True))
-        if max(offsets) > 0:
-            frame = frame.unionByName(self._lend(max(offsets), to_next=False))
-        return replace(self, frame=frame.withColumns(added).where(~F.col("_borrowed")).drop("_borrowed"))
+            return self.with_columns(found)
+        size = F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        frame = self.frame.withColumns({**found, "_place": F.row_number().over(order), "_size": size})
+        for side, rows_on_side in ((-1, F.expr("_place - 1")), (1, F.expr("int(_size - _place)"))):
+            wanted = {name: (value, abs(offset)) for name, (value, offset) in columns.items() if offset * side > 0}
+            if wanted:
+                beyond = {
+                    name: F.coalesce(F.get("_edge", distance - rows_on_side - 1)[name], name)
+                    for name, (_, distance) in wanted.items()
+                }
+                edges = F.broadcast(self._adjoining_edges(wanted, side))
+                frame = frame.join(edges, F.col(SLICE) + side == F.col("_adjoining"), "left")
+                frame = frame.withColumns(beyond).drop("_adjoining", "_edge")
+        return replace(self, frame=frame.drop("_place", "_size"))
 
     def _carried_into_slices(self, folds: Mapping[str, Fold], backwards: bool) -> DataFrame:
         """One row per slice, so at most ``MAX_SLICES``, with the folds over the key's slices before it."""
@@ -149,11 +165,15 @@ class Timeline:
         carried = (fold.aggregate(F.col(name)).over(before).alias(name) for name, fold in folds.items())
         return per_slice.select(SLICE, F.struct(*carried).alias("_carried"))
 
-    def _lend(self, count: int, to_next: bool) -> DataFrame:
-        """Copies of the ``count`` rows at one end of each slice, placed in the slice that adjoins it."""
-        ranked = self.hot_rows.withColumn("_rank", F.row_number().over(self.within_slice(backwards=to_next)))
-        moved = {SLICE: F.col(SLICE) + (1 if to_next else -1), "_borrowed": F.lit(True)}
-        return ranked.where(F.col("_rank") <= count).drop("_rank").withColumns(moved)
+    def _adjoining_edges(self, wanted: Mapping[str, tuple[Column, int]], side: int) -> DataFrame:
+        """One row per slice with ``_edge``: the values that a slice needs if this one lies on its ``side``,
+        nearest first."""
+        values = (value.alias(name) for name, (value, _) in wanted.items())
+        rank = F.row_number().over(self.within_slice(backwards=side < 0))
+        furthest = max(distance for _, distance in wanted.values())
+        nearest = self.hot_rows.withColumn("_rank", rank).where(F.col("_rank") <= furthest)
+        edge = F.sort_array(F.collect_list(F.struct("_rank", *values)))
+        return nearest.groupBy(F.col(SLICE).alias("_adjoining")).agg(edge.alias("_edge"))
 
 
 def _choose_cuts(positions: DataFrame, min_slice_rows: int) -> pa.Table | None:

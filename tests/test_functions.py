@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eventweir.functions.arrays import count_at_most
 from eventweir.functions.text import format_record, quoted, split_fields, string_hash31
 from eventweir.functions.time import floor_time, millis, positive_millis, steps_in, utc_text
 from tests.helpers import assert_rows, events
@@ -60,9 +59,3 @@ def test_a_record_is_one_line(spark):
     df = events(spark, "url string, cnt int", [("it's\r\nhere", 2), (None, None)])
     line = format_record("Views", {"url": quoted(F.col("url")), "count": F.col("cnt")})
     assert_rows(df.select(line), [("Views{url='it's  here', count=2}",), ("Views{url='null', count=null}",)])
-
-
-@pytest.mark.parametrize("values", [[5], [1, 3, 3, 7], [0, 2, 4, 5, 6, 8, 9]])
-def test_binary_search(spark, values):
-    found = spark.range(-1, 11).select("id", count_at_most(F.lit(values), F.col("id"), len(values)))
-    assert_rows(found, [(probe, sum(value <= probe for value in values)) for probe in range(-1, 11)])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventweir.operators.joins import history_join
 from eventweir.operators.machines import Transition, _Moves
 from eventweir.operators.timers import _PendingTimer
+from eventweir.plans.search import with_count_at_most
 from eventweir.plans.skew import HotKeys, JoinSkew
 from eventweir.plans.timeline import SLICE, Timeline, highest, lowest, total
 from eventweir.queries import lateness, orders, running, sql, windows
@@ -55,7 +56,7 @@ def test_neighbours_beyond_the_reach_are_refused(spark):
 
 def test_only_hot_keys_are_sliced_and_into_small_parts(spark):
     groups = tuples(Timeline.of(skewed(spark, 120_000), ["key"], ["seq"]).frame.groupBy("key", SLICE).count())
-    assert {key for key, number, _ in groups if number is not None} == {0, None}
+    assert {key for key, number, _ in groups if number} == {0, None}
     assert max(size for *_, size in groups) < 120_000 / 20
 
 
@@ -64,6 +65,19 @@ def test_rows_of_one_instant_are_sliced_too(spark):
     assert timeline.frame.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 120_000 / 20
 
 
+@pytest.mark.parametrize("values", [[5], [1, 3, 3, 7], [0, 2, 4, 5, 6, 8, 9]])
+def test_binary_search(spark, values):
+    probes = spark.range(-1, 11).withColumn("sorted", F.lit(values))
+    found = with_count_at_most(probes, "found", "sorted", F.col("id"), len(values)).drop("sorted")
+    assert_rows(found, [(probe, sum(value <= probe for value in values)) for probe in range(-1, 11)])
+
+
+def test_a_filter_does_not_blow_up_a_deep_search(spark):
+    probes = spark.range(3).withColumn("sorted", F.sequence(F.lit(0), F.col("id")))
+    found = with_count_at_most(probes, "found", "sorted", F.col("id"), 1 << 20).where("found = 2")
+    assert_rows(found.select("id"), [(1,)])
+
+
 def test_salted_join_forms_each_pair_once(spark, tiny_slices):
     left, right = skewed(spark, 150), skewed(spark, 90)
     skew = JoinSkew(HotKeys.find(left, ["key"]), HotKeys.find(right, ["key"]))
