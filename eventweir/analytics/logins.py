@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventweir.operators.graphs import connected_components
 from eventweir.operators.patterns import match_repeated
+from eventweir.plans.skew import look_up
 from eventweir.storage import materialize
 
 FAILURE = "fail"
@@ -31,7 +32,7 @@ def failure_rings(logins: DataFrame) -> DataFrame:
     attempts = logins.where(is_failure()).select("user_id", "ip").dropna().distinct()
     # Each address is represented by its smallest user, so n users of one address make n links and not n squared.
     owners = attempts.groupBy("ip").agg(F.min("user_id").alias("owner"))
-    links = materialize(attempts.join(owners, "ip").groupBy("user_id", "owner").agg(F.count("*").alias("ips")))
+    links = materialize(look_up(attempts, owners, ["ip"]).groupBy("user_id", "owner").agg(F.count("*").alias("ips")))
     components = connected_components(links.where("user_id != owner").selectExpr("user_id AS a", "owner AS b"))
     members = (
         links.groupBy("user_id")
@@ -42,4 +43,4 @@ def failure_rings(logins: DataFrame) -> DataFrame:
     rings = members.groupBy("component").agg(
         F.min("user_id").alias("ring_id"), F.count("*").alias("ring_users"), F.sum("owned_ips").alias("ring_ips")
     )
-    return members.join(rings, "component").select("user_id", "ring_id", "ring_users", "ring_ips")
+    return look_up(members, rings, ["component"]).select("user_id", "ring_id", "ring_users", "ring_ips")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.operators.routing import stack
+from eventweir.plans.skew import look_up
 from eventweir.storage import materialize
 
 # A section's habits weigh as much as this many of a url's own moves.
@@ -30,8 +31,7 @@ def train(moves: DataFrame, section_weight: float = SECTION_WEIGHT) -> DataFrame
     seen = F.col("count") + prior * F.col("section_count")
     candidates = F.stack(F.lit(2), F.col("next_url"), seen, F.col("favourite"), prior * F.col("favourite_count"))
     per_url = (
-        pairs.join(in_section, ["section", "next_url"])
-        .join(sections, "section")
+        look_up(look_up(pairs, in_section, ["section", "next_url"]), sections, ["section"])
         .select("url", candidates.alias("candidate", "score"))
         .groupBy("url")
         .agg(_best("candidate", F.col("score")).alias("predicted_url"))
@@ -51,9 +51,11 @@ def predict(model: DataFrame, clicks: DataFrame) -> DataFrame:
     def level(name: str) -> DataFrame:
         return model.where(F.col("level") == name).selectExpr(f"key AS {name}", f"predicted_url AS by_{name}")
 
-    rows = clicks.withColumn("section", _section()).join(level("url"), "url", "left")
+    rows = clicks.withColumn("section", _section())
+    for name in ("url", "section"):
+        rows = look_up(rows, level(name), [name], "left")
     best = F.coalesce("by_url", "by_section", level("site").select("by_site").scalar())
-    return rows.join(level("section"), "section", "left").select(*clicks.columns, best.alias("predicted_url"))
+    return rows.select(*clicks.columns, best.alias("predicted_url"))
 
 
 def hit_rate(predictions: DataFrame) -> float | None:

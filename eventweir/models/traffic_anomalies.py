@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.time import Duration
 from eventweir.operators.routing import stack
 from eventweir.operators.windows import window_counts
+from eventweir.plans.skew import look_up
 from eventweir.storage import materialize
 
 # A window is flagged when its count is this many standard deviations from the expected one.
@@ -23,7 +24,7 @@ _WINDOW = ["window_start", "window_end"]
 def url_traffic(clicks: DataFrame, size: Duration) -> DataFrame:
     """Per ``url`` and window with a click: its ``cnt`` and the whole site's, ``site_cnt``."""
     counts = window_counts(clicks.dropna(subset="url"), ["url"], size)
-    return materialize(counts.join(_site_counts(counts), _WINDOW))
+    return materialize(look_up(counts, _site_counts(counts), _WINDOW))
 
 
 def train(traffic: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -31,7 +32,7 @@ def train(traffic: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     site_total = traffic.agg(F.sum("cnt")).scalar()
     views = traffic.groupBy("url").agg(F.sum("cnt").alias("views"))
     first = views.select("url", (F.col("views") / site_total).alias("share"))
-    surges = _scored(traffic.join(first, "url")).withColumn("is_surge", F.col("score") >= threshold)
+    surges = _scored(look_up(traffic, first, ["url"])).withColumn("is_surge", F.col("score") >= threshold)
     usual = surges.groupBy("url").agg(
         F.expr("sum(if(is_surge, 0, cnt)) AS views"), F.expr("sum(if(is_surge, site_cnt, 0)) AS left_out")
     )
@@ -51,7 +52,7 @@ def flag(model: DataFrame, traffic: DataFrame, threshold: float = THRESHOLD) ->
     lowest = F.floor(F.log2(F.least(F.lit(least_expected), F.col("site_cnt"))))
     windows = _site_counts(traffic).withColumn("magnitude", F.explode(F.sequence(lowest, F.floor(F.log2("site_cnt")))))
     silences = urls.join(windows, "magnitude").drop("magnitude").withColumn("cnt", F.lit(0))
-    cells = stack(traffic.join(model, "url"), silences).groupBy("url", *_WINDOW, "site_cnt", "share")
+    cells = stack(look_up(traffic, model, ["url"]), silences).groupBy("url", *_WINDOW, "site_cnt", "share")
     flagged = _scored(cells.agg(F.sum("cnt").alias("cnt"))).where(F.abs("score") >= threshold)
     kind = F.when(F.col("score") > 0, "surge").otherwise("drop")
     return flagged.select("url", *_WINDOW, "cnt", "expected", "score", kind.alias("kind"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.operators.routing import stack
+from eventweir.plans.skew import look_up
 from eventweir.storage import materialize
 
 # A contracted graph with at most this many links is finished in one task.
@@ -39,7 +40,7 @@ def connected_components(links: DataFrame, finish_below: int = MAX_FINISHING_LIN
     components = merges.pop()
     for merge in reversed(merges):
         onward = components.toDF("component", "final")
-        merged = merge.join(onward, "component", "left")
+        merged = look_up(merge, onward, ["component"], "left")
         components = materialize(merged.select("node", F.coalesce("final", "component").alias("component")))
     return components
 
@@ -86,7 +87,7 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
     """The distinct links that remain between merged nodes."""
-    renamed = links.join(merges.toDF("a", "x"), "a").join(merges.toDF("b", "y"), "b")
+    renamed = look_up(look_up(links, merges.toDF("a", "x"), ["a"]), merges.toDF("b", "y"), ["b"])
     return renamed.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
 
 
@@ -114,7 +115,7 @@ def _weighted_links(nodes: DataFrame, moves: DataFrame) -> DataFrame:
     sources = weights.groupBy("source").agg(
         F.sum("moves").alias("outgoing"), F.ceil(F.count("*") / LINKS_PER_PART).cast("int").alias("parts")
     )
-    return weights.join(sources, "source").selectExpr(
+    return look_up(weights, sources, ["source"]).selectExpr(
         "source",
         "pmod(hash(target), parts) AS part",
         "target",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.time import Duration, floor_to, millis
 from eventweir.operators.routing import stack
 from eventweir.plans.search import with_count_at_most
+from eventweir.plans.skew import look_up
 from eventweir.plans.timeline import Fold, Timeline, highest
 
 MAX_BROADCAST_VERSIONS = 10_000
@@ -37,7 +38,7 @@ def any_within(
     )
     start, end = time + millis(lower), time + millis(upper)
     found = ((F.col("_last") >= start) | (F.col("_next") <= end)).eqNullSafe(True)
-    joined = df.withColumn("_period", floor_to(start, width)).join(edges, [*on, "_period"], "left")
+    joined = look_up(df.withColumn("_period", floor_to(start, width)), edges, [*on, "_period"], "left")
     return joined.select(*df.columns, found.alias(name))
 
 

@@ -1,4 +1,4 @@
-"""Finding hot keys, and salting groups and joins by them.
+"""Finding hot keys, and dividing groups and joins that have them.
 
 A sample only decides how work is divided. Results never depend on it.
 """
@@ -109,3 +109,13 @@ class JoinSkew:
             left = left.withColumn("_right_salt", self.right.every_salt(keys))
             salts.append("_right_salt")
         return left, right, salts
+
+
+def look_up(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add to each row the other columns of its key's single row in ``table``, however many rows share a key.
+
+    Adaptive execution splits a join's oversized partitions, but not if an aggregate just before or after it
+    shares its partitioning, as when totals are joined back to their rows. Wrapping the key prevents that.
+    """
+    keyed = table.dropna(subset=list(on)).withColumn("_looked_up", F.struct(*on)).drop(*on)
+    return df.withColumn("_looked_up", F.struct(*on)).join(keyed, "_looked_up", how).drop("_looked_up")

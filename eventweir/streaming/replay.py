@@ -17,7 +17,8 @@ from eventweir.streaming.run import StreamRun
 MIN_BATCHES_SETTING = "spark.eventweir.replayBatches"
 MIN_BATCHES = 2
 MIN_FILE_BYTES = 256 << 10
-MAX_FILE_BYTES = 64 << 20
+MAX_FILES = 50_000
+BATCH_BYTES_PER_CORE = 64 << 20
 
 
 class Replay:
@@ -31,8 +32,9 @@ class Replay:
         self._spark, self._data_dir, self._feeds = spark, data_dir, feeds
         size = max(Folder(spark, feed.path_in(data_dir)).size() for feed in feeds)
         fewest = int(spark.conf.get(MIN_BATCHES_SETTING, str(MIN_BATCHES)))
-        self._batches = max(fewest, math.ceil(size / (parallelism(spark) * MAX_FILE_BYTES)))
-        files_per_batch = min(max(size // (self._batches * MIN_FILE_BYTES), 2), parallelism(spark))
+        self._batches = max(fewest, math.ceil(size / (parallelism(spark) * BATCH_BYTES_PER_CORE)))
+        files = min(size // MIN_FILE_BYTES, MAX_FILES)
+        files_per_batch = min(max(files // self._batches, 2), parallelism(spark))
         self._root = shared_folder(spark).new_child("replay")
         self._scratch = self._root.new_child("scratch")
         self.run = StreamRun(self._scratch.child("checkpoint").path, files_per_batch=files_per_batch)

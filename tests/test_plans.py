@@ -13,9 +13,10 @@ from eventweir.operators.joins import history_join
 from eventweir.operators.machines import Transition, _Moves
 from eventweir.operators.timers import _PendingTimer
 from eventweir.plans.search import with_count_at_most
-from eventweir.plans.skew import HotKeys, JoinSkew
+from eventweir.plans.skew import HotKeys, JoinSkew, look_up
 from eventweir.plans.timeline import SLICE, Timeline, highest, lowest, total
 from eventweir.queries import lateness, orders, running, sql, windows
+from eventweir.session import default_settings
 from tests.helpers import assert_rows, physical_plan, tuples
 
 
@@ -78,6 +79,19 @@ def test_a_filter_does_not_blow_up_a_deep_search(spark):
     assert_rows(found.select("id"), [(1,)])
 
 
+def test_totals_are_joined_back_to_a_hot_key_in_several_tasks(spark):
+    low_thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    df = spark.range(100_000, numPartitions=8).selectExpr("if(id % 20 = 0, id, 0) AS key", "hash(id) AS value")
+    with default_settings(spark, low_thresholds):
+        joined = look_up(df, df.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("count"), F.max("value"))
+        assert len(joined.collect()) == 5_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_salted_join_forms_each_pair_once(spark, tiny_slices):
     left, right = skewed(spark, 150), skewed(spark, 90)
     skew = JoinSkew(HotKeys.find(left, ["key"]), HotKeys.find(right, ["key"]))
