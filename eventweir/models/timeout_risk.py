@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from eventweir.analytics.orders import PAYMENT_LIMIT, placed_orders
 from eventweir.functions.time import Duration, millis, shift_time
 from eventweir.operators.ranges import any_within, folds_up_to
+from eventweir.operators.routing import stack
 from eventweir.plans.timeline import total
+from eventweir.sources.feeds import from_rows
 from eventweir.storage import materialize
 
 # Each of these features says whether the user was on a page at most this long before ordering.
@@ -37,10 +39,12 @@ def order_features(order_events: DataFrame, clicks: DataFrame, limit: Duration =
 def train(orders: DataFrame) -> LogisticRegressionModel:
     """Fit the model to rows of ``order_features``."""
     # Features take few values, so the optimizer's passes run over weighted combinations instead of all orders.
-    examples = materialize(orders.groupBy("features", F.col("timed_out").cast("double").alias("label")).count())
+    seen = orders.groupBy("features", F.col("timed_out").cast("double").alias("label")).count()
+    # A prior of half an order of each outcome keeps the fit finite where history shows only one outcome, or none.
+    blank = [0.0] * (1 + len(PAGE_FEATURES))
+    schema = "features array<double>, label double, count double"
+    examples = materialize(stack(seen, from_rows(orders.sparkSession, [(blank, 0.0, 0.5), (blank, 1.0, 0.5)], schema)))
     count = examples.agg(F.sum("count")).first()[0]
-    if not count:
-        raise ValueError("there are no orders to learn from")
     # An L1 penalty of this size drops the features whose effect is within about two standard errors of none.
     regression = LogisticRegression(weightCol="count", elasticNetParam=1.0, regParam=1 / math.sqrt(count), tol=1e-4)
     return regression.fit(examples.withColumn("features", array_to_vector("features")))

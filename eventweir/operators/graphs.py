@@ -6,17 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventweir.operators.routing import stack
 from eventweir.plans.skew import look_up
+from eventweir.session import parallelism
 from eventweir.storage import materialize
 
 # A contracted graph with at most this many links is finished in one task.
 MAX_FINISHING_LINKS = 500_000
 # A node's outgoing links are divided into parts of about this many.
-LINKS_PER_PART = 200_000
+LINKS_PER_PART = 20_000
+LINKS_PER_PARTITION = 2_000_000
 # Scores of at most this many bytes are sent to the links instead of being shuffled.
 MAX_BROADCAST_BYTES = 16 << 20
 
@@ -51,34 +53,31 @@ def page_rank(nodes: DataFrame, moves: DataFrame, iterations: int = 20, damping:
     ``moves`` has a row ``source``, ``target`` per move, so repeats add weight. A node without outgoing moves
     hands its score to all nodes evenly.
     """
-    links = _weighted_links(nodes, moves).repartition("source", "part").persist()
+    links = _weighted_links(nodes, moves).persist()
     try:
-        own_links = links.where("parts IS NOT NULL")
-        row_bytes = F.octet_length(F.col("source").cast("string")) + 32
-        count, size = own_links.agg(F.count("*"), F.sum(row_bytes * F.col("parts"))).first()
+        received = links.where("parts IS NOT NULL").selectExpr("source AS node", "parts", "0D AS amount")
+        count, size = received.selectExpr("count(*)", "sum((octet_length(string(node)) + 32L) * parts)").first()
         if not count:
             return nodes.withColumn("score", F.lit(0.0))
-        received = own_links.select(F.col("source").alias("node"), "parts", F.lit(0.0).alias("amount"))
-        even_share = 1 / count
+        # A score is what a node received along links, plus its even share of all that did not travel along one.
+        score = F.col("amount") + 1 / count
         for _ in range(iterations):
-            scores = received.select(
-                F.col("node").alias("source"),
-                F.explode(F.expr("sequence(0, parts - 1)")).alias("part"),
-                ((F.col("amount") + even_share) * damping).alias("score"),
-            )
-            strategy = "broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash"
-            flows = links.join(scores.hint(strategy), ["source", "part"])
-            sums = flows.groupBy(F.col("target").alias("node")).agg(
-                F.expr("max(parts) AS parts"), F.expr("sum(share * score) AS amount")
-            )
-            received = materialize(sums)
-            # Whatever did not travel along a link is handed to all nodes.
-            even_share = (1 - received.agg(F.sum("amount")).first()[0]) / count
-        return received.select("node", (F.col("amount") + even_share).alias("score"))
+            sums = _hand_on(received.withColumn("score", score * damping), links, size <= MAX_BROADCAST_BYTES)
+            travelled = Observation()
+            received = materialize(sums.observe(travelled, F.sum("amount").alias("amount")))
+            score = F.col("amount") + (1 - travelled.get["amount"]) / count
+        return received.select("node", score.alias("score"))
     finally:
         links.unpersist()
 
 
+def _hand_on(scores: DataFrame, links: DataFrame, is_small: bool) -> DataFrame:
+    """The ``amount`` that each ``node`` receives when all scores are divided among their links."""
+    per_part = scores.selectExpr("node AS source", "explode(sequence(0, parts - 1)) AS part", "score")
+    flows = links.join(per_part.hint("broadcast" if is_small else "merge"), ["source", "part"])
+    return flows.groupBy(F.expr("target AS node")).agg(F.expr("max(parts) parts"), F.expr("sum(share * score) amount"))
+
+
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     drawn = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in "ab"]
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*drawn).alias("lowest"))
@@ -115,10 +114,13 @@ def _weighted_links(nodes: DataFrame, moves: DataFrame) -> DataFrame:
     sources = weights.groupBy("source").agg(
         F.sum("moves").alias("outgoing"), F.ceil(F.count("*") / LINKS_PER_PART).cast("int").alias("parts")
     )
-    return look_up(weights, sources, ["source"]).selectExpr(
+    links = look_up(weights, sources, ["source"]).selectExpr(
         "source",
         "pmod(hash(target), parts) AS part",
         "target",
         "moves / greatest(outgoing, 1) AS share",
         "if(source = target, parts, NULL) AS parts",
     )
+    # Laid out by the join key once, the links stay where they are in every iteration.
+    partitions = max(parallelism(nodes.sparkSession), weights.count() // LINKS_PER_PARTITION)
+    return links.repartition(partitions, "source", "part").sortWithinPartitions("source", "part")

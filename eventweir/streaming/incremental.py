@@ -1,8 +1,11 @@
 """Order-dependent operators on live feeds.
 
 Spark's per-key state API would pass all of a hot key's rows through one Python call. Here each micro-batch
-instead runs the table form of an operator, which splits hot keys, over its own rows and those few that
-earlier batches had to hold on to. The held rows are a table in the job's checkpoint folder.
+instead runs the table form of an operator, which splits hot keys, over its own rows and those that earlier
+batches held: rows that were still ahead of the clock, and what the operator needs to remember of older ones.
+
+The held rows are a table in the job's checkpoint folder, which every micro-batch rewrites. That favours large
+micro-batches over frequent ones.
 """
 
 from __future__ import annotations
@@ -60,7 +63,7 @@ class Incremental(Protocol):
     """An operator in the form that ``run_incremental`` needs."""
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
-        """The results over the rows at hand, as if no more were to come."""
+        """The results over the rows at hand that the clock has passed, as if no more were to come."""
 
     def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
         """The output: the results that no row can change any more and that were not emitted before."""
@@ -98,10 +101,11 @@ def run_incremental(
             rows = rows.where(reading >= progress.before)
         if batch_id:
             rows = stack(rows, held.read(batch_id - 1))
-        results = operator.evaluate(rows).persist()
+        ready, waiting = rows.where(progress.has_passed(reading)), rows.where(~progress.has_passed(reading))
+        results = operator.evaluate(ready).persist()
         try:
             write(operator.settled(results, progress), batch_id)
-            held.replace(operator.still_needed(rows, results, progress), batch_id, {"clocks": clocks})
+            held.replace(stack(waiting, operator.still_needed(ready, results, progress)), batch_id, {"clocks": clocks})
         finally:
             results.unpersist()
         # This batch may yet be repeated, and would then need the version before it.

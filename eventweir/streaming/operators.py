@@ -21,7 +21,7 @@ from eventweir.streaming.incremental import Progress
 
 @dataclass(frozen=True)
 class Sequences:
-    """``match_sequence`` by event time. Holds recent rows, and the few per key that may begin a match."""
+    """``match_sequence`` by event time. Holds the last few rows of each key, as far as they may begin a match."""
 
     keys: Sequence[str]
     steps: Mapping[str, Column]
@@ -33,13 +33,11 @@ class Sequences:
         return results.where(progress.just_passed(F.unix_millis(F.col(list(self.steps)[-1])["ts"])))
 
     def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
-        is_past = progress.has_passed(F.unix_millis("ts"))
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("ts"), F.desc("seq"))
-        ranked = rows.where(is_past).withColumn("_rank", F.row_number().over(newest_first))
+        tails = rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") < len(self.steps))
         fits_a_step = F.array_contains(F.array(*self.steps.values()), True).eqNullSafe(True)
-        tails = ranked.where(F.col("_rank") < len(self.steps))
         unbroken = tails.withColumn("_unbroken", F.bool_and(fits_a_step).over(newest_first)).where("_unbroken")
-        return stack(rows.where(~is_past), unbroken.select(*rows.columns))
+        return unbroken.select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -89,7 +87,7 @@ class Reconciliation:
 
 @dataclass(frozen=True)
 class PeriodicCounts:
-    """``periodic_counts`` by event time. Holds recent rows, and one per key that stands for all older ones."""
+    """``periodic_counts`` by event time. Holds one row per key that stands for all its rows so far."""
 
     keys: Sequence[str]
     period: Duration
@@ -101,21 +99,9 @@ class PeriodicCounts:
         return results.where(progress.just_passed(F.unix_millis("report_ts")))
 
     def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
-        is_past = progress.has_passed(F.unix_millis("ts"))
-        rows = rows.select(*self.keys, "seq", "ts", _weight(rows).alias("_weight"))
-        # The summary takes the time of the last past row that set a report, and so sets that report again.
-        setters = results.select(*self.keys, shift_time("report_ts", -millis(self.period)).alias("ts"))
-        summaries = (
-            stack(rows, setters)
-            .where(is_past)
-            .groupBy(*self.keys)
-            .agg(
-                F.min("seq").alias("seq"),
-                F.max(F.when(F.col("seq").isNull(), F.col("ts"))).alias("ts"),
-                F.sum("_weight").alias("_weight"),
-            )
-        )
-        return stack(rows.where(~is_past), summaries)
+        # The summary has the time of the row that set the key's last report, and so sets that report again.
+        set_at = shift_time(F.max("report_ts"), -millis(self.period))
+        return results.groupBy(*self.keys).agg(set_at.alias("ts"), F.max("cnt").alias("_weight"))
 
 
 @dataclass(frozen=True)
