@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.time import Duration
 from eventweir.operators.graphs import page_rank
+from eventweir.operators.joins import window_join
 from eventweir.operators.ranking import top_items
 from eventweir.operators.windows import sessions, views_per_visitor
+from eventweir.plans.skew import JoinSkew
 from eventweir.plans.timeline import Timeline
 
 
@@ -39,6 +41,21 @@ def visits(clicks: DataFrame, idle: Duration) -> DataFrame:
     )
 
 
+def actions_with_clicks(
+    actions: DataFrame, clicks: DataFrame, size: Duration, skew: JoinSkew = JoinSkew()
+) -> DataFrame:
+    """Each action paired with every click of its user in the same window, on tables or streams."""
+    return window_join(actions, clicks, ["user_id"], size, skew).selectExpr(
+        "user_id",
+        "window_start",
+        "window_end",
+        "left.seq AS action_seq",
+        "left.action",
+        "right.seq AS click_seq",
+        "right.url",
+    )
+
+
 def traffic_summary(clicks: DataFrame, size: Duration) -> DataFrame:
     """Per window: views, visitors, views per visitor, and the most clicked url with its count."""
     top = top_items(clicks, "url", 1, size).selectExpr("window_start", "url AS top_url", "cnt AS top_url_cnt")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.time import Duration, floor_time, millis, millis_between, shift_time
+from eventweir.operators.joins import window_cogroup
 from eventweir.operators.patterns import followed_by
 from eventweir.operators.ranges import any_within, folds_up_to
 from eventweir.operators.routing import stack
@@ -100,6 +101,12 @@ def url_attribution(
     return so_far.groupBy("url").agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in counts))
 
 
+def orders_beside_clicks(order_events: DataFrame, clicks: DataFrame, size: Duration) -> DataFrame:
+    """Per user and window, the arrival numbers of their order events and of their clicks, on tables or streams."""
+    groups = window_cogroup(order_events, clicks, ["user_id"], size)
+    return groups.withColumnsRenamed({"left": "order_seqs", "right": "click_seqs"})
+
+
 def purchase_funnel(
     clicks: DataFrame, order_events: DataFrame, size: Duration = "1 hour", limit: Duration = PAYMENT_LIMIT
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.text import labelled
 from eventweir.operators.running import count_changelog, mean_at_every_nth, occurrence_number, running_min_by
 from eventweir.sources.feeds import ACTION_RULES, PAGE_VIEWS, PRICE_OFFERS, USER_ACTIONS
-from eventweir.sources.landing import events_where
+from eventweir.sources.landing import events_with
 from eventweir.streaming.incremental import Clock, run_incremental
 from eventweir.streaming.operators import RuleMatches, RunningLeader, RunningMinimum
 from eventweir.streaming.run import StreamRun, appender
@@ -46,13 +46,13 @@ def publish_count_changes(spark: SparkSession, source: str, output: str, run: St
 
 def watch_most_active_user(spark: SparkSession, source: str, output: str, late: str, run: StreamRun) -> None:
     """After every live click, name the user with the most page views so far."""
-    clicks = events_where(run.feed(spark, PAGE_VIEWS, source), F.col("user_id").isNotNull())
+    clicks = events_with(run.feed(spark, PAGE_VIEWS, source), "user_id")
     run_incremental({"clicks": clicks}, RunningLeader("user_id"), Clock.arrival(), appender(output), run, late)
 
 
 def watch_cheapest_offers(spark: SparkSession, source: str, output: str, late: str, run: StreamRun) -> None:
     """Append every live offer together with ``best``, the record of its item's cheapest offer so far."""
-    offers = events_where(run.feed(spark, PRICE_OFFERS, source), F.expr("sku IS NOT NULL AND price_cents IS NOT NULL"))
+    offers = events_with(run.feed(spark, PRICE_OFFERS, source), "sku", "price_cents")
     cheapest = RunningMinimum(running_min_by, ["sku"], "price_cents")
     run_incremental({"offers": offers}, cheapest, Clock.arrival(), appender(output), run, late)
 
@@ -64,5 +64,5 @@ def watch_rules(spark: SparkSession, source: str, rules: str, output: str, late:
     """
     ACTION_RULES.check(spark, rules)
     matches = RuleMatches(lambda: spark.read.schema(ACTION_RULES.schema).parquet(rules))
-    actions = events_where(run.feed(spark, USER_ACTIONS, source), F.col("user_id").isNotNull())
+    actions = events_with(run.feed(spark, USER_ACTIONS, source), "user_id")
     run_incremental({"actions": actions}, matches, Clock.arrival(), appender(output), run, late)

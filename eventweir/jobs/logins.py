@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventweir.analytics.logins import FAILURE, FAILURES_IN_A_ROW, is_failure
 from eventweir.functions.time import Duration
 from eventweir.operators.machines import Machines
 from eventweir.sources.feeds import LOGIN_EVENTS, LOGIN_TRANSITIONS
-from eventweir.sources.landing import events_where
+from eventweir.sources.landing import events_with
 from eventweir.streaming.incremental import Clock, run_incremental
 from eventweir.streaming.operators import MachineAlerts, Sequences
 from eventweir.streaming.run import StreamRun, appender
@@ -25,7 +24,7 @@ def watch_login_failures(
 
     steps = dict.fromkeys(["first", "second", "third"], is_failure())
     logins = run.feed(spark, LOGIN_EVENTS, source).drop("ip")
-    logins = events_where(logins, F.expr("user_id IS NOT NULL AND ts IS NOT NULL"))
+    logins = events_with(logins, "user_id", "ts")
     failures = Sequences(["user_id"], steps)
     run_incremental({"logins": logins}, failures, Clock.event_time(delay), appender(output, alerts), run, late)
 
@@ -42,6 +41,6 @@ def watch_login_states(
         machines = Machines.from_table(LOGIN_TRANSITIONS.read(spark, transitions))
     else:
         machines = Machines.repeated(FAILURE, FAILURES_IN_A_ROW)
-    logins = events_where(run.feed(spark, LOGIN_EVENTS, source).drop("ip", "ts"), F.col("user_id").isNotNull())
+    logins = events_with(run.feed(spark, LOGIN_EVENTS, source).drop("ip", "ts"), "user_id")
     alerts = MachineAlerts(machines, ["user_id"], "event_type")
     run_incremental({"logins": logins}, alerts, Clock.arrival(), appender(output), run, late)

@@ -1,18 +1,15 @@
-"""Live orders: are they paid in time, and which clicks surround them?"""
+"""Watching whether live orders are paid in time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventweir.analytics.orders import CLICKS_FROM, CLICKS_UNTIL, PAYMENT_LIMIT, is_create, is_pay
-from eventweir.functions.time import Duration, interval_text
-from eventweir.operators.joins import interval_join
+from eventweir.analytics.orders import PAYMENT_LIMIT, is_create, is_pay
+from eventweir.functions.time import Duration
 from eventweir.sinks.tables import append_batch
-from eventweir.sources.feeds import ORDER_EVENTS, PAGE_VIEWS
-from eventweir.sources.landing import events_where
+from eventweir.sources.feeds import ORDER_EVENTS
+from eventweir.sources.landing import events_with
 from eventweir.streaming.incremental import Clock, run_incremental
-from eventweir.streaming.joins import landed_skew
 from eventweir.streaming.operators import Timeouts
 from eventweir.streaming.run import StreamRun
 
@@ -42,37 +39,6 @@ def watch_order_timeouts(
         append_batch(orders.where("outcome = 'paid'"), paid, batch_id)
         append_batch(orders.where("outcome = 'timeout'"), timed_out, batch_id)
 
-    events = events_where(run.feed(spark, ORDER_EVENTS, source), F.expr("order_id IS NOT NULL AND ts IS NOT NULL"))
+    events = events_with(run.feed(spark, ORDER_EVENTS, source), "order_id", "ts")
     timeouts = Timeouts(["order_id"], is_create(), is_pay(), limit)
     run_incremental({"orders": events}, timeouts, Clock.event_time(delay), write, run, late)
-
-
-def join_orders_to_clicks(
-    spark: SparkSession,
-    orders: str,
-    clicks: str,
-    output: str,
-    run: StreamRun,
-    lower: Duration = CLICKS_FROM,
-    upper: Duration = CLICKS_UNTIL,
-    delay: Duration | None = None,
-) -> None:
-    """Pair each placed order with its user's clicks around it, as soon as both have arrived.
-
-    With a ``delay``, rows are forgotten once no partner can come; without one, all are kept.
-    """
-    sides = [run.events(spark, ORDER_EVENTS, orders).where(is_create()), run.events(spark, PAGE_VIEWS, clicks)]
-    sides = [side.drop("event_type", "arrived_at") for side in sides]
-    if delay is not None:
-        sides = [side.withWatermark("ts", interval_text(delay)) for side in sides]
-    skew = landed_skew(spark, (ORDER_EVENTS, orders), (PAGE_VIEWS, clicks), ["user_id"], run)
-    pairs = interval_join(*sides, ["user_id"], lower, upper, skew).selectExpr(
-        "user_id",
-        "left.seq AS order_seq",
-        "left.order_id",
-        "left.ts AS order_ts",
-        "right.seq AS click_seq",
-        "right.url",
-        "right.ts AS click_ts",
-    )
-    run.append_to(pairs, output)

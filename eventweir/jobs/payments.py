@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from eventweir.analytics.orders import PAYMENT_TOLERANCE
 from eventweir.functions.time import Duration
-from eventweir.operators.joins import history_join
 from eventweir.operators.reconcile import MATCHED, reconcile
 from eventweir.operators.routing import merge_feeds
 from eventweir.sinks.tables import append_batch, replace_table
 from eventweir.sources.feeds import APP_PAYMENTS, PROVIDER_PAYMENTS
 from eventweir.streaming.incremental import Clock, run_incremental
-from eventweir.streaming.joins import landed_skew
 from eventweir.streaming.operators import Reconciliation
 from eventweir.streaming.run import StreamRun, appender
 
@@ -70,20 +68,3 @@ def reconcile_payments(
     books = replace_table(results, output)
     replace_table(books.where(F.col("outcome") != MATCHED), unmatched)
     return books
-
-
-def join_payment_histories(spark: SparkSession, app: str, provider: str, output: str, run: StreamRun) -> None:
-    """Pair every live app payment with every provider notice of its order, however far apart they arrive."""
-    sides = (APP_PAYMENTS, app), (PROVIDER_PAYMENTS, provider)
-    streams = (run.events(spark, feed, folder) for feed, folder in sides)
-    pairs = history_join(*streams, ["order_id"], landed_skew(spark, *sides, ["order_id"], run)).selectExpr(
-        "order_id",
-        "left.seq AS app_seq",
-        "left.channel AS app_channel",
-        "left.ts AS app_ts",
-        "right.seq AS provider_seq",
-        "right.channel AS provider_channel",
-        "right.status",
-        "right.ts AS provider_ts",
-    )
-    run.append_to(pairs, output)

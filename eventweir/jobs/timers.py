@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.time import Duration, millis
 from eventweir.operators.timers import FOLLOW_UP, follow_ups
 from eventweir.sources.feeds import PAGE_VIEWS
-from eventweir.sources.landing import events_where
+from eventweir.sources.landing import events_with
 from eventweir.streaming.incremental import Clock, run_incremental
 from eventweir.streaming.operators import PeriodicCounts
 from eventweir.streaming.run import StreamRun, appender
@@ -31,7 +31,7 @@ def follow_up_clicks(
         return follow_ups(clicks, [], after).where(F.col("seq").isNotNull() | (F.col("kind") == FOLLOW_UP))
 
     wait = None if delay is None else millis(delay) + millis(after)
-    records = on_event_time(run.feed(spark, PAGE_VIEWS, source), emit, "1 millisecond", wait)
+    records = on_event_time(emit, run.feed(spark, PAGE_VIEWS, source), grid="1 millisecond", delay=wait)
     run.append_to(records.withColumnRenamed("ts", "event_time"), output)
 
 
@@ -53,7 +53,7 @@ def report_user_views(
 ) -> None:
     """Report each user's total page views one ``period`` of event time after their activity resumes."""
     clicks = run.feed(spark, PAGE_VIEWS, source).drop("url", "arrived_at")
-    clicks = events_where(clicks, F.expr("user_id IS NOT NULL AND ts IS NOT NULL"))
+    clicks = events_with(clicks, "user_id", "ts")
     reports = PeriodicCounts(["user_id"], period)
     run_incremental({"clicks": clicks}, reports, Clock.event_time(delay), appender(output), run, late)
 

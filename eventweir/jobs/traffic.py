@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from eventweir.analytics.navigation import traffic_summary
 from eventweir.functions.time import Duration
 from eventweir.operators.lateness import DROPPED, classify_lateness, window_closing_report
-from eventweir.operators.parsing import OK, bad_lines, good_clicks, parse_clicks
+from eventweir.operators.parsing import bad_lines, good_clicks, parse_clicks
 from eventweir.operators.ranking import top_items, top_per_window
 from eventweir.operators.routing import stack
 from eventweir.operators.sketches import approx_visitors
-from eventweir.operators.windows import early_counts, unique_visitors, views_per_visitor, window_counts
+from eventweir.operators.windows import early_counts, unique_visitors, views_per_visitor, window_agg, window_counts
 from eventweir.sinks.tables import append_batch, replace_table
 from eventweir.sources.feeds import CLICK_LINES, PAGE_VIEWS
-from eventweir.sources.landing import events_only, events_where
+from eventweir.sources.landing import events_only, events_with
 from eventweir.streaming.incremental import Clock, run_incremental
 from eventweir.streaming.operators import BucketCounts, RecentWindows
 from eventweir.streaming.run import StreamRun, appender
@@ -94,10 +94,25 @@ def watch_top_urls(
     """Report the most viewed urls of each sliding window of the live feed."""
     count = partial(window_counts, keys=["url"], size=size, slide=slide)
     # All counts of a window come out in the micro-batch that closes it, so each batch can be ranked alone.
-    rank = appender(output, lambda counts: top_per_window(counts, "url", top))
+    rank = appender(output, partial(top_per_window, item="url", n=top))
     run.each_batch(_closed_windows(spark, source, "url", count, slide, delay, run), rank, cache=False)
 
 
+def watch_top_users(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    run: StreamRun,
+    size: Duration = "1 hour",
+    top: int = 3,
+    delay: Duration | None = None,
+) -> None:
+    """Rank the users with the most visited urls in each window of the live feed. Unknown users count as one."""
+    count = partial(window_agg, keys=["user_id"], aggregates=[F.count("url").alias("cnt")], size=size)
+    counts = on_event_time(count, run.feed(spark, PAGE_VIEWS, source), grid=size, delay=delay)
+    run.each_batch(counts, appender(output, partial(top_per_window, item="user_id", n=top)), cache=False)
+
+
 def watch_url_progress(
     spark: SparkSession,
     source: str,
@@ -109,7 +124,7 @@ def watch_url_progress(
     delay: Duration | None = None,
 ) -> None:
     """Report each url's count so far at every tick of its window, without waiting for the window to end."""
-    clicks = events_where(run.feed(spark, PAGE_VIEWS, source), F.expr("url IS NOT NULL AND ts IS NOT NULL"))
+    clicks = events_with(run.feed(spark, PAGE_VIEWS, source), "url", "ts")
     progress = RecentWindows(partial(early_counts, keys=["url"], size=size, every=every), F.col("tick"), size)
     run_incremental({"clicks": clicks}, progress, Clock.event_time(delay), appender(output), run, late)
 
@@ -118,7 +133,7 @@ def watch_url_buckets(
     spark: SparkSession, source: str, output: str, run: StreamRun, size: Duration = "10 seconds"
 ) -> None:
     """Report views per url and bucket without waiting, then send further partial counts for late clicks."""
-    clicks = events_where(run.feed(spark, PAGE_VIEWS, source), F.expr("url IS NOT NULL AND ts IS NOT NULL"))
+    clicks = events_with(run.feed(spark, PAGE_VIEWS, source), "url", "ts")
     run_incremental({"clicks": clicks}, BucketCounts(["url"], size), Clock.event_time(0), appender(output), run, None)
 
 
@@ -139,7 +154,7 @@ def watch_click_log(
 
     parsed = parse_clicks(run.feed(spark, CLICK_LINES, source))
     count = partial(window_counts, keys=["user_id"], size=size)
-    counts = on_event_time(events_where(parsed, F.col("status") == OK), count, size, delay)
+    counts = on_event_time(count, events_with(parsed, "ts"), grid=size, delay=delay)
     run.each_batch(stack(counts, bad_lines(events_only(parsed))), write)
 
 
@@ -200,8 +215,8 @@ def _closed_windows(
     run: StreamRun,
 ) -> DataFrame:
     """A window operator's results over the live clicks that have a value in the column ``required``."""
-    clicks = events_where(run.feed(spark, PAGE_VIEWS, source), F.col(required).isNotNull())
-    return on_event_time(clicks, operator, grid, delay)
+    clicks = events_with(run.feed(spark, PAGE_VIEWS, source), required)
+    return on_event_time(operator, clicks, grid=grid, delay=delay)
 
 
 def _logged_clicks(spark: SparkSession, source: str, quarantine: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.plans.timeline import SLICE, Timeline
+from eventweir.plans.timeline import HOT_KEY, SLICE, Timeline
 
 
 class Recurrence(Protocol):
@@ -61,7 +61,7 @@ def scan(timeline: Timeline, value: str, recurrences: Mapping[str, Recurrence])
 def _entry_states(timeline: Timeline, value: str, recurrences: Mapping[str, Recurrence]) -> DataFrame:
     """One row per slice, so at most ``MAX_SLICES``, with each recurrence's state before the slice."""
     order = [(name, "ascending") for name in timeline.order]
-    identity = [*timeline.keys, SLICE, *recurrences]
+    identity = [HOT_KEY, SLICE, *recurrences]
 
     def summarize(rows: pa.Table) -> pa.Table:
         values = rows.sort_by(order)[value].to_numpy()
@@ -85,4 +85,4 @@ def _entry_states(timeline: Timeline, value: str, recurrences: Mapping[str, Recu
     summary_fields = [rows.select(*identity).schema.toDDL(), *(f"_summary_{n} array<long>" for n in recurrences)]
     entry_fields = [f"{SLICE} int", *(f"_entry_{name} long" for name in recurrences)]
     summaries = rows.groupBy(SLICE).applyInArrow(summarize, ", ".join(summary_fields))
-    return summaries.groupBy(*timeline.keys).applyInArrow(chain, ", ".join(entry_fields))
+    return summaries.groupBy(HOT_KEY).applyInArrow(chain, ", ".join(entry_fields))

@@ -21,7 +21,7 @@ from eventweir.plans.search import with_count_at_most
 from eventweir.plans.skew import sample_for_skew
 
 SLICE = "_slice"
-_IS_HOT = "_is_hot"
+HOT_KEY = "_hot_key"
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,9 @@ def highest(value: Column) -> Fold:
 class Timeline:
     """Rows in order within each key.
 
-    ``frame`` has an extra column ``SLICE``. It is 0 for keys that stay whole. A hot key's slices have
-    consecutive numbers, and an unused number lies between those of any two keys.
+    ``frame`` has two extra columns. ``SLICE`` is 0 for keys that stay whole. A hot key's slices have consecutive
+    numbers, with a gap before the next key's. In a sliced timeline ``HOT_KEY`` is the number of the key's first
+    slice, or null if it stays whole.
     """
 
     frame: DataFrame
@@ -82,30 +83,29 @@ class Timeline:
 
         lengths = pc.list_value_length(cuts["_cuts"]).to_numpy()
         first_slices = np.cumsum(lengths + 2, dtype=np.int32) - lengths
-        table = df.sparkSession.createDataFrame(cuts.append_column("_first", pa.array(first_slices)))
+        table = df.sparkSession.createDataFrame(cuts.append_column(HOT_KEY, pa.array(first_slices)))
         if keys:
             frame = df.join(F.broadcast(table), key == F.col("_key"), "left")
         else:
-            frame = df.withColumns({"_cuts": table.select("_cuts").scalar(), "_first": F.lit(int(first_slices[0]))})
-        frame = with_count_at_most(frame, "_passed", "_cuts", position, int(lengths.max())).withColumns(
-            {SLICE: F.expr("coalesce(_first + _passed, 0)"), _IS_HOT: F.expr("_first IS NOT NULL")}
-        )
-        return cls(frame.drop("_key", "_cuts", "_first", "_passed"), keys, order, True, reach)
+            frame = df.withColumns({name: table.select(name).scalar() for name in ("_cuts", HOT_KEY)})
+        frame = with_count_at_most(frame, "_passed", "_cuts", position, int(lengths.max()))
+        number = F.coalesce(F.col(HOT_KEY) + F.col("_passed"), F.lit(0))
+        return cls(frame.select(*df.columns, HOT_KEY, number.alias(SLICE)), keys, order, True, reach)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.frame.drop(SLICE, _IS_HOT)
+        return self.frame.drop(SLICE, HOT_KEY)
 
     @property
     def hot_rows(self) -> DataFrame:
-        return self.frame.where(_IS_HOT)
+        return self.frame.where(F.col(HOT_KEY).isNotNull())
 
     @property
     def groups(self) -> list[str]:
         """The columns that tell slices, and keys that stay whole, apart."""
-        # The slice implies the flag, but naming it lets the filter for hot rows move below a window.
-        return [*self.keys, SLICE, _IS_HOT] if self.is_sliced else list(self.keys)
+        # The slice implies the hot key, but naming both lets the filter for hot rows move below a window.
+        return [*self.keys, SLICE, HOT_KEY] if self.is_sliced else list(self.keys)
 
     def within_slice(self, backwards: bool = False) -> WindowSpec:
         """The window over one slice, or over one key that stays whole."""
@@ -157,10 +157,10 @@ class Timeline:
 
     def _carried_into_slices(self, folds: Mapping[str, Fold], backwards: bool) -> DataFrame:
         """One row per slice, so at most ``MAX_SLICES``, with the folds over the key's slices before it."""
-        per_slice = self.hot_rows.groupBy(*self.keys, SLICE).agg(
+        per_slice = self.hot_rows.groupBy(HOT_KEY, SLICE).agg(
             *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
         )
-        slices = Window.partitionBy(*self.keys).orderBy(F.desc(SLICE) if backwards else F.asc(SLICE))
+        slices = Window.partitionBy(HOT_KEY).orderBy(F.desc(SLICE) if backwards else F.asc(SLICE))
         before = slices.rowsBetween(Window.unboundedPreceding, -1)
         carried = (fold.aggregate(F.col(name)).over(before).alias(name) for name, fold in folds.items())
         return per_slice.select(SLICE, F.struct(*carried).alias("_carried"))
@@ -179,8 +179,8 @@ class Timeline:
 def _choose_cuts(positions: DataFrame, min_slice_rows: int) -> pa.Table | None:
     """Per hot key, the sorted positions at which its later slices begin; None without hot keys.
 
-    Cuts are sampled rows, so each slice but a key's last is sure to hold ``min_slice_rows``. They are fixed
-    on the driver, about ``MAX_SLICES`` at most, so that a task that runs again slices in the same way.
+    Cuts are sampled rows, so each slice but a key's last is sure to hold ``min_slice_rows``. There are about
+    ``MAX_SLICES`` at most. Collecting them fixes them, so that a task that runs again slices in the same way.
     """
     sample = sample_for_skew(positions, min_slice_rows)
     if sample is None:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.analytics.orders import payment_outcomes, purchase_funnel, settlement_audit, url_attribution
 from eventweir.jobs import orders
-from eventweir.operators.joins import window_cogroup, window_join
 from eventweir.queries.fragments import CLICKS, ORDERS, timed, windowed
 from eventweir.sinks.tables import read_table
-from eventweir.sources.feeds import APP_PAYMENTS, ORDER_EVENTS, PAGE_VIEWS, PROVIDER_PAYMENTS, USER_ACTIONS
+from eventweir.sources.feeds import APP_PAYMENTS, ORDER_EVENTS, PAGE_VIEWS, PROVIDER_PAYMENTS
 from eventweir.streaming.replay import Replay
 
 # Each create with the first pay that follows it.
@@ -55,57 +54,6 @@ SELECT create_seq, order_id, user_id, create_ts, if(wait_ms < 900000, 'paid', 't
 FROM {_CREATES_AND_PAYS}"""
 
 
-def stream_order_click_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live order paired with its user's clicks from 5 seconds before to 10 seconds after it."""
-    with Replay(spark, data_dir, ORDER_EVENTS, PAGE_VIEWS) as replay:
-        sources = replay.landing(ORDER_EVENTS), replay.landing(PAGE_VIEWS)
-        orders.join_orders_to_clicks(spark, *sources, replay.output, replay.run, delay=replay.delay())
-    return read_table(spark, replay.output)
-
-
-STREAM_ORDER_CLICK_JOIN_SQL = f"""
-SELECT placed.user_id, placed.seq AS order_seq, order_id, placed.ts AS order_ts,
-       click.seq AS click_seq, url, click.ts AS click_ts
-FROM {ORDERS} placed JOIN {CLICKS} click
-  ON click.user_id = placed.user_id AND click.ms - placed.ms BETWEEN -5000 AND 10000
-WHERE event_type = 'create'"""
-
-
-def action_click_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's actions paired with that user's clicks in the same 5-second window."""
-    actions, clicks = USER_ACTIONS.stored_in(spark, data_dir), PAGE_VIEWS.stored_in(spark, data_dir)
-    return window_join(actions, clicks, ["user_id"], "5 seconds").selectExpr(
-        "user_id",
-        "window_start",
-        "window_end",
-        "left.seq AS action_seq",
-        "left.action",
-        "right.seq AS click_seq",
-        "right.url",
-    )
-
-
-ACTION_CLICK_WINDOW_JOIN_SQL = f"""
-SELECT user_id, window_start, window_end, step.seq AS action_seq, action, click.seq AS click_seq, url
-FROM {windowed(timed("user_actions"), 5_000)} step
-JOIN {windowed(CLICKS, 5_000)} click USING (user_id, window_start, window_end)"""
-
-
-def order_click_window_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A user's order events and clicks side by side per 5-second window, also where one side is empty."""
-    sides = (feed.stored_in(spark, data_dir).dropna(subset="user_id") for feed in (ORDER_EVENTS, PAGE_VIEWS))
-    groups = window_cogroup(*sides, ["user_id"], "5 seconds")
-    return groups.withColumnsRenamed({"left": "order_seqs", "right": "click_seqs"})
-
-
-ORDER_CLICK_WINDOW_COGROUP_SQL = f"""
-SELECT user_id, window_start, window_end, coalesce(list(seq ORDER BY seq) FILTER (is_order), []) AS order_seqs,
-       coalesce(list(seq ORDER BY seq) FILTER (NOT is_order), []) AS click_seqs
-FROM (SELECT true AS is_order, * FROM {windowed(ORDERS, 5_000)}
-      UNION ALL BY NAME SELECT false AS is_order, * FROM {windowed(CLICKS, 5_000)})
-WHERE user_id IS NOT NULL GROUP BY user_id, window_start, window_end"""
-
-
 def url_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each url, the orders placed around a view of it and how many of them were paid in time."""
     return url_attribution(ORDER_EVENTS.stored_in(spark, data_dir), PAGE_VIEWS.stored_in(spark, data_dir))

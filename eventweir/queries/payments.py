@@ -46,25 +46,10 @@ PAYMENT_RECONCILIATION_HISTORY_SQL = f"""
 def stream_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live payments matched one to one within 5 seconds, and those left without a partner."""
     with Replay(spark, data_dir, APP_PAYMENTS, PROVIDER_PAYMENTS) as replay:
-        sources = replay.landing(APP_PAYMENTS), replay.landing(PROVIDER_PAYMENTS)
         outputs = replay.output, replay.folder("set_aside"), replay.folder("late")
-        payments.watch_payments(spark, *sources, *outputs, replay.run, delay=replay.delay())
+        payments.watch_payments(spark, *replay.sources, *outputs, replay.run, delay=replay.delay())
     return read_table(spark, replay.output)
 
 
 STREAM_PAYMENT_RECONCILIATION_SQL = f"""
 {_OUTCOMES} SELECT order_id, outcome, app_seq, app_ts, provider_seq, provider_ts FROM outcomes"""
-
-
-def stream_payment_history_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every live app payment paired with every provider notice of the same order."""
-    with Replay(spark, data_dir, APP_PAYMENTS, PROVIDER_PAYMENTS) as replay:
-        sources = replay.landing(APP_PAYMENTS), replay.landing(PROVIDER_PAYMENTS)
-        payments.join_payment_histories(spark, *sources, replay.output, replay.run)
-    return read_table(spark, replay.output)
-
-
-STREAM_PAYMENT_HISTORY_JOIN_SQL = f"""
-SELECT order_id, app.seq AS app_seq, app.channel AS app_channel, app.ts AS app_ts,
-       provider.seq AS provider_seq, provider.channel AS provider_channel, status, provider.ts AS provider_ts
-FROM {timed("app_payments")} app JOIN {timed("provider_payments")} provider USING (order_id)"""

@@ -77,6 +77,18 @@ FROM ({STREAM_URL_VIEWS_SLIDING_SQL}) QUALIFY row_num <= 2"""
 STREAM_TOP_URLS_SQL = TOP_URLS_HISTORY_SQL
 
 
+def stream_top_users_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most active users of each hour of the live feed."""
+    return _replay_clicks(spark, data_dir, traffic.watch_top_users)
+
+
+STREAM_TOP_USERS_HOURLY_SQL = f"""
+SELECT window_start, window_end,
+       row_number() OVER (PARTITION BY window_start ORDER BY count(url) DESC, user_id NULLS LAST)::INTEGER AS row_num,
+       user_id, count(url) AS cnt
+FROM {windowed(CLICKS, 3_600_000)} GROUP BY window_start, window_end, user_id QUALIFY row_num <= 3"""
+
+
 def stream_url_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per url and 10-second bucket, summed over its ``reports``: the prompt one and those for late clicks."""
     with Replay(spark, data_dir, PAGE_VIEWS) as replay:

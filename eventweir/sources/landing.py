@@ -6,7 +6,7 @@ A stream cannot tell a pause from the end of its input. A producer that has fini
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -41,9 +41,9 @@ def events_only(stream: DataFrame) -> DataFrame:
     return stream.where(~F.col(CLOSED)).drop(CLOSED)
 
 
-def events_where(stream: DataFrame, condition: Column) -> DataFrame:
-    """Filter a feed's events, letting the closing notice through."""
-    return stream.where(F.col(CLOSED) | condition)
+def events_with(stream: DataFrame, *required: str) -> DataFrame:
+    """The events that have a value in all ``required`` columns, and the closing notice."""
+    return stream.where(F.col(CLOSED) | F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required)))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

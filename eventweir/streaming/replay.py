@@ -22,10 +22,11 @@ BATCH_BYTES_PER_CORE = 64 << 20
 
 
 class Replay:
-    """Landing folders that hold stored feeds in arrival order, and a place for a job's output.
+    """Landing folders (``sources``) that hold stored feeds in arrival order, a ``run`` and an ``output`` for a job.
 
     Each feed is cut into the same number of micro-batches, of one file per core at most, and is closed at its end.
-    Leaving the ``with`` block frees the landed copies and the checkpoint; the output stays.
+    A feed without ``seq`` lands as text files. Leaving the ``with`` block frees the landed copies and the
+    checkpoint; the output stays.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, *feeds: Feed) -> None:
@@ -38,6 +39,8 @@ class Replay:
         self._root = shared_folder(spark).new_child("replay")
         self._scratch = self._root.new_child("scratch")
         self.run = StreamRun(self._scratch.child("checkpoint").path, files_per_batch=files_per_batch)
+        self.sources = [self._landing(feed) for feed in feeds]
+        self.source = self.sources[0]
         self.output = self.folder("output")
 
     def __enter__(self) -> Replay:
@@ -48,14 +51,6 @@ class Replay:
     def __exit__(self, *error: object) -> None:
         self._scratch.remove()
 
-    @property
-    def source(self) -> str:
-        """The landing folder of the first feed."""
-        return self.landing(self._feeds[0])
-
-    def landing(self, feed: Feed) -> str:
-        return self._scratch.child(feed.name).path
-
     def folder(self, name: str) -> str:
         """A place for a further output."""
         return self._root.child(name).path
@@ -74,8 +69,11 @@ class Replay:
                 longest, latest = max(longest, latest - first), max(latest, last)
         return longest + 1
 
+    def _landing(self, feed: Feed) -> str:
+        return self._scratch.child(feed.name).path
+
     def _land(self, feed: Feed) -> None:
-        rows, folder = feed.stored_in(self._spark, self._data_dir), Folder(self._spark, self.landing(feed))
+        rows, folder = feed.stored_in(self._spark, self._data_dir), Folder(self._spark, self._landing(feed))
         files = self._batches * self.run.files_per_batch
         if "seq" not in rows.columns:
             rows.repartition(files).write.text(folder.path)
@@ -90,7 +88,7 @@ class Replay:
 
     def _time_spans(self, feed: Feed) -> list[tuple[int, int]]:
         """The first and last event time in each landed file, in the files' order."""
-        rows = self._spark.read.schema(feed.schema).parquet(self.landing(feed))
+        rows = self._spark.read.schema(feed.schema).parquet(self._landing(feed))
         times = rows.select("_metadata.file_name", F.unix_millis("ts").alias("time")).dropna()
         spans = times.groupBy("file_name").agg(F.min("time"), F.max("time")).collect()
         return [(first, last) for _, first, last in sorted(spans)]

@@ -18,16 +18,16 @@ _END_OF_TIME = 100_000 * _YEAR
 
 
 def on_event_time(
-    feed: DataFrame, operator: Callable[[DataFrame], DataFrame], grid: Duration, delay: Duration | None
+    operator: Callable[..., DataFrame], *feeds: DataFrame, grid: Duration, delay: Duration | None
 ) -> DataFrame:
-    """Apply a window operator to a feed, closing each window ``delay`` after event time has passed its end.
+    """Apply a window operator to feeds, closing each window ``delay`` after event time has passed its end in all.
 
-    Rows that come later still may be dropped. With no delay none is: all windows stay open until the feed is
+    Rows that come later still may be dropped. With no delay none is: all windows stay open until the feeds are
     closed, which always closes the remaining ones. ``grid`` is a duration after which the windows repeat.
     """
     # Spark's watermark starts at 1970 and would drop earlier rows unseen, so time is moved ahead for the operator.
     lead = 2_000 * _YEAR // positive_millis(grid) * positive_millis(grid)
     time = F.when(F.col(CLOSED), F.timestamp_millis(F.lit(_END_OF_TIME))).otherwise(shift_time("ts", lead))
     wait = interval_text(_UNTIL_CLOSED if delay is None else delay)
-    result = operator(feed.withColumn("ts", time).withWatermark("ts", wait))
+    result = operator(*(feed.withColumn("ts", time).withWatermark("ts", wait) for feed in feeds))
     return result.withColumns({name: shift_time(name, -lead) for name, kind in result.dtypes if kind == "timestamp"})

@@ -15,7 +15,9 @@ from tests.odd_tables import write_odd_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "3",
+        # Tests run many short plans, on which the optimizing compiler only wastes time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "2",
         # No result may depend on the time zone, so the tests run in one that is not a whole hour from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         # Small Arrow batches make groups span batch boundaries.

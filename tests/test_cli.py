@@ -37,6 +37,12 @@ def test_batch_job(spark, text, tmp_path):
     assert_rows(VersionedTable(spark, f"{tmp_path}/counts").read(), [("hello", 2), ("world", 1)])
 
 
+def test_ready_made_query(spark, odd_tables, tmp_path):
+    query = "eventweir.queries.rules:inline_rule_trial"
+    main(["run-query", "--query", query, "--data-dir", odd_tables, "--output", str(tmp_path)], spark)
+    assert VersionedTable(spark, str(tmp_path)).read().count() == 3
+
+
 def test_streaming_job(spark, tmp_path):
     clicks = Landing(spark, PAGE_VIEWS, tmp_path / "clicks")
     clicks.land(("ana", "/a", 1_000, 1), ("ana", "/a", 62_000, 1))

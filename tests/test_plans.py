@@ -15,8 +15,7 @@ from eventweir.operators.timers import _PendingTimer
 from eventweir.plans.search import with_count_at_most
 from eventweir.plans.skew import HotKeys, JoinSkew, look_up
 from eventweir.plans.timeline import SLICE, Timeline, highest, lowest, total
-from eventweir.queries import lateness, orders, running, sql, windows
-from eventweir.session import default_settings
+from eventweir.queries import joins, lateness, orders, running, sql, windows
 from tests.helpers import assert_rows, physical_plan, tuples
 
 
@@ -80,15 +79,15 @@ def test_a_filter_does_not_blow_up_a_deep_search(spark):
 
 
 def test_totals_are_joined_back_to_a_hot_key_in_several_tasks(spark):
-    low_thresholds = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    }
-    df = spark.range(100_000, numPartitions=8).selectExpr("if(id % 20 = 0, id, 0) AS key", "hash(id) AS value")
-    with default_settings(spark, low_thresholds):
-        joined = look_up(df, df.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("count"), F.max("value"))
-        assert len(joined.collect()) == 5_000
+    # A partition counts as skewed by its size and against the median, so there must be several, and low limits.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    df = session.range(100_000, numPartitions=8).selectExpr("if(id % 20 = 0, id, 0) AS key", "hash(id) AS value")
+    joined = look_up(df, df.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("count"), F.max("value"))
+    assert len(joined.collect()) == 5_000
     assert "skew=true" in physical_plan(joined)
 
 
@@ -134,7 +133,7 @@ def test_machine_summary_skips_like_stepping(table, symbols):
         (windows.url_window_progress, 1),
         (windows.cumulative_unique_visitors, 2),
         (orders.order_timeouts_history, 1),
-        (orders.order_click_window_cogroup, 1),
+        (joins.order_click_window_cogroup, 1),
     ],
 )
 def test_plans_stay_in_the_jvm_with_few_shuffles(spark, small_tables, query, shuffles):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from eventweir.jobs import activity, ingest, logins, orders, payments, timers, traffic, words
+from eventweir.jobs import activity, ingest, joins, logins, orders, payments, timers, traffic, words
 from eventweir.operators.joins import window_cogroup, window_join
 from eventweir.operators.running import running_min
 from eventweir.operators.windows import cumulate_agg
@@ -81,7 +81,7 @@ def test_cumulative_steps_are_emitted_before_their_period_ends(spark, landing, o
     clicks = landing(feeds.PAGE_VIEWS)
     clicks.land(click("ana", 1), click("ana", 6))
     steps = partial(cumulate_agg, keys=["user_id"], aggregates=[F.count("*").alias("cnt")], step=5, size=10)
-    run.append_to(on_event_time(run.feed(spark, feeds.PAGE_VIEWS, clicks.path), steps, 10, 0), output)
+    run.append_to(on_event_time(steps, run.feed(spark, feeds.PAGE_VIEWS, clicks.path), grid=10, delay=0), output)
     assert_rows(read_table(spark, output), [("ana", 0, 5, 1)])
 
 
@@ -215,9 +215,9 @@ def test_payments_wait_for_the_slower_feed(spark, landing, output, side, run, tm
 def test_join_history_survives_a_key_turning_hot(spark, landing, output, run, tiny_slices):
     app, provider = landing(feeds.APP_PAYMENTS), landing(feeds.PROVIDER_PAYMENTS)
     provider.land(("a", "bank", "settled", None))
-    payments.join_payment_histories(spark, app.path, provider.path, output, run)
+    joins.join_payment_histories(spark, app.path, provider.path, output, run)
     app.land(*[("a", "web", 1)] * 40)
-    payments.join_payment_histories(spark, app.path, provider.path, output, run)
+    joins.join_payment_histories(spark, app.path, provider.path, output, run)
     assert_rows(read_table(spark, output).select("app_seq"), [(seq,) for seq in range(1, 41)])
 
 
