@@ -2,20 +2,13 @@
 
 import pytest
 
-from tests.helpers import all_queries, assert_rows, duck, tuples
+from tests.helpers import all_queries, assert_matches_definition
 
 DEFINED = [pytest.param(query, sql, id=query.__name__) for query, sql in all_queries() if sql]
+ON_TABLES = [case for case in DEFINED if not case.id.startswith("stream_")]
 
 
-def assert_matches_definition(spark, query, sql, data_dir):
-    expected = duck(data_dir, sql)
-    result = query(spark, data_dir)
-    assert result.columns == expected.column_names
-    assert expected.num_rows > 0
-    assert_rows(result, tuples(expected))
-
-
-@pytest.mark.parametrize(("query", "sql"), DEFINED)
+@pytest.mark.parametrize(("query", "sql"), ON_TABLES)
 def test_on_stored_tables(spark, small_tables, query, sql):
     assert_matches_definition(spark, query, sql, small_tables)
 
