@@ -21,7 +21,7 @@ def ingest_clicks(spark: SparkSession, source: str, table: str, quarantine: str,
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        PAGE_VIEWS.check_files(batch.select("file_path"))
+        PAGE_VIEWS.check_files(batch, "file_path")
         clicks = batch.drop("file_path")
         append_batch(clicks.where("ts IS NOT NULL"), table, batch_id)
         append_batch(clicks.where("ts IS NULL"), quarantine, batch_id)
@@ -44,7 +44,8 @@ def archive_clicks(
 ) -> None:
     """Archive the live click feed as readable lines in text files, setting aside clicks without an event time.
 
-    Files roll with every micro-batch and at ``max_file_bytes``; none is left open while the feed is idle.
+    Files roll at ``max_file_bytes`` and are closed at the end of every micro-batch. None ever waits for input, so
+    there is no need for a limit on a file's age or idle time.
     """
 
     def write(clicks: DataFrame, batch_id: int) -> None:

@@ -41,11 +41,7 @@ def try_rules(actions: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per candidate pair: its ``matches`` and ``matched_users``, had it been in force through all history."""
     pair = ["action1", "action2"]
     steps = _with_previous_action(actions).selectExpr("user_id", "previous_action AS action1", "action AS action2")
-    counts = (
-        steps.join(candidates, pair, "left_semi")
-        .groupBy(*pair)
-        .agg(F.count("*").alias("matches"), F.count_distinct("user_id").alias("matched_users"))
-    )
+    counts = steps.groupBy(*pair).agg(F.count("*").alias("matches"), F.count_distinct("user_id").alias("matched_users"))
     return candidates.join(counts, pair, "left").fillna(0, ["matches", "matched_users"])
 
 

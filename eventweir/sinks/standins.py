@@ -31,7 +31,8 @@ class Recorder:
     def __init__(self, folder: str, run: str) -> None:
         task = TaskContext.get()
         self._files, self._folder = pyarrow.fs.FileSystem.from_uri(folder)
-        self._name = f"{self._folder}/{run}-{task.stageId()}-{task.partitionId()}.parquet"
+        self._delivery = f"{run}-{task.stageId()}-"
+        self._name = f"{self._folder}/{self._delivery}{task.partitionId()}.parquet"
         self._draft = f"{self._folder}/_{uuid.uuid4().hex}"
         self._writer = pq.ParquetWriter(self._draft, self.schema, filesystem=self._files)
         self._rows: list[tuple] = []
@@ -104,8 +105,9 @@ class KeyValueStore(Recorder):
 
     def __init__(self, folder: str, run: str) -> None:
         super().__init__(folder, run)
-        # The number of records so far orders connections without relying on the executors' clocks.
-        self._turn = len(self._files.get_file_info(pyarrow.fs.FileSelector(self._folder)))
+        # The number of earlier deliveries' records orders the writes without relying on the executors' clocks.
+        files = self._files.get_file_info(pyarrow.fs.FileSelector(self._folder))
+        self._turn = sum(not file.base_name.startswith(("_", self._delivery)) for file in files)
 
     def hset(self, name: str, mapping: Mapping[str, str]) -> None:
         self._record((name, field, value, self._turn) for field, value in mapping.items())

@@ -6,14 +6,15 @@ within its feed and never null. ``ts`` is its event time by the sender's clock.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Stored types that the Parquet reader turns into a declared type without loss.
@@ -50,23 +51,18 @@ class Feed:
 
     def check(self, spark: SparkSession, path: str) -> None:
         """Refuse a table that does not fit. Without this, a missing column would be read as nulls."""
-        self._refuse(path, _faults(StructType.fromDDL(self.schema), spark.read.parquet(path).schema))
-
-    def check_files(self, uris: DataFrame) -> None:
-        """Refuse a set of files unless every one fits. ``uris`` has one column; executors read the footers."""
-        declared = StructType.fromDDL(self.schema)
-
-        def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for uri in (uri for batch in batches for uri in batch[0].to_pylist()):
-                if faults := _faults(declared, from_arrow_schema(pq.read_schema(uri))):
-                    yield pa.RecordBatch.from_pydict({"uri": [uri], "faults": [faults]})
+        if faults := _faults(StructType.fromDDL(self.schema), spark.read.parquet(path).schema):
+            raise SchemaMismatch(f"{path} does not hold {self.name}: {'; '.join(faults)}")
 
-        for uri, faults in uris.distinct().mapInArrow(inspect, "uri string, faults array<string>").take(1):
-            self._refuse(uri, faults)
+    def check_files(self, rows: DataFrame, file_uri: str) -> None:
+        """Refuse rows unless each file that they came from, named in the column ``file_uri``, has all columns.
 
-    def _refuse(self, path: str, faults: Sequence[str]) -> None:
-        if faults:
-            raise SchemaMismatch(f"{path} does not hold {self.name}: {'; '.join(faults)}")
+        Only files in which some column is always null need to be opened. Wrong types fail the read itself.
+        """
+        filled = F.array(*map(F.count, StructType.fromDDL(self.schema).names))
+        suspects = rows.groupBy(file_uri).agg(F.array_min(filled).alias("filled")).where("filled = 0")
+        for uri, _ in suspects.collect():
+            self.check(rows.sparkSession, unquote(uri))
 
 
 PAGE_VIEWS = Feed("page_views", "seq bigint, user_id string, url string, ts timestamp, arrived_at timestamp")

@@ -23,7 +23,8 @@ from eventweir.sinks.tables import VersionedTable, append_batch
 from eventweir.sources.landing import CLOSED, events_only
 from eventweir.streaming.run import BatchHandler, StreamRun
 
-_BEGINNING, _END = -(2**62), 2**62
+# No long is below the one, and every long is below the other.
+_BEGINNING, _END = -(2**63), 2**63
 
 
 @dataclass(frozen=True)
@@ -53,10 +54,13 @@ class Progress:
     now: int
 
     def has_passed(self, reading: Column) -> Column:
-        return reading < self.now
+        return _is_below(reading, self.now)
+
+    def had_passed(self, reading: Column) -> Column:
+        return _is_below(reading, self.before)
 
     def just_passed(self, reading: Column) -> Column:
-        return (reading >= self.before) & (reading < self.now)
+        return self.has_passed(reading) & ~self.had_passed(reading)
 
 
 class Incremental(Protocol):
@@ -97,8 +101,8 @@ def run_incremental(
         progress = Progress(min(before.values()), min(clocks.values()))
         rows = screen(events_only(batch), batch_id)
         if late_folder and earliest < progress.before:
-            append_batch(rows.where(reading < progress.before), late_folder, batch_id)
-            rows = rows.where(reading >= progress.before)
+            append_batch(rows.where(progress.had_passed(reading)), late_folder, batch_id)
+            rows = rows.where(~progress.had_passed(reading))
         if batch_id:
             rows = stack(rows, held.read(batch_id - 1))
         ready, waiting = rows.where(progress.has_passed(reading)), rows.where(~progress.has_passed(reading))
@@ -125,3 +129,7 @@ def _advance(clocks: Mapping[str, int], batch: DataFrame, clock: Clock) -> tuple
         elif latest is not None and clock.lag is not None:
             advanced[feed] = max(advanced[feed], latest - clock.lag)
     return advanced, min((earliest for _, earliest, _, _ in spans if earliest is not None), default=_END)
+
+
+def _is_below(reading: Column, bound: int) -> Column:
+    return reading.isNotNull() if bound >= _END else reading < bound

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventweir.session import default_settings, parallelism
+from eventweir.session import parallelism, with_settings
 from eventweir.sinks.tables import append_batch
 from eventweir.sources.feeds import Feed
 from eventweir.sources.landing import events_only, stream_feed
@@ -19,6 +19,7 @@ from eventweir.storage import Folder
 BatchHandler = Callable[[DataFrame, int], None]
 
 _log = logging.getLogger(__name__)
+_CHECK_SECONDS = 30
 
 # State goes to disk, so it may outgrow the executors' memory, and each batch saves only its changes.
 _STATE_SETTINGS = {
@@ -52,9 +53,9 @@ class StreamRun:
         """A landing folder as a stream of events only."""
         return events_only(self.feed(spark, feed, folder))
 
-    def append_to(self, stream: DataFrame, folder: str) -> None:
-        """Append a stream's rows to a Parquet table, exactly once."""
-        self._run(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder))
+    def append_to(self, stream: DataFrame, folder: str) -> StreamingQuery:
+        """Append a stream's rows to a Parquet table, exactly once, and return the query when it has ended."""
+        return self._run(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder))
 
     def each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append", cache: bool = True) -> None:
         """Call ``handle(rows, batch_id)`` for each micro-batch; after a stop, the last one may come again.
@@ -81,23 +82,32 @@ class StreamRun:
             staging.commit_as(saved)
         return saved.read_json("value.json")
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query without waiting for it."""
+    def _run(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
-        with default_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
-    def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
-        query = self.start(spark, writer)
+        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        with with_settings(spark, unset):
+            query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
-            query.awaitTermination()
-        finally:
+            _await_end(query)
+        except KeyboardInterrupt:
             query.stop()
-        operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-        if any(operator.numRowsDroppedByWatermark for operator in operators):
-            _log.warning("the job at %s dropped rows that came later than its delay allows", self.checkpoint)
+            raise
+        return query
 
 
 def appender(folder: str, shape: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> BatchHandler:
     """A handler that appends each micro-batch, passed through ``shape``, to a table exactly once."""
     return lambda rows, batch_id: append_batch(shape(rows), folder, batch_id)
+
+
+def _await_end(query: StreamingQuery) -> None:
+    """Wait for a query, warning of each micro-batch in which Spark dropped late rows."""
+    has_ended, checked = False, -1
+    while not has_ended:
+        has_ended = query.awaitTermination(_CHECK_SECONDS)
+        for progress in query.recentProgress:
+            if progress.batchId > checked and progress.numInputRows:
+                checked = progress.batchId
+                if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                    _log.warning("batch %d of query %s dropped rows that came later than the delay", checked, query.id)

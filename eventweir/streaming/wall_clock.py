@@ -2,25 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import replace
-from datetime import datetime, timedelta
+import time
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventweir.functions.time import Duration, millis, positive_millis
+from eventweir.operators.routing import stack
 from eventweir.operators.timers import ARRIVAL, FOLLOW_UP
-from eventweir.session import parallelism
+from eventweir.session import parallelism, with_settings
+from eventweir.storage import Folder
 from eventweir.streaming.run import StreamRun
 
-_TICK = "500 milliseconds"
-_POLL_SECONDS = 0.1
+
+def run_timed(
+    events: DataFrame, timers: Callable[[DataFrame], DataFrame], wait: Duration, output: str, run: StreamRun
+) -> None:
+    """Append the output of ``timers``, which fire ``wait`` after a row, to a Parquet table.
+
+    A run without a trigger interval works off what has landed, wakes up whenever timers are due, and ends after
+    the micro-batch that fires the last one.
+    """
+    spark = events.sparkSession
+    # Timers fire only within a micro-batch. This source adds no row, but causes a batch at every trigger.
+    pulse = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    rows = stack(events, pulse.select(F.lit(True).alias("_pulse"))).withColumn("_now", _batch_time())
+    rows = rows.observe("batch", F.max("_now").alias("now"), F.bool_or(F.isnull("_pulse")).alias("has_events"))
+    stream = timers(rows.where("_pulse IS NULL").select(*events.columns))
+
+    # An earlier run may have left timers behind.
+    dues = [time.time() * 1_000 + millis(wait)] if Folder(spark, run.checkpoint).names() else []
+    with with_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        while True:
+            for progress in run.append_to(stream, output).recentProgress:
+                if batch := progress.observedMetrics.get("batch"):
+                    dues = [due for due in dues if due >= batch.now]
+                    if batch.has_events:
+                        dues.append(batch.now + millis(wait))
+            if run.trigger or not dues:
+                return
+            time.sleep(max(min(dues) / 1_000 - time.time(), 0))
 
 
 def wall_clock_follow_ups(events: DataFrame, after: Duration) -> DataFrame:
@@ -42,7 +68,7 @@ def wall_clock_follow_ups(events: DataFrame, after: Duration) -> DataFrame:
 
     # A micro-batch's rows are all due together. They are dealt into even groups that share one timer each.
     share = F.pmod(F.hash("seq"), F.lit(4 * parallelism(events.sparkSession)))
-    groups = events.select("seq", F.unix_millis(F.current_timestamp()).alias("batch"), share.alias("share"))
+    groups = events.select("seq", _batch_time().alias("batch"), share.alias("share"))
     records = groups.groupBy("batch", "share").applyInPandasWithState(
         hold, "kind string, clock_time long, seq long", "seqs binary", "append", GroupStateTimeout.ProcessingTimeTimeout
     )
@@ -85,31 +111,6 @@ def wall_clock_counts(events: DataFrame, key: str, period: Duration) -> DataFram
     return reports.withColumn("report_ts", F.timestamp_millis("report_ts"))
 
 
-def append_timed(stream: DataFrame, folder: str, longest_timer: Duration, run: StreamRun) -> None:
-    """Append the output of wall-clock timers to a Parquet table.
-
-    A run without a trigger interval ends once it has read all that has landed and the last timer has fired.
-    """
-    writer = stream.writeStream.format("parquet").option("path", folder)
-    query = replace(run, trigger=run.trigger or _TICK).start(stream.sparkSession, writer)
-    try:
-        if run.trigger:
-            query.awaitTermination()
-        else:
-            _await_quiet(query, timedelta(milliseconds=millis(longest_timer)))
-    finally:
-        query.stop()
-
-
-def _await_quiet(query: StreamingQuery, quiet: timedelta) -> None:
-    """Wait for the end of a micro-batch that began after the feed had been without rows for ``quiet``."""
-    idle_since, seen = None, None
-    while not query.awaitTermination(_POLL_SECONDS):
-        for progress in query.recentProgress:
-            began = datetime.strptime(progress.timestamp, "%Y-%m-%dT%H:%M:%S.%fZ")
-            if seen and began <= seen:
-                continue
-            seen = began
-            idle_since = None if progress.numInputRows else idle_since or began
-        if idle_since and seen - idle_since > quiet:
-            return
+def _batch_time() -> Column:
+    """The epoch milliseconds of the current micro-batch, which stay the same if it is repeated."""
+    return F.unix_millis(F.current_timestamp())

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from eventweir.plans.skew import SLICE_ROWS_SETTING
-from eventweir.session import build_session, default_settings
+from eventweir.session import build_session, with_settings
 from eventweir.streaming.replay import MIN_BATCHES_SETTING
 from tests.odd_tables import write_odd_tables
 
@@ -51,5 +51,5 @@ def odd_tables(tmp_path_factory):
 @pytest.fixture
 def tiny_slices(spark):
     """Treat a few dozen rows as a hot key, and replay feeds in more micro-batches than their size calls for."""
-    with default_settings(spark, {SLICE_ROWS_SETTING: "3", MIN_BATCHES_SETTING: "3"}):
+    with with_settings(spark, {SLICE_ROWS_SETTING: "3", MIN_BATCHES_SETTING: "3"}):
         yield

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import os
 import pkgutil
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -90,12 +91,14 @@ class Landing:
         self.spark, self.feed, self.path = spark, feed, str(folder)
         self._rows = 0
         self._stamped = set()
+        self._opened = time.time() - 1_000
         Path(folder).mkdir()
 
     def land(self, *rows):
         columns = " ".join(field.split()[0] for field in self.feed.schema.split(","))
         numbered = [(self._rows + offset, *row) for offset, row in enumerate(rows, 1)]
-        write_table(f"{self.path}/{len(self._stamped):04d}.parquet", columns, numbered)
+        write_table(f"{self.path}/_landing", columns, numbered)
+        os.rename(f"{self.path}/_landing", f"{self.path}/{len(self._stamped):04d}.parquet")
         self._rows += len(rows)
         self._stamp()
 
@@ -107,4 +110,4 @@ class Landing:
         """Date the files a second apart, so that a stream takes them in order."""
         for path in set(Path(self.path).glob("*.parquet")) - self._stamped:
             self._stamped.add(path)
-            os.utime(path, (1_700_000_000 + len(self._stamped),) * 2)
+            os.utime(path, (self._opened + len(self._stamped),) * 2)

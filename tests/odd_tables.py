@@ -59,7 +59,8 @@ def write_odd_tables(folder, seed=7, rows=360, start=MIDNIGHT - 1_820_000):
         content = []
         for index in range(rows):
             content.append(content[-1] if content and rng.random() < 0.05 else make(index))
-        numbered = [(index**3 - 1_000, *row) for index, row in enumerate(content)]
+        seqs = [-(2**63), *(index**3 - 1_000 for index in range(rows - 2)), 2**63 - 1]
+        numbered = [(seq, *row) for seq, row in zip(seqs, content)]
         rng.shuffle(numbered)
         write_table(Path(folder) / f"{name}.parquet", f"seq {columns}", numbered)
 

@@ -4,6 +4,8 @@ Each call of a job works off what has landed and stops, so every step of a test
 """
 
 import logging
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -45,8 +47,8 @@ def side(tmp_path):
     return f"{tmp_path}/side"
 
 
-def click(user, time, url="/start"):
-    return user, url, time, 0
+def click(user, ts, url="/start"):
+    return user, url, ts, 0
 
 
 def test_windows_close_as_event_time_passes(spark, landing, output, run, caplog):
@@ -70,8 +72,8 @@ def test_windows_close_as_event_time_passes(spark, landing, output, run, caplog)
 
 def test_without_a_delay_no_row_is_late(spark, landing, output, run):
     clicks = landing(feeds.PAGE_VIEWS)
-    for user, time in [("ana", 1), ("ana", 200_000_000_000_000), ("ana", 2), ("ben", 3)]:
-        clicks.land(click(user, time))
+    for user, ts in [("ana", 1), ("ana", 200_000_000_000_000), ("ana", 2), ("ben", 3)]:
+        clicks.land(click(user, ts))
     clicks.close()
     traffic.watch_visitors(spark, clicks.path, output, StreamRun(run.checkpoint, files_per_batch=1))
     assert_rows(read_table(spark, output).drop("window_end"), [(0, 2), (200_000_000_000_000, 1)])
@@ -130,7 +132,7 @@ def test_a_partial_match_survives_a_crash_between_output_and_state(spark, landin
     attempts = landing(feeds.LOGIN_EVENTS)
 
     def land(*rows):
-        attempts.land(*(("ana", None, kind, time) for kind, time in rows))
+        attempts.land(*(("ana", None, kind, ts) for kind, ts in rows))
 
     def alerts():
         logins.watch_login_failures(spark, attempts.path, output, side, run, delay=10)
@@ -238,7 +240,7 @@ def test_follow_ups_are_held_until_event_time_reaches_them(spark, landing, outpu
 def test_a_late_click_reopens_its_bucket(spark, landing, output, run):
     clicks = landing(feeds.PAGE_VIEWS)
     for times in ([1, 2, 10], [3]):
-        clicks.land(*(click("ana", time) for time in times))
+        clicks.land(*(click("ana", ts) for ts in times))
         traffic.watch_url_buckets(spark, clicks.path, output, run, size=10)
     assert_rows(read_table(spark, output), [("/start", 0, 10, 2), ("/start", 0, 10, 1)])
     assert VersionedTable(spark, f"{run.checkpoint}/held").read().count() == 1
@@ -253,6 +255,33 @@ def test_wall_clock_totals_continue_after_a_stop(spark, landing, output, run):
     assert not spark.streams.active
 
 
+def test_wall_clock_timers_fire_on_an_idle_feed_and_outlive_a_stop(spark, landing, output, run):
+    def kinds():
+        return sorted(row.kind for row in spark.read.schema("kind string").parquet(output).collect())
+
+    def await_records(count):
+        deadline = time.monotonic() + 120
+        while not (Path(output, "_spark_metadata", "0").exists() and len(kinds()) >= count):
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.1)
+
+    clicks = landing(feeds.PAGE_VIEWS)
+    clicks.land(click("ana", None))
+    follow_up = partial(timers.follow_up_clicks_by_wall_clock, spark, clicks.path, output, after="3 seconds")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(follow_up, StreamRun(run.checkpoint, trigger="1 second"))
+        try:
+            await_records(2)
+            clicks.land(click("ben", None))
+            await_records(3)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    job.result()
+    follow_up(run)
+    assert kinds() == ["arrival", "arrival", "follow_up", "follow_up"]
+
+
 def test_ingest_quarantines_and_refuses_a_file_that_lacks_a_column(spark, landing, output, side, run):
     clicks = landing(feeds.PAGE_VIEWS)
     clicks.land(click("ana", 1), click("ana", None))
@@ -265,9 +294,18 @@ def test_ingest_quarantines_and_refuses_a_file_that_lacks_a_column(spark, landin
     assert_rows(read_table(spark, side).select("seq"), [(2,)])
 
 
+def test_ingest_refuses_a_later_file_with_a_wrong_type(spark, landing, output, side, run):
+    clicks = landing(feeds.PAGE_VIEWS)
+    clicks.land(click("ana", 1))
+    spark.read.parquet(clicks.path).withColumn("ts", F.lit(1).cast("long")).write.mode("append").parquet(clicks.path)
+    with pytest.raises(StreamingQueryException, match="DATA_TYPE_MISMATCH"):
+        ingest.ingest_clicks(spark, clicks.path, output, side, run)
+    assert not Path(output).exists()
+
+
 def test_archive_files_roll_at_the_size_limit(spark, landing, output, side, run):
     clicks = landing(feeds.PAGE_VIEWS)
-    clicks.land(*(click("ana", time) for time in [*range(10), None]))
+    clicks.land(*(click("ana", ts) for ts in [*range(10), None]))
     ingest.archive_clicks(spark, clicks.path, output, side, run, max_file_bytes=250)
     lose_last_commit(run)
     ingest.archive_clicks(spark, clicks.path, output, side, run, max_file_bytes=250)
