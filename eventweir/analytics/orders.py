@@ -92,7 +92,7 @@ def url_attribution(
     clicks = clicks.select("seq", "user_id", "url", "ts").dropna()
     near = any_within(clicks, orders, ["user_id"], -millis(upper), -millis(lower), "is_near").where("is_near")
     repeats = Timeline.of(materialize(near), ["user_id", "url"], ["ts", "seq"])
-    claims = repeats.neighbours({"previous": (F.col("ts"), -1)}).rows
+    claims = repeats.neighbours({"previous": (F.col("ts"), -1)}).rows.where("previous IS DISTINCT FROM ts")
     before_stretch = F.greatest(shift_time("ts", -millis(upper) - 1), shift_time("previous", -millis(lower)))
     bounds = F.stack(F.lit(2), before_stretch, F.lit(-1), shift_time("ts", -millis(lower)), F.lit(1))
     probes = materialize(claims.select("user_id", "url", bounds.alias("ts", "sign")))

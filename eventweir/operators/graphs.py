@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.operators.routing import stack
@@ -63,9 +63,8 @@ def page_rank(nodes: DataFrame, moves: DataFrame, iterations: int = 20, damping:
         score = F.col("amount") + 1 / count
         for _ in range(iterations):
             sums = _hand_on(received.withColumn("score", score * damping), links, size <= MAX_BROADCAST_BYTES)
-            travelled = Observation()
-            received = materialize(sums.observe(travelled, F.sum("amount").alias("amount")))
-            score = F.col("amount") + (1 - travelled.get["amount"]) / count
+            received = materialize(sums)
+            score = F.col("amount") + (1 - received.agg(F.sum("amount")).scalar()) / count
         return received.select("node", score.alias("score"))
     finally:
         links.unpersist()

@@ -47,13 +47,16 @@ def folds_up_to(probes: DataFrame, events: DataFrame, on: Sequence[str], folds:
 
     A fold over no events is null. The difference of two totals is the total over an interval.
     """
+
+    def ordering(df: DataFrame, is_probe: bool) -> list[Column]:
+        # The tiebreaker changes no result, but lets the rows of one instant be cut into slices.
+        return [F.lit(is_probe).alias("_is_probe"), F.hash(*df.columns).alias("_tiebreaker")]
+
     values = (fold.value.alias(f"_{name}") for name, fold in folds.items())
     rows = stack(
-        probes.withColumn("_is_probe", F.lit(True)),
-        events.dropna(subset=[*on, "ts"]).select(*on, "ts", F.lit(False).alias("_is_probe"), *values),
+        probes.select("*", *ordering(probes, True)),
+        events.dropna(subset=[*on, "ts"]).select(*on, "ts", *ordering(events, False), *values),
     )
-    # The tiebreaker changes no result, but lets the rows of one instant be cut into slices.
-    rows = rows.withColumn("_tiebreaker", F.hash(*rows.columns))
     over_values = {name: Fold(F.col(f"_{name}"), fold.aggregate, fold.combine) for name, fold in folds.items()}
     folded = Timeline.of(rows, on, ["ts", "_is_probe", "_tiebreaker"]).running(over_values).rows
     return folded.where("_is_probe").select(*probes.columns, *folds)

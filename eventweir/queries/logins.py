@@ -97,7 +97,7 @@ STREAM_TRANSITION_TABLE_MATCHES_SQL = TRANSITION_TABLE_MATCHES_SQL
 def orders_after_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders placed less than 15 minutes after three failed logins in a row on the same account."""
     runs = failure_runs(LOGIN_EVENTS.stored_in(spark, data_dir))
-    alerts = runs.selectExpr("user_id", "element_at(events, -1).ts AS ts")
+    alerts = runs.selectExpr("user_id", "element_at(events, -1) AS last").select("user_id", "last.seq", "last.ts")
     return orders_after_alerts(ORDER_EVENTS.stored_in(spark, data_dir), alerts, within="15 minutes")
 
 
