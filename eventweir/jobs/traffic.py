@@ -8,17 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.analytics.navigation import traffic_summary
 from eventweir.functions.time import Duration
-from eventweir.operators.lateness import DROPPED, classify_lateness, window_closing_report
-from eventweir.operators.parsing import bad_lines, good_clicks, parse_clicks
+from eventweir.operators.lateness import DROPPED, classify_lateness
 from eventweir.operators.ranking import top_items, top_per_window
-from eventweir.operators.routing import stack
 from eventweir.operators.sketches import approx_visitors
 from eventweir.operators.windows import early_counts, unique_visitors, views_per_visitor, window_agg, window_counts
-from eventweir.sinks.tables import append_batch, replace_table
-from eventweir.sources.feeds import CLICK_LINES, PAGE_VIEWS
-from eventweir.sources.landing import events_only, events_with
+from eventweir.sinks.tables import replace_table
+from eventweir.sources.feeds import PAGE_VIEWS
+from eventweir.sources.landing import events_with
 from eventweir.streaming.incremental import Clock, run_incremental
 from eventweir.streaming.operators import BucketCounts, RecentWindows
 from eventweir.streaming.run import StreamRun, appender
@@ -137,27 +134,6 @@ def watch_url_buckets(
     run_incremental({"clicks": clicks}, BucketCounts(["url"], size), Clock.event_time(0), appender(output), run, None)
 
 
-def watch_click_log(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    quarantine: str,
-    run: StreamRun,
-    size: Duration = "10 seconds",
-    delay: Duration = "5 seconds",
-) -> None:
-    """Parse a live click log and count each user's clicks per window, quarantining lines that cannot be read."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.where("cnt IS NOT NULL").select(*counts.columns), output, batch_id)
-        append_batch(bad_lines(batch), quarantine, batch_id)
-
-    parsed = parse_clicks(run.feed(spark, CLICK_LINES, source))
-    count = partial(window_counts, keys=["user_id"], size=size)
-    counts = on_event_time(count, events_with(parsed, "ts"), grid=size, delay=delay)
-    run.each_batch(stack(counts, bad_lines(events_only(parsed))), write)
-
-
 def backfill_top_urls(
     spark: SparkSession,
     source: str,
@@ -171,26 +147,6 @@ def backfill_top_urls(
     return replace_table(top_items(clicks, "url", top, size, slide), output)
 
 
-def summarize_click_log(
-    spark: SparkSession, source: str, output: str, quarantine: str, size: Duration = "1 minute"
-) -> DataFrame:
-    """Turn a stored click log into a report of views, visitors and the top url, replacing an earlier run's."""
-    return replace_table(traffic_summary(_logged_clicks(spark, source, quarantine), size), output)
-
-
-def report_window_closing(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    quarantine: str,
-    size: Duration = "10 seconds",
-    delay: Duration = "5 seconds",
-) -> DataFrame:
-    """Replay a stored click log to show each user's count per window and the watermark that closed the window."""
-    clicks = _logged_clicks(spark, source, quarantine)
-    return replace_table(window_closing_report(clicks, ["user_id"], size, delay), output)
-
-
 def split_late_clicks(
     spark: SparkSession,
     source: str,
@@ -217,9 +173,3 @@ def _closed_windows(
     """A window operator's results over the live clicks that have a value in the column ``required``."""
     clicks = events_with(run.feed(spark, PAGE_VIEWS, source), required)
     return on_event_time(operator, clicks, grid=grid, delay=delay)
-
-
-def _logged_clicks(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
-    parsed = parse_clicks(CLICK_LINES.read(spark, source))
-    replace_table(bad_lines(parsed), quarantine)
-    return good_clicks(parsed)

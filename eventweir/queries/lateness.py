@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.jobs import traffic
+from eventweir.jobs import click_log, traffic
 from eventweir.operators.lateness import audit_watermark, delay_tradeoff
 from eventweir.queries.fragments import CLICKS, PARSED_LINES, windowed
+from eventweir.sinks.tables import read_table
 from eventweir.sources.feeds import CLICK_LINES, PAGE_VIEWS
 from eventweir.storage import work_folder
+from eventweir.streaming.replay import Replay
 
 _AUDIT_COLUMNS = ["seq", "ts", "watermark", "is_late", "late_by_ms"]
 _EARLIER = "OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -79,7 +81,15 @@ GROUP BY delay_ms"""
 def line_window_closing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's count per 10 seconds of the click log, and the watermark at which the window closed."""
     work = work_folder(spark, "closing")
-    return traffic.report_window_closing(spark, CLICK_LINES.path_in(data_dir), f"{work}/report", f"{work}/quarantine")
+    return click_log.report_window_closing(spark, CLICK_LINES.path_in(data_dir), f"{work}/report", f"{work}/quarantine")
+
+
+def stream_window_closing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's count per 10 seconds of the live click log, sent with the watermark that closed the window."""
+    with Replay(spark, data_dir, CLICK_LINES) as replay:
+        outputs = replay.output, replay.folder("quarantine"), replay.folder("late")
+        click_log.watch_window_closing(spark, replay.source, *outputs, replay.run)
+    return read_table(spark, replay.output)
 
 
 LINE_WINDOW_CLOSING_REPORT_SQL = f"""
@@ -91,3 +101,4 @@ counts AS (
     FROM clicks WHERE mark_before IS NULL OR mark_before < start_ms + 9999 GROUP BY ALL)
 SELECT user_id, window_start, window_end, cnt, epoch_ms(mark) AS closing_watermark
 FROM counts ASOF LEFT JOIN (SELECT DISTINCT mark FROM clicks) ON last_ms <= mark"""
+STREAM_WINDOW_CLOSING_REPORT_SQL = LINE_WINDOW_CLOSING_REPORT_SQL

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.jobs import traffic
+from eventweir.jobs import click_log, traffic
 from eventweir.operators.measures import Divisible, RowMeasure, WindowMeasure, window_apply
 from eventweir.operators.ranking import rising_items
 from eventweir.operators.windows import cumulative_visitors, early_counts
@@ -100,7 +100,7 @@ def stream_url_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_line_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's clicks per 10 seconds of a live log. Clicks over 5 seconds behind their window may be dropped."""
     with Replay(spark, data_dir, CLICK_LINES) as replay:
-        traffic.watch_click_log(spark, replay.source, replay.output, replay.folder("quarantine"), replay.run)
+        click_log.watch_click_log(spark, replay.source, replay.output, replay.folder("quarantine"), replay.run)
     return read_table(spark, replay.output)
 
 
@@ -172,7 +172,7 @@ FROM gains WHERE gain > 0 QUALIFY row_num <= 10"""
 def traffic_summary_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, visitors, views per visitor and the top url for each minute of the raw click log."""
     work = work_folder(spark, "summary")
-    return traffic.summarize_click_log(spark, CLICK_LINES.path_in(data_dir), f"{work}/report", f"{work}/quarantine")
+    return click_log.summarize_click_log(spark, CLICK_LINES.path_in(data_dir), f"{work}/report", f"{work}/quarantine")
 
 
 TRAFFIC_SUMMARY_FROM_LOGS_SQL = f"""

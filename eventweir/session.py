@@ -15,6 +15,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session that shows times in UTC. The library also works in any other session."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        # Long-running and iterative jobs would otherwise pile up checkpoints that nothing refers to any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every column expression slows down building plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

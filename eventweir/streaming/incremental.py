@@ -23,8 +23,9 @@ from eventweir.sinks.tables import VersionedTable, append_batch
 from eventweir.sources.landing import CLOSED, events_only
 from eventweir.streaming.run import BatchHandler, StreamRun
 
-# No long is below the one, and every long is below the other.
-_BEGINNING, _END = -(2**63), 2**63
+_LARGEST_LONG = 2**63 - 1
+# Where a clock stands before any row, and once its feed is closed.
+_BEGINNING, _END = -_LARGEST_LONG - 1, 2 * _LARGEST_LONG
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,11 @@ class Progress:
     before: int
     now: int
 
+    @property
+    def is_final(self) -> bool:
+        """Whether all feeds are closed."""
+        return self.now == _END
+
     def has_passed(self, reading: Column) -> Column:
         return _is_below(reading, self.now)
 
@@ -132,4 +138,4 @@ def _advance(clocks: Mapping[str, int], batch: DataFrame, clock: Clock) -> tuple
 
 
 def _is_below(reading: Column, bound: int) -> Column:
-    return reading.isNotNull() if bound >= _END else reading < bound
+    return reading.isNotNull() if bound > _LARGEST_LONG else reading < bound

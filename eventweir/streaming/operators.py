@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.time import Duration, floor_time, millis, shift_time
+from eventweir.operators.lateness import window_closing_report
 from eventweir.operators.machines import Machines
 from eventweir.operators.patterns import followed_by, match_sequence
 from eventweir.operators.reconcile import reconcile
@@ -150,6 +151,28 @@ class RecentWindows:
         return rows.where(~progress.has_passed(F.unix_millis("ts") + millis(self.span)))
 
 
+@dataclass(frozen=True)
+class WindowClosings:
+    """``window_closing_report`` in arrival order, with a watermark that moves row by row and not batch by batch.
+
+    Holds the rows of the open windows, which include the latest row and so the watermark.
+    """
+
+    keys: Sequence[str]
+    size: Duration
+    delay: Duration
+
+    def evaluate(self, rows: DataFrame) -> DataFrame:
+        return window_closing_report(rows, self.keys, self.size, self.delay)
+
+    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
+        return results if progress.is_final else results.dropna(subset="closing_watermark")
+
+    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
+        still_open = results.where(F.isnull("closing_watermark") & F.lit(not progress.is_final))
+        return rows.where(F.col("ts") >= still_open.agg(F.min("window_start")).scalar())
+
+
 @dataclass(frozen=True)
 class RunningMinimum:
     """``running_min`` or ``running_min_by`` in arrival order. Holds each key's first and lowest row."""

@@ -7,21 +7,27 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import combinations
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from eventweir.jobs import activity, ingest, joins, logins, orders, payments, timers, traffic, words
+from eventweir.functions.time import shift_time
+from eventweir.jobs import activity, click_log, ingest, joins, logins, orders, payments, timers, traffic, words
 from eventweir.operators.joins import window_cogroup, window_join
-from eventweir.operators.running import running_min
+from eventweir.operators.measures import WindowMeasure, window_apply
+from eventweir.operators.running import every_nth, running_min
 from eventweir.operators.windows import cumulate_agg
 from eventweir.sinks.tables import VersionedTable, read_table
 from eventweir.sources import feeds
 from eventweir.streaming.incremental import Clock, run_incremental
-from eventweir.streaming.operators import RunningMinimum
+from eventweir.streaming.operators import RecentWindows, RunningMinimum
+from eventweir.streaming.replay import Replay
 from eventweir.streaming.run import StreamRun, appender
+from eventweir.streaming.tallies import stream_tally
 from eventweir.streaming.windows import on_event_time
 from tests.helpers import Landing, assert_rows, lose_last_commit, tuples
 from tests.odd_tables import write_table
@@ -51,6 +57,19 @@ def click(user, ts, url="/start"):
     return user, url, ts, 0
 
 
+def test_a_replay_comes_in_arrival_order_and_frees_its_copy(spark, odd_tables, tiny_slices):
+    batches = []
+    with Replay(spark, odd_tables, feeds.PAGE_VIEWS) as replay:
+        stream = replay.run.events(spark, feeds.PAGE_VIEWS, replay.source).select("seq", "ts")
+        replay.run.each_batch(stream, lambda rows, _: batches.append(sorted(tuples(rows))))
+        delay = replay.delay()
+    assert len(batches) == 3
+    assert sum(batches, []) == sorted(tuples(feeds.PAGE_VIEWS.stored_in(spark, odd_tables).select("seq", "ts")))
+    times = [[ts for _, ts in batch if ts] for batch in batches]
+    assert all(max(earlier) - min(later) < delay for earlier, later in combinations(times, 2))
+    assert not Path(urlparse(replay.source).path).exists()
+
+
 def test_windows_close_as_event_time_passes(spark, landing, output, run, caplog):
     clicks = landing(feeds.PAGE_VIEWS)
 
@@ -87,6 +106,19 @@ def test_cumulative_steps_are_emitted_before_their_period_ends(spark, landing, o
     assert_rows(read_table(spark, output), [("ana", 0, 5, 1)])
 
 
+def test_own_measures_run_on_windows_that_span_batches(spark, landing, output, side, run):
+    clicks = landing(feeds.PAGE_VIEWS)
+    names = WindowMeasure("names string", lambda rows: ("+".join(sorted(row.user_id for row in rows)),))
+    measure = partial(window_apply, keys=["url"], columns=["user_id"], measures=[names], size=10, slide=5)
+    recent = RecentWindows(measure, shift_time("window_end", -1), 10)
+    for rows in ([click("ana", 5), click("ben", 14)], [click("cy", 14), click("dee", 20)]):
+        clicks.land(*rows)
+        stream = {"clicks": run.feed(spark, clicks.feed, clicks.path)}
+        run_incremental(stream, recent, Clock.event_time(0), appender(output), run, side)
+    windows = read_table(spark, output).select("window_end", "names")
+    assert_rows(windows, [(10, "ana"), (15, "ana+ben+cy"), (20, "ben+cy")])
+
+
 def test_window_join_and_cogroup_take_streams(spark, landing, output, side, run):
     actions, clicks = landing(feeds.USER_ACTIONS), landing(feeds.PAGE_VIEWS)
     actions.land(("ana", "add", 11), ("ben", "add", 12), ("ana", "add", 50))
@@ -103,9 +135,9 @@ def test_bad_lines_are_quarantined_once(spark, landing, output, side, run):
     log = landing(feeds.CLICK_LINES)
     # The corrupted line is made up for the test.
     log.land(("ana, /start, 1000",), ("no commas",), ("ana, /start, 15000",))
-    traffic.watch_click_log(spark, log.path, output, side, run)
+    click_log.watch_click_log(spark, log.path, output, side, run)
     lose_last_commit(run)
-    traffic.watch_click_log(spark, log.path, output, side, run)
+    click_log.watch_click_log(spark, log.path, output, side, run)
     assert_rows(read_table(spark, output), [("ana", 0, 10_000, 1)])
     assert_rows(read_table(spark, side), [(2, "no commas", "too_few_fields")])
 
@@ -120,6 +152,14 @@ def test_numbers_continue_after_a_crash(spark, landing, output, run):
     assert_rows(read_table(spark, output).select("seq", "label"), [(1, "a: 1"), (2, "b: 1"), (3, "a: 2"), (4, "a: 3")])
 
 
+def test_blocks_of_rows_span_batches(spark, landing, output, run):
+    offers = landing(feeds.PRICE_OFFERS)
+    for count in (2, 5):
+        offers.land(*[("k", 1, None)] * count)
+        stream_tally(run.events(spark, offers.feed, offers.path), every_nth(["sku"], 3), output, run)
+    assert_rows(read_table(spark, output).select("seq", "block_no"), [(3, 1), (6, 2)])
+
+
 def test_word_totals_continue_with_new_files(spark, tmp_path, output, run):
     (tmp_path / "text").mkdir()
     for name, text in [("one.txt", "hello " * 10_001), ("two.txt", "hello world\n")]:
