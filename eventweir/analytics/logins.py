@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.operators.graphs import connected_components
+from eventweir.operators.components import connected_components
 from eventweir.operators.patterns import match_repeated
 from eventweir.plans.skew import look_up
 from eventweir.storage import materialize

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.time import Duration
-from eventweir.operators.graphs import page_rank
+from eventweir.operators.centrality import page_rank
 from eventweir.operators.joins import window_join
 from eventweir.operators.ranking import top_items
 from eventweir.operators.windows import sessions, views_per_visitor

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eventweir.operators import graphs, ranges
+from eventweir.operators import centrality, ranges
+from eventweir.operators.components import connected_components
 from eventweir.operators.joins import interval_join, window_cogroup, window_join
 from eventweir.operators.lateness import audit_watermark, classify_lateness, window_closing_report
 from eventweir.operators.machines import Machines
@@ -240,7 +241,7 @@ def test_sketches_hold_their_error_beyond_their_capacity(spark):
 def test_components_of_long_chains_and_stars(spark, finish_below):
     chain, star = [(n, n + 1) for n in range(40)], [(100, n) for n in range(101, 150)]
     links = from_rows(spark, [*chain, *star, (200, 200), (1, 0)], "a int, b int")
-    groups = graphs.connected_components(links, finish_below).groupBy("component")
+    groups = connected_components(links, finish_below).groupBy("component")
     members = groups.agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert_rows(members, [(tuple(range(41)),), (tuple(range(100, 150)),), ((200,),)])
 
@@ -248,8 +249,8 @@ def test_components_of_long_chains_and_stars(spark, finish_below):
 def test_page_rank_is_the_same_with_hubs_divided_and_scores_shuffled(spark, monkeypatch):
     nodes = spark.range(12).toDF("node")
     moves = from_rows(spark, [(0, n) for n in range(10)] + [(1, 0), (1, 0), (1, 2)], "source long, target long")
-    plain = dict(graphs.page_rank(nodes, moves, iterations=3).collect())
-    monkeypatch.setattr(graphs, "LINKS_PER_PART", 2)
-    monkeypatch.setattr(graphs, "MAX_BROADCAST_BYTES", 0)
-    assert dict(graphs.page_rank(nodes, moves, iterations=3).collect()) == pytest.approx(plain)
+    plain = dict(centrality.page_rank(nodes, moves, iterations=3).collect())
+    monkeypatch.setattr(centrality, "LINKS_PER_PART", 2)
+    monkeypatch.setattr(centrality, "MAX_BROADCAST_BYTES", 0)
+    assert dict(centrality.page_rank(nodes, moves, iterations=3).collect()) == pytest.approx(plain)
     assert (len(plain), sum(plain.values())) == (12, pytest.approx(1))
