@@ -36,6 +36,12 @@ def close_feed(spark: SparkSession, feed: Feed, folder: str) -> None:
     columns.unionByName(notice, allowMissingColumns=True).write.mode("append").parquet(folder)
 
 
+def pulse(spark: SparkSession) -> DataFrame:
+    """A stream that has a ``_pulse`` at every trigger. In a union with an idle feed it still causes micro-batches."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return ticks.selectExpr("value AS _pulse")
+
+
 def events_only(stream: DataFrame) -> DataFrame:
     """A feed without its closing notice, for jobs that hold nothing back."""
     return stream.where(~F.col(CLOSED)).drop(CLOSED)

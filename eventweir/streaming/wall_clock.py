@@ -16,6 +16,7 @@ from eventweir.functions.time import Duration, millis, positive_millis
 from eventweir.operators.routing import stack
 from eventweir.operators.timers import ARRIVAL, FOLLOW_UP
 from eventweir.session import parallelism, with_settings
+from eventweir.sources.landing import pulse
 from eventweir.storage import Folder
 from eventweir.streaming.run import StreamRun
 
@@ -29,9 +30,8 @@ def run_timed(
     the micro-batch that fires the last one.
     """
     spark = events.sparkSession
-    # Timers fire only within a micro-batch. This source adds no row, but causes a batch at every trigger.
-    pulse = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    rows = stack(events, pulse.select(F.lit(True).alias("_pulse"))).withColumn("_now", _batch_time())
+    # Timers fire only within a micro-batch.
+    rows = stack(events, pulse(spark)).withColumn("_now", _batch_time())
     rows = rows.observe("batch", F.max("_now").alias("now"), F.bool_or(F.isnull("_pulse")).alias("has_events"))
     stream = timers(rows.where("_pulse IS NULL").select(*events.columns))
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.time import Duration, interval_text, positive_millis, shift_time
-from eventweir.sources.landing import CLOSED
+from eventweir.operators.routing import stack
+from eventweir.sources.landing import CLOSED, pulse
 
 _YEAR = 366 * 86_400_000
 # Longer than the distance between any two times with four-digit years.
@@ -30,4 +31,6 @@ def on_event_time(
     time = F.when(F.col(CLOSED), F.timestamp_millis(F.lit(_END_OF_TIME))).otherwise(shift_time("ts", lead))
     wait = interval_text(_UNTIL_CLOSED if delay is None else delay)
     result = operator(*(feed.withColumn("ts", time).withWatermark("ts", wait) for feed in feeds))
-    return result.withColumns({name: shift_time(name, -lead) for name, kind in result.dtypes if kind == "timestamp"})
+    result = result.withColumns({name: shift_time(name, -lead) for name, kind in result.dtypes if kind == "timestamp"})
+    # Windows come out in the micro-batch after the one that closes them, which a restart would not run without input.
+    return stack(result, pulse(result.sparkSession)).where("_pulse IS NULL").drop("_pulse")

@@ -21,6 +21,7 @@ from eventweir.operators.joins import window_cogroup, window_join
 from eventweir.operators.measures import WindowMeasure, window_apply
 from eventweir.operators.running import every_nth, running_min
 from eventweir.operators.windows import cumulate_agg
+from eventweir.session import with_settings
 from eventweir.sinks.tables import VersionedTable, read_table
 from eventweir.sources import feeds
 from eventweir.streaming.incremental import Clock, run_incremental
@@ -89,6 +90,18 @@ def test_windows_close_as_event_time_passes(spark, landing, output, run, caplog)
     assert "dropped rows" in caplog.text
 
 
+def test_windows_close_after_a_stop_right_behind_the_closing_notice(spark, landing, output, run):
+    clicks = landing(feeds.PAGE_VIEWS)
+    clicks.land(click("ana", 1))
+    clicks.close()
+    # Windows are emitted by the micro-batch after the one that moves the watermark. This run ends before that.
+    with with_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        traffic.watch_counts(spark, clicks.path, output, "user_id", 10, run)
+    assert_rows(read_table(spark, output), [])
+    traffic.watch_counts(spark, clicks.path, output, "user_id", 10, run)
+    assert_rows(read_table(spark, output), [("ana", 0, 10, 1)])
+
+
 def test_without_a_delay_no_row_is_late(spark, landing, output, run):
     clicks = landing(feeds.PAGE_VIEWS)
     for user, ts in [("ana", 1), ("ana", 200_000_000_000_000), ("ana", 2), ("ben", 3)]:
