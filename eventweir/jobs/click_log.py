@@ -15,6 +15,7 @@ from eventweir.operators.windows import window_counts
 from eventweir.sinks.tables import append_batch, replace_table
 from eventweir.sources.feeds import CLICK_LINES
 from eventweir.sources.landing import events_only, events_with
+from eventweir.storage import materialize
 from eventweir.streaming.incremental import Clock, run_incremental
 from eventweir.streaming.operators import WindowClosings
 from eventweir.streaming.run import StreamRun, appender
@@ -76,7 +77,7 @@ def report_window_closing(
     delay: Duration = "5 seconds",
 ) -> DataFrame:
     """Replay a stored click log to show each user's count per window and the watermark that closed the window."""
-    clicks = _logged_clicks(spark, source, quarantine)
+    clicks = materialize(_logged_clicks(spark, source, quarantine).drop("url"))
     return replace_table(window_closing_report(clicks, ["user_id"], size, delay), output)
 
 

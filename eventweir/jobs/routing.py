@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.operators.routing import assign_shard, deal_evenly, route, split_by_filters
@@ -14,10 +14,12 @@ from eventweir.sources.feeds import PAGE_VIEWS, PRICE_OFFERS
 from eventweir.streaming.run import StreamRun
 
 
-def split_clicks(spark: SparkSession, source: str, output: str, conditions: Mapping[str, str]) -> None:
-    """Write the clicks that meet each named SQL condition to a new table ``output/<name>``. They may overlap."""
-    for name, branch in split_by_filters(PAGE_VIEWS.read(spark, source), conditions).items():
-        branch.write.parquet(f"{output}/{name}")
+def split_clicks(spark: SparkSession, source: str, output: str, conditions: Mapping[str, str]) -> DataFrame:
+    """Write the clicks that meet each named SQL condition to a new folder ``output/branch=<name>``, in one pass.
+
+    The conditions are independent, so a click may be in several branches or in none.
+    """
+    return write_outputs(split_by_filters(PAGE_VIEWS.read(spark, source), _parsed(conditions)), output, "branch")
 
 
 def route_clicks(
@@ -29,8 +31,7 @@ def route_clicks(
         for name in [*conditions, main]:
             append_batch(clicks.where(F.col("route") == name).drop("route"), f"{output}/{name}", batch_id)
 
-    tests = {name: F.expr(condition) for name, condition in conditions.items()}
-    run.each_batch(route(run.events(spark, PAGE_VIEWS, source), tests, main), write)
+    run.each_batch(route(run.events(spark, PAGE_VIEWS, source), _parsed(conditions), main), write)
 
 
 def rebalance_clicks(spark: SparkSession, source: str, output: str, slots: int = 8) -> DataFrame:
@@ -41,3 +42,7 @@ def rebalance_clicks(spark: SparkSession, source: str, output: str, slots: int =
 def shard_offers(spark: SparkSession, source: str, output: str, rule: str, shards: int) -> DataFrame:
     """Write each offer to a new folder ``output/shard=<n>``: the SQL expression ``rule`` modulo ``shards``."""
     return write_outputs(assign_shard(PRICE_OFFERS.read(spark, source), shards, F.expr(rule)), output, "shard")
+
+
+def _parsed(conditions: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.expr(condition) for name, condition in conditions.items()}

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def split_by_filters(df: DataFrame, conditions: Mapping[str, Column | str]) -> dict[str, DataFrame]:
-    """One branch per named condition. A row is in every branch whose condition it meets."""
-    return {name: df.where(condition) for name, condition in conditions.items()}
+def split_by_filters(df: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every named condition that it meets, with that name as its ``branch``."""
+    met = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
+    return df.withColumn("branch", F.explode(met)).dropna(subset="branch")
 
 
 def route(df: DataFrame, conditions: Mapping[str, Column], default: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +20,10 @@ _WATCHED = {"guest": "user_id = 'guest'", "probe": "user_id = 'probe'"}
 
 def split_clicks_by_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks of two watched users and of everyone else, by ``branch``. A click without a user is in none."""
-    output = work_folder(spark, "branches")
+    output = f"{work_folder(spark, 'split')}/branches"
     conditions = {**_WATCHED, "other": "user_id NOT IN ('guest', 'probe')"}
-    routing.split_clicks(spark, PAGE_VIEWS.path_in(data_dir), output, conditions)
-    return _read_outputs(spark, output, conditions, "branch")
+    branches = routing.split_clicks(spark, PAGE_VIEWS.path_in(data_dir), output, conditions)
+    return branches.select("branch", "seq", "user_id", "url", "ts")
 
 
 SPLIT_CLICKS_BY_FILTERS_SQL = f"""
@@ -37,7 +35,8 @@ def stream_route_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live click with the one ``route`` that it took: a watched user's side output, or the main output."""
     with Replay(spark, data_dir, PAGE_VIEWS) as replay:
         routing.route_clicks(spark, replay.source, replay.output, _WATCHED, replay.run, main="other")
-    return _read_outputs(spark, replay.output, [*_WATCHED, "other"], "route")
+    outputs = merge_feeds({name: read_table(spark, f"{replay.output}/{name}") for name in [*_WATCHED, "other"]})
+    return outputs.withColumnRenamed("feed", "route").drop("arrived_at")
 
 
 STREAM_ROUTE_CLICKS_SQL = f"""
@@ -71,8 +70,3 @@ MERGE_PAYMENT_FEEDS_SQL = f"""
 SELECT feed, seq, order_id, channel, status, ts, feed || ': ' || coalesce(order_id, 'null') AS label
 FROM (SELECT 'app' AS feed, * FROM {timed("app_payments")}
       UNION ALL BY NAME SELECT 'provider' AS feed, * FROM {timed("provider_payments")})"""
-
-
-def _read_outputs(spark: SparkSession, folder: str, names: Iterable[str], label: str) -> DataFrame:
-    outputs = merge_feeds({name: read_table(spark, f"{folder}/{name}") for name in names})
-    return outputs.withColumnRenamed("feed", label).drop("arrived_at")

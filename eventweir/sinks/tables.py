@@ -6,6 +6,8 @@ visible, and a step that is repeated has no effect. A table has one writer at a
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 from urllib.parse import quote
@@ -32,14 +34,13 @@ def append_batch(df: DataFrame, folder: str, batch: int | str, file_format: str
 
 def append_unseen(df: DataFrame, folder: str) -> None:
     """Add those rows of ``df`` whose ``seq`` the table does not hold yet."""
-    batches = Folder(df.sparkSession, folder).names()
-    if batches:
+    if Folder(df.sparkSession, folder).names():
         first, last = df.agg(F.min("seq"), F.max("seq")).first()
         stored = read_table(df.sparkSession, folder).where(F.col("seq").between(first, last))
         df = df.join(stored, "seq", "left_anti")
         if df.isEmpty():
             return
-    append_batch(df, folder, len(batches))
+    append_batch(df, folder, f"added-{uuid.uuid4().hex}")
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +64,7 @@ class VersionedTable:
 
     def latest(self) -> int:
         """The number of the current version, or -1 if there is none."""
-        return max((int(name.removeprefix("v")) for name in self._folder.names()), default=-1)
+        return max((int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d+", name)), default=-1)
 
     def path(self, version: int) -> str:
         return self._version(version).path
@@ -122,9 +123,9 @@ def replace_table(df: DataFrame, folder: str) -> DataFrame:
 class MergedTable:
     """A table of aggregates, one row per key, into which named loads are merged.
 
-    ``merge`` gives, per value column, the aggregate that combines a stored value with a load's. ``part`` is
-    an integer expression over the keys that divides the table. A load rewrites only the parts that it touches;
-    each version notes where the others are, and which loads it includes.
+    ``merge`` gives, per value column, the aggregate that combines a stored value with a load's. ``part`` is a
+    non-null integer expression over the keys that divides the table. A load rewrites only the parts that it
+    touches; each version notes where the others are, and which loads it includes.
     """
 
     def __init__(

@@ -76,7 +76,7 @@ class Replay:
         rows, folder = feed.stored_in(self._spark, self._data_dir), Folder(self._spark, self._landing(feed))
         files = self._batches * self.run.files_per_batch
         if "seq" not in rows.columns:
-            rows.repartition(files).write.text(folder.path)
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).text(folder.path)
             return
         rows.repartitionByRange(files - 1, "seq").write.option("maxRecordsPerFile", 0).parquet(folder.path)
         in_order = folder.names()

@@ -58,8 +58,8 @@ def test_lines_are_parsed_or_given_a_reason(spark):
 def test_branches_may_overlap_but_routes_do_not(spark):
     df = events(spark, "value int", [(1,), (5,), (9,), (None,)])
     conditions = {"large": F.col("value") > 8, "medium": F.col("value") > 4}
-    branches = merge_feeds(split_by_filters(df, conditions))
-    assert_rows(branches.drop("seq"), [("large", 9), ("medium", 5), ("medium", 9)])
+    branches = split_by_filters(df, conditions)
+    assert_rows(branches.select("branch", "value"), [("large", 9), ("medium", 5), ("medium", 9)])
     assert column(route(df, conditions, "rest"), "route", "seq") == ["rest", "medium", "large", "rest"]
 
 
