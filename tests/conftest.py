@@ -15,8 +15,13 @@ from tests.odd_tables import write_odd_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # Tests run many short plans, on which the optimizing compiler only wastes time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Tests run many short streams. These settings let them share compiled code and write fewer small files.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.sql.shuffle.partitions": "2",
         # No result may depend on the time zone, so the tests run in one that is not a whole hour from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
