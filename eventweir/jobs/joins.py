@@ -45,7 +45,7 @@ def join_orders_to_clicks(
         "right.url",
         "right.ts AS click_ts",
     )
-    run.append_to(pairs, output)
+    run.append_to(pairs, output, idle_batches=False)
 
 
 def join_payment_histories(spark: SparkSession, app: str, provider: str, output: str, run: StreamRun) -> None:
@@ -77,7 +77,8 @@ def join_actions_to_clicks(
     """Pair each user's live actions with that user's clicks in the same window, as soon as both have arrived."""
     sides = (USER_ACTIONS, actions), (PAGE_VIEWS, clicks)
     join = partial(actions_with_clicks, size=size, skew=landed_skew(spark, *sides, ["user_id"], run))
-    run.append_to(on_event_time(join, *(run.feed(spark, *side) for side in sides), grid=size, delay=delay), output)
+    pairs = on_event_time(join, *(run.feed(spark, *side) for side in sides), grid=size, delay=delay)
+    run.append_to(pairs, output, idle_batches=False)
 
 
 def cogroup_orders_and_clicks(

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.time import Duration
+from eventweir.functions.time import Duration, shift_time
 from eventweir.operators.lateness import DROPPED, classify_lateness
 from eventweir.operators.ranking import top_items, top_per_window
 from eventweir.operators.sketches import approx_visitors
@@ -54,6 +54,7 @@ def watch_views_per_visitor(
     spark: SparkSession,
     source: str,
     output: str,
+    late: str,
     run: StreamRun,
     size: Duration = "10 seconds",
     slide: Duration = "2 seconds",
@@ -61,7 +62,10 @@ def watch_views_per_visitor(
 ) -> None:
     """Track page views per distinct visitor over sliding windows of the live feed."""
     measure = partial(views_per_visitor, user="user_id", size=size, slide=slide)
-    run.append_to(_closed_windows(spark, source, "user_id", measure, slide, delay, run), output)
+    # Holding the recent clicks once costs less than state for every visitor in each of the overlapping windows.
+    windows = RecentWindows(measure, shift_time("window_end", -1), size)
+    clicks = events_with(run.feed(spark, PAGE_VIEWS, source).drop("url", "arrived_at"), "user_id", "ts")
+    run_incremental({"clicks": clicks}, windows, Clock.event_time(delay), appender(output), run, late)
 
 
 def estimate_visitors(

@@ -51,7 +51,10 @@ FROM {windowed(CLICKS, 10_000)} WHERE user_id IS NOT NULL GROUP BY ALL"""
 
 def stream_views_per_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per distinct visitor over the last 10 seconds, every 2 seconds."""
-    return _replay_clicks(spark, data_dir, traffic.watch_views_per_visitor)
+    with Replay(spark, data_dir, PAGE_VIEWS) as replay:
+        late = replay.folder("late")
+        traffic.watch_views_per_visitor(spark, replay.source, replay.output, late, replay.run, delay=replay.delay())
+    return read_table(spark, replay.output)
 
 
 STREAM_VIEWS_PER_VISITOR_SQL = f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -20,6 +21,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _log = logging.getLogger(__name__)
 _CHECK_SECONDS = 30
+# A query copies the session's settings as it starts, so jobs in several threads must start one at a time.
+_STARTING = threading.Lock()
 
 # State goes to disk, so it may outgrow the executors' memory, and each batch saves only its changes.
 _STATE_SETTINGS = {
@@ -53,9 +56,13 @@ class StreamRun:
         """A landing folder as a stream of events only."""
         return events_only(self.feed(spark, feed, folder))
 
-    def append_to(self, stream: DataFrame, folder: str) -> StreamingQuery:
-        """Append a stream's rows to a Parquet table, exactly once, and return the query when it has ended."""
-        return self._run(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder))
+    def append_to(self, stream: DataFrame, folder: str, idle_batches: bool = True) -> StreamingQuery:
+        """Append a stream's rows to a Parquet table, exactly once, and return the query when it has ended.
+
+        ``idle_batches`` are micro-batches without input, which Spark runs to act on a watermark that has moved.
+        A stream that only frees state then can leave that to the next input.
+        """
+        return self._run(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder), idle_batches)
 
     def each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append", cache: bool = True) -> None:
         """Call ``handle(rows, batch_id)`` for each micro-batch; after a stop, the last one may come again.
@@ -82,12 +89,14 @@ class StreamRun:
             staging.commit_as(saved)
         return saved.read_json("value.json")
 
-    def _run(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def _run(self, spark: SparkSession, writer: DataStreamWriter, idle_batches: bool = True) -> StreamingQuery:
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-        with with_settings(spark, unset):
-            query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with _STARTING:
+            settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(idle_batches)
+            with with_settings(spark, settings):
+                query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
             _await_end(query)
         except KeyboardInterrupt:

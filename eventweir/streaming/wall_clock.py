@@ -15,7 +15,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventweir.functions.time import Duration, millis, positive_millis
 from eventweir.operators.routing import stack
 from eventweir.operators.timers import ARRIVAL, FOLLOW_UP
-from eventweir.session import parallelism, with_settings
+from eventweir.session import parallelism
 from eventweir.sources.landing import pulse
 from eventweir.storage import Folder
 from eventweir.streaming.run import StreamRun
@@ -37,16 +37,15 @@ def run_timed(
 
     # An earlier run may have left timers behind.
     dues = [time.time() * 1_000 + millis(wait)] if Folder(spark, run.checkpoint).names() else []
-    with with_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        while True:
-            for progress in run.append_to(stream, output).recentProgress:
-                if batch := progress.observedMetrics.get("batch"):
-                    dues = [due for due in dues if due >= batch.now]
-                    if batch.has_events:
-                        dues.append(batch.now + millis(wait))
-            if run.trigger or not dues:
-                return
-            time.sleep(max(min(dues) / 1_000 - time.time(), 0))
+    while True:
+        for progress in run.append_to(stream, output, idle_batches=False).recentProgress:
+            if batch := progress.observedMetrics.get("batch"):
+                dues = [due for due in dues if due >= batch.now]
+                if batch.has_events:
+                    dues.append(batch.now + millis(wait))
+        if run.trigger or not dues:
+            return
+        time.sleep(max(min(dues) / 1_000 - time.time(), 0))
 
 
 def wall_clock_follow_ups(events: DataFrame, after: Duration) -> DataFrame:

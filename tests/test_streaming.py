@@ -20,8 +20,7 @@ from eventweir.jobs import activity, click_log, ingest, joins, logins, orders, p
 from eventweir.operators.joins import window_cogroup, window_join
 from eventweir.operators.measures import WindowMeasure, window_apply
 from eventweir.operators.running import every_nth, running_min
-from eventweir.operators.windows import cumulate_agg
-from eventweir.session import with_settings
+from eventweir.operators.windows import cumulate_agg, window_counts
 from eventweir.sinks.tables import VersionedTable, read_table
 from eventweir.sources import feeds
 from eventweir.streaming.incremental import Clock, run_incremental
@@ -94,11 +93,12 @@ def test_windows_close_after_a_stop_right_behind_the_closing_notice(spark, landi
     clicks = landing(feeds.PAGE_VIEWS)
     clicks.land(click("ana", 1))
     clicks.close()
+    count = partial(window_counts, keys=["user_id"], size=10)
+    counts = on_event_time(count, run.feed(spark, clicks.feed, clicks.path), grid=10, delay=0)
     # Windows are emitted by the micro-batch after the one that moves the watermark. This run ends before that.
-    with with_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        traffic.watch_counts(spark, clicks.path, output, "user_id", 10, run)
+    run.append_to(counts, output, idle_batches=False)
     assert_rows(read_table(spark, output), [])
-    traffic.watch_counts(spark, clicks.path, output, "user_id", 10, run)
+    run.append_to(counts, output)
     assert_rows(read_table(spark, output), [("ana", 0, 10, 1)])
 
 
