@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from eventweir.sources.landing import events_with
 from eventweir.streaming.incremental import Clock, run_incremental
 from eventweir.streaming.operators import PeriodicCounts
 from eventweir.streaming.run import StreamRun, appender
-from eventweir.streaming.wall_clock import run_timed, wall_clock_counts, wall_clock_follow_ups
+from eventweir.streaming.wall_clock import stream_count_reports, stream_follow_ups
 from eventweir.streaming.windows import on_event_time
 
 
@@ -41,7 +39,7 @@ def follow_up_clicks_by_wall_clock(
     spark: SparkSession, source: str, output: str, run: StreamRun, after: Duration = "10 seconds"
 ) -> None:
     """Emit a record when each click is processed, and a follow-up some time later even if the feed is idle."""
-    run_timed(run.events(spark, PAGE_VIEWS, source), partial(wall_clock_follow_ups, after=after), after, output, run)
+    stream_follow_ups(run.events(spark, PAGE_VIEWS, source), after, output, run)
 
 
 def report_user_views(
@@ -65,4 +63,4 @@ def report_user_views_by_wall_clock(
 ) -> None:
     """Report each user's total page views one ``period`` by the wall clock after their activity resumes."""
     clicks = run.events(spark, PAGE_VIEWS, source).dropna(subset="user_id")
-    run_timed(clicks, partial(wall_clock_counts, key="user_id", period=period), period, output, run)
+    stream_count_reports(clicks, ["user_id"], period, output, run)

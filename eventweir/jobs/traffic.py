@@ -135,7 +135,8 @@ def watch_url_buckets(
 ) -> None:
     """Report views per url and bucket without waiting, then send further partial counts for late clicks."""
     clicks = events_with(run.feed(spark, PAGE_VIEWS, source), "url", "ts")
-    run_incremental({"clicks": clicks}, BucketCounts(["url"], size), Clock.event_time(0), appender(output), run, None)
+    buckets = BucketCounts(["url"], size)
+    run_incremental({"clicks": clicks}, buckets, Clock.event_time(0), appender(output), run, late_folder=None)
 
 
 def backfill_top_urls(

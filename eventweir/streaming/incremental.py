@@ -16,6 +16,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventweir.functions.time import Duration, millis
 from eventweir.operators.routing import merge_feeds, stack
@@ -42,9 +43,14 @@ class Clock:
     def event_time(cls, delay: Duration | None) -> Clock:
         return cls("unix_millis(ts)", None if delay is None else millis(delay))
 
+    @classmethod
+    def ascending(cls, column: str) -> Clock:
+        """The clock of a column that rises from batch to batch, so that its latest value has passed too."""
+        return cls(column, -1)
+
     @classmethod
     def arrival(cls) -> Clock:
-        return cls("seq", -1)
+        return cls.ascending("seq")
 
 
 @dataclass(frozen=True)
@@ -90,7 +96,7 @@ def run_incremental(
     run: StreamRun,
     late_folder: str | None,
     screen: Callable[[DataFrame, int], DataFrame] = lambda rows, batch_id: rows,
-) -> None:
+) -> StreamingQuery:
     """Run ``operator`` over named feeds, passing each micro-batch's output to ``write``.
 
     Rows carry their feed's name in ``feed``, and progress is that of the slowest feed. Rows that arrive behind
@@ -121,7 +127,7 @@ def run_incremental(
         # This batch may yet be repeated, and would then need the version before it.
         held.discard(batch_id - 2)
 
-    run.each_batch(stream, handle)
+    return run.each_batch(stream, handle, mode="update")
 
 
 def _advance(clocks: Mapping[str, int], batch: DataFrame, clock: Clock) -> tuple[dict[str, int], int]:

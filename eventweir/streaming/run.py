@@ -64,7 +64,9 @@ class StreamRun:
         """
         return self._run(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder), idle_batches)
 
-    def each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append", cache: bool = True) -> None:
+    def each_batch(
+        self, stream: DataFrame, handle: BatchHandler, mode: str = "append", cache: bool = True
+    ) -> StreamingQuery:
         """Call ``handle(rows, batch_id)`` for each micro-batch; after a stop, the last one may come again.
 
         ``cache`` keeps the rows at hand for a handler that uses them more than once.
@@ -77,7 +79,7 @@ class StreamRun:
                 rows.unpersist()
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_cached if cache else handle)
-        self._run(stream.sparkSession, writer)
+        return self._run(stream.sparkSession, writer)
 
     def remembered(self, spark: SparkSession, name: str, decide: Callable[[], Any]) -> Any:
         """A JSON value that is decided when the job first starts and stays the same across restarts."""

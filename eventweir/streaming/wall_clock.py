@@ -1,55 +1,34 @@
-"""Timers that run on the wall clock and fire even while a feed is idle, on Spark's per-key state API."""
+"""Timers that run on the wall clock and fire even while a feed is idle.
+
+A run without a trigger interval works off what has landed, wakes up whenever timers are due, and ends after the
+micro-batch that fires the last one.
+"""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventweir.functions.time import Duration, millis, positive_millis
+from eventweir.functions.time import Duration, positive_millis
 from eventweir.operators.routing import stack
 from eventweir.operators.timers import ARRIVAL, FOLLOW_UP
 from eventweir.session import parallelism
-from eventweir.sources.landing import pulse
+from eventweir.sources.landing import CLOSED, pulse
 from eventweir.storage import Folder
-from eventweir.streaming.run import StreamRun
+from eventweir.streaming.incremental import Clock, Progress, run_incremental
+from eventweir.streaming.run import StreamRun, appender
 
 
-def run_timed(
-    events: DataFrame, timers: Callable[[DataFrame], DataFrame], wait: Duration, output: str, run: StreamRun
-) -> None:
-    """Append the output of ``timers``, which fire ``wait`` after a row, to a Parquet table.
-
-    A run without a trigger interval works off what has landed, wakes up whenever timers are due, and ends after
-    the micro-batch that fires the last one.
-    """
-    spark = events.sparkSession
-    # Timers fire only within a micro-batch.
-    rows = stack(events, pulse(spark)).withColumn("_now", _batch_time())
-    rows = rows.observe("batch", F.max("_now").alias("now"), F.bool_or(F.isnull("_pulse")).alias("has_events"))
-    stream = timers(rows.where("_pulse IS NULL").select(*events.columns))
-
-    # An earlier run may have left timers behind.
-    dues = [time.time() * 1_000 + millis(wait)] if Folder(spark, run.checkpoint).names() else []
-    while True:
-        for progress in run.append_to(stream, output, idle_batches=False).recentProgress:
-            if batch := progress.observedMetrics.get("batch"):
-                dues = [due for due in dues if due >= batch.now]
-                if batch.has_events:
-                    dues.append(batch.now + millis(wait))
-        if run.trigger or not dues:
-            return
-        time.sleep(max(min(dues) / 1_000 - time.time(), 0))
-
-
-def wall_clock_follow_ups(events: DataFrame, after: Duration) -> DataFrame:
-    """For each ``seq``, a record of ``kind`` arrival when it is processed and a follow-up that long after.
+def stream_follow_ups(events: DataFrame, after: Duration, output: str, run: StreamRun) -> None:
+    """Append for each ``seq`` a record of ``kind`` arrival when it is processed, and a follow-up that long after.
 
     ``clock_time`` is the time of the micro-batch that emitted the record.
     """
@@ -65,51 +44,76 @@ def wall_clock_follow_ups(events: DataFrame, after: Duration) -> DataFrame:
             state.setTimeoutDuration(wait)
         yield pd.DataFrame({"kind": kind, "clock_time": state.getCurrentProcessingTimeMs(), "seq": seqs})
 
-    # A micro-batch's rows are all due together. They are dealt into even groups that share one timer each.
-    share = F.pmod(F.hash("seq"), F.lit(4 * parallelism(events.sparkSession)))
-    groups = events.select("seq", _batch_time().alias("batch"), share.alias("share"))
-    records = groups.groupBy("batch", "share").applyInPandasWithState(
-        hold, "kind string, clock_time long, seq long", "seqs binary", "append", GroupStateTimeout.ProcessingTimeTimeout
-    )
-    return records.withColumn("clock_time", F.timestamp_millis("clock_time"))
+    def follow_up(rows: DataFrame) -> StreamingQuery:
+        # A micro-batch's rows are all due together. They are dealt into even groups that share one timer each.
+        share = F.pmod(F.hash("seq"), F.lit(4 * parallelism(events.sparkSession)))
+        groups = rows.where("_is_event").select("seq", "_now", share.alias("share")).groupBy("_now", "share")
+        schemas = "kind string, clock_time long, seq long", "seqs binary"
+        records = groups.applyInPandasWithState(hold, *schemas, "append", GroupStateTimeout.ProcessingTimeTimeout)
+        records = records.withColumn("clock_time", F.timestamp_millis("clock_time"))
+        return run.append_to(records, output, idle_batches=False)
+
+    _run_until_fired(events, follow_up, wait, run)
 
 
-def wall_clock_counts(events: DataFrame, key: str, period: Duration) -> DataFrame:
-    """Reports of each key's total ``cnt`` of rows at ``report_ts``.
+def stream_count_reports(events: DataFrame, keys: Sequence[str], period: Duration, output: str, run: StreamRun) -> None:
+    """Append reports of each key's total ``cnt`` of rows at ``report_ts``.
 
-    A row with no report pending sets one for ``period`` later. Totals are never reset.
+    A row with no report pending sets one for ``period`` later. Totals are never reset. They are kept in Spark's
+    state store, so only the keys with a pending report are held.
     """
-    wait = positive_millis(period)
-    key_field = events.select(key).schema.toDDL()
-
-    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(batch[0].value_counts().flatten(), names=[key, "cnt"])
-
-    def report(keys: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now = state.getCurrentProcessingTimeMs()
-        count, due = state.get if state.exists else (0, None)
-        if due is not None and due <= now:
-            yield pd.DataFrame({key: [keys[0]], "cnt": [count], "report_ts": [now]})
-            due = None
-        if not state.hasTimedOut:
-            count += sum(int(chunk["cnt"].to_numpy().sum()) for chunk in chunks)
-            due = due or now + wait
-            state.setTimeoutDuration(due - now)
-        state.update((count, due))
-
-    # Counting before the shuffle leaves a hot key with one row per Arrow batch.
-    counts = events.select(key).mapInArrow(count_locally, f"{key_field}, cnt long")
-    reports = counts.groupBy(key).applyInPandasWithState(
-        report,
-        f"{key_field}, cnt long, report_ts long",
-        "cnt long, due long",
-        "append",
-        GroupStateTimeout.ProcessingTimeTimeout,
-    )
-    return reports.withColumn("report_ts", F.timestamp_millis("report_ts"))
-
-
-def _batch_time() -> Column:
-    """The epoch milliseconds of the current micro-batch, which stay the same if it is repeated."""
-    return F.unix_millis(F.current_timestamp())
+    reports = _PendingReports(keys, positive_millis(period))
+
+    def report(rows: DataFrame) -> StreamingQuery:
+        totals = rows.groupBy(*keys, "_is_event").agg(F.count("*").alias("cnt"), F.max("_now").alias("_now"))
+        feeds = {"totals": totals.withColumn(CLOSED, F.lit(False))}
+        return run_incremental(feeds, reports, Clock.ascending("_now"), appender(output), run, late_folder=None)
+
+    _run_until_fired(events, report, reports.wait, run)
+
+
+@dataclass(frozen=True)
+class _PendingReports:
+    """Each key's latest total, due ``wait`` milliseconds after the first change since its last report."""
+
+    keys: Sequence[str]
+    wait: int
+
+    def evaluate(self, rows: DataFrame) -> DataFrame:
+        changes = rows.where("_is_event").groupBy(*self.keys, "_is_event")
+        return changes.agg(F.max("cnt").alias("cnt"), F.min("_now").alias("_now"))
+
+    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
+        batch_time = F.timestamp_millis(F.lit(progress.now - 1))
+        return results.where(self._is_due(progress)).select(*self.keys, "cnt", batch_time.alias("report_ts"))
+
+    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
+        return results.where(~self._is_due(progress))
+
+    def _is_due(self, progress: Progress) -> Column:
+        return progress.has_passed(F.col("_now") + self.wait)
+
+
+def _run_until_fired(events: DataFrame, job: Callable[[DataFrame], StreamingQuery], wait: int, run: StreamRun) -> None:
+    """Run ``job``, whose timers fire ``wait`` milliseconds after an event, until none is left.
+
+    It gets the events and a pulse, told apart by ``_is_event``, with their micro-batch's time in ``_now``. That
+    time stays the same if the batch is repeated.
+    """
+    spark = events.sparkSession
+    stamps = {"_is_event": F.isnull("_pulse"), "_now": F.unix_millis(F.current_timestamp())}
+    rows = stack(events, pulse(spark)).withColumns(stamps)
+    rows = rows.observe("batch", F.max("_now").alias("now"), F.bool_or("_is_event").alias("has_events"))
+
+    # An earlier run may have left timers behind.
+    dues = [time.time() * 1_000 + wait] if Folder(spark, run.checkpoint).names() else []
+    while True:
+        for progress in job(rows).recentProgress:
+            batch = progress.observedMetrics.get("batch")
+            if batch and batch.now:
+                dues = [due for due in dues if due >= batch.now]
+                if batch.has_events:
+                    dues.append(batch.now + wait)
+        if run.trigger or not dues:
+            return
+        time.sleep(max(min(dues) / 1_000 - time.time(), 0))

@@ -308,6 +308,15 @@ def test_wall_clock_totals_continue_after_a_stop(spark, landing, output, run):
     assert not spark.streams.active
 
 
+def test_a_batch_of_only_the_closing_notice_keeps_reports_pending(spark, landing, output, run):
+    clicks = landing(feeds.PAGE_VIEWS)
+    clicks.land(click("ana", None))
+    clicks.close()
+    one_by_one = StreamRun(run.checkpoint, files_per_batch=1)
+    timers.report_user_views_by_wall_clock(spark, clicks.path, output, one_by_one, period=300)
+    assert_rows(read_table(spark, output).drop("report_ts"), [("ana", 1)])
+
+
 def test_wall_clock_timers_fire_on_an_idle_feed_and_outlive_a_stop(spark, landing, output, run):
     def kinds():
         return sorted(row.kind for row in spark.read.schema("kind string").parquet(output).collect())
