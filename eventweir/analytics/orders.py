@@ -82,8 +82,9 @@ def settlement_audit(
 def url_attribution(
     order_events: DataFrame, clicks: DataFrame, lower: Duration = CLICKS_FROM, upper: Duration = CLICKS_UNTIL
 ) -> DataFrame:
-    """Per url, the distinct orders whose user clicked it between ``lower`` and ``upper`` from the order's
-    creation (``order_cnt``), and those of them that were paid in time (``paid_cnt``).
+    """Per url, the distinct orders placed around a click on it (``order_cnt``) and the paid ones (``paid_cnt``).
+
+    The click must be by the order's user, between ``lower`` and ``upper`` from the order's creation.
 
     Orders and clicks are never paired. Each click claims the stretch of order times that it reaches and the
     user's previous click on that url does not; the orders in a stretch are a difference of running counts.

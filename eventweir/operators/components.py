@@ -1,4 +1,4 @@
-"""Groups of entities that are joined by chains of links. Each step is checkpointed in the shared folder."""
+"""Groups of entities that are joined by chains of links. Each step is written to the shared folder."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.plans.skew import look_up
-from eventweir.storage import materialize
+from eventweir.storage import materialize_as_table
 
 # A contracted graph with at most this many links is finished in one task.
 MAX_FINISHING_LINKS = 500_000
@@ -25,8 +25,8 @@ def connected_components(links: DataFrame, finish_below: int = MAX_FINISHING_LIN
     """
     merges = []
     while True:
-        merges.append(materialize(_lowest_neighbours(links, seed=len(merges))))
-        links = materialize(_contract(links, merges[-1]))
+        merges.append(materialize_as_table(_lowest_neighbours(links, seed=len(merges))))
+        links = materialize_as_table(_contract(links, merges[-1]))
         remaining = links.count()
         if remaining <= finish_below:
             break
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, finish_below: int = MAX_FINISHING_LIN
     for merge in reversed(merges):
         onward = components.toDF("component", "final")
         merged = look_up(merge, onward, ["component"], "left")
-        components = materialize(merged.select("node", F.coalesce("final", "component").alias("component")))
+        components = materialize_as_table(merged.select("node", F.coalesce("final", "component").alias("component")))
     return components
 
 

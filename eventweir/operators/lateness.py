@@ -31,8 +31,11 @@ def audit_watermark(df: DataFrame, delay: Duration = 0, marker: Column | None =
 
 
 def classify_lateness(df: DataFrame, size: Duration, delay: Duration) -> DataFrame:
-    """Add ``window_end`` and a ``status``: ``dropped`` if the row's window had closed when it arrived, else
-    ``out_of_order`` if a later time had been seen, else ``in_order``."""
+    """Add ``window_end`` and a ``status``.
+
+    A row is ``dropped`` if its window had closed when it arrived, else ``out_of_order`` if a later time had been
+    seen, else ``in_order``.
+    """
     return _classified(df, size, delay).drop("_seen")
 
 
@@ -55,8 +58,10 @@ def delay_tradeoff(df: DataFrame, size: Duration, delays: Sequence[Duration]) ->
 
 
 def window_closing_report(df: DataFrame, keys: Sequence[str], size: Duration, delay: Duration) -> DataFrame:
-    """Per key and window: ``cnt`` of the rows that came before it closed, and the ``closing_watermark`` that
-    closed it, null if the feed ended first."""
+    """Per key and window: ``cnt`` of the rows that came before it closed, and its ``closing_watermark``.
+
+    That is null if the feed ended with the window still open.
+    """
     kept = _classified(df.select("seq", "ts", *keys), size, delay).where(F.col("status") != DROPPED)
     # A row counts in its own window. If it is the latest so far, it also closes all windows up to an earlier end.
     counts = F.struct("window_end", F.lit(False).alias("closes"), F.struct(*keys).alias("key"))

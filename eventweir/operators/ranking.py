@@ -27,8 +27,11 @@ def top_items(df: DataFrame, item: str, n: int, size: Duration, slide: Duration
 
 
 def rising_items(df: DataFrame, item: str, n: int, size: Duration, slide: Duration) -> DataFrame:
-    """The ``n`` items per sliding window whose ``cnt`` shows the largest ``gain`` over ``previous_cnt``, their
-    count in the period of equal length just before. Items that did not rise are left out."""
+    """The ``n`` items per sliding window whose ``cnt`` shows the largest ``gain``.
+
+    The gain is over ``previous_cnt``, the count in the period of equal length just before. Items that did not
+    rise are left out.
+    """
     panes, width = steps_in(size, slide), millis(slide)
     per_pane = df.dropna(subset="ts").groupBy(item, floor_to(F.unix_millis("ts"), width).alias("pane")).count()
     # A pane counts in the windows that start up to its own start, and as history in as many later ones.

@@ -10,7 +10,8 @@ def with_count_at_most(df: DataFrame, name: str, ascending: str, value: Column,
     """Add ``name``: how many elements of the sorted array column ``ascending`` are at most ``value``; 0 for nulls.
 
     The binary search is unrolled into one projection per step. Spark compiles those, whereas it would interpret
-    a loop written with ``aggregate`` at several times the cost.
+    a loop written with ``aggregate`` at several times the cost. Compiled steps pass the array on without copying
+    it, so keep ``df`` within ``spark.sql.codegen.maxFields`` columns.
     """
     rows = df.withColumns({"_sought": value, "_count": F.lit(0)})
     for bit in reversed(range(max_length.bit_length())):

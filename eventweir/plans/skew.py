@@ -91,9 +91,7 @@ class JoinSkew:
     left: HotKeys = HotKeys()
     right: HotKeys = HotKeys()
 
-    def salt(
-        self, left: DataFrame, right: DataFrame, keys: Sequence[str]
-    ) -> tuple[DataFrame, DataFrame, list[str]]:
+    def salt(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
         """Both sides with salt columns, and the names of those, which the join must add to its keys.
 
         A side's hot rows are spread by ``seq`` and their partners are copied to every part, so that each

@@ -71,7 +71,9 @@ class Timeline:
     ) -> Timeline:
         """Order ``df`` by the columns ``order`` within ``keys``; no keys make the table one history.
 
-        This counts and samples ``df`` right away, so materialize an input that is costly to compute.
+        ``df`` is counted and sampled right away, and read several times if it has hot keys, so materialize an input
+        that is costly or not deterministic.
+
         ``reach`` is the furthest offset that ``neighbours`` will be asked for. With ``cut_before``, only rows
         that meet this condition can begin a key's second or later slice.
         """
@@ -119,8 +121,7 @@ class Timeline:
         return replace(self, frame=self.frame.where(condition), reach=0)
 
     def running(self, folds: Mapping[str, Fold], inclusive: bool = True, backwards: bool = False) -> Timeline:
-        """Add each fold over the key's earlier rows (later ones if ``backwards``), and the row itself if
-        ``inclusive``."""
+        """Add each fold over the key's earlier rows, or later ones if ``backwards``, with or without the row itself."""
         so_far = self.within_slice(backwards).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         local = self.with_columns({name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()})
         if not self.is_sliced:

@@ -121,3 +121,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor, and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that the optimizer knows the true size afterwards.
+
+    A checkpoint inherits its plan's estimate. Where a loop joins a result with itself, that number gains digits
+    exponentially until planning stalls.
+    """
+    folder = work_folder(df.sparkSession, "step")
+    df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

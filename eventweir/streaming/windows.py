@@ -25,12 +25,21 @@ def on_event_time(
 
     Rows that come later still may be dropped. With no delay none is: all windows stay open until the feeds are
     closed, which always closes the remaining ones. ``grid`` is a duration after which the windows repeat.
+
+    Spark's watermark starts at 1970 and would drop earlier rows unseen, so the operator sees all times moved ahead
+    by a multiple of ``grid``. It must return times as top-level timestamp columns, which are moved back.
     """
-    # Spark's watermark starts at 1970 and would drop earlier rows unseen, so time is moved ahead for the operator.
     lead = 2_000 * _YEAR // positive_millis(grid) * positive_millis(grid)
-    time = F.when(F.col(CLOSED), F.timestamp_millis(F.lit(_END_OF_TIME))).otherwise(shift_time("ts", lead))
+    time = F.when(F.col(CLOSED), F.timestamp_millis(F.lit(_END_OF_TIME))).otherwise(F.col("ts"))
     wait = interval_text(_UNTIL_CLOSED if delay is None else delay)
-    result = operator(*(feed.withColumn("ts", time).withWatermark("ts", wait) for feed in feeds))
-    result = result.withColumns({name: shift_time(name, -lead) for name, kind in result.dtypes if kind == "timestamp"})
+    watermarked = (_moved(feed, lead).withColumn("ts", time).withWatermark("ts", wait) for feed in feeds)
+    result = _moved(operator(*watermarked), -lead)
     # Windows come out in the micro-batch after the one that closes them, which a restart would not run without input.
     return stack(result, pulse(result.sparkSession)).where("_pulse IS NULL").drop("_pulse")
+
+
+def _moved(df: DataFrame, by: int) -> DataFrame:
+    times = {name: kind for name, kind in df.dtypes if "timestamp" in kind}
+    if nested := [name for name, kind in times.items() if kind != "timestamp"]:
+        raise ValueError(f"the times in {nested} must be top-level timestamp columns")
+    return df.withColumns({name: shift_time(name, by) for name in times})

@@ -144,6 +144,12 @@ def test_window_join_and_cogroup_take_streams(spark, landing, output, side, run)
     assert_rows(read_table(spark, side), groups)
 
 
+def test_times_that_could_not_be_moved_back_are_refused(spark, landing, run):
+    clicks = run.feed(spark, feeds.PAGE_VIEWS, landing(feeds.PAGE_VIEWS).path)
+    with pytest.raises(ValueError, match="top-level"):
+        on_event_time(lambda rows: rows.select(F.struct("ts")), clicks, grid=10, delay=0)
+
+
 def test_bad_lines_are_quarantined_once(spark, landing, output, side, run):
     log = landing(feeds.CLICK_LINES)
     # The corrupted line is made up for the test.
