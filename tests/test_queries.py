@@ -2,7 +2,9 @@
 
 import pytest
 
+from eventweir.queries import ingest, learning, logins, navigation, routing, windows, words
 from tests.helpers import all_queries, assert_matches_definition
+from tests.odd_tables import write_odd_tables
 
 DEFINED = [pytest.param(query, sql, id=query.__name__) for query, sql in all_queries() if sql]
 ON_TABLES = [case for case in DEFINED if not case.id.startswith("stream_")]
@@ -16,3 +18,22 @@ def test_on_stored_tables(spark, small_tables, query, sql):
 @pytest.mark.parametrize(("query", "sql"), DEFINED)
 def test_on_odd_rows_with_hot_keys_sliced(spark, odd_tables, tiny_slices, query, sql):
     assert_matches_definition(spark, query, sql, odd_tables)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.user_count_table_merge,
+        learning.order_timeout_risk,
+        logins.login_failure_rings,
+        logins.transition_table_matches,
+        navigation.url_navigation_rank,
+        routing.split_clicks_by_filters,
+        windows.stream_views_per_visitor,
+        words.stream_word_totals,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_empty_feeds_give_no_rows(spark, tmp_path, query):
+    write_odd_tables(tmp_path, rows=0)
+    assert query(spark, str(tmp_path)).collect() == []
