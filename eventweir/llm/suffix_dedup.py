@@ -139,9 +139,9 @@ def _judge(occurrences: DataFrame, length: int, string_bytes: int, sorter: Suffi
         offsets, ids = _layout(row)
         return np.repeat(ids, np.diff(offsets) - length + 1)
 
-    def verdicts(row: Row, repeated: np.ndarray) -> pa.Table:
+    def verdicts(row: Row, earliest: np.ndarray) -> pa.Table:
         offsets, ids = _layout(row)
-        starts = np.flatnonzero(arrays.window_starts(offsets, length))[repeated]
+        starts = np.flatnonzero(arrays.window_starts(offsets, length))[earliest < first_ids(row)]
         spans = arrays.span_lists(*arrays.merge_ranges(starts, starts + length, offsets), offsets)
         passages = arrays.binary_array(np.frombuffer(row["symbols"], np.uint8), offsets)
         return pa.table({"passage": passages, "first_id": ids, "spans": spans})
@@ -150,7 +150,7 @@ def _judge(occurrences: DataFrame, length: int, string_bytes: int, sorter: Suffi
     distinct = occurrences.groupBy("passage").agg(F.min("doc_id").alias("first_id"))
     dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("passage"), F.lit(count))).groupBy("shard")
     with Step.of(dealt.applyInArrow(concatenate, f"{STRINGS}, offsets binary, first_ids binary")) as strings:
-        return sorter.read(strings, length, Reading(_seen_earlier, np.dtype(bool), verdicts, _VERDICTS, first_ids))
+        return sorter.read(strings, length, Reading(_earliest, np.dtype(np.int64), verdicts, _VERDICTS, first_ids))
 
 
 def _layout(row: Row) -> tuple[np.ndarray, np.ndarray]:
@@ -158,11 +158,11 @@ def _layout(row: Row) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(row["offsets"], np.int64), np.frombuffer(row["first_ids"], np.int64)
 
 
-def _seen_earlier(range_number: int, ranks: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """Whether the run of adjacent suffixes with the same prefix has one from a document with a smaller id."""
+def _earliest(range_number: int, ranks: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """For each suffix, the smallest id in its run of adjacent suffixes with the same prefix."""
     earliest = np.full(len(ranks), np.iinfo(np.int64).max)
     np.minimum.at(earliest, ranks, doc_ids)
-    return earliest[ranks] < doc_ids
+    return earliest[ranks]
 
 
 def _cuts(judged: DataFrame) -> DataFrame:
