@@ -146,6 +146,7 @@ def features(candidate: Column) -> dict[str, Column]:
         "digits": count("[0-9]", 20),
         "letters": count("[A-Za-z]", 5),
         "groups": count("[0-9A-Za-z]+", 9),
+        "letters_after_digits": count("[0-9][A-Za-z]", 3),
         "spaces": count(" ", 5),
         "dots": count(r"\.", 5),
         "dashes": count("-", 5),

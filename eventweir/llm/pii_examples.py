@@ -59,7 +59,7 @@ _SHAPES = {
         ['token = "', "api_key: ", "Bearer ", "the password is ", "SECRET="],
         ["~~~_*****************#******************", "~~-************#***********"],
         ["%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"],
-        ["~~~~~-~~~-~~~~~~-~~-20##", "~~~~~~_~~~~~_~~~~~~~_v#", "#" * 24, "####-####-####-####-####"],
+        ["~~~~~~~-~~~~~~~~~-20##", "~~~-" * 6 + "##", "~~~~~~_~~~~~_~~~~~~~_v#", "#" * 24, "####-" * 4 + "####"],
     ),
 }
 
