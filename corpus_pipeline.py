@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the one before it kept, and the folder with ``documents``, ``labels`` and
 ``benchmark``. The filtering stages return whole rows with all their columns, whatever those are called. A null text
-counts as empty, a row without an id goes, and an empty table stays empty. Of rows that repeat an id, exact
-deduplication keeps one.
+counts as empty, a row without an id goes, and an empty table stays empty. Of rows that repeat an id, the two
+deduplicating stages keep at most one, and all go if one is contaminated.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from eventweir.llm.steps import Step
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier accepts. It learns from the folder's documents, which the labels name."""
     score = queries.quality_model(spark, sf_dir).score("row.text")
-    scored = docs.where("doc_id IS NOT NULL").select(F.struct("*").alias("row")).withColumn("score", score)
+    scored = _wrapped(docs).where("doc_id IS NOT NULL").withColumn("score", score)
     return scored.where(F.col("score") >= THRESHOLD).select("row.*")
 
 
@@ -32,23 +32,24 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     verdicts = exact_duplicates(docs).groupBy("doc_id").agg(
         F.min(F.when(F.col("kept"), F.col("text_sha256"))).alias("kept_text"), F.count("*").alias("rows")
     )
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(verdicts.dropna(), "doc_id")
+    rows = _wrapped(docs).join(verdicts.dropna(), "doc_id")
     # Only where rows repeat an id does the text have to tell which of them stays.
     stays = (F.col("rows") == 1) | (F.sha2(lower_ascii(text_or_empty("row.text")), 256) == F.col("kept_text"))
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return rows.where(stays).withColumn("repeat", repeat).where("repeat = 1").select("row.*")
+    return _one_per_id(rows.where(stays))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose SimHashes of 3-word shingles are chained by at most 2 differing bits, keep the smallest id."""
     groups = near_duplicates(docs, shingle=3, max_distance=2, seed=42)
-    return _with_ids(docs, groups.where("doc_id = component_id"))
+    return _one_per_id(_wrapped(docs).join(groups.where("doc_id = component_id"), "doc_id", "left_semi"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which 5% or more lies in runs of 13 words from the benchmark."""
     overlap = benchmark_overlap(docs, queries.table(spark, sf_dir, "benchmark"), window=13, min_percent=5)
-    return _with_ids(docs, overlap.where("NOT contaminated"))
+    # Stored, their size is known. Where they are few, Spark sends them to the documents and shuffles no text.
+    contaminated = Step.of(overlap.where("contaminated").select("doc_id")).rows
+    return _wrapped(docs).dropna(subset="doc_id").join(contaminated, "doc_id", "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,5 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs["*"])
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the whole ``row``, whose columns can then clash with no others."""
+    return docs.select("doc_id", F.struct("*").alias("row"))
+
+
+def _one_per_id(wrapped: DataFrame) -> DataFrame:
+    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    return wrapped.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
