@@ -10,7 +10,6 @@ from eventweir.operators.centrality import page_rank
 from eventweir.operators.joins import window_join
 from eventweir.operators.ranking import top_items
 from eventweir.operators.windows import sessions, views_per_visitor
-from eventweir.plans.skew import JoinSkew
 from eventweir.plans.timeline import Timeline
 
 
@@ -41,11 +40,9 @@ def visits(clicks: DataFrame, idle: Duration) -> DataFrame:
     )
 
 
-def actions_with_clicks(
-    actions: DataFrame, clicks: DataFrame, size: Duration, skew: JoinSkew = JoinSkew()
-) -> DataFrame:
+def actions_with_clicks(actions: DataFrame, clicks: DataFrame, size: Duration) -> DataFrame:
     """Each action paired with every click of its user in the same window, on tables or streams."""
-    return window_join(actions, clicks, ["user_id"], size, skew).selectExpr(
+    return window_join(actions, clicks, ["user_id"], size).selectExpr(
         "user_id",
         "window_start",
         "window_end",

@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.text import labelled
-from eventweir.operators.running import count_changelog, mean_at_every_nth, occurrence_number, running_min_by
-from eventweir.sources.feeds import ACTION_RULES, PAGE_VIEWS, PRICE_OFFERS, USER_ACTIONS
+from eventweir.operators.running import RETRACT, count_changelog, lowest_row, mean_at_every_nth, occurrence_number
+from eventweir.plans.timeline import lowest, total
+from eventweir.sinks.tables import VersionedTable
+from eventweir.sources.feeds import ACTION_RULES, PAGE_VIEWS, PRICE_OFFERS, USER_ACTIONS, Feed
 from eventweir.sources.landing import events_with
-from eventweir.streaming.incremental import Clock, run_incremental
-from eventweir.streaming.operators import RuleMatches, RunningLeader, RunningMinimum
+from eventweir.streaming.keyed import run_in_arrival_order
+from eventweir.streaming.operators import RuleMatches, RunningFolds
 from eventweir.streaming.run import StreamRun, appender
-from eventweir.streaming.tallies import stream_tally
+from eventweir.streaming.tallies import stream_leader, stream_tally
+
+_COUNT_CHANGES = Feed("count_changes", "seq bigint, op string, cnt bigint")
 
 
 def number_actions(spark: SparkSession, source: str, output: str, run: StreamRun) -> None:
@@ -25,7 +29,7 @@ def number_actions(spark: SparkSession, source: str, output: str, run: StreamRun
         return rows.withColumn("label", labelled(F.col("action"), F.col("occurrence")))
 
     actions = run.events(spark, USER_ACTIONS, source).select("seq", "action").dropna()
-    stream_tally(actions, occurrence_number(["action"], "occurrence").then(label), output, run)
+    stream_tally(actions, occurrence_number(["action"], "occurrence").then(label), appender(output), run)
 
 
 def watch_mean_click_time(spark: SparkSession, source: str, output: str, run: StreamRun, every: int = 5) -> None:
@@ -35,26 +39,81 @@ def watch_mean_click_time(spark: SparkSession, source: str, output: str, run: St
         return rows.select("seq", "user_id", "cnt", F.timestamp_millis("mean").alias("mean_ts"))
 
     clicks = run.events(spark, PAGE_VIEWS, source).select("seq", "user_id", "ts").dropna()
-    stream_tally(clicks, mean_at_every_nth(["user_id"], F.unix_millis("ts"), every).then(as_time), output, run)
+    means = mean_at_every_nth(["user_id"], F.unix_millis("ts"), every)
+    stream_tally(clicks, means.then(as_time), appender(output), run)
 
 
 def publish_count_changes(spark: SparkSession, source: str, output: str, run: StreamRun) -> None:
     """Publish each user's url count as a log of inserts, retractions and updates."""
     clicks = run.events(spark, PAGE_VIEWS, source).select("seq", "user_id", "url")
-    stream_tally(clicks, count_changelog(["user_id"], "url"), output, run)
+    stream_tally(clicks, count_changelog(["user_id"], "url"), appender(output), run)
+
+
+def roll_up_count_changes(spark: SparkSession, changes: str, table: str, run: StreamRun) -> None:
+    """Keep a versioned table of how many ``users`` have each ``cnt``, from the log of ``publish-count-changes`` alone.
+
+    A count that nobody has is not in it, so n clicks give at most the square root of 2n rows.
+    """
+    counts = VersionedTable(spark, table)
+
+    def apply(log: DataFrame, batch_id: int) -> None:
+        moves = log.select("cnt", F.when(F.col("op") == RETRACT, -1).otherwise(1).alias("users"))
+        rows = counts.read(batch_id - 1).union(moves) if batch_id else moves
+        counts.replace(rows.groupBy("cnt").agg(F.sum("users").alias("users")).where("users != 0"), batch_id)
+        counts.discard(batch_id - 2)
+
+    run.each_batch(run.events(spark, _COUNT_CHANGES, changes), apply, cache=False)
+
+
+def continue_user_views(spark: SparkSession, history: str, source: str, output: str, late: str, run: StreamRun) -> None:
+    """Give each live click its user's total page views, counting on from stored history that the feed may overlap.
 
+    The history is aggregated once, when the job first starts. Live clicks whose ``seq`` it holds are skipped.
+    """
+    stored = PAGE_VIEWS.read(spark, history).select("seq", "user_id").dropna()
+    last_stored = run.remembered(spark, "last_stored", lambda: stored.select(F.max("seq")).first()[0])
+
+    def unseen(clicks: DataFrame, batch_id: int) -> DataFrame:
+        first, last = clicks.select(F.min("seq"), F.max("seq")).first()
+        if None in (first, last_stored) or first > last_stored:
+            return clicks
+        return clicks.join(stored.where(F.col("seq").between(first, last)), "seq", "left_anti")
+
+    clicks = events_with(run.feed(spark, PAGE_VIEWS, source).drop("url", "ts", "arrived_at"), "user_id")
+    views = RunningFolds(["user_id"], {"cnt": total(F.lit(1))})
+    write = appender(output, lambda totals: totals.select("seq", "user_id", "cnt"))
+    run_in_arrival_order(clicks, views, write, late, run, unseen, start_from=views.summarize(stored))
 
-def watch_most_active_user(spark: SparkSession, source: str, output: str, late: str, run: StreamRun) -> None:
+
+def watch_most_active_user(spark: SparkSession, source: str, output: str, run: StreamRun) -> None:
     """After every live click, name the user with the most page views so far."""
-    clicks = events_with(run.feed(spark, PAGE_VIEWS, source), "user_id")
-    run_incremental({"clicks": clicks}, RunningLeader("user_id"), Clock.arrival(), appender(output), run, late)
+    stream_leader(run.events(spark, PAGE_VIEWS, source).dropna(subset="user_id"), "user_id", output, run)
 
 
 def watch_cheapest_offers(spark: SparkSession, source: str, output: str, late: str, run: StreamRun) -> None:
     """Append every live offer together with ``best``, the record of its item's cheapest offer so far."""
     offers = events_with(run.feed(spark, PRICE_OFFERS, source), "sku", "price_cents")
-    cheapest = RunningMinimum(running_min_by, ["sku"], "price_cents")
-    run_incremental({"offers": offers}, cheapest, Clock.arrival(), appender(output), run, late)
+    cheapest = RunningFolds(["sku"], {"best": lowest_row("price_cents", ["seller"])})
+    run_in_arrival_order(offers, cheapest, appender(output), late, run)
+
+
+def watch_item_prices(
+    spark: SparkSession, source: str, output: str, late: str, run: StreamRun, every: int = 10
+) -> None:
+    """At every few live offers for an item, report its lowest price so far and the seller of its first offer."""
+
+    def digest(offers: DataFrame) -> DataFrame:
+        return offers.where(F.col("number") % every == 0).selectExpr(
+            "seq", "sku", f"number DIV {every} AS block_no", "min_price_cents", "first.seller AS first_seller"
+        )
+
+    offers = events_with(run.feed(spark, PRICE_OFFERS, source), "sku", "price_cents")
+    folds = {
+        "number": total(F.lit(1)),
+        "min_price_cents": lowest(F.col("price_cents")),
+        "first": lowest(F.struct("seq", "seller")),
+    }
+    run_in_arrival_order(offers, RunningFolds(["sku"], folds), appender(output, digest), late, run)
 
 
 def watch_rules(spark: SparkSession, source: str, rules: str, output: str, late: str, run: StreamRun) -> None:
@@ -65,4 +124,4 @@ def watch_rules(spark: SparkSession, source: str, rules: str, output: str, late:
     ACTION_RULES.check(spark, rules)
     matches = RuleMatches(lambda: spark.read.schema(ACTION_RULES.schema).parquet(rules))
     actions = events_with(run.feed(spark, USER_ACTIONS, source), "user_id")
-    run_incremental({"actions": actions}, matches, Clock.arrival(), appender(output), run, late)
+    run_in_arrival_order(actions, matches, appender(output), late, run)

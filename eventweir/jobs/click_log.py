@@ -5,18 +5,21 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventweir.analytics.navigation import traffic_summary
 from eventweir.functions.time import Duration
 from eventweir.operators.lateness import window_closing_report
-from eventweir.operators.parsing import bad_lines, good_clicks, parse_clicks
+from eventweir.operators.parsing import OK, bad_lines, good_clicks, parse_clicks
 from eventweir.operators.routing import stack
 from eventweir.operators.windows import window_counts
 from eventweir.sinks.tables import append_batch, replace_table
 from eventweir.sources.feeds import CLICK_LINES
 from eventweir.sources.landing import events_only, events_with
 from eventweir.storage import materialize
-from eventweir.streaming.incremental import Clock, run_incremental
+from eventweir.streaming.clocks import Clock
+from eventweir.streaming.corrections import stream_corrected_counts
+from eventweir.streaming.incremental import run_incremental
 from eventweir.streaming.operators import WindowClosings
 from eventweir.streaming.run import StreamRun, appender
 from eventweir.streaming.windows import on_event_time
@@ -58,14 +61,22 @@ def watch_window_closing(
     Which clicks come too late is decided line by line, so the result does not depend on the micro-batches.
     Lines out of ``seq`` order go to ``late``.
     """
+    log, closings = parse_clicks(run.feed(spark, CLICK_LINES, source)), WindowClosings(["user_id"], size, delay)
+    run_incremental(log, closings, Clock.arrival(), appender(output), run, late, partial(_readable, quarantine))
 
-    def screen(lines: DataFrame, batch_id: int) -> DataFrame:
-        append_batch(bad_lines(lines), quarantine, batch_id)
-        return good_clicks(lines)
 
-    feeds = {"log": parse_clicks(run.feed(spark, CLICK_LINES, source))}
-    closings = WindowClosings(["user_id"], size, delay)
-    run_incremental(feeds, closings, Clock.arrival(), appender(output), run, late, screen)
+def watch_corrected_counts(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    quarantine: str,
+    run: StreamRun,
+    size: Duration = "10 seconds",
+    delay: Duration = "5 seconds",
+) -> None:
+    """Send each user's count per window of a live click log after ``delay``, and a correction for each later click."""
+    log = parse_clicks(run.feed(spark, CLICK_LINES, source))
+    stream_corrected_counts(log, ["user_id"], size, delay, output, run, partial(_readable, quarantine))
 
 
 def report_window_closing(
@@ -77,7 +88,7 @@ def report_window_closing(
     delay: Duration = "5 seconds",
 ) -> DataFrame:
     """Replay a stored click log to show each user's count per window and the watermark that closed the window."""
-    clicks = materialize(_logged_clicks(spark, source, quarantine).drop("url"))
+    clicks = _logged_clicks(spark, source, quarantine)
     return replace_table(window_closing_report(clicks, ["user_id"], size, delay), output)
 
 
@@ -88,7 +99,14 @@ def summarize_click_log(
     return replace_table(traffic_summary(_logged_clicks(spark, source, quarantine), size), output)
 
 
+def _readable(quarantine: str, parsed: DataFrame, batch_id: int) -> DataFrame:
+    append_batch(bad_lines(parsed), quarantine, batch_id)
+    return good_clicks(parsed)
+
+
 def _logged_clicks(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
+    """The clicks of a stored log, which is parsed once however often they are read."""
     parsed = parse_clicks(CLICK_LINES.read(spark, source))
+    parsed = materialize(parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line"))))
     replace_table(bad_lines(parsed), quarantine)
     return good_clicks(parsed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
@@ -9,10 +10,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventweir.operators.parsing import bad_lines, good_clicks, parse_clicks
 from eventweir.session import parallelism
 from eventweir.sinks import stores
-from eventweir.sinks.tables import append_unseen
-from eventweir.sources.feeds import PAGE_VIEWS, read_lines
+from eventweir.sinks.tables import append_batch, append_unseen
+from eventweir.sources.feeds import CLICK_LINES, PAGE_VIEWS, read_lines
 from eventweir.streaming.run import StreamRun
 
 
@@ -27,13 +29,18 @@ def insert_visits(
     table: str,
     client: Callable,
     settings: Mapping[str, Any],
+    delivery: str | None = None,
+    writers: int = stores.WRITERS,
     batch_rows: int = stores.BATCH_ROWS,
     retries: int = stores.RETRIES,
     placeholder: str = "?",
 ) -> None:
-    """Append the user and url of every stored click to a relational table, in batches and with retries."""
-    visits = PAGE_VIEWS.read(spark, source).select("user_id", "url")
-    stores.write_rows(visits, table, partial(client, **settings), batch_rows, retries, placeholder)
+    """Append the user and url of every stored click to a relational table, in batches and with retries.
+
+    A run that failed can be repeated under the same ``delivery`` name, and then adds only what is missing.
+    """
+    visits, connect = PAGE_VIEWS.read(spark, source).select("seq", "user_id", "url"), partial(client, **settings)
+    stores.write_rows(visits, table, connect, delivery or uuid.uuid4().hex, writers, batch_rows, retries, placeholder)
 
 
 def upsert_latest_urls(
@@ -82,3 +89,41 @@ def deliver_clicks(
         stores.write_buffered(clicks, size, writers, partial(client, **settings))
 
     run.each_batch(run.events(spark, PAGE_VIEWS, source).select("seq", "user_id", "url", "ts"), write, cache=False)
+
+
+def deliver_click_log(
+    spark: SparkSession,
+    source: str,
+    quarantine: str,
+    topic_client: Callable,
+    topic_settings: Mapping[str, Any],
+    table_client: Callable,
+    table_settings: Mapping[str, Any],
+    index_client: Callable,
+    index_settings: Mapping[str, Any],
+    cells_client: Callable,
+    cells_settings: Mapping[str, Any],
+    run: StreamRun,
+    target: str = "clicks",
+    writers: int = stores.WRITERS,
+    placeholder: str = "?",
+) -> None:
+    """Deliver a live click log to a topic, a relational table, a search index and a wide-column table.
+
+    All four are called ``target``. The topic gets every line, the others the clicks among them. If a store fails, the
+    job stops, and on its next start repeats the micro-batch. That can double only messages, so they are sent last.
+    """
+    # A repeated micro-batch must form the same transactions under the same ids.
+    name, writers = run.remembered(spark, "delivery", lambda: [uuid.uuid4().hex, writers])
+
+    def write(lines: DataFrame, batch_id: int) -> None:
+        append_batch(bad_lines(lines), quarantine, batch_id)
+        clicks, document = good_clicks(lines).drop("ts"), F.to_json(F.create_map("user_id", "url"))
+        connect = partial(table_client, **table_settings)
+        stores.write_rows(clicks, target, connect, name, writers, placeholder=placeholder)
+        stores.write_documents(clicks, target, document, partial(index_client, **index_settings))
+        cell = F.lit("rowkey"), "info", F.col("url"), F.lit("1")
+        stores.write_cells(clicks, target, *cell, partial(cells_client, **cells_settings))
+        stores.write_messages(lines, target, "line", partial(topic_client, **topic_settings))
+
+    run.each_batch(parse_clicks(run.events(spark, CLICK_LINES, source)), write)

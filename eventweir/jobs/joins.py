@@ -1,20 +1,19 @@
-"""Joins of two live feeds."""
+"""Joins of two live feeds. Those in event time write revised tables, which ``read_revised`` reads."""
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventweir.analytics.navigation import actions_with_clicks
 from eventweir.analytics.orders import CLICKS_FROM, CLICKS_UNTIL, is_create, orders_beside_clicks
-from eventweir.functions.time import Duration, interval_text
+from eventweir.functions.time import Duration, millis
 from eventweir.operators.joins import history_join, interval_join
-from eventweir.sources.feeds import APP_PAYMENTS, ORDER_EVENTS, PAGE_VIEWS, PROVIDER_PAYMENTS, USER_ACTIONS
+from eventweir.sources.feeds import APP_PAYMENTS, ORDER_EVENTS, PAGE_VIEWS, PROVIDER_PAYMENTS, USER_ACTIONS, Feed
 from eventweir.sources.landing import events_with
-from eventweir.streaming.joins import landed_skew
-from eventweir.streaming.run import StreamRun
-from eventweir.streaming.windows import on_event_time
+from eventweir.streaming.clocks import DELAY
+from eventweir.streaming.revising import Recent, revise_recent
+from eventweir.streaming.run import StreamRun, appender
 
 
 def join_orders_to_clicks(
@@ -25,34 +24,36 @@ def join_orders_to_clicks(
     run: StreamRun,
     lower: Duration = CLICKS_FROM,
     upper: Duration = CLICKS_UNTIL,
-    delay: Duration | None = None,
+    delay: Duration = DELAY,
 ) -> None:
-    """Pair each placed order with its user's clicks around it, as soon as both have arrived.
+    """Pair each placed order with its user's clicks around it, once event time has passed both."""
 
-    With a ``delay``, rows are forgotten once no partner can come; without one, all are kept.
-    """
-    sides = [run.events(spark, ORDER_EVENTS, orders).where(is_create()), run.events(spark, PAGE_VIEWS, clicks)]
-    sides = [side.drop("event_type", "arrived_at") for side in sides]
-    if delay is not None:
-        sides = [side.withWatermark("ts", interval_text(delay)) for side in sides]
-    skew = landed_skew(spark, (ORDER_EVENTS, orders), (PAGE_VIEWS, clicks), ["user_id"], run)
-    pairs = interval_join(*sides, ["user_id"], lower, upper, skew).selectExpr(
-        "user_id",
-        "left.seq AS order_seq",
-        "left.order_id",
-        "left.ts AS order_ts",
-        "right.seq AS click_seq",
-        "right.url",
-        "right.ts AS click_ts",
-    )
-    run.append_to(pairs, output, idle_batches=False)
+    def pairs(rows: DataFrame) -> DataFrame:
+        events, views = _sides(rows)
+        return interval_join(events.where(is_create()), views, ["user_id"], lower, upper).selectExpr(
+            "user_id",
+            "left.seq AS order_seq",
+            "left.order_id",
+            "left.ts AS order_ts",
+            "right.seq AS click_seq",
+            "right.url",
+            "right.ts AS click_ts",
+        )
 
+    span = max(abs(millis(lower)), abs(millis(upper))) + 1
+    join = Recent(pairs, F.greatest("order_ts", "click_ts"), span, ["user_id"])
+    revise_recent(_feeds(spark, ORDER_EVENTS, orders, clicks, run), join, appender(output), delay, run)
+
+
+def join_payment_histories(
+    spark: SparkSession, app: str, provider: str, output: str, run: StreamRun, spread: int = 4
+) -> None:
+    """Pair every live app payment with every provider notice of its order, however far apart they arrive.
 
-def join_payment_histories(spark: SparkSession, app: str, provider: str, output: str, run: StreamRun) -> None:
-    """Pair every live app payment with every provider notice of its order, however far apart they arrive."""
-    sides = (APP_PAYMENTS, app), (PROVIDER_PAYMENTS, provider)
-    streams = (run.events(spark, feed, folder) for feed, folder in sides)
-    pairs = history_join(*streams, ["order_id"], landed_skew(spark, *sides, ["order_id"], run)).selectExpr(
+    Each order's pairs are divided among ``spread`` squared groups. The first start's value stays with the checkpoint.
+    """
+    streams = run.events(spark, APP_PAYMENTS, app), run.events(spark, PROVIDER_PAYMENTS, provider)
+    pairs = history_join(*streams, ["order_id"], run.remembered(spark, "spread", lambda: spread)).selectExpr(
         "order_id",
         "left.seq AS app_seq",
         "left.channel AS app_channel",
@@ -72,13 +73,11 @@ def join_actions_to_clicks(
     output: str,
     run: StreamRun,
     size: Duration = "5 seconds",
-    delay: Duration | None = None,
+    delay: Duration = DELAY,
 ) -> None:
-    """Pair each user's live actions with that user's clicks in the same window, as soon as both have arrived."""
-    sides = (USER_ACTIONS, actions), (PAGE_VIEWS, clicks)
-    join = partial(actions_with_clicks, size=size, skew=landed_skew(spark, *sides, ["user_id"], run))
-    pairs = on_event_time(join, *(run.feed(spark, *side) for side in sides), grid=size, delay=delay)
-    run.append_to(pairs, output, idle_batches=False)
+    """Pair each user's live actions with that user's clicks in the same window, when the window closes."""
+    join = Recent.windows(lambda rows: actions_with_clicks(*_sides(rows), size), size, ["user_id"])
+    revise_recent(_feeds(spark, USER_ACTIONS, actions, clicks, run), join, appender(output), delay, run)
 
 
 def cogroup_orders_and_clicks(
@@ -88,8 +87,17 @@ def cogroup_orders_and_clicks(
     output: str,
     run: StreamRun,
     size: Duration = "5 seconds",
-    delay: Duration | None = None,
+    delay: Duration = DELAY,
 ) -> None:
     """List each user's live order events and clicks side by side per window, when the window closes."""
-    feeds = (events_with(run.feed(spark, *side), "user_id") for side in ((ORDER_EVENTS, orders), (PAGE_VIEWS, clicks)))
-    run.append_to(on_event_time(partial(orders_beside_clicks, size=size), *feeds, grid=size, delay=delay), output)
+    groups = Recent.windows(lambda rows: orders_beside_clicks(*_sides(rows), size), size, ["user_id"])
+    revise_recent(_feeds(spark, ORDER_EVENTS, orders, clicks, run), groups, appender(output), delay, run)
+
+
+def _feeds(spark: SparkSession, feed: Feed, folder: str, clicks: str, run: StreamRun) -> dict[str, DataFrame]:
+    streams = {"events": run.feed(spark, feed, folder), "clicks": run.feed(spark, PAGE_VIEWS, clicks)}
+    return {name: events_with(stream.drop("arrived_at"), "user_id") for name, stream in streams.items()}
+
+
+def _sides(rows: DataFrame) -> list[DataFrame]:
+    return [rows.where(F.col("feed") == name).drop("feed") for name in ("events", "clicks")]

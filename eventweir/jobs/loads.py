@@ -6,15 +6,15 @@ not include yet, so it can be run again at any time: after a stop, or when new l
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.time import Duration, floor_time
 from eventweir.operators.sketches import distinct_summary, merged_distinct_count
-from eventweir.sinks.tables import MergedTable, VersionedTable, append_batch, replace_table
-from eventweir.sources.feeds import PAGE_VIEWS
+from eventweir.sinks.tables import LayeredTable, MergedTable, VersionedTable, append_batch, replace_table
+from eventweir.sources.feeds import PAGE_VIEWS, from_rows
 from eventweir.storage import Folder
 
 _HOUR = "1 hour"
@@ -27,18 +27,25 @@ def cut_into_loads(spark: SparkSession, source: str, loads: str, size: Duration
 
 
 def merge_user_counts(spark: SparkSession, loads: str, table: str) -> DataFrame:
-    """Keep a table of each user's url count and last arrival number."""
-    counts = MergedTable(spark, table, "user_id string, cnt long, last_seq long", {"cnt": F.sum, "last_seq": F.max})
-    for name, clicks in _new_loads(spark, loads, counts):
-        counts.merge_load(name, clicks.selectExpr("user_id", "int(url IS NOT NULL) AS cnt", "seq AS last_seq"))
-    return counts.read()
+    """Keep a table of each user's url count and last arrival number. A load writes only its own users."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(F.sum("cnt").alias("cnt"), F.max("last_seq").alias("last_seq"))
+
+    counts = LayeredTable(spark, table, combine)
+    merged = counts.notes().get("loads", [])
+    for name, clicks in _new_loads(spark, loads, merged):
+        merged = [*merged, name]
+        rows = clicks.selectExpr("user_id", "int(url IS NOT NULL) AS cnt", "seq AS last_seq")
+        counts.add(combine(rows), notes={"loads": merged})
+    return combine(counts.layers()) if merged else from_rows(spark, [], "user_id string, cnt long, last_seq long")
 
 
 def merge_resent_clicks(spark: SparkSession, loads: str, table: str, set_aside: str) -> DataFrame:
     """Keep a table that holds each click once, with its number of copies, setting aside clicks without a time."""
     schema = "seq long, user_id string, url string, ts timestamp, copies long"
     once = MergedTable(spark, table, schema, {"seq": F.min, "copies": F.sum}, part=_hour_of("ts"))
-    for name, clicks in _new_loads(spark, loads, once):
+    for name, clicks in _new_loads(spark, loads, once.loads()):
         append_batch(clicks.where("ts IS NULL"), set_aside, name)
         once.merge_load(name, clicks.where("ts IS NOT NULL").drop("arrived_at").withColumn("copies", F.lit(1)))
     return once.read()
@@ -49,7 +56,7 @@ def merge_hourly_url_counts(spark: SparkSession, loads: str, table: str) -> Data
     schema = "url string, window_start timestamp, cnt long, loads long, last_load timestamp"
     merge = {"cnt": F.sum, "loads": F.sum, "last_load": F.max}
     hours = MergedTable(spark, table, schema, merge, part=_hour_of("window_start"))
-    for name, clicks in _new_loads(spark, loads, hours):
+    for name, clicks in _new_loads(spark, loads, hours.loads()):
         groups = clicks.dropna(subset=["url", "ts"]).groupBy("url", floor_time("ts", _HOUR).alias("window_start"))
         last_load = floor_time(F.max("arrived_at"), _HOUR).alias("last_load")
         hours.merge_load(name, groups.agg(F.count("*").alias("cnt"), F.lit(1).alias("loads"), last_load))
@@ -70,8 +77,7 @@ def roll_up_url_visitors(spark: SparkSession, summaries: str, output: str) -> Da
     return replace_table(daily, output)
 
 
-def _new_loads(spark: SparkSession, loads: str, table: MergedTable) -> Iterator[tuple[str, DataFrame]]:
-    merged = set(table.loads())
+def _new_loads(spark: SparkSession, loads: str, merged: Collection[str]) -> Iterator[tuple[str, DataFrame]]:
     for name in Folder(spark, loads).names():
         if name not in merged:
             yield name, PAGE_VIEWS.read(spark, f"{loads}/{name}")

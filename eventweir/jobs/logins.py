@@ -1,46 +1,87 @@
-"""Alerts on live sign-in attempts."""
+"""Alerts on live sign-in attempts. Those by event time go to revised tables, which ``read_revised`` reads."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventweir.analytics.logins import FAILURE, FAILURES_IN_A_ROW, is_failure
+from eventweir.analytics.logins import FAILURES_IN_A_ROW, is_failure
 from eventweir.functions.time import Duration
 from eventweir.operators.machines import Machines
+from eventweir.operators.patterns import Step
+from eventweir.sinks.tables import REVISION
 from eventweir.sources.feeds import LOGIN_EVENTS, LOGIN_TRANSITIONS
 from eventweir.sources.landing import events_with
-from eventweir.streaming.incremental import Clock, run_incremental
-from eventweir.streaming.operators import MachineAlerts, Sequences
-from eventweir.streaming.run import StreamRun, appender
+from eventweir.streaming.clocks import DELAY
+from eventweir.streaming.keyed import run_in_arrival_order
+from eventweir.streaming.operators import MachineMoves, Patterns
+from eventweir.streaming.revising import Historic, revise_historic
+from eventweir.streaming.run import BatchHandler, StreamRun, appender
 
 
 def watch_login_failures(
-    spark: SparkSession, source: str, output: str, late: str, run: StreamRun, delay: Duration | None = None
+    spark: SparkSession, source: str, output: str, run: StreamRun, delay: Duration = DELAY
 ) -> None:
     """Alert when a user fails to log in three times in a row, by event time."""
 
     def alerts(matches: DataFrame) -> DataFrame:
-        return matches.selectExpr("user_id", *(f"{step}.ts AS {step}_ts" for step in steps), "third.seq AS third_seq")
+        times = (f"failures[{place}].ts AS {name}_ts" for place, name in enumerate(["first", "second", "third"]))
+        return matches.selectExpr("user_id", *times, "seq AS third_seq", REVISION)
+
+    _watch_pattern(spark, source, {"failures": Step(is_failure(), 3)}, appender(output, alerts), delay, run)
+
+
+def watch_login_pattern(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    steps: Mapping[str, Sequence],
+    run: StreamRun,
+    delay: Duration = DELAY,
+) -> None:
+    """Match a pattern of adjacent logins of a user, by event time, returning each step's events as a list.
 
-    steps = dict.fromkeys(["first", "second", "third"], is_failure())
-    logins = run.feed(spark, LOGIN_EVENTS, source).drop("ip")
-    logins = events_with(logins, "user_id", "ts")
-    failures = Sequences(["user_id"], steps)
-    run_incremental({"logins": logins}, failures, Clock.event_time(delay), appender(output, alerts), run, late)
+    ``steps`` gives for each name, in order, a SQL condition and its number of repeats. A match that a late event
+    breaks is retracted.
+    """
+    pattern = {name: Step(F.expr(condition), times) for name, (condition, times) in steps.items()}
+    _watch_pattern(spark, source, pattern, appender(output), delay, run)
 
 
 def watch_login_states(
-    spark: SparkSession, source: str, output: str, late: str, run: StreamRun, transitions: str | None = None
+    spark: SparkSession, source: str, output: str, late: str, run: StreamRun, failures: int = FAILURES_IN_A_ROW
+) -> None:
+    """Alert at once on a user's third and each further failed login in a row, in arrival order.
+
+    Logins out of ``seq`` order go to ``late``.
+    """
+    # With all times alike, ``seq`` alone decides the order.
+    logins = _logins(spark, source, run).drop("ip").withColumn("ts", F.lit(0))
+    runs = Patterns(["user_id"], {"failures": Step(is_failure(), failures)})
+    run_in_arrival_order(logins, runs, appender(output, lambda matches: matches.select("seq", "user_id")), late, run)
+
+
+def watch_login_machines(
+    spark: SparkSession, source: str, transitions: str, output: str, late: str, run: StreamRun
 ) -> None:
-    """Run state machines over each user's live logins and alert at once, in arrival order.
+    """Run the state machines of the table ``transitions`` over each user's live logins and alert at once.
 
-    ``transitions`` is a table that defines the machines, and must stay the same for a checkpoint. Without it, the
-    third and each further failure in a row raise an alert. Logins out of ``seq`` order go to ``late``.
+    The table must stay the same for a checkpoint. Logins out of ``seq`` order go to ``late``.
     """
-    if transitions:
-        machines = Machines.from_table(LOGIN_TRANSITIONS.read(spark, transitions))
-    else:
-        machines = Machines.repeated(FAILURE, FAILURES_IN_A_ROW)
-    logins = events_with(run.feed(spark, LOGIN_EVENTS, source).drop("ip", "ts"), "user_id")
-    alerts = MachineAlerts(machines, ["user_id"], "event_type")
-    run_incremental({"logins": logins}, alerts, Clock.arrival(), appender(output), run, late)
+    machines = Machines.from_table(LOGIN_TRANSITIONS.read(spark, transitions))
+    logins, moves = _logins(spark, source, run).drop("ip", "ts"), MachineMoves(machines, ["user_id"], "event_type")
+    run_in_arrival_order(logins, moves, appender(output, machines.alerts_in), late, run)
+
+
+def _logins(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
+    return events_with(run.feed(spark, LOGIN_EVENTS, source), "user_id")
+
+
+def _watch_pattern(
+    spark: SparkSession, source: str, steps: Mapping[str, Step], write: BatchHandler, delay: Duration, run: StreamRun
+) -> None:
+    matches = Historic(Patterns(["user_id"], steps), due=F.col("ts"))
+    feeds = {"logins": _logins(spark, source, run)}
+    revise_historic(feeds, matches, write, delay, run, lambda rows, _: rows.drop("feed"))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventweir.analytics.orders import PAYMENT_LIMIT, is_create, is_pay
-from eventweir.functions.time import Duration
+from eventweir.functions.time import Duration, millis, shift_time
+from eventweir.operators.patterns import followed_by
 from eventweir.sinks.tables import append_batch
 from eventweir.sources.feeds import ORDER_EVENTS
-from eventweir.sources.landing import events_with
-from eventweir.streaming.incremental import Clock, run_incremental
-from eventweir.streaming.operators import Timeouts
-from eventweir.streaming.run import StreamRun
+from eventweir.streaming.clocks import DELAY
+from eventweir.streaming.revising import Recent, revise_recent
+from eventweir.streaming.run import StreamRun, cached
 
 
 def watch_order_timeouts(
@@ -19,26 +20,34 @@ def watch_order_timeouts(
     source: str,
     paid: str,
     timed_out: str,
-    late: str,
     run: StreamRun,
     limit: Duration = PAYMENT_LIMIT,
-    delay: Duration | None = None,
+    delay: Duration = DELAY,
 ) -> None:
-    """Append each created order to the table ``paid`` if it is paid within ``limit``, else to ``timed_out``."""
+    """Append each created order to the table ``paid`` if it is paid within ``limit``, else to ``timed_out``.
 
-    def write(matches: DataFrame, batch_id: int) -> None:
-        orders = matches.selectExpr(
+    A payment that is reported later than ``delay`` retracts the timeout. ``read_revised`` reads both tables.
+    """
+
+    def relevant(events: DataFrame, batch_id: int) -> DataFrame:
+        return events.where(is_create() | is_pay()).dropna(subset="order_id").drop("feed")
+
+    def outcomes(events: DataFrame) -> DataFrame:
+        return followed_by(events, ["order_id"], is_create(), is_pay(), limit).selectExpr(
             "first.seq AS create_seq",
             "order_id",
             "first.user_id",
             "first.ts AS create_ts",
             "if(in_time, 'paid', 'timeout') AS outcome",
-            "then.seq AS pay_seq",
-            "then.ts AS pay_ts",
+            "if(in_time, then.seq, NULL) AS pay_seq",
+            "if(in_time, then.ts, NULL) AS pay_ts",
         )
-        append_batch(orders.where("outcome = 'paid'"), paid, batch_id)
-        append_batch(orders.where("outcome = 'timeout'"), timed_out, batch_id)
 
-    events = events_with(run.feed(spark, ORDER_EVENTS, source), "order_id", "ts")
-    timeouts = Timeouts(["order_id"], is_create(), is_pay(), limit)
-    run_incremental({"orders": events}, timeouts, Clock.event_time(delay), write, run, late)
+    def write(orders: DataFrame, batch_id: int) -> None:
+        with cached(orders):
+            append_batch(orders.where("outcome = 'paid'"), paid, batch_id)
+            append_batch(orders.where("outcome = 'timeout'"), timed_out, batch_id)
+
+    due = F.coalesce("pay_ts", shift_time("create_ts", millis(limit) - 1))
+    feeds = {"orders": run.feed(spark, ORDER_EVENTS, source)}
+    revise_recent(feeds, Recent(outcomes, due, limit, ["order_id"]), write, delay, run, relevant)

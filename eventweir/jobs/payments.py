@@ -9,10 +9,11 @@ from eventweir.analytics.orders import PAYMENT_TOLERANCE
 from eventweir.functions.time import Duration
 from eventweir.operators.reconcile import MATCHED, reconcile
 from eventweir.operators.routing import merge_feeds
-from eventweir.sinks.tables import append_batch, replace_table
+from eventweir.sinks.tables import REVISION, append_batch, replace_table
 from eventweir.sources.feeds import APP_PAYMENTS, PROVIDER_PAYMENTS
-from eventweir.streaming.incremental import Clock, run_incremental
+from eventweir.streaming.clocks import DELAY
 from eventweir.streaming.operators import Reconciliation
+from eventweir.streaming.revising import Historic, revise_historic
 from eventweir.streaming.run import StreamRun, appender
 
 _FEEDS = ("app", "provider")
@@ -25,12 +26,14 @@ def watch_payments(
     provider: str,
     output: str,
     set_aside: str,
-    late: str,
     run: StreamRun,
     tolerance: Duration = PAYMENT_TOLERANCE,
-    delay: Duration | None = None,
+    delay: Duration = DELAY,
 ) -> None:
-    """Match live app payments and provider notices one to one, and flag those without a partner in time."""
+    """Match live app payments and provider notices one to one, and flag those without a partner in time.
+
+    Outcomes are corrected for rows that come later than ``delay``; ``read_revised`` gives those that stand.
+    """
 
     def screen(payments: DataFrame, batch_id: int) -> DataFrame:
         append_batch(payments.where(f"NOT ({_IS_USABLE})"), set_aside, batch_id)
@@ -38,11 +41,11 @@ def watch_payments(
 
     def outcomes(results: DataFrame) -> DataFrame:
         sides = (f"{feed}.{field} AS {feed}_{field}" for feed in _FEEDS for field in ("seq", "ts"))
-        return results.selectExpr("order_id", "outcome", *sides)
+        return results.selectExpr("order_id", "outcome", *sides, REVISION)
 
     feeds = {"app": run.feed(spark, APP_PAYMENTS, app), "provider": run.feed(spark, PROVIDER_PAYMENTS, provider)}
     matching = Reconciliation(["order_id"], _FEEDS, tolerance)
-    run_incremental(feeds, matching, Clock.event_time(delay), appender(output, outcomes), run, late, screen)
+    revise_historic(feeds, Historic(matching, matching.due, tolerance), appender(output, outcomes), delay, run, screen)
 
 
 def reconcile_payments(

@@ -1,36 +1,98 @@
-"""A caller's SQL over the live click feed."""
+"""A caller's SQL over the live click feed, which it knows as ``table``."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventweir.functions.time import Duration
-from eventweir.operators.sql import as_table
+from eventweir.functions.time import Duration, floor_time
+from eventweir.operators.sql import GroupedQuery, as_table
 from eventweir.sources.feeds import PAGE_VIEWS
+from eventweir.sources.landing import CLOSED
+from eventweir.streaming.clocks import DELAY
+from eventweir.streaming.operators import QueryChanges
+from eventweir.streaming.revising import Historic, Recent, revise_historic, revise_recent
 from eventweir.streaming.run import StreamRun, appender
+from eventweir.streaming.windows import on_event_time
 
 
 def run_inserting_sql(
     spark: SparkSession, source: str, query: str, output: str, run: StreamRun, table: str = "clicks"
 ) -> None:
-    """Append the rows of an insert-only query, in which the feed is called ``table``."""
+    """Append the rows of an insert-only query."""
     as_table(run.events(spark, PAGE_VIEWS, source), table)
     run.append_to(spark.sql(query), output)
 
 
 def run_updating_sql(
+    spark: SparkSession, source: str, query: str, output: str, run: StreamRun, table: str = "clicks"
+) -> None:
+    """Append the groups of an aggregating query whenever they change; ``read_latest`` gives the current ones."""
+    as_table(run.events(spark, PAGE_VIEWS, source), table)
+    run.each_batch(spark.sql(query), appender(output), mode="update", cache=False)
+
+
+def run_closing_sql(
     spark: SparkSession,
     source: str,
     query: str,
     output: str,
+    size: Duration,
     run: StreamRun,
     table: str = "clicks",
-    event_time: str | None = None,
-    delay: Duration | None = None,
+    delay: Duration = 0,
 ) -> None:
-    """Append the groups of an aggregating query whenever they change; ``read_latest`` gives the current ones.
+    """Append each window of a query once, when it closes, and then forget it. Clicks that come later are dropped.
 
-    Groups stay open to corrections for good, or for ``delay`` if they are windows on the column ``event_time``.
+    The query groups by windows on ``ts`` that repeat after ``size``. It sees shifted times, so it must not compare
+    them with fixed dates.
     """
-    as_table(run.events(spark, PAGE_VIEWS, source), table, event_time=event_time, delay=delay)
-    run.each_batch(spark.sql(query), appender(output), mode="update", cache=False)
+    clicks = run.feed(spark, PAGE_VIEWS, source)
+    run.append_to(on_event_time(lambda rows: _over(rows, table, query), clicks, size, delay), output)
+
+
+def run_revising_sql(
+    spark: SparkSession,
+    source: str,
+    query: str,
+    output: str,
+    size: Duration,
+    run: StreamRun,
+    table: str = "clicks",
+    key: str | None = None,
+    delay: Duration = DELAY,
+) -> None:
+    """Append each window of a query when it closes, and correct it for later clicks; see ``read_revised``.
+
+    The query returns ``window_end`` for windows on ``ts`` of at most ``size``. Naming a column ``key`` by which it
+    groups confines the corrections' work to the keys that late clicks have.
+    """
+    windows = Recent.windows(lambda rows: _over(rows.drop("feed"), table, query), size, [key] if key else [])
+    revise_recent({"clicks": run.feed(spark, PAGE_VIEWS, source)}, windows, appender(output), delay, run)
+
+
+def run_changelog_sql(
+    spark: SparkSession,
+    source: str,
+    query: str,
+    key: str,
+    value: str,
+    output: str,
+    run: StreamRun,
+    table: str = "clicks",
+    load: Duration = "1 hour",
+) -> None:
+    """Publish the result of your own aggregate as inserts, retractions and updates, after each period of arrival.
+
+    The query is ``SELECT key, f(position, value) FROM table GROUP BY key``, as ``operators.sql.GroupedQuery``
+    describes. Each change has the start of its load as ``ts``.
+    """
+    load_start = floor_time("arrived_at", load).alias("ts")
+    clicks = run.feed(spark, PAGE_VIEWS, source).select("seq", key, value, load_start, CLOSED)
+    changes = Historic(QueryChanges(GroupedQuery(query, table, key, value)), due=F.col("ts"))
+    revise_historic({"clicks": clicks}, changes, appender(output), 0, run)
+
+
+def _over(clicks: DataFrame, table: str, query: str) -> DataFrame:
+    as_table(clicks, table, event_time="ts")
+    return clicks.sparkSession.sql(query)

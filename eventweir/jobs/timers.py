@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.time import Duration, millis
-from eventweir.operators.timers import FOLLOW_UP, follow_ups
+from eventweir.functions.time import Duration, shift_time
+from eventweir.operators.timers import ARRIVAL, FOLLOW_UP, follow_ups
+from eventweir.sinks.tables import RESULT, REVISION, append_batch
 from eventweir.sources.feeds import PAGE_VIEWS
 from eventweir.sources.landing import events_with
-from eventweir.streaming.incremental import Clock, run_incremental
+from eventweir.streaming.clocks import DELAY
 from eventweir.streaming.operators import PeriodicCounts
+from eventweir.streaming.revising import Historic, Recent, revise_historic, revise_recent
 from eventweir.streaming.run import StreamRun, appender
 from eventweir.streaming.wall_clock import stream_count_reports, stream_follow_ups
-from eventweir.streaming.windows import on_event_time
 
 
 def follow_up_clicks(
@@ -22,17 +23,22 @@ def follow_up_clicks(
     output: str,
     run: StreamRun,
     after: Duration = "10 seconds",
-    delay: Duration | None = None,
+    delay: Duration = DELAY,
 ) -> None:
-    """Emit a record for each live click, and a follow-up once event time has moved ``after`` past it."""
+    """Emit a record for each live click, and a follow-up once event time has moved ``after`` past it.
 
-    def emit(clicks: DataFrame) -> DataFrame:
-        # The closing notice has no ``seq``, and is not an arrival.
-        return follow_ups(clicks, [], after).where(F.col("seq").isNotNull() | (F.col("kind") == FOLLOW_UP))
+    A click that comes later than that gets its follow-up at once, marked as a correction. Nothing is retracted.
+    """
 
-    wait = None if delay is None else millis(delay) + millis(after)
-    records = on_event_time(emit, run.feed(spark, PAGE_VIEWS, source), grid="1 millisecond", delay=wait)
-    run.append_to(records.withColumnRenamed("ts", "event_time"), output)
+    def records(clicks: DataFrame, kind: str) -> DataFrame:
+        return follow_ups(clicks, [], after).where(F.col("kind") == kind).withColumnRenamed("ts", "event_time")
+
+    def announce(clicks: DataFrame, batch_id: int) -> DataFrame:
+        append_batch(records(clicks, ARRIVAL).withColumn(REVISION, F.lit(RESULT)), output, f"{batch_id}-arrivals")
+        return clicks.select("seq", "ts")
+
+    timers = Recent(lambda clicks: records(clicks, FOLLOW_UP), shift_time("event_time", -1), after, ["ts"])
+    revise_recent({"clicks": run.feed(spark, PAGE_VIEWS, source)}, timers, appender(output), delay, run, announce)
 
 
 def follow_up_clicks_by_wall_clock(
@@ -46,16 +52,18 @@ def report_user_views(
     spark: SparkSession,
     source: str,
     output: str,
-    late: str,
     run: StreamRun,
     period: Duration = "10 seconds",
-    delay: Duration | None = None,
+    delay: Duration = DELAY,
 ) -> None:
-    """Report each user's total page views one ``period`` of event time after their activity resumes."""
+    """Report each user's total page views one ``period`` of event time after their activity resumes.
+
+    A click that comes later than ``delay`` corrects the user's later reports; ``read_revised`` gives those that stand.
+    """
     clicks = run.feed(spark, PAGE_VIEWS, source).drop("url", "arrived_at")
     clicks = events_with(clicks, "user_id", "ts")
-    reports = PeriodicCounts(["user_id"], period)
-    run_incremental({"clicks": clicks}, reports, Clock.event_time(delay), appender(output), run, late)
+    reports = Historic(PeriodicCounts(["user_id"], period), F.col("report_ts"), period)
+    revise_historic({"clicks": clicks}, reports, appender(output), delay, run)
 
 
 def report_user_views_by_wall_clock(

@@ -1,4 +1,8 @@
-"""Views, visitors and top urls per window of event time."""
+"""Views, visitors and top urls per window of event time.
+
+Jobs that take a ``delay`` send a window's result that long after its end, and correct it for clicks that come later.
+``eventweir.sinks.tables.read_revised`` reads their output.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +12,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.time import Duration, shift_time
+from eventweir.functions.time import Duration
 from eventweir.operators.lateness import DROPPED, classify_lateness
+from eventweir.operators.measures import window_apply
 from eventweir.operators.ranking import top_items, top_per_window
 from eventweir.operators.sketches import approx_visitors
-from eventweir.operators.windows import early_counts, unique_visitors, views_per_visitor, window_agg, window_counts
+from eventweir.operators.windows import early_counts, pane_counts, unique_visitors, views_per_visitor, window_agg
 from eventweir.sinks.tables import replace_table
 from eventweir.sources.feeds import PAGE_VIEWS
 from eventweir.sources.landing import events_with
-from eventweir.streaming.incremental import Clock, run_incremental
-from eventweir.streaming.operators import BucketCounts, RecentWindows
+from eventweir.streaming.clocks import DELAY, Clock
+from eventweir.streaming.incremental import run_incremental
+from eventweir.streaming.operators import BucketCounts
+from eventweir.streaming.revising import Recent, revise_recent
 from eventweir.streaming.run import StreamRun, appender
-from eventweir.streaming.windows import on_event_time
 
 
 def watch_counts(
@@ -30,11 +36,11 @@ def watch_counts(
     size: Duration,
     run: StreamRun,
     slide: Duration | None = None,
-    delay: Duration | None = None,
+    delay: Duration = DELAY,
 ) -> None:
     """Count live clicks per window and value of the column ``key``, such as ``user_id`` or ``url``."""
-    count = partial(window_counts, keys=[key], size=size, slide=slide)
-    run.append_to(_closed_windows(spark, source, key, count, slide or size, delay, run), output)
+    counts = Recent.windows(lambda panes: _counts(panes, key, size, slide), size, [key])
+    _watch(spark, source, _panes_with(key, size, slide), counts, output, delay, run)
 
 
 def watch_visitors(
@@ -43,29 +49,25 @@ def watch_visitors(
     output: str,
     run: StreamRun,
     size: Duration = "10 seconds",
-    delay: Duration | None = None,
+    delay: Duration = DELAY,
 ) -> None:
     """Count the site's distinct visitors per window of the live feed, exactly."""
-    count = partial(unique_visitors, user="user_id", size=size)
-    run.append_to(_closed_windows(spark, source, "user_id", count, size, delay, run), output)
+    visitors = Recent.windows(partial(unique_visitors, user="user_id", size=size), size)
+    _watch(spark, source, _panes_with("user_id", size), visitors, output, delay, run)
 
 
 def watch_views_per_visitor(
     spark: SparkSession,
     source: str,
     output: str,
-    late: str,
     run: StreamRun,
     size: Duration = "10 seconds",
     slide: Duration = "2 seconds",
-    delay: Duration | None = None,
+    delay: Duration = DELAY,
 ) -> None:
     """Track page views per distinct visitor over sliding windows of the live feed."""
-    measure = partial(views_per_visitor, user="user_id", size=size, slide=slide)
-    # Holding the recent clicks once costs less than state for every visitor in each of the overlapping windows.
-    windows = RecentWindows(measure, shift_time("window_end", -1), size)
-    clicks = events_with(run.feed(spark, PAGE_VIEWS, source).drop("url", "arrived_at"), "user_id", "ts")
-    run_incremental({"clicks": clicks}, windows, Clock.event_time(delay), appender(output), run, late)
+    ratios = Recent.windows(partial(views_per_visitor, user="user_id", size=size, slide=slide, weight="views"), size)
+    _watch(spark, source, _panes_with("user_id", size, slide), ratios, output, delay, run)
 
 
 def estimate_visitors(
@@ -75,11 +77,13 @@ def estimate_visitors(
     run: StreamRun,
     size: Duration = "1 hour",
     slide: Duration = "10 minutes",
-    delay: Duration | None = None,
 ) -> None:
-    """Estimate distinct visitors over long windows of the live feed, in a fixed amount of state per window."""
-    estimate = partial(approx_visitors, user="user_id", size=size, slide=slide)
-    run.append_to(_closed_windows(spark, source, "user_id", estimate, slide, delay, run), output)
+    """Estimate distinct visitors over long windows of the live feed, in a fixed amount of state per window.
+
+    A window's estimate is appended whenever it changes, however late the click; ``read_latest`` gives the current one.
+    """
+    clicks = run.events(spark, PAGE_VIEWS, source).dropna(subset="user_id")
+    run.each_batch(approx_visitors(clicks, "user_id", size, slide), appender(output), mode="update", cache=False)
 
 
 def watch_top_urls(
@@ -90,13 +94,11 @@ def watch_top_urls(
     size: Duration = "10 seconds",
     slide: Duration = "5 seconds",
     top: int = 2,
-    delay: Duration | None = None,
+    delay: Duration = DELAY,
 ) -> None:
     """Report the most viewed urls of each sliding window of the live feed."""
-    count = partial(window_counts, keys=["url"], size=size, slide=slide)
-    # All counts of a window come out in the micro-batch that closes it, so each batch can be ranked alone.
-    rank = appender(output, partial(top_per_window, item="url", n=top))
-    run.each_batch(_closed_windows(spark, source, "url", count, slide, delay, run), rank, cache=False)
+    ranking = Recent.windows(lambda panes: top_per_window(_counts(panes, "url", size, slide), "url", top), size)
+    _watch(spark, source, _panes_with("url", size, slide), ranking, output, delay, run)
 
 
 def watch_top_users(
@@ -106,28 +108,51 @@ def watch_top_users(
     run: StreamRun,
     size: Duration = "1 hour",
     top: int = 3,
-    delay: Duration | None = None,
+    delay: Duration = DELAY,
 ) -> None:
     """Rank the users with the most visited urls in each window of the live feed. Unknown users count as one."""
-    count = partial(window_agg, keys=["user_id"], aggregates=[F.count("url").alias("cnt")], size=size)
-    counts = on_event_time(count, run.feed(spark, PAGE_VIEWS, source), grid=size, delay=delay)
-    run.each_batch(counts, appender(output, partial(top_per_window, item="user_id", n=top)), cache=False)
+    ranking = Recent.windows(lambda panes: top_per_window(_counts(panes, "user_id", size), "user_id", top), size)
+    _watch(spark, source, partial(pane_counts, keys=["user_id"], size=size, counted="url"), ranking, output, delay, run)
 
 
 def watch_url_progress(
     spark: SparkSession,
     source: str,
     output: str,
-    late: str,
     run: StreamRun,
     size: Duration = "10 seconds",
     every: Duration = "1 second",
-    delay: Duration | None = None,
+    delay: Duration = DELAY,
 ) -> None:
     """Report each url's count so far at every tick of its window, without waiting for the window to end."""
-    clicks = events_with(run.feed(spark, PAGE_VIEWS, source), "url", "ts")
-    progress = RecentWindows(partial(early_counts, keys=["url"], size=size, every=every), F.col("tick"), size)
-    run_incremental({"clicks": clicks}, progress, Clock.event_time(delay), appender(output), run, late)
+    progress = Recent(partial(early_counts, keys=["url"], size=size, every=every), F.col("tick"), size, ["url"])
+    _watch(spark, source, lambda clicks: clicks.select("url", "ts").dropna(), progress, output, delay, run)
+
+
+def watch_url_measures(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    measures: Callable,
+    run: StreamRun,
+    fields: str = "millis",
+    size: Duration = "10 seconds",
+    slide: Duration = "5 seconds",
+    delay: Duration = DELAY,
+) -> None:
+    """Run your own measures per url and sliding window of the live feed.
+
+    ``measures()`` returns them, as ``operators.measures`` describes. They see the ``fields`` of each click, which are
+    named with commas between them; ``millis`` is its event time.
+    """
+    columns = fields.split(",")
+
+    def needed(clicks: DataFrame) -> DataFrame:
+        timed = clicks.dropna(subset="url").withColumn("millis", F.unix_millis("ts"))
+        return timed.select(*dict.fromkeys(["url", "ts", *columns]))
+
+    measure = partial(window_apply, keys=["url"], columns=columns, measures=measures(), size=size, slide=slide)
+    _watch(spark, source, needed, Recent.windows(measure, size, ["url"]), output, delay, run)
 
 
 def watch_url_buckets(
@@ -135,8 +160,7 @@ def watch_url_buckets(
 ) -> None:
     """Report views per url and bucket without waiting, then send further partial counts for late clicks."""
     clicks = events_with(run.feed(spark, PAGE_VIEWS, source), "url", "ts")
-    buckets = BucketCounts(["url"], size)
-    run_incremental({"clicks": clicks}, buckets, Clock.event_time(0), appender(output), run, late_folder=None)
+    run_incremental(clicks, BucketCounts(["url"], size), Clock.event_time(0), appender(output), run)
 
 
 def backfill_top_urls(
@@ -166,15 +190,24 @@ def split_late_clicks(
     return classified
 
 
-def _closed_windows(
+def _panes_with(key: str, size: Duration, slide: Duration | None = None) -> Callable[[DataFrame], DataFrame]:
+    """Counts per pane the clicks that have a value in the column ``key``."""
+    return lambda clicks: pane_counts(clicks.dropna(subset=key), [key], size, slide)
+
+
+def _counts(panes: DataFrame, key: str, size: Duration, slide: Duration | None = None) -> DataFrame:
+    return window_agg(panes, [key], [F.sum("views").alias("cnt")], size, slide)
+
+
+def _watch(
     spark: SparkSession,
     source: str,
-    required: str,
-    operator: Callable[[DataFrame], DataFrame],
-    grid: Duration,
-    delay: Duration | None,
+    condense: Callable[[DataFrame], DataFrame],
+    windows: Recent,
+    output: str,
+    delay: Duration,
     run: StreamRun,
-) -> DataFrame:
-    """A window operator's results over the live clicks that have a value in the column ``required``."""
-    clicks = events_with(run.feed(spark, PAGE_VIEWS, source), required)
-    return on_event_time(operator, clicks, grid=grid, delay=delay)
+) -> None:
+    """Run a window operator over what ``condense`` keeps of each micro-batch's clicks."""
+    feeds = {"clicks": run.feed(spark, PAGE_VIEWS, source)}
+    revise_recent(feeds, windows, appender(output), delay, run, lambda clicks, _: condense(clicks))

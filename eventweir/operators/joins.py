@@ -14,34 +14,32 @@ from pyspark.sql import functions as F
 from eventweir.functions.time import Duration, floor_to, interval_text, millis, shift_time, time_window
 from eventweir.operators.routing import stack
 from eventweir.operators.windows import with_bounds
-from eventweir.plans.skew import JoinSkew
 
 
-def history_join(left: DataFrame, right: DataFrame, on: Sequence[str], skew: JoinSkew = JoinSkew()) -> DataFrame:
-    """Every pair with equal keys, however far apart. On streams both sides are kept for good."""
-    left, right, salts = skew.salt(_packed(left, "left"), _packed(right, "right"), on)
-    keys = [*on, *salts]
-    return left.select(*keys, "left").join(right.select(*keys, "right"), keys).drop(*salts)
+def history_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread: int = 1) -> DataFrame:
+    """Every pair with equal keys, however far apart. On streams both sides are kept for good.
 
+    Spark splits the hot keys of a batch join by itself, but not those of a stream. With ``spread``, each key's pairs
+    form a square grid of cells: a left row goes to one row of it and a right row to one column. That keeps every row
+    ``spread`` times and divides any key's pairs by its square, whenever the key turns hot.
+    """
+    left, right, keys = _packed(left, "left"), _packed(right, "right"), list(on)
+    if spread > 1:
+        own, every = F.pmod(F.hash("seq"), F.lit(spread)), F.explode(F.lit(list(range(spread))))
+        left = left.withColumn("_row", own).withColumn("_column", every)
+        right = right.withColumn("_row", every).withColumn("_column", own)
+        keys += ["_row", "_column"]
+    return left.select(*keys, "left").join(right.select(*keys, "right"), keys).select(*on, "left", "right")
 
-def window_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], size: Duration, skew: JoinSkew = JoinSkew()
-) -> DataFrame:
+
+def window_join(left: DataFrame, right: DataFrame, on: Sequence[str], size: Duration) -> DataFrame:
     """Every pair with equal keys in the same window."""
-    left, right, salts = skew.salt(_packed(left, "left"), _packed(right, "right"), on)
-    keys = [*on, *salts]
-    left, right = left.select(*keys, time_window(size), "left"), right.select(*keys, time_window(size), "right")
-    return with_bounds(left.join(right, [*keys, "window"]).drop(*salts))
-
-
-def interval_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    lower: Duration,
-    upper: Duration,
-    skew: JoinSkew = JoinSkew(),
-) -> DataFrame:
+    left = _packed(left, "left").select(*on, time_window(size), "left")
+    right = _packed(right, "right").select(*on, time_window(size), "right")
+    return with_bounds(left.join(right, [*on, "window"]))
+
+
+def interval_join(left: DataFrame, right: DataFrame, on: Sequence[str], lower: Duration, upper: Duration) -> DataFrame:
     """Every pair with equal keys whose right time minus left time is from ``lower`` to ``upper``, both included.
 
     The join key includes a period as long as the interval, so a row is compared only with its key's rows
@@ -53,8 +51,7 @@ def interval_join(
     first, last = (floor_to(F.unix_millis("ts") + millis(bound), width) for bound in (lower, upper))
     left = _packed(left, "left").withColumn("_period", F.explode(F.array_distinct(F.array(first, last))))
     right = _packed(right, "right").withColumn("_period", floor_to(F.unix_millis("ts"), width))
-    left, right, salts = skew.salt(left, right, on)
-    keys = [*on, "_period", *salts]
+    keys = [*on, "_period"]
     left, right = left.select(*keys, "ts", "left").alias("l"), right.select(*keys, "ts", "right").alias("r")
     # Spelled with intervals, the condition also tells a stream when a row can no longer find a partner.
     in_range = F.expr(

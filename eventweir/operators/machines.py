@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.operators.routing import stack
 from eventweir.plans.scan import scan
-from eventweir.plans.timeline import Timeline, highest
+from eventweir.plans.timeline import Timeline
+from eventweir.sources.feeds import from_rows
 
 START, ALERT = "start", "alert"
-# Definitions are configuration and travel with every task.
-MAX_TRANSITIONS = 10_000
+MACHINE, MOVE = "_machine", "_move"
+# Definitions travel with the tasks, at 16 bytes a transition. Machines beyond this size run in further passes.
+TRANSITIONS_PER_PASS = 1_000_000
+# A key's events are cut into lanes of this length, and all lanes of a batch take their steps together.
+_LANE = 128
 
 
 class Transition(NamedTuple):
@@ -34,91 +37,129 @@ class Machines:
     transition to ``alert`` raises an alert and leaves the state as it was.
     """
 
-    def __init__(self, transitions: Iterable[Transition]) -> None:
+    def __init__(self, transitions: Iterable[Transition], per_pass: int = TRANSITIONS_PER_PASS) -> None:
         winners: dict[str, dict[tuple[str, str], Transition]] = {}
         for transition in sorted(transitions):
             of_machine = winners.setdefault(transition.machine, {})
             of_machine.setdefault((transition.from_state, transition.symbol), transition)
-        self._machines = {f"_state_{index}": list(winners[name].values()) for index, name in enumerate(sorted(winners))}
-        self._symbols = sorted({symbol for of_machine in winners.values() for _, symbol in of_machine})
+        groups: list[dict[int, list[Transition]]] = [{}]
+        size = 0
+        for number, name in enumerate(sorted(winners)):
+            if size and size + len(winners[name]) > per_pass:
+                groups.append({})
+                size = 0
+            groups[-1][number] = list(winners[name].values())
+            size += len(winners[name])
+        self._passes = [_Pass(group) for group in groups]
 
     @classmethod
     def from_table(cls, transitions: DataFrame) -> Machines:
-        rows = transitions.select(*Transition._fields).limit(MAX_TRANSITIONS + 1).collect()
-        if len(rows) > MAX_TRANSITIONS:
-            raise ValueError(f"more than {MAX_TRANSITIONS} transitions: run the machines in several jobs")
-        return cls(Transition(*row) for row in rows)
-
-    @classmethod
-    def repeated(cls, symbol: str, times: int) -> Machines:
-        """One machine that alerts on the ``times``-th and each further ``symbol`` in a row."""
-        states = [START, *(f"seen {count}" for count in range(1, times)), ALERT]
-        name = f"{symbol} {times} times"
-        return cls(Transition(step, name, states[step], symbol, states[step + 1]) for step in range(times))
-
-    @property
-    def state_columns(self) -> list[str]:
-        """One column per machine: the position of its latest transition, or 0 if none applied."""
-        return list(self._machines)
+        return cls(Transition(*row) for row in transitions.select(*Transition._fields).toLocalIterator())
 
     def run(self, events: DataFrame, keys: Sequence[str], symbol: str) -> DataFrame:
-        """The keys, ``seq`` and ``state_columns`` after each event.
+        """Per event and machine: the keys, ``seq``, and the numbers ``MACHINE`` and ``MOVE`` (0 if none applied).
 
-        To resume, add each key's last row of an earlier result to ``events``.
+        To resume, add each key's last rows of an earlier result to ``events``.
         """
-        code = F.coalesce(F.array_position(F.lit(self._symbols).cast("array<string>"), F.col(symbol)), F.lit(0))
-        saved = [name for name in self.state_columns if name in events.columns]
-        timeline = Timeline.of(events.select(*keys, "seq", code.alias("_symbol"), *saved), keys, ["seq"])
-        initial = dict.fromkeys(self.state_columns, F.lit(0).cast("long"))
-        if saved:
-            timeline = timeline.with_columns({"_is_event": F.col(saved[0]).isNull()})
-            timeline = timeline.running({name: highest(F.col(name)) for name in saved}).where(F.col("_is_event"))
-            initial = {name: F.coalesce(name, start) for name, start in initial.items()}
-        recurrences = {name: _Moves.of(machine, self._symbols) for name, machine in self._machines.items()}
-        return scan(timeline.with_columns(initial), "_symbol", recurrences).select(*keys, "seq", *self.state_columns)
-
-    def alerts_in(self, states: DataFrame) -> DataFrame:
+        if MOVE not in events.columns:
+            events = events.withColumns({MACHINE: F.lit(None).cast("int"), MOVE: F.lit(None).cast("long")})
+        return stack(*(machines.run(events, keys, symbol) for machines in self._passes))
+
+    def alerts_in(self, moves: DataFrame) -> DataFrame:
         """The alerts in a result of ``run``: its keys and ``seq``, the ``machine`` and the ``transition_id``."""
-        raised = F.array(*(self._alert(name) for name in self.state_columns))
-        alerts = F.inline(raised.cast("array<struct<machine string, transition_id long>>"))
-        return states.select(*states.drop(*self.state_columns).columns, alerts).dropna(subset="transition_id")
+        rows = [row for machines in self._passes for row in machines.alerting]
+        schema = f"{MACHINE} int, {MOVE} long, machine string, transition_id long"
+        return moves.join(from_rows(moves.sparkSession, rows, schema), [MACHINE, MOVE]).drop(MACHINE, MOVE)
 
     def alerts(self, events: DataFrame, keys: Sequence[str], symbol: str) -> DataFrame:
-        """Run all machines in one pass over the events and return their alerts."""
+        """Run all machines over the events and return their alerts."""
         return self.alerts_in(self.run(events, keys, symbol))
 
-    def _alert(self, state_column: str) -> Column:
-        machine = self._machines[state_column]
-        ids = ", ".join(f"{move.transition_id}L" if move.to_state == ALERT else "NULL" for move in machine)
-        transition_id = F.expr(f"bigint(get(array({ids}), int({state_column}) - 1))")
-        return F.struct(F.lit(machine[0].machine).alias("machine"), transition_id.alias("transition_id"))
-
-
-@dataclass(frozen=True)
-class _Moves:
-    """One machine as a recurrence: from its latest transition and a symbol's code to its next transition."""
 
-    after: Sequence[dict[int, int]]
+class _Pass:
+    """Machines with consecutive numbers, as one table of moves."""
+
+    def __init__(self, machines: dict[int, list[Transition]]) -> None:
+        self._numbers = range(min(machines, default=0), max(machines, default=0) + 1)
+        symbols = sorted({transition.symbol for machine in machines.values() for transition in machine})
+        self._codes = {symbol: code * self._numbers.stop for code, symbol in enumerate(symbols, 1)}
+        table = []
+        for number, machine in machines.items():
+            states = {START: 0}
+            for transition in machine:
+                source = states.setdefault(transition.from_state, len(states))
+                target = source if transition.to_state == ALERT else states.setdefault(transition.to_state, len(states))
+                table.append(((self._codes[transition.symbol] + number, source, target), number, transition))
+        table.sort()
+        self._moves = _Moves([move for move, _, _ in table])
+        self.alerting = [
+            (number, move, transition.machine, transition.transition_id)
+            for move, (_, number, transition) in enumerate(table, 1)
+            if transition.to_state == ALERT
+        ]
 
-    @classmethod
-    def of(cls, machine: Sequence[Transition], symbols: Sequence[str]) -> _Moves:
-        leaving: dict[str, dict[int, int]] = {}
-        for position, move in enumerate(machine, start=1):
-            leaving.setdefault(move.from_state, {})[symbols.index(move.symbol) + 1] = position
-        states = [START, *(move.from_state if move.to_state == ALERT else move.to_state for move in machine)]
-        return cls([leaving.get(state, {}) for state in states])
+    def run(self, events: DataFrame, keys: Sequence[str], symbol: str) -> DataFrame:
+        first, last = self._numbers[0], self._numbers[-1]
+        codes = from_rows(events.sparkSession, self._codes.items(), f"{symbol} string, _code long")
+        machines = F.when(F.isnull(MOVE), F.sequence(F.lit(first), F.lit(last))).otherwise(F.array(MACHINE))
+        rows = events.join(codes, symbol, "left").withColumn(MACHINE, F.explode(machines))
+        value = F.coalesce(-1 - F.col(MOVE), F.col("_code") + F.col(MACHINE), F.lit(0))
+        rows = rows.where(F.col(MACHINE).between(first, last)).select(*keys, "seq", MACHINE, value.alias("_value"))
+        return scan(Timeline.of(rows, [*keys, MACHINE], ["seq"]), "_value", self._moves, MOVE).drop("_value")
 
-    def step(self, state: int, value: int) -> int:
-        return self.after[state].get(value, 0)
 
-    def summarize(self, values: np.ndarray) -> np.ndarray:
-        """Where the run leads from each position."""
+class _Moves:
+    """Sorted moves (value, source state, target state) as a recurrence over the number of the latest, from 1.
 
-        @lru_cache(maxsize=1024)
-        def advance(states: tuple[int, ...], value: int) -> tuple[int, ...]:
-            return tuple(self.step(state, value) for state in states)
+    It is 0 if none applied, which stands for state 0. A negative value ``-1 - n`` restores the number ``n``.
+    """
 
-        return np.array(reduce(advance, values.tolist(), tuple(range(len(self.after)))))
+    initial = 0
+
+    def __init__(self, moves: Sequence[tuple[int, int, int]]) -> None:
+        values, sources, targets = np.array(moves, np.int64).reshape(-1, 3).T
+        self._state_after = np.append(0, targets)
+        self._width = max(sources.max(initial=0), targets.max(initial=0)) + 1
+        self._keys = np.append(values * self._width + sources, np.iinfo(np.int64).max)
+
+    def run(self, values: np.ndarray, starts: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        places = np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
+        lanes = np.flatnonzero(places % _LANE == 0)
+        moves, lengths = np.zeros(len(lanes), np.int64), np.diff(lanes, append=len(values))
+        moves[places[lanes] == 0] = entries
+        continuing = np.flatnonzero(places[lanes])
+        for lane, summary in zip(continuing, self._summaries(values[lanes[continuing - 1, None] + np.arange(_LANE)])):
+            moves[lane] = self.skip(moves[lane - 1], summary)
+        result = np.empty(len(values), np.int64)
+        for step in range(lengths.max()):
+            running = lengths > step
+            lanes, lengths, moves = lanes[running], lengths[running], moves[running]
+            result[lanes + step] = moves = self._step(self._state_after[moves], values[lanes + step])
+        return result
 
-    def skip(self, state: int, summary: np.ndarray) -> int:
-        return int(summary[state])
+    def summarize(self, values: np.ndarray) -> np.ndarray:
+        """The run's last move from each state."""
+        whole, rest = np.split(values, [(len(values) - 1) // _LANE * _LANE])
+        (summary,) = self._summaries(rest[None])
+        for earlier in self._summaries(whole.reshape(-1, _LANE))[::-1]:
+            summary = self.join(earlier, summary)
+        return summary
+
+    def join(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        return self.skip(earlier, later)
+
+    def skip(self, states: np.ndarray, summary: np.ndarray) -> np.ndarray:
+        return summary[self._state_after[states]]
+
+    def _step(self, states: np.ndarray, values: np.ndarray) -> np.ndarray:
+        keys = values * self._width + states
+        found = np.searchsorted(self._keys, keys)
+        return np.where(values < 0, -1 - values, np.where(self._keys[found] == keys, found + 1, 0))
+
+    def _summaries(self, lanes: np.ndarray) -> np.ndarray:
+        """The summary of each row of values, found by running it from all states at once."""
+        moves = states = np.tile(np.arange(self._width), (len(lanes), 1))
+        for values in lanes.T if len(lanes) else ():
+            moves = self._step(states, values[:, None])
+            states = self._state_after[moves]
+        return moves

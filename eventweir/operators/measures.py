@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventweir.functions.time import Duration, millis, time_window
-from eventweir.plans.skew import HotKeys
 
 _RESULTS_PER_BATCH = 10_000
 
@@ -31,17 +30,29 @@ class RowMeasure:
     finish: Callable[[Any], tuple] = lambda accumulator: (accumulator,)
 
 
+@dataclass(frozen=True)
+class WindowRows:
+    """A group's rows from ``start`` to ``end``, in epoch milliseconds. Equal ones are held once, in ``counted``."""
+
+    start: int
+    end: int
+    counted: Iterable[tuple[Any, int]]
+
+    def __iter__(self) -> Iterator:
+        return itertools.chain.from_iterable(itertools.starmap(itertools.repeat, self.counted))
+
+
 @dataclass(frozen=True)
 class WindowMeasure:
-    """A measure that is given the list of a group's rows and returns one value per field of ``schema``."""
+    """A measure that is given all of a group's rows and returns one value per field of ``schema``."""
 
     schema: str
-    compute: Callable[[list], tuple]
+    compute: Callable[[WindowRows], tuple]
 
 
 @dataclass(frozen=True)
 class Divisible:
-    """Leave to measure an oversized group in parts.
+    """Measure every group, whatever its size, in up to ``parts`` parts.
 
     Rows equal in the column ``by`` stay together, and ``merge`` gives for each output field the aggregate that
     joins the parts' results. Distinct users, for one, are the sum over parts divided by user.
@@ -49,6 +60,7 @@ class Divisible:
 
     by: str
     merge: Mapping[str, Callable[[str], Column]]
+    parts: int = 64
 
 
 def window_apply(
@@ -62,18 +74,18 @@ def window_apply(
 ) -> DataFrame:
     """Per key and window, the fields of all measures. They see rows as named tuples of ``columns``.
 
-    Groups stream through each task one after another, so millions of small ones are cheap. Without
-    ``divisible`` every group goes to one task, and with a ``WindowMeasure`` it must fit in memory there.
+    Equal rows are counted before they are shuffled, and groups stream through each task one after another. Without
+    ``divisible`` a group goes to one task, and with a ``WindowMeasure`` its distinct rows must fit in memory there.
     """
     group = [*keys, "_start"]
     rows = df.select(*keys, time_window(size, slide), F.struct(*columns).alias("_row"))
-    rows = rows.select(*keys, F.unix_millis("window.start").alias("_start"), "_row")
-    hot = HotKeys.find(rows, group) if divisible else HotKeys()
-    if hot.hashes:
-        parts = _measure(rows.withColumn("_part", hot.salt(group, f"_row.{divisible.by}")), measures)
+    rows = rows.groupBy(*keys, F.unix_millis("window.start").alias("_start"), "_row").agg(F.count("*").alias("_copies"))
+    if divisible:
+        part = F.pmod(F.hash(f"_row.{divisible.by}"), F.lit(divisible.parts))
+        parts = _measure(rows.withColumn("_part", part), measures, millis(size))
         result = parts.groupBy(*group).agg(*(merge(name).alias(name) for name, merge in divisible.merge.items()))
     else:
-        result = _measure(rows, measures)
+        result = _measure(rows, measures, millis(size))
     return result.select(
         *keys,
         F.timestamp_millis("_start").alias("window_start"),
@@ -82,32 +94,39 @@ def window_apply(
     )
 
 
-def _measure(rows: DataFrame, measures: Sequence[RowMeasure | WindowMeasure]) -> DataFrame:
-    """Apply the measures to the struct ``_row``, grouped by all other columns."""
-    group = rows.drop("_row").columns
+def _measure(rows: DataFrame, measures: Sequence[RowMeasure | WindowMeasure], size: int) -> DataFrame:
+    """Apply the measures to the struct ``_row`` with its ``_copies``, grouped by all other columns."""
+    group = rows.drop("_row", "_copies").columns
+    start = group.index("_start")
     fields = rows.schema["_row"].dataType.names
     schema = StructType([*rows.select(*group).schema, *_output_schema(measures)])
     arrow_schema = to_arrow_schema(schema)
 
+    def evaluate(key: tuple, members: Iterable[tuple]) -> tuple:
+        return key + _evaluate(measures, WindowRows(key[start], key[start] + size, map(itemgetter(1, 2), members)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make_row = namedtuple("Event", fields)._make
         keyed = itertools.chain.from_iterable(
-            zip(_tuples(batch.select(group).columns), map(make_row, _tuples(batch["_row"].flatten())))
+            zip(
+                _tuples(batch.select(group).columns),
+                map(make_row, _tuples(batch["_row"].flatten())),
+                batch["_copies"].to_pylist(),
+            )
             for batch in batches
         )
-        groups = itertools.groupby(keyed, itemgetter(0))
-        results = (key + _evaluate(measures, map(itemgetter(1), members)) for key, members in groups)
+        results = itertools.starmap(evaluate, itertools.groupby(keyed, itemgetter(0)))
         while chunk := list(itertools.islice(results, _RESULTS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     return rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(run, schema)
 
 
-def _evaluate(measures: Sequence[RowMeasure | WindowMeasure], rows: Iterable) -> tuple:
+def _evaluate(measures: Sequence[RowMeasure | WindowMeasure], rows: WindowRows) -> tuple:
     """All measures' values for one group, which is held in memory only if a measure needs it whole."""
     fed = {index: measure for index, measure in enumerate(measures) if isinstance(measure, RowMeasure)}
     if len(fed) < len(measures):
-        rows = list(rows)
+        rows = WindowRows(rows.start, rows.end, list(rows.counted))
     accumulators = {index: measure.start() for index, measure in fed.items()}
     for row in rows:
         for index, measure in fed.items():

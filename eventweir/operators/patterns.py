@@ -7,6 +7,7 @@ that is null is not met.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,13 @@ from eventweir.functions.time import Duration, millis, millis_between
 from eventweir.plans.timeline import Timeline, lowest
 
 
+class Step(NamedTuple):
+    """A part of a pattern: so many adjacent events that meet a condition."""
+
+    condition: Column
+    times: int = 1
+
+
 def match_sequence(df: DataFrame, keys: Sequence[str], steps: Mapping[str, Column]) -> DataFrame:
     """Every run of adjacent events that meet the named conditions in turn. Matches may overlap.
 
@@ -30,12 +38,23 @@ def match_sequence(df: DataFrame, keys: Sequence[str], steps: Mapping[str, Colum
     return candidates.dropna(subset=list(steps)).select(*keys, *steps)
 
 
+def match_pattern(df: DataFrame, keys: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
+    """Like ``match_sequence``, with steps that repeat.
+
+    One row per match: the keys, the ``ts`` and ``seq`` of its last event, and under each step's name its events.
+    """
+    if not steps or min(step.times for step in steps.values()) < 1:
+        raise ValueError("a pattern needs a step, and a step at least one event")
+    places = {name: [f"{name}_{number}" for number in range(step.times)] for name, step in steps.items()}
+    conditions = {place: steps[name].condition for name in steps for place in places[name]}
+    last = list(conditions)[-1]
+    lists = (F.array(*own).alias(name) for name, own in places.items())
+    return match_sequence(df, keys, conditions).select(*keys, f"{last}.ts", f"{last}.seq", *lists)
+
+
 def match_repeated(df: DataFrame, keys: Sequence[str], condition: Column, times: int) -> DataFrame:
     """Every run of ``times`` adjacent events that meet ``condition``: the keys and the list of its ``events``."""
-    if times < 1:
-        raise ValueError("a run needs at least one event")
-    steps = {f"step_{number}": condition for number in range(times)}
-    return match_sequence(df, keys, steps).select(*keys, F.array(*steps).alias("events"))
+    return match_pattern(df, keys, {"events": Step(condition, times)}).select(*keys, "events")
 
 
 def followed_by(df: DataFrame, keys: Sequence[str], first: Column, then: Column, within: Duration) -> DataFrame:

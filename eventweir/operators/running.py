@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.plans.timeline import Fold, Timeline, highest, lowest, total
@@ -27,22 +27,44 @@ def running_min(df: DataFrame, keys: Sequence[str], field: str) -> DataFrame:
     return rows.withColumns(fields).select(*df.columns)
 
 
+def lowest_row(field: str, others: Sequence[str]) -> Fold:
+    """The fold that gives the row with the minimum of ``field``, the earliest on ties, with ``seq`` and ``others``."""
+    return lowest(F.when(F.col(field).isNotNull(), F.struct(field, "seq", *others)))
+
+
 def running_min_by(df: DataFrame, keys: Sequence[str], field: str) -> DataFrame:
     """Add ``best``: the whole row that holds the minimum of ``field`` so far, the earliest on ties."""
-    others = [name for name in df.columns if name not in ("seq", field, *keys)]
-    candidate = F.when(F.col(field).isNotNull(), F.struct(field, "seq", *others))
-    return running(df, keys, {"best": lowest(candidate)})
+    return running(df, keys, {"best": lowest_row(field, df.drop("seq", field, *keys).columns)})
 
 
-def running_leader(df: DataFrame, key: str, weight: Column | None = None) -> DataFrame:
+def running_leader(df: DataFrame, key: str) -> DataFrame:
     """After each ``seq``, the ``leader``: the key with the most rows so far, ``leader_cnt``.
 
-    Among tied keys the one that reached the count last leads. A row counts ``weight`` times, by default once.
+    Among tied keys the one that reached the count last leads.
     """
-    counted = running(df, [key], {"_count": total(F.lit(1) if weight is None else weight)})
-    standings = counted.select("seq", F.struct("_count", "seq", key).alias("standing"))
-    leaders = running(standings, [], {"best": highest(F.col("standing"))})
-    return leaders.select("seq", F.col("best")[key].alias("leader"), F.col("best._count").alias("leader_cnt"))
+    return leaders_so_far(running(df, [key], {"_count": total(F.lit(1))}), key, "_count", like=df)
+
+
+def leaders_so_far(counted: DataFrame, key: str, count: str, like: DataFrame | None = None) -> DataFrame:
+    """``running_leader`` for rows that carry their key's ``count``. ``like`` has the same ``seq`` values, cheaply."""
+    standings = counted.select(F.struct(count, "seq", key).alias("standing"))
+    sampled = (counted if like is None else like).select(F.struct("seq").alias("standing"))
+    timeline = Timeline.of(standings, [], ["standing.seq"], like=sampled).shuffled()
+    leaders = timeline.running({"best": highest(F.col("standing"))}).rows
+    return leaders.select("standing.seq", F.col("best")[key].alias("leader"), F.col("best")[count].alias("leader_cnt"))
+
+
+def value_changes(versions: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """A few successive versions of each key's ``value`` as a changelog, with ``op``. Equal versions give no row."""
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    old, new = F.col("_old")[value], F.col(value)
+
+    def change(op: str, content: Column) -> Column:
+        return F.struct(F.lit(op).alias("op"), content.alias(value))
+
+    insert, update = F.array(change(INSERT, new)), F.array(change(RETRACT, old), change(UPDATE, new))
+    caused = F.when(F.isnull("_old"), insert).when(~old.eqNullSafe(new), update)
+    return versions.withColumn("_old", F.lag(F.struct(value)).over(in_order)).select(*keys, order, F.inline(caused))
 
 
 @dataclass(frozen=True)

@@ -1,17 +1,22 @@
 """Offering feeds and a caller's own functions to ``spark.sql``.
 
-Functions defined here have SQL bodies, so the optimizer sees through them. Python code is registered with
+Scalar and table functions defined here have SQL bodies, so the optimizer sees through them. For Python bodies use
 Spark's own ``spark.udf.register`` and ``spark.udtf.register``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.time import Duration, interval_text
+from eventweir.plans.timeline import HOT_KEY, SLICE, Timeline
 
 
 def as_table(
@@ -40,7 +45,47 @@ def define_function(spark: SparkSession, signature: str, returns: str, body: str
     """Make a function callable by name for the rest of the session.
 
     ``signature`` is like ``"shout(text STRING)"``. For a scalar function ``returns`` is a type and ``body`` an
-    expression; for a table function they are ``"TABLE (...)"`` and a query. An aggregate is a scalar function
-    over an array, called on ``collect_list(...)``.
+    expression; for a table function they are ``"TABLE (...)"`` and a query.
     """
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS {returns} RETURN {body}")
+
+
+def define_aggregate(spark: SparkSession, name: str, returns: str, compute: Callable[[pa.Array], Any]) -> None:
+    """Make ``name(order, value)`` an aggregate function: ``compute`` of a group's values, sorted by ``order``."""
+
+    def aggregate(order: pa.Array, values: pa.Array) -> Any:
+        return compute(values.take(pc.array_sort_indices(order)))
+
+    spark.udf.register(name, F.arrow_udf(aggregate, returns, F.ArrowUDFType.GROUPED_AGG))
+
+
+@dataclass(frozen=True)
+class GroupedQuery:
+    """SQL ``text`` of the form ``SELECT key, f(position, value) FROM table GROUP BY key``.
+
+    ``key`` and ``value`` name columns of the input. The aggregate must give the same when its result over the first
+    values takes their place. The query can then be continued from an earlier result, and be run in parts.
+    """
+
+    text: str
+    table: str
+    key: str
+    value: str
+
+    def over(self, rows: DataFrame, group: Column, position: Column) -> DataFrame:
+        """The query's result, as ``key`` and ``value``, where the table's key is the expression ``group``."""
+        as_table(rows.select(group.alias(self.key), position.alias("position"), self.value), self.table)
+        return rows.sparkSession.sql(self.text).toDF(self.key, self.value)
+
+    def in_arrival_order(self, rows: DataFrame, may_begin: Column) -> DataFrame:
+        """The result over a table in ``seq`` order, with hot keys aggregated in slices first.
+
+        A slice begins only at a row that meets ``may_begin``, from which on a result can stand for its values.
+        """
+        key, seq = F.col(self.key), F.col("seq")
+        timeline = Timeline.of(rows, [self.key], ["seq"], cut_before=may_begin)
+        if not timeline.is_sliced:
+            return self.over(rows, key, seq)
+        slices = self.over(timeline.hot_rows, F.struct(key, F.col(SLICE).alias("seq")), seq)
+        whole = timeline.frame.where(F.isnull(HOT_KEY)).select(key, seq, self.value)
+        return self.over(whole.union(slices.select(f"{self.key}.*", self.value)), key, seq)

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.time import Duration, positive_millis, shift_time
 from eventweir.operators.routing import stack
 from eventweir.plans.scan import scan
-from eventweir.plans.timeline import Timeline, total
+from eventweir.plans.timeline import Timeline
 
 ARRIVAL, FOLLOW_UP = "arrival", "follow_up"
 _NEVER_SET = -(2**63)
@@ -25,8 +25,7 @@ _NEVER_SET = -(2**63)
 def follow_ups(df: DataFrame, keys: Sequence[str], after: Duration, clock: str = "ts") -> DataFrame:
     """An ``arrival`` record per row, and a ``follow_up`` record without ``seq`` that long after it.
 
-    Rows of one key and instant share a follow-up. On a stream, arrivals pass at once and follow-ups wait for
-    the watermark to reach the row's time; let it trail by ``after`` more than the feed's disorder.
+    Rows of one key and instant share a follow-up.
     """
     rows = df.dropna(subset=clock)
     instants = rows.groupBy(*keys, clock).count()
@@ -46,40 +45,59 @@ def periodic_counts(
     """
     amount = F.lit(1) if weight is None else weight
     rows = df.dropna(subset=clock).select(*keys, "seq", F.unix_millis(clock).alias("time"), amount.alias("amount"))
-    timeline = (
-        Timeline.of(rows, keys, ["time", "seq"])
-        .neighbours({"next_time": (F.col("time"), 1)})
-        .running({"cnt": total(F.col("amount"))})
-        .with_columns({"due": F.lit(_NEVER_SET)})
-    )
-    scanned = scan(timeline, "time", {"due": _PendingTimer(positive_millis(period))})
-    last_of_report = scanned.where("next_time IS NULL OR next_time > due")
-    return last_of_report.select(*keys, F.timestamp_millis("due").alias("report_ts"), "cnt")
+    scanned = scan(Timeline.of(rows, keys, ["time", "seq"]), "time", _PendingTimer(positive_millis(period)), "due")
+    # However busy a key is, it has at most one report per period.
+    reports = scanned.groupBy(*keys, "due").agg(F.sum("amount").alias("amount"))
+    so_far = F.sum("amount").over(Window.partitionBy(*keys).orderBy("due"))
+    return reports.select(*keys, F.timestamp_millis("due").alias("report_ts"), so_far.alias("cnt"))
 
 
 @dataclass(frozen=True)
 class _PendingTimer:
-    """The time at which a key's latest timer is due, as a recurrence over its ascending times."""
+    """The time at which a key's latest timer is due, as a recurrence over its ascending times.
 
-    period: int
+    A summary has the times that may set a run's first timer, followed by the last due time that each leads to.
+    """
 
-    def step(self, state: int, value: int) -> int:
-        return value + self.period if value > state else state
+    period: int
+    initial: int = _NEVER_SET
+
+    def run(self, values: np.ndarray, starts: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Each row points to the one that would set the next timer, and doubling the pointers marks all that do."""
+        rows = np.arange(len(values))
+        runs = np.searchsorted(starts, rows, "right") - 1
+        # On this axis all runs ascend together, and no timer reaches from one into the next.
+        gaps = np.minimum(np.diff(values, prepend=values[0]), self.period + 1)
+        gaps[starts] = self.period + 1
+        axis = np.cumsum(gaps)
+        successors = np.append(np.searchsorted(axis, axis + self.period, "right"), len(values))
+        successors[np.isin(successors, starts)] = len(values)
+        is_free = values > entries[runs]
+        sets = np.append(is_free & ((rows == starts[runs]) | ~np.roll(is_free, 1)), True)
+        while not sets[reached := successors[sets]].all():
+            sets[reached] = True
+            successors = successors[successors]
+        setters = np.maximum.accumulate(np.where(sets[:-1], rows, 0))
+        return np.where(is_free, values[setters] + self.period, entries[runs])
 
     def summarize(self, values: np.ndarray) -> np.ndarray:
-        """The times that may set the run's first timer, followed by the last due time that each leads to."""
         times = np.unique(values)
-        successor = np.searchsorted(times, times + self.period, side="right")
-        # A timer from before the run is due within one period of its start.
-        candidates = min(successor[0] + 1, len(times))
-        last = np.where(successor < len(times), successor, np.arange(len(times)))
+        successors = np.searchsorted(times, times + self.period, "right")
+        last = np.where(successors < len(times), successors, np.arange(len(times)))
         while not np.array_equal(further := last[last], last):
             last = further
-        dues = times[last[:candidates]] + self.period
-        differs = np.append(dues[1:] != dues[:-1], True)
-        return np.concatenate([times[:candidates][differs], dues[differs]])
+        return self._summary(times, times[last] + self.period)
+
+    def join(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        (times, dues), (later_times, later_dues) = np.split(earlier, 2), np.split(later, 2)
+        new = later_times > times[-1]
+        return self._summary(np.append(times, later_times[new]), np.append(self.skip(dues, later), later_dues[new]))
 
-    def skip(self, state: int, summary: np.ndarray) -> int:
+    def skip(self, states: np.ndarray, summary: np.ndarray) -> np.ndarray:
         times, dues = np.split(summary, 2)
-        first = np.searchsorted(times, state, side="right")
-        return int(dues[first]) if first < len(times) else state
+        return np.where(states < times[-1], dues.take(np.searchsorted(times, states, "right"), mode="clip"), states)
+
+    def _summary(self, times: np.ndarray, dues: np.ndarray) -> np.ndarray:
+        # A timer from before the run is due within one period of its start.
+        candidates = np.searchsorted(times, times[0] + self.period, "right") + 1
+        return np.concatenate([times[:candidates], dues[:candidates]])

@@ -7,6 +7,7 @@ watermarked streams.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,12 +44,28 @@ def window_counts(df: DataFrame, keys: Sequence[str], size: Duration, slide: Dur
     return window_agg(df, keys, [F.count("*").alias("cnt")], size, slide)
 
 
-def views_per_visitor(df: DataFrame, user: str, size: Duration, slide: Duration | None = None) -> DataFrame:
+def pane_counts(
+    df: DataFrame, keys: Sequence[str], size: Duration, slide: Duration | None = None, counted: str = "*"
+) -> DataFrame:
+    """The ``views`` per key and pane, the longest stretch that no window border cuts, with its last instant as ``ts``.
+
+    Sums of these give the same windows as counts of the rows.
+    """
+    pane = math.gcd(millis(size), millis(slide or size))
+    last_instant = shift_time(floor_time("ts", pane), pane - 1)
+    return df.groupBy(*keys, last_instant.alias("ts")).agg(F.count(counted).alias("views"))
+
+
+def views_per_visitor(
+    df: DataFrame, user: str, size: Duration, slide: Duration | None = None, weight: str | None = None
+) -> DataFrame:
     """Per window: its rows ``cnt``, its exact distinct ``visitors``, and ``views_per_visitor``.
 
-    Counting per visitor first keeps any window's set of visitors from being held in one place.
+    Counting per visitor first keeps any window's set of visitors from being held in one place. A row counts
+    once, or as often as its column ``weight`` says.
     """
-    per_visitor = df.groupBy(time_window(size, slide), user).agg(F.count("*").alias("views"))
+    views = F.sum(weight) if weight else F.count("*")
+    per_visitor = df.groupBy(time_window(size, slide), user).agg(views.alias("views"))
     per_window = per_visitor.groupBy("window").agg(F.sum("views").alias("cnt"), F.count(user).alias("visitors"))
     return with_bounds(per_window).withColumn("views_per_visitor", F.try_divide("cnt", "visitors"))
 

@@ -1,12 +1,16 @@
-"""Row-by-row state along a timeline, for recurrences that window functions cannot express.
+"""State along a timeline, for recurrences that window functions cannot express.
 
 A hot key is still handled in parallel. Each of its slices is reduced to a summary of what it does to any
 state; chaining the summaries gives the state in which each slice is entered; then all slices run at once.
+All three steps go through their rows one Arrow batch at a time, with array operations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Protocol
 
 import numpy as np
@@ -18,71 +22,70 @@ from eventweir.plans.timeline import HOT_KEY, SLICE, Timeline
 
 
 class Recurrence(Protocol):
-    """How an integer state changes with each integer value."""
+    """How an integer state, at first ``initial``, changes with each integer value."""
 
-    def step(self, state: int, value: int) -> int:
-        """The state after one more value."""
+    initial: int
+
+    def run(self, values: np.ndarray, starts: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The state after each value. Separate runs begin at ``starts``, from 0 on, in the states ``entries``."""
 
     def summarize(self, values: np.ndarray) -> np.ndarray:
-        """A short description of a run of values, for ``skip``."""
+        """A short description of a run of values."""
 
-    def skip(self, state: int, summary: np.ndarray) -> int:
-        """The state after the whole run that ``summary`` describes."""
+    def join(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        """The summary of two runs in a row."""
 
+    def skip(self, states: np.ndarray, summary: np.ndarray) -> np.ndarray:
+        """The states after the whole run that ``summary`` describes."""
 
-def scan(timeline: Timeline, value: str, recurrences: Mapping[str, Recurrence]) -> DataFrame:
-    """Run each recurrence over the non-null long column ``value``, in order within each key.
 
-    Each recurrence is named after a long column. That holds the key's initial state on all its rows when
-    passed in, and the state after each row when returned.
-    """
+def scan(timeline: Timeline, value: str, recurrence: Recurrence, name: str) -> DataFrame:
+    """Add ``name``: the state after each row, running over the non-null long column ``value`` within each key."""
     frame = timeline.frame.withColumn("_begins", F.row_number().over(timeline.within_slice()) == 1)
+    entry = F.lit(recurrence.initial).cast("long")
     if timeline.is_sliced:
-        frame = frame.join(F.broadcast(_entry_states(timeline, value, recurrences)), SLICE, "left")
-        frame = frame.withColumns({name: F.coalesce(f"_entry_{name}", name) for name in recurrences})
-    frame = frame.sortWithinPartitions(*timeline.groups, *timeline.order).select(*timeline.rows.columns, "_begins")
+        frame = frame.join(F.broadcast(_entry_states(timeline, value, recurrence)), SLICE, "left")
+        entry = F.coalesce("_entry", entry)
+    in_order = frame.sortWithinPartitions(*timeline.groups, *timeline.order)
+    frame = in_order.select(*timeline.rows.columns, "_begins", entry.alias(name))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = dict.fromkeys(recurrences, 0)
+        reached = recurrence.initial
         for batch in batches:
-            begins = batch["_begins"].to_numpy(zero_copy_only=False).tolist()
-            values = batch[value].to_numpy().tolist()
-            for name, recurrence in recurrences.items():
-                state, states = reached[name], batch[name].to_numpy().tolist()
-                for row, entry in enumerate(states):
-                    state = states[row] = recurrence.step(entry if begins[row] else state, values[row])
-                reached[name] = state
-                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(states, pa.int64()))
-            yield batch
+            begins = batch["_begins"].to_numpy(zero_copy_only=False)
+            starts = np.union1d(0, np.flatnonzero(begins))
+            entries = np.where(begins[starts], batch[name].to_numpy()[starts], reached)
+            states = recurrence.run(batch[value].to_numpy(), starts, entries)
+            reached = states[-1]
+            yield batch.drop_columns(name).append_column(name, pa.array(states, pa.int64()))
 
     return frame.mapInArrow(run, frame.schema).drop("_begins")
 
 
-def _entry_states(timeline: Timeline, value: str, recurrences: Mapping[str, Recurrence]) -> DataFrame:
-    """One row per slice, so at most ``MAX_SLICES``, with each recurrence's state before the slice."""
-    order = [(name, "ascending") for name in timeline.order]
-    identity = [HOT_KEY, SLICE, *recurrences]
-
-    def summarize(rows: pa.Table) -> pa.Table:
-        values = rows.sort_by(order)[value].to_numpy()
-        summary = rows.select(identity).slice(0, 1)
-        for name, recurrence in recurrences.items():
-            column = pa.array([recurrence.summarize(values)], pa.list_(pa.int64()))
-            summary = summary.append_column(f"_summary_{name}", column)
-        return summary
-
-    def chain(summaries: pa.Table) -> pa.Table:
-        summaries = summaries.sort_by(SLICE)
-        entries = summaries.select([SLICE])
-        for name, recurrence in recurrences.items():
-            states = [summaries[name][0].as_py()]
-            for summary in summaries[f"_summary_{name}"][:-1]:
-                states.append(recurrence.skip(states[-1], summary.values.to_numpy()))
-            entries = entries.append_column(f"_entry_{name}", pa.array(states, pa.int64()))
-        return entries
-
-    rows = timeline.hot_rows.select(*dict.fromkeys([*identity, *timeline.order, value]))
-    summary_fields = [rows.select(*identity).schema.toDDL(), *(f"_summary_{n} array<long>" for n in recurrences)]
-    entry_fields = [f"{SLICE} int", *(f"_entry_{name} long" for name in recurrences)]
-    summaries = rows.groupBy(SLICE).applyInArrow(summarize, ", ".join(summary_fields))
-    return summaries.groupBy(HOT_KEY).applyInArrow(chain, ", ".join(entry_fields))
+def _entry_states(timeline: Timeline, value: str, recurrence: Recurrence) -> DataFrame:
+    """One row per slice, so at most ``MAX_SLICES``, with the state before the slice."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+        for batch in batches:
+            keys, slices, values = (column.to_numpy() for column in batch.columns)
+            starts = np.append(0, np.flatnonzero(np.diff(slices)) + 1)
+            yield from zip(keys[starts], slices[starts], map(recurrence.summarize, np.split(values, starts[1:])))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (key, number), own in groupby(pieces(batches), itemgetter(0, 1)):
+            summary = reduce(recurrence.join, map(itemgetter(2), own))
+            yield pa.record_batch({HOT_KEY: [key], SLICE: [number], "summary": [summary]})
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached: dict[int, np.ndarray] = {}
+        for batch in batches:
+            entries = []
+            for key, summary in zip(batch[HOT_KEY].to_pylist(), batch["summary"]):
+                entries.append(reached.get(key, np.array([recurrence.initial])))
+                reached[key] = recurrence.skip(entries[-1], summary.values.to_numpy())
+            yield pa.record_batch({SLICE: batch[SLICE], "_entry": np.concatenate(entries)})
+
+    rows = timeline.hot_rows.repartition(SLICE).sortWithinPartitions(SLICE, *timeline.order)
+    schema = f"{HOT_KEY} int, {SLICE} int, summary array<long>"
+    summaries = rows.select(HOT_KEY, SLICE, value).mapInArrow(summarize, schema)
+    return summaries.repartition(HOT_KEY).sortWithinPartitions(SLICE).mapInArrow(chain, f"{SLICE} int, _entry long")

@@ -1,4 +1,4 @@
-"""Finding hot keys, and dividing groups and joins that have them.
+"""Finding hot keys, and joining tables that have them.
 
 A sample only decides how work is divided. Results never depend on it.
 """
@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.session import parallelism
@@ -22,6 +22,8 @@ MAX_SLICES = 65_536
 # A task's fair share of a table, in slices. A key with more rows than that is hot.
 SLICES_PER_TASK = 8
 SAMPLED_PER_SLICE = 32
+# About what an event takes up in Parquet.
+_STORED_ROW_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -37,13 +39,21 @@ class Sample:
         return self.per_slice * SLICES_PER_TASK
 
 
-def sample_for_skew(df: DataFrame, min_per_slice: int = 1) -> Sample | None:
-    """A sample of bounded size, or None if ``df`` is too small to have a hot key.
+def estimate_rows(df: DataFrame) -> int:
+    """A rough number of rows: from the size of its files if ``df`` comes from files alone, and else by counting."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [leaves.apply(index) for index in range(leaves.size())]
+    if any(source.nodeName() not in ("LogicalRelation", "LocalRelation") for source in sources):
+        return df.count()
+    return sum(int(str(source.computeStats().sizeInBytes())) for source in sources) // _STORED_ROW_BYTES
+
+
+def sample_for_skew(df: DataFrame, total: int, min_per_slice: int = 1) -> Sample | None:
+    """A sample of ``df``, which has about ``total`` rows, or None if that is too few for a hot key.
 
     The slice size follows from the row count and the cluster, unless ``spark.eventweir.sliceRows`` sets it.
     """
     spark = df.sparkSession
-    total = df.count()
     even_share = min(max(total // (parallelism(spark) * SLICES_PER_TASK), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     wanted = int(spark.conf.get(SLICE_ROWS_SETTING, str(even_share)))
     slice_rows = max(wanted, math.ceil(total / MAX_SLICES), min_per_slice)
@@ -53,62 +63,6 @@ def sample_for_skew(df: DataFrame, min_per_slice: int = 1) -> Sample | None:
     return Sample(df.sample(per_slice / slice_rows, seed=0), per_slice)
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The hashes of the keys whose rows are to be spread, and over how many parts."""
-
-    hashes: Sequence[int] = ()
-    parts: int = 1
-
-    @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """The keys of ``df`` that exceed a task's fair share: at most ``MAX_SLICES / SLICES_PER_TASK``."""
-        sample = sample_for_skew(df.select(F.xxhash64(*keys).alias("hash")))
-        if sample is None:
-            return cls()
-        sizes = dict(sample.rows.groupBy("hash").count().where(F.col("count") > sample.hot_above).collect())
-        return cls(sorted(sizes), math.ceil(max(sizes.values(), default=1) / sample.per_slice))
-
-    def salt(self, keys: Sequence[str], spread_by: str) -> Column:
-        """The part that a row belongs to. Rows equal in ``spread_by`` share one; other keys have only 0."""
-        return F.pmod(F.hash(spread_by), self._parts_of(keys))
-
-    def every_salt(self, keys: Sequence[str]) -> Column:
-        """A generator of one row for each part of the row's key."""
-        return F.explode(F.sequence(F.lit(0), self._parts_of(keys) - 1))
-
-    def _parts_of(self, keys: Sequence[str]) -> Column:
-        return F.when(F.xxhash64(*keys).isin(*self.hashes), self.parts).otherwise(1)
-
-
-@dataclass(frozen=True)
-class JoinSkew:
-    """The hot keys on each side of a join.
-
-    Spark splits skewed batch joins by itself. It cannot do so for streams, which is where this is needed.
-    """
-
-    left: HotKeys = HotKeys()
-    right: HotKeys = HotKeys()
-
-    def salt(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Both sides with salt columns, and the names of those, which the join must add to its keys.
-
-        A side's hot rows are spread by ``seq`` and their partners are copied to every part, so that each
-        pair meets exactly once.
-        """
-        salts = []
-        if self.left.hashes:
-            left = left.withColumn("_left_salt", self.left.salt(keys, "seq"))
-            right = right.withColumn("_left_salt", self.left.every_salt(keys))
-            salts.append("_left_salt")
-        if self.right.hashes:
-            right = right.withColumn("_right_salt", self.right.salt(keys, "seq"))
-            left = left.withColumn("_right_salt", self.right.every_salt(keys))
-            salts.append("_right_salt")
-        return left, right, salts
-
-
 def look_up(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Add to each row the other columns of its key's single row in ``table``, however many rows share a key.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventweir.plans.search import with_count_at_most
-from eventweir.plans.skew import sample_for_skew
+from eventweir.plans.skew import MAX_SLICES, estimate_rows, sample_for_skew
 
 SLICE = "_slice"
 HOT_KEY = "_hot_key"
@@ -68,18 +68,21 @@ class Timeline:
         order: Sequence[str],
         reach: int = 1,
         cut_before: Column | None = None,
+        like: DataFrame | None = None,
     ) -> Timeline:
         """Order ``df`` by the columns ``order`` within ``keys``; no keys make the table one history.
 
-        ``df`` is counted and sampled right away, and read several times if it has hot keys, so materialize an input
-        that is costly or not deterministic.
+        ``df`` is sampled right away, and read several times if it has hot keys, so materialize an input that is
+        costly or not deterministic. ``like`` is a cheaper table with the same keys and order, to sample instead.
 
         ``reach`` is the furthest offset that ``neighbours`` will be asked for. With ``cut_before``, only rows
         that meet this condition can begin a key's second or later slice.
         """
         key, position = F.struct(*keys or [F.lit(0).alias("all")]), F.struct(*order)
         may_cut = F.lit(True) if cut_before is None else cut_before
-        cuts = _choose_cuts(df.select(key.alias("_key"), F.when(may_cut, position).alias("position")), reach)
+        sampled = df if like is None else like
+        positions = sampled.select(key.alias("_key"), F.when(may_cut, position).alias("position"))
+        cuts = _choose_cuts(positions, estimate_rows(positions), reach)
         if cuts is None:
             return cls(df.withColumn(SLICE, F.lit(0)), keys, order, False, reach)
 
@@ -101,7 +104,7 @@ class Timeline:
 
     @property
     def hot_rows(self) -> DataFrame:
-        return self.frame.where(F.col(HOT_KEY).isNotNull())
+        return self.frame.where(F.col(HOT_KEY).isNotNull()) if self.keys else self.frame
 
     @property
     def groups(self) -> list[str]:
@@ -113,6 +116,10 @@ class Timeline:
         """The window over one slice, or over one key that stays whole."""
         return Window.partitionBy(*self.groups).orderBy(*map(F.desc if backwards else F.asc, self.order))
 
+    def shuffled(self) -> Timeline:
+        """Move the rows to their slices now. Steps that need the same columns then share this shuffle and its input."""
+        return replace(self, frame=self.frame.repartition(*self.groups)) if self.is_sliced else self
+
     def with_columns(self, columns: Mapping[str, Column]) -> Timeline:
         return replace(self, frame=self.frame.withColumns(dict(columns)))
 
@@ -177,16 +184,23 @@ class Timeline:
         return nearest.groupBy(F.col(SLICE).alias("_adjoining")).agg(edge.alias("_edge"))
 
 
-def _choose_cuts(positions: DataFrame, min_slice_rows: int) -> pa.Table | None:
+def _choose_cuts(positions: DataFrame, total: int, min_slice_rows: int) -> pa.Table | None:
     """Per hot key, the sorted positions at which its later slices begin; None without hot keys.
 
-    Cuts are sampled rows, so each slice but a key's last is sure to hold ``min_slice_rows``. There are about
-    ``MAX_SLICES`` at most. Collecting them fixes them, so that a task that runs again slices in the same way.
+    Cuts are sampled rows, so each slice but a key's last is sure to hold ``min_slice_rows``. There are at most
+    ``MAX_SLICES``. Collecting them fixes them, so that a task that runs again slices in the same way.
     """
-    sample = sample_for_skew(positions, min_slice_rows)
+    sample = sample_for_skew(positions, total, min_slice_rows)
     if sample is None:
         return None
     sampled = sample.rows.groupBy("_key").agg(F.collect_list("position").alias("sampled"))
     spaced = F.filter(F.sort_array("sampled"), lambda _, index: (index > 0) & (index % sample.per_slice == 0))
-    cuts = sampled.where(F.size("sampled") > sample.hot_above).select("_key", spaced.alias("_cuts")).toArrow()
-    return cuts if cuts.num_rows else None
+    hot = sampled.where(F.size("sampled") > sample.hot_above).select("_key", F.posexplode(spaced))
+    cuts = hot.orderBy("_key", "pos").limit(MAX_SLICES + 1).toArrow().combine_chunks()
+    if cuts.num_rows > MAX_SLICES:
+        return _choose_cuts(positions, max(positions.count(), 2 * total), min_slice_rows)
+    if not cuts.num_rows:
+        return None
+    firsts = np.flatnonzero(cuts["pos"].to_numpy() == 0)
+    lists = pa.ListArray.from_arrays(np.append(firsts, cuts.num_rows), cuts["col"].chunk(0))
+    return pa.table({"_key": cuts["_key"].take(firsts), "_cuts": lists})

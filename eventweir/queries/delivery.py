@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.jobs import delivery
+from eventweir.operators.routing import merge_feeds
+from eventweir.queries.fragments import PARSED_LINES
 from eventweir.sinks import standins
+from eventweir.sinks.files import text_files
 from eventweir.sources.feeds import CLICK_LINES, PAGE_VIEWS
 from eventweir.storage import work_folder
 from eventweir.streaming.replay import Replay
@@ -18,8 +21,8 @@ _TARGET = "clicks"
 def click_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages on a topic after the click log was published from text files."""
     broker = _stand_in(spark, standins.Broker)
-    with Replay(spark, data_dir, CLICK_LINES.as_text()) as replay:
-        delivery.publish_lines(spark, replay.source, _TARGET, broker.client, broker.settings)
+    with text_files(CLICK_LINES.stored_in(spark, data_dir)) as source:
+        delivery.publish_lines(spark, source, _TARGET, broker.client, broker.settings)
     return broker.read()
 
 
@@ -78,5 +81,30 @@ def stream_buffered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return writer.read()
 
 
+def stream_click_log_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of a topic, a relational table, a search index and a wide-column store fed by the click log."""
+    kinds = standins.Broker, standins.VisitTable, standins.SearchIndex, standins.WideColumnStore
+    stores = [_stand_in(spark, kind) for kind in kinds]
+    connections = (part for store in stores for part in (store.client, store.settings))
+    with Replay(spark, data_dir, CLICK_LINES) as replay:
+        delivery.deliver_click_log(spark, replay.source, replay.folder("quarantine"), *connections, replay.run)
+    topic, table, index, cells = (store.read() for store in stores)
+    entries = {
+        "topic": topic.select("message_key", "payload"),
+        "table": table,
+        "index": index.select(F.explode(F.from_json("document", "map<string, string>"))),
+        "cells": cells.select("qualifier", "cell_value"),
+    }
+    named = {store: rows.toDF("entry_name", "entry_value") for store, rows in entries.items()}
+    return merge_feeds(named).withColumnRenamed("feed", "store")
+
+
+STREAM_CLICK_LOG_DELIVERY_SQL = f"""
+WITH clicks AS (SELECT * FROM {PARSED_LINES} WHERE ms IS NOT NULL)
+SELECT 'topic' AS store, NULL::VARCHAR AS entry_name, line AS entry_value FROM click_lines
+UNION ALL SELECT unnest(['table', 'index']), user_id, url FROM clicks
+UNION ALL SELECT DISTINCT 'cells', url, '1' FROM clicks"""
+
+
 def _stand_in(spark: SparkSession, kind: type[standins.Recorder]) -> standins.StandIn:
     return standins.StandIn(spark, kind, work_folder(spark, "stand-in"))

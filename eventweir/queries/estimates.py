@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.time import millis_between
 from eventweir.jobs import loads, traffic
 from eventweir.operators.sketches import frequent_items, window_quantiles
-from eventweir.sinks.tables import read_table
+from eventweir.sinks.tables import read_latest
 from eventweir.sources.feeds import PAGE_VIEWS
 from eventweir.storage import work_folder
 from eventweir.streaming.replay import Replay
@@ -17,8 +17,8 @@ from eventweir.streaming.replay import Replay
 def stream_approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct visitors of the last hour of the live feed, every 10 minutes."""
     with Replay(spark, data_dir, PAGE_VIEWS) as replay:
-        traffic.estimate_visitors(spark, replay.source, replay.output, replay.run, delay=replay.delay())
-    return read_table(spark, replay.output)
+        traffic.estimate_visitors(spark, replay.source, replay.output, replay.run)
+    return read_latest(spark, replay.output, ["window_start"])
 
 
 def approx_url_visitor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

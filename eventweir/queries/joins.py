@@ -8,7 +8,7 @@ from eventweir.analytics.navigation import actions_with_clicks
 from eventweir.analytics.orders import orders_beside_clicks
 from eventweir.jobs import joins
 from eventweir.queries.fragments import CLICKS, ORDERS, timed, windowed
-from eventweir.sinks.tables import read_table
+from eventweir.sinks.tables import read_revised, read_table
 from eventweir.sources.feeds import APP_PAYMENTS, ORDER_EVENTS, PAGE_VIEWS, PROVIDER_PAYMENTS, USER_ACTIONS
 from eventweir.streaming.replay import Replay
 
@@ -16,8 +16,8 @@ from eventweir.streaming.replay import Replay
 def stream_order_click_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live order paired with its user's clicks from 5 seconds before to 10 seconds after it."""
     with Replay(spark, data_dir, ORDER_EVENTS, PAGE_VIEWS) as replay:
-        joins.join_orders_to_clicks(spark, *replay.sources, replay.output, replay.run, delay=replay.delay())
-    return read_table(spark, replay.output)
+        joins.join_orders_to_clicks(spark, *replay.sources, replay.output, replay.run)
+    return read_revised(spark, replay.output)
 
 
 STREAM_ORDER_CLICK_JOIN_SQL = f"""
@@ -37,8 +37,8 @@ def action_click_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_action_click_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's live actions paired with that user's live clicks in the same 5-second window."""
     with Replay(spark, data_dir, USER_ACTIONS, PAGE_VIEWS) as replay:
-        joins.join_actions_to_clicks(spark, *replay.sources, replay.output, replay.run, delay=replay.delay())
-    return read_table(spark, replay.output)
+        joins.join_actions_to_clicks(spark, *replay.sources, replay.output, replay.run)
+    return read_revised(spark, replay.output)
 
 
 ACTION_CLICK_WINDOW_JOIN_SQL = f"""
@@ -57,8 +57,8 @@ def order_click_window_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_click_window_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user's live order events and live clicks side by side per 5-second window."""
     with Replay(spark, data_dir, ORDER_EVENTS, PAGE_VIEWS) as replay:
-        joins.cogroup_orders_and_clicks(spark, *replay.sources, replay.output, replay.run, delay=replay.delay())
-    return read_table(spark, replay.output)
+        joins.cogroup_orders_and_clicks(spark, *replay.sources, replay.output, replay.run)
+    return read_revised(spark, replay.output)
 
 
 ORDER_CLICK_WINDOW_COGROUP_SQL = f"""

@@ -9,7 +9,7 @@ from eventweir.analytics.orders import orders_after_alerts
 from eventweir.jobs import logins
 from eventweir.operators.machines import Machines
 from eventweir.queries.fragments import LOGINS, ORDERS
-from eventweir.sinks.tables import read_table
+from eventweir.sinks.tables import read_revised, read_table
 from eventweir.sources.feeds import LOGIN_EVENTS, LOGIN_TRANSITIONS, ORDER_EVENTS
 from eventweir.streaming.replay import Replay
 
@@ -36,9 +36,8 @@ LOGIN_FAIL_LISTS_SQL = f"SELECT user_id, seq AS last_seq, seqs AS fail_seqs, tim
 def stream_login_fail_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a user of the live feed fails to log in three times in a row, by event time."""
     with Replay(spark, data_dir, LOGIN_EVENTS) as replay:
-        late = replay.folder("late")
-        logins.watch_login_failures(spark, replay.source, replay.output, late, replay.run, replay.delay())
-    return read_table(spark, replay.output)
+        logins.watch_login_failures(spark, replay.source, replay.output, replay.run)
+    return read_revised(spark, replay.output)
 
 
 STREAM_LOGIN_FAIL_ALERTS_SQL = f"""
@@ -47,11 +46,33 @@ SELECT user_id, epoch_ms(times[1]) AS first_ts, epoch_ms(times[2]) AS second_ts,
 FROM {_RUNS}"""
 
 
+def stream_login_break_in_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each successful sign-in of the live feed that directly follows three failures, with those as lists."""
+    steps = {"failures": ("event_type = 'fail'", 3), "success": ("event_type = 'success'", 1)}
+    with Replay(spark, data_dir, LOGIN_EVENTS) as replay:
+        logins.watch_login_pattern(spark, replay.source, replay.output, steps, replay.run)
+    return read_revised(spark, replay.output).selectExpr(
+        "user_id",
+        "seq AS success_seq",
+        "ts AS success_ts",
+        "failures.seq AS fail_seqs",
+        "transform(failures, event -> unix_millis(event.ts)) AS fail_millis",
+    )
+
+
+STREAM_LOGIN_BREAK_IN_LISTS_SQL = f"""
+SELECT user_id, seq AS success_seq, ts AS success_ts,
+       list(seq) OVER three_before AS fail_seqs, list(ms) OVER three_before AS fail_millis
+FROM {LOGINS} WHERE user_id IS NOT NULL AND ts IS NOT NULL
+WINDOW three_before AS (PARTITION BY user_id ORDER BY ts, seq ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+QUALIFY event_type = 'success' AND count(if(event_type = 'fail', 1, NULL)) OVER three_before = 3"""
+
+
 def stream_login_state_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     """An immediate alert on a user's third and each further failed login in a row, in arrival order."""
     with Replay(spark, data_dir, LOGIN_EVENTS) as replay:
         logins.watch_login_states(spark, replay.source, replay.output, replay.folder("late"), replay.run)
-    return read_table(spark, replay.output).select("seq", "user_id")
+    return read_table(spark, replay.output)
 
 
 STREAM_LOGIN_STATE_MACHINE_SQL = """
@@ -70,7 +91,7 @@ def stream_transition_table_matches(spark: SparkSession, data_dir: str) -> DataF
     """The alerts of the state machines in the transition table, raised at once on the live feed."""
     transitions = LOGIN_TRANSITIONS.path_in(data_dir)
     with Replay(spark, data_dir, LOGIN_EVENTS) as replay:
-        logins.watch_login_states(spark, replay.source, replay.output, replay.folder("late"), replay.run, transitions)
+        logins.watch_login_machines(spark, replay.source, transitions, replay.output, replay.folder("late"), replay.run)
     return read_table(spark, replay.output).select("machine", "seq", "user_id", "transition_id")
 
 

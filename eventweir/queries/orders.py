@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventweir.analytics.orders import payment_outcomes, purchase_funnel, settlement_audit, url_attribution
 from eventweir.jobs import orders
 from eventweir.queries.fragments import CLICKS, ORDERS, timed, windowed
-from eventweir.sinks.tables import read_table
+from eventweir.sinks.tables import read_revised
 from eventweir.sources.feeds import APP_PAYMENTS, ORDER_EVENTS, PAGE_VIEWS, PROVIDER_PAYMENTS
 from eventweir.streaming.replay import Replay
 
@@ -43,9 +43,9 @@ FROM {_CREATES_AND_PAYS}"""
 def stream_order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live order as paid within 15 minutes or timed out: the job's main and side output together."""
     with Replay(spark, data_dir, ORDER_EVENTS) as replay:
-        paid, timed_out, late = replay.output, replay.folder("timed_out"), replay.folder("late")
-        orders.watch_order_timeouts(spark, replay.source, paid, timed_out, late, replay.run, delay=replay.delay())
-    return read_table(spark, paid).unionByName(read_table(spark, timed_out))
+        paid, timed_out = replay.output, replay.folder("timed_out")
+        orders.watch_order_timeouts(spark, replay.source, paid, timed_out, replay.run)
+    return read_revised(spark, paid).unionByName(read_revised(spark, timed_out))
 
 
 STREAM_ORDER_TIMEOUTS_SQL = f"""

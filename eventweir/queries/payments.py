@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.jobs import payments
 from eventweir.queries.fragments import timed
-from eventweir.sinks.tables import read_table
+from eventweir.sinks.tables import read_revised
 from eventweir.sources.feeds import APP_PAYMENTS, PROVIDER_PAYMENTS
 from eventweir.storage import work_folder
 from eventweir.streaming.replay import Replay
@@ -46,9 +46,8 @@ PAYMENT_RECONCILIATION_HISTORY_SQL = f"""
 def stream_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live payments matched one to one within 5 seconds, and those left without a partner."""
     with Replay(spark, data_dir, APP_PAYMENTS, PROVIDER_PAYMENTS) as replay:
-        outputs = replay.output, replay.folder("set_aside"), replay.folder("late")
-        payments.watch_payments(spark, *replay.sources, *outputs, replay.run, delay=replay.delay())
-    return read_table(spark, replay.output)
+        payments.watch_payments(spark, *replay.sources, replay.output, replay.folder("set_aside"), replay.run)
+    return read_revised(spark, replay.output)
 
 
 STREAM_PAYMENT_RECONCILIATION_SQL = f"""

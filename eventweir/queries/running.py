@@ -15,9 +15,13 @@ from eventweir.operators.running import (
     running_min_by,
 )
 from eventweir.queries.fragments import CLICKS
-from eventweir.sinks.tables import read_table
+from eventweir.sinks.tables import VersionedTable, read_table
 from eventweir.sources.feeds import PAGE_VIEWS, PRICE_OFFERS, USER_ACTIONS
 from eventweir.streaming.replay import Replay
+from eventweir.streaming.run import StreamRun
+
+# Where the stored history ends and the live feed begins in the handover, so that they overlap.
+_HISTORY_UNTIL, _LIVE_FROM = "2024-05-18 00:00:00+00:00", "2024-05-17 23:45:00+00:00"
 
 
 def running_user_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +34,21 @@ SELECT seq, user_id, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS cn
 FROM page_views WHERE user_id IS NOT NULL"""
 
 
+def stream_backfill_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live click that is not in the stored history, with its user's page-view total counted on from there."""
+    with Replay(spark, data_dir, PAGE_VIEWS, where=f"arrived_at >= TIMESTAMP '{_LIVE_FROM}'") as replay:
+        history = replay.scratch("history")
+        PAGE_VIEWS.stored_in(spark, data_dir).where(f"arrived_at < TIMESTAMP '{_HISTORY_UNTIL}'").write.parquet(history)
+        activity.continue_user_views(spark, history, replay.source, replay.output, replay.folder("late"), replay.run)
+    return read_table(spark, replay.output)
+
+
+STREAM_BACKFILL_HANDOVER_SQL = f"""
+SELECT seq, user_id, row_number() OVER (PARTITION BY user_id ORDER BY is_new, seq) AS cnt
+FROM (SELECT *, epoch_ms(arrived_at) >= epoch_ms(TIMESTAMPTZ '{_HISTORY_UNTIL}') AS is_new FROM page_views)
+WHERE user_id IS NOT NULL QUALIFY is_new"""
+
+
 def most_active_user_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every click, the user with the most page views so far. The last to reach that count leads."""
     return running_leader(PAGE_VIEWS.stored_in(spark, data_dir).dropna(subset="user_id"), "user_id")
@@ -43,7 +62,7 @@ FROM (SELECT *, max(cnt) OVER (ORDER BY seq) AS leader_cnt FROM ({RUNNING_USER_V
 def stream_most_active_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every click of the live feed, the user with the most page views so far."""
     with Replay(spark, data_dir, PAGE_VIEWS) as replay:
-        activity.watch_most_active_user(spark, replay.source, replay.output, replay.folder("late"), replay.run)
+        activity.watch_most_active_user(spark, replay.source, replay.output, replay.run)
     return read_table(spark, replay.output)
 
 
@@ -81,6 +100,19 @@ JOIN price_offers best ON best.seq = so_far.lowest[2]"""
 STREAM_CHEAPEST_OFFER_SQL = RUNNING_CHEAPEST_OFFER_SQL
 
 
+def stream_item_price_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every tenth live offer for an item, its lowest price so far and the seller of its first offer."""
+    with Replay(spark, data_dir, PRICE_OFFERS) as replay:
+        activity.watch_item_prices(spark, replay.source, replay.output, replay.folder("late"), replay.run)
+    return read_table(spark, replay.output)
+
+
+STREAM_ITEM_PRICE_DIGEST_SQL = f"""
+SELECT seq, sku, number // 10 AS block_no, min_price_cents, first_seller
+FROM (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY seq) AS number FROM ({RUNNING_MIN_PRICE_SQL}))
+WHERE number % 10 = 0"""
+
+
 def every_tenth_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tenth offer of each key, where the key is the price's remainder by ten."""
     offers = PRICE_OFFERS.stored_in(spark, data_dir).select("seq", "price_cents").dropna()
@@ -151,6 +183,21 @@ UNION ALL SELECT seq, '-U', user_id, cnt - 1 FROM counted WHERE number > 1 AND u
 UNION ALL SELECT seq, '+U', user_id, cnt FROM counted WHERE number > 1 AND url IS NOT NULL"""
 
 
+def stream_changelog_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users have each url count, kept by a second job that sees only the changes that the first publishes."""
+    with Replay(spark, data_dir, PAGE_VIEWS) as replay:
+        changes = replay.folder("changes")
+        publishing, rolling_up = (StreamRun(replay.scratch(name)) for name in ("publishing", "rolling-up"))
+        for _ in replay.parts():
+            activity.publish_count_changes(spark, replay.source, changes, publishing)
+            activity.roll_up_count_changes(spark, changes, replay.output, rolling_up)
+    return VersionedTable(spark, replay.output).read()
+
+
+STREAM_CHANGELOG_ROLLUP_SQL = """
+SELECT cnt, count(*) AS users FROM (SELECT count(url) AS cnt FROM page_views GROUP BY user_id) GROUP BY cnt"""
+
+
 def _priced_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return PRICE_OFFERS.stored_in(spark, data_dir).dropna(subset=["sku", "price_cents"])
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import dropwhile
+from operator import not_
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.text import split_fields_sql, string_hash31_sql
-from eventweir.jobs.sql import run_inserting_sql, run_updating_sql
-from eventweir.operators.sql import as_table, define_function
-from eventweir.plans.timeline import SLICE, Timeline
-from eventweir.queries.fragments import CLICKS, cumulated, pieces, windowed
-from eventweir.sinks.tables import read_latest, read_table
+from eventweir.jobs.sql import run_changelog_sql, run_closing_sql, run_inserting_sql, run_revising_sql, run_updating_sql
+from eventweir.operators.sql import GroupedQuery, as_table, define_aggregate, define_function
+from eventweir.queries.fragments import CLICKS, cumulated, floored, pieces, windowed
+from eventweir.sinks.tables import read_latest, read_revised, read_table
 from eventweir.sources.feeds import PAGE_VIEWS
 from eventweir.streaming.replay import Replay
 
@@ -27,6 +30,8 @@ _CUMULATIVE_COUNTS = """
     WHERE unix_seconds(window.end) - unix_seconds(window_start) <= {size}
     GROUP BY user_id, window_start, window"""
 
+_TRAILS = "SELECT user_id, url_trail(position, url) FROM clicks GROUP BY user_id"
+
 
 def sql_visit_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who visited which url, selected from a table with a name and column names of the caller's choice."""
@@ -69,6 +74,13 @@ SQL_HOURLY_USER_COUNTS_SQL = f"""
 SELECT user_id, window_start, window_end, count(url) AS cnt FROM {windowed(CLICKS, 3_600_000)} GROUP BY ALL"""
 
 
+def stream_sql_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visited urls per hour of the live feed, sent once when it closes. Later clicks may be dropped."""
+    with Replay(spark, data_dir, PAGE_VIEWS) as replay:
+        run_closing_sql(spark, replay.source, _HOURLY_COUNTS, replay.output, "1 hour", replay.run)
+    return read_table(spark, replay.output)
+
+
 def sql_top_users_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most active users of each hour."""
     as_table(PAGE_VIEWS.stored_in(spark, data_dir), "clicks", event_time="ts")
@@ -101,8 +113,8 @@ def stream_sql_cumulative_counts(spark: SparkSession, data_dir: str) -> DataFram
     """Each user's url count within a 10-second period of the live feed, growing in 5-second steps."""
     query = _CUMULATIVE_COUNTS.format(step=5, size=10)
     with Replay(spark, data_dir, PAGE_VIEWS) as replay:
-        run_updating_sql(spark, replay.source, query, replay.output, replay.run, event_time="ts", delay=replay.delay())
-    return read_latest(spark, replay.output, ["user_id", "window_end"])
+        run_revising_sql(spark, replay.source, query, replay.output, "10 seconds", replay.run, key="user_id")
+    return read_revised(spark, replay.output)
 
 
 STREAM_SQL_CUMULATIVE_COUNTS_SQL = f"""
@@ -112,25 +124,24 @@ SELECT user_id, window_start, window_end, count(url) AS cnt FROM {cumulated(CLIC
 def sql_user_hash_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click's user labelled with a hash code by a scalar function."""
     as_table(PAGE_VIEWS.stored_in(spark, data_dir), "clicks")
-    body = f"text || ', hashCode: ' || {string_hash31_sql('text')}"
-    define_function(spark, "with_hash_code(text STRING)", "STRING", body)
+    _define_hash_label(spark)
     return spark.sql("SELECT seq, with_hash_code(user_id) AS label FROM clicks")
 
 
-SQL_USER_HASH_LABEL_SQL = """
-SELECT seq, user_id || ', hashCode: ' || ((code + 2147483648) % 4294967296 - 2147483648) AS label
-FROM (SELECT *, [unicode(user_id[place])::BIGINT FOR place IN generate_series(1, length(user_id))] AS points,
+_HASH_LABELS = """
+SELECT {kept}, {name} || ', hashCode: ' || ((code + 2147483648) % 4294967296 - 2147483648) AS label
+FROM (SELECT *, [unicode({name}[place])::BIGINT FOR place IN generate_series(1, length({name}))] AS points,
              flatten([if(point < 65536, [point], [55232 + point // 1024, 56320 + point % 1024])
                       FOR point IN points]) AS units,
              list_reduce(units, lambda code, unit: (code * 31 + unit) % 4294967296, 0::BIGINT) AS code
-      FROM page_views)"""
+      FROM {rows})"""
+SQL_USER_HASH_LABEL_SQL = _HASH_LABELS.format(kept="seq", name="user_id", rows="page_views")
 
 
 def sql_split_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per name of a comma-separated user list, made by a table function."""
     as_table(PAGE_VIEWS.stored_in(spark, data_dir), "clicks")
-    body = f"SELECT posexplode({split_fields_sql('names', ',')})"
-    define_function(spark, "split_names(names STRING)", "TABLE (place INT, name STRING)", body)
+    _define_name_splitter(spark)
     return spark.sql("SELECT seq, place + 1 AS pos, name AS split_user FROM clicks, LATERAL split_names(user_id)")
 
 
@@ -139,27 +150,70 @@ SELECT seq, generate_subscripts(names, 1)::INTEGER AS pos, unnest(names) AS spli
 FROM (SELECT seq, {pieces("user_id", ",")} AS names FROM page_views)"""
 
 
+def stream_sql_name_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name in the user list of a live click with its label, by a table function and a scalar one in one query."""
+    _define_name_splitter(spark)
+    _define_hash_label(spark)
+    query = """
+        SELECT seq, place + 1 AS pos, name AS split_user, with_hash_code(name) AS label
+        FROM clicks, LATERAL split_names(user_id)"""
+    with Replay(spark, data_dir, PAGE_VIEWS) as replay:
+        run_inserting_sql(spark, replay.source, query, replay.output, replay.run)
+    return read_table(spark, replay.output)
+
+
+STREAM_SQL_NAME_LABELS_SQL = _HASH_LABELS.format(
+    kept="seq, pos, split_user", name="split_user", rows=f"({SQL_SPLIT_USERS_SQL})"
+)
+
+
 def sql_user_url_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's urls joined into one string in arrival order by an aggregate function.
-
-    Leading null and empty urls vanish and later ones leave an empty slot. A hot user's trail is built in slices
-    that each begin with a real url, so the same function can join the slices.
-    """
-    clicks = PAGE_VIEWS.stored_in(spark, data_dir)
-    as_table(Timeline.of(clicks, ["user_id"], ["seq"], cut_before=F.col("url") != "").frame, "clicks")
-    # Each leading blank would put one separator of two characters in front.
-    body = """substring(
-        array_join(sort_array(steps).text, ', ', ''),
-        2 * array_position(array_append(transform(sort_array(steps), step -> step.text != ''), true), true) - 1)"""
-    define_function(spark, "join_in_order(steps ARRAY<STRUCT<seq: BIGINT, text: STRING>>)", "STRING", body)
-    return spark.sql(f"""
-        SELECT user_id, join_in_order(collect_list(struct(seq, piece AS text))) AS trail
-        FROM (SELECT user_id, min(seq) AS seq, join_in_order(collect_list(struct(seq, url AS text))) AS piece
-              FROM clicks GROUP BY user_id, {SLICE})
-        GROUP BY user_id""")
+    """Each user's urls joined into one string in arrival order by an aggregate function."""
+    define_aggregate(spark, "url_trail", "string", _join_urls)
+    query, clicks = GroupedQuery(_TRAILS, "clicks", "user_id", "url"), PAGE_VIEWS.stored_in(spark, data_dir)
+    return query.in_arrival_order(clicks, may_begin=F.col("url") != "").toDF("user_id", "trail")
 
 
 SQL_USER_URL_TRAIL_SQL = """
 SELECT user_id, coalesce(string_agg(coalesce(url, ''), ', ' ORDER BY seq) FILTER (seq >= first_seq), '') AS trail
 FROM (SELECT *, min(seq) FILTER (url != '') OVER (PARTITION BY user_id) AS first_seq FROM page_views)
 GROUP BY user_id"""
+
+
+def stream_sql_trail_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's joined urls as inserts, retractions and updates, after every hourly load of the live feed."""
+    define_aggregate(spark, "url_trail", "string", _join_urls)
+    with Replay(spark, data_dir, PAGE_VIEWS, order=["arrived_at", "seq"]) as replay:
+        run_changelog_sql(spark, replay.source, _TRAILS, "user_id", "url", replay.output, replay.run)
+    return read_table(spark, replay.output).selectExpr("user_id", "ts AS load_start", "op", "url AS trail")
+
+
+STREAM_SQL_TRAIL_CHANGELOG_SQL = f"""
+WITH clicks AS (
+    SELECT *, bool_or(url != '') OVER (PARTITION BY user_id ORDER BY load_ms, seq) AS has_begun
+    FROM (SELECT *, {floored("epoch_ms(arrived_at)", 3_600_000)} AS load_ms FROM page_views)),
+trails AS (
+    SELECT loads.user_id, epoch_ms(loads.load_ms) AS load_start,
+           coalesce(string_agg(coalesce(url, ''), ', ' ORDER BY clicks.load_ms, seq) FILTER (has_begun), '') AS trail
+    FROM (SELECT DISTINCT user_id, load_ms FROM clicks) loads
+    JOIN clicks ON clicks.user_id IS NOT DISTINCT FROM loads.user_id AND clicks.load_ms <= loads.load_ms
+    GROUP BY loads.user_id, loads.load_ms),
+versions AS (SELECT *, lag(trail) OVER (PARTITION BY user_id ORDER BY load_start) AS old_trail FROM trails)
+SELECT user_id, load_start, '+I' AS op, trail FROM versions WHERE old_trail IS NULL
+UNION ALL SELECT user_id, load_start, '-U', old_trail FROM versions WHERE old_trail != trail
+UNION ALL SELECT user_id, load_start, '+U', trail FROM versions WHERE old_trail != trail"""
+
+
+def _define_hash_label(spark: SparkSession) -> None:
+    body = f"text || ', hashCode: ' || {string_hash31_sql('text')}"
+    define_function(spark, "with_hash_code(text STRING)", "STRING", body)
+
+
+def _define_name_splitter(spark: SparkSession) -> None:
+    body = f"SELECT posexplode({split_fields_sql('names', ',')})"
+    define_function(spark, "split_names(names STRING)", "TABLE (place INT, name STRING)", body)
+
+
+def _join_urls(urls: pa.Array) -> str:
+    """Leading null and empty urls vanish, and later ones leave an empty slot."""
+    return ", ".join(url or "" for url in dropwhile(not_, urls.to_pylist()))

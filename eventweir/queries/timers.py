@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventweir.jobs import timers
 from eventweir.operators.timers import follow_ups, periodic_counts
-from eventweir.sinks.tables import read_table
+from eventweir.sinks.tables import read_revised, read_table
 from eventweir.sources.feeds import PAGE_VIEWS
 from eventweir.streaming.replay import Replay
 
@@ -35,8 +35,8 @@ SELECT user_id, epoch_ms(ms + 10000) AS report_ts, cnt FROM reports"""
 def stream_event_time_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A record for each live click, and one follow-up per instant once event time is 10 seconds past it."""
     with Replay(spark, data_dir, PAGE_VIEWS) as replay:
-        timers.follow_up_clicks(spark, replay.source, replay.output, replay.run, delay=replay.delay())
-    return read_table(spark, replay.output)
+        timers.follow_up_clicks(spark, replay.source, replay.output, replay.run)
+    return read_revised(spark, replay.output)
 
 
 STREAM_EVENT_TIME_FOLLOW_UPS_SQL = _FOLLOW_UPS.format(clock="ts", name="event_time")
@@ -61,9 +61,8 @@ def stream_wall_clock_follow_ups(spark: SparkSession, data_dir: str) -> DataFram
 def stream_periodic_user_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's total page views 10 seconds of event time after their activity resumes."""
     with Replay(spark, data_dir, PAGE_VIEWS) as replay:
-        late = replay.folder("late")
-        timers.report_user_views(spark, replay.source, replay.output, late, replay.run, delay=replay.delay())
-    return read_table(spark, replay.output)
+        timers.report_user_views(spark, replay.source, replay.output, replay.run)
+    return read_revised(spark, replay.output)
 
 
 STREAM_PERIODIC_USER_VIEWS_SQL = _REPORTS.format(clock="ts")

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.jobs import click_log, traffic
-from eventweir.operators.measures import Divisible, RowMeasure, WindowMeasure, window_apply
+from eventweir.operators.measures import Divisible, RowMeasure, WindowMeasure, WindowRows, window_apply
 from eventweir.operators.ranking import rising_items
 from eventweir.operators.windows import cumulative_visitors, early_counts
 from eventweir.queries.fragments import CLICKS, PARSED_LINES, cumulated, windowed
-from eventweir.sinks.tables import read_table
+from eventweir.sinks.tables import read_revised, read_table
 from eventweir.sources.feeds import CLICK_LINES, PAGE_VIEWS
 from eventweir.storage import work_folder
 from eventweir.streaming.replay import Replay
@@ -51,10 +52,7 @@ FROM {windowed(CLICKS, 10_000)} WHERE user_id IS NOT NULL GROUP BY ALL"""
 
 def stream_views_per_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per distinct visitor over the last 10 seconds, every 2 seconds."""
-    with Replay(spark, data_dir, PAGE_VIEWS) as replay:
-        late = replay.folder("late")
-        traffic.watch_views_per_visitor(spark, replay.source, replay.output, late, replay.run, delay=replay.delay())
-    return read_table(spark, replay.output)
+    return _replay_clicks(spark, data_dir, traffic.watch_views_per_visitor)
 
 
 STREAM_VIEWS_PER_VISITOR_SQL = f"""
@@ -107,6 +105,23 @@ def stream_line_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, replay.output)
 
 
+def stream_late_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's clicks per 10 seconds of a live log after a 5-second delay, and a correction for each later click."""
+    with Replay(spark, data_dir, CLICK_LINES) as replay:
+        click_log.watch_corrected_counts(spark, replay.source, replay.output, replay.folder("quarantine"), replay.run)
+    return read_table(spark, replay.output)
+
+
+STREAM_LATE_ROW_REPAIR_SQL = f"""
+WITH clicks AS (
+    SELECT *, max(ms) OVER (ORDER BY seq) >= start_ms + 15000 AS is_late,
+           count(*) OVER (PARTITION BY user_id, start_ms ORDER BY seq) AS so_far
+    FROM {windowed(PARSED_LINES, 10_000)})
+SELECT user_id, window_start, window_end, 'result' AS kind, NULL::BIGINT AS late_seq, count(*) AS cnt
+FROM clicks WHERE NOT is_late GROUP BY ALL
+UNION ALL SELECT user_id, window_start, window_end, 'correction', seq, so_far FROM clicks WHERE is_late"""
+
+
 def url_window_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each url's count so far at every second of a 10-second window, and at its last millisecond."""
     clicks = PAGE_VIEWS.stored_in(spark, data_dir).dropna(subset="url")
@@ -115,10 +130,7 @@ def url_window_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_url_window_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each url's count so far at every second of a 10-second window, sent as early results from the live feed."""
-    with Replay(spark, data_dir, PAGE_VIEWS) as replay:
-        late = replay.folder("late")
-        traffic.watch_url_progress(spark, replay.source, replay.output, late, replay.run, delay=replay.delay())
-    return read_table(spark, replay.output)
+    return _replay_clicks(spark, data_dir, traffic.watch_url_progress)
 
 
 URL_WINDOW_PROGRESS_SQL = f"""
@@ -142,6 +154,29 @@ SELECT url, window_start, window_end, count(*) AS cnt, count(DISTINCT user_id) A
 FROM {windowed(CLICKS, 10_000, 5_000)} WHERE url IS NOT NULL GROUP BY ALL"""
 
 
+def views_and_longest_gap() -> list[RowMeasure | WindowMeasure]:
+    """Two measures for ``watch-url-measures``: a window's clicks, and its longest stretch without one."""
+
+    def longest_gap(clicks: WindowRows) -> tuple[int]:
+        times = [clicks.start, *sorted({click.millis for click in clicks}), clicks.end]
+        return (max(later - earlier for earlier, later in pairwise(times)),)
+
+    views = RowMeasure("cnt long", start=lambda: 0, add=lambda count, click: count + 1)
+    return [views, WindowMeasure("longest_gap_ms long", longest_gap)]
+
+
+def stream_url_window_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each url's views and longest stretch without one per sliding window, by measures in Python on the live feed."""
+    return _replay_clicks(spark, data_dir, traffic.watch_url_measures, measures=views_and_longest_gap)
+
+
+STREAM_URL_WINDOW_MEASURES_SQL = f"""
+SELECT url, window_start, window_end, count(*) AS cnt, greatest(max(gap), min(start_ms + 10000 - ms)) AS longest_gap_ms
+FROM (SELECT *, ms - lag(ms, 1, start_ms) OVER (PARTITION BY url, start_ms ORDER BY ms) AS gap
+      FROM {windowed(CLICKS, 10_000, 5_000)} WHERE url IS NOT NULL)
+GROUP BY url, window_start, window_end"""
+
+
 def cumulative_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's page views and distinct visitors since the start of the hour, every 10 minutes."""
     clicks = PAGE_VIEWS.stored_in(spark, data_dir).dropna(subset="user_id")
@@ -186,7 +221,7 @@ GROUP BY window_start"""
 
 
 def _replay_clicks(spark: SparkSession, data_dir: str, job: Callable[..., None], **options: Any) -> DataFrame:
-    """The output of a window job that waited long enough for every stored click."""
+    """The results of a window job as they stand after its corrections for late clicks."""
     with Replay(spark, data_dir, PAGE_VIEWS) as replay:
-        job(spark, replay.source, replay.output, run=replay.run, delay=replay.delay(), **options)
-    return read_table(spark, replay.output)
+        job(spark, replay.source, replay.output, run=replay.run, **options)
+    return read_revised(spark, replay.output)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.jobs import words
 from eventweir.queries.fragments import pieces
+from eventweir.sinks.files import text_files
 from eventweir.sinks.tables import read_table
 from eventweir.sources.feeds import TEXT_LINES
+from eventweir.storage import work_folder
 from eventweir.streaming.replay import Replay
 
 _WORDS = f"(SELECT unnest({pieces('line', ' ')}) AS word FROM text_lines)"
@@ -15,8 +17,8 @@ _WORDS = f"(SELECT unnest({pieces('line', ' ')}) AS word FROM text_lines)"
 
 def word_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the text, read as a folder of text files."""
-    with Replay(spark, data_dir, TEXT_LINES) as replay:
-        return words.count_words(spark, replay.source, replay.output)
+    with text_files(TEXT_LINES.stored_in(spark, data_dir)) as source:
+        return words.count_words(spark, source, work_folder(spark, "word-counts"))
 
 
 WORD_COUNT_FILES_SQL = f"SELECT word, count(*) AS cnt FROM {_WORDS} GROUP BY word"

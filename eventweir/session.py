@@ -17,6 +17,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         # Long-running and iterative jobs would otherwise pile up checkpoints that nothing refers to any more.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Every start of a stream would otherwise get a class loader of its own, and compile all its code again.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column expression slows down building plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

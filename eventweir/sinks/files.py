@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.sinks.tables import append_batch
+from eventweir.storage import shared_folder
 
 MAX_FILE_BYTES = 1 << 30
 
@@ -19,6 +23,23 @@ def append_lines(lines: DataFrame, folder: str, batch: int, max_file_bytes: int
     append_batch(lines, folder, batch, "text", maxRecordsPerFile=max(max_file_bytes // (longest + 1), 1))
 
 
+def with_byte_order_marks(lines: DataFrame) -> DataFrame:
+    """Put a mark before each partition's first ``line``. Readers strip one from every file, and so spare the text's."""
+    is_first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    return lines.withColumn("line", F.concat(F.when(is_first, "\ufeff").otherwise(""), "line"))
+
+
+@contextmanager
+def text_files(lines: DataFrame) -> Iterator[str]:
+    """A folder that has the column ``line`` as UTF-8 files, which read back unchanged, for the length of the block."""
+    folder = shared_folder(lines.sparkSession).new_child("text")
+    try:
+        with_byte_order_marks(lines.select("line")).write.save(folder.path, "text", "append", maxRecordsPerFile=0)
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def write_outputs(df: DataFrame, folder: str, by: str) -> DataFrame:
     """Write one subfolder of a new ``folder`` per value of the column ``by``, and return them read back.
 

@@ -78,24 +78,30 @@ class Broker(Recorder):
 
 
 class VisitTable(Recorder):
-    """Plays a connection, and its cursor, to a relational table of users and urls that refuses nothing."""
+    """Plays a connection, and its cursor, to a relational table of users and urls that takes each batch once."""
 
-    schema = pa.schema({"user_id": pa.string(), "url": pa.string()})
+    schema = pa.schema({"batch_id": pa.string(), "visits": pa.list_(pa.list_(pa.string()))})
 
     def cursor(self) -> VisitTable:
         return self
 
-    def execute(self, statement: str) -> None:
-        """Savepoints are never returned to."""
+    def execute(self, statement: str, parameters: Sequence[str] = ()) -> None:
+        self._parameters = parameters
+
+    def fetchall(self) -> list:
+        """No batch is reported as known. One that comes again is left out when the record is read."""
+        return []
 
     def executemany(self, statement: str, rows: Sequence[tuple]) -> None:
-        self._record(rows)
+        self._record([(*self._parameters, rows)])
 
     def commit(self) -> None:
-        super().close()
+        self._spill()
 
-    def close(self) -> None:
-        self._writer.close()
+    @staticmethod
+    def contents(record: DataFrame) -> DataFrame:
+        visits = record.distinct().select(F.explode("visits").alias("visit"))
+        return visits.selectExpr("visit[0] AS user_id", "visit[1] AS url")
 
 
 class KeyValueStore(Recorder):

@@ -11,7 +11,8 @@ import itertools
 import re
 import time
 from collections.abc import Callable, Iterator
-from contextlib import closing
+from contextlib import ExitStack, closing, suppress
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ Batches = Iterator[list[tuple]]
 
 BATCH_ROWS = 1_000
 RETRIES = 5
+WRITERS = 8
 _SQL_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*")
 
 
@@ -59,40 +61,75 @@ def write_rows(
     df: DataFrame,
     table: str,
     connect: Connect,
+    delivery: str,
+    writers: int = WRITERS,
     batch_rows: int = BATCH_ROWS,
     retries: int = RETRIES,
     placeholder: str = "?",
     backoff_seconds: float = 0.2,
 ) -> None:
-    """Insert all rows into a relational table through a DB-API connection.
+    """Insert all columns but ``seq`` into a relational table, through ``writers`` DB-API connections.
 
-    A refused batch is rolled back and tried again up to ``retries`` times; after that the task fails. A task
-    commits only once, at its end, so one that is lost before then leaves no rows behind.
+    Each batch is one transaction, which also enters its id in the table ``<table>_batches``. A batch that fails for
+    any reason is tried again on a new connection, up to ``retries`` times, unless its id shows that it was committed.
+    The same rows, ``writers`` and ``batch_rows`` always form the same batches, so a repeated task, or a repeated call
+    with the same ``delivery`` name, adds nothing twice.
     """
-    if unsafe := [name for name in [table, *df.columns] if not _SQL_NAME.fullmatch(name)]:
+    columns = df.drop("seq").columns
+    if unsafe := [name for name in [table, *columns] if not _SQL_NAME.fullmatch(name)]:
         raise ValueError(f"not plain SQL names: {unsafe}")
-    insert = f"INSERT INTO {table} ({', '.join(df.columns)}) VALUES ({', '.join([placeholder] * len(df.columns))})"
+    insert = f"INSERT INTO {table} ({', '.join(columns)}) VALUES ({', '.join([placeholder] * len(columns))})"
+    ledger = f"{table}_batches"
+
+    def connect_to_ledger() -> Any:
+        with ExitStack() as on_failure:
+            connection = on_failure.enter_context(closing(connect()))
+            connection.cursor().execute(f"CREATE TABLE IF NOT EXISTS {ledger} (batch_id VARCHAR(190) PRIMARY KEY)")
+            connection.commit()
+            on_failure.pop_all()
+        return connection
+
+    def insert_once(connection: Any, batch: list[tuple]) -> None:
+        cursor, batch_id = connection.cursor(), (f"{delivery}:{batch[0][0]}",)
+        cursor.execute(f"SELECT 1 FROM {ledger} WHERE batch_id = {placeholder}", batch_id)
+        if not cursor.fetchall():
+            cursor.execute(f"INSERT INTO {ledger} (batch_id) VALUES ({placeholder})", batch_id)
+            cursor.executemany(insert, [row[1:] for row in batch])
+        connection.commit()
+
+    def send(link: _Reconnecting, batches: Batches) -> None:
+        for batch in batches:
+            link.attempt(partial(insert_once, batch=batch), retries, backoff_seconds)
+
+    rows = df.select("seq", *columns).repartition(writers, "seq").sortWithinPartitions("seq")
+    deliver(rows, lambda: _Reconnecting(connect_to_ledger), send, batch_rows)
+
+
+class _Reconnecting:
+    """A connection that is given up after any failure, which rolls back its transaction, and opened again."""
 
-    def insert_batch(cursor: Any, batch: list[tuple]) -> None:
-        cursor.execute("SAVEPOINT before_batch")
-        for attempt in range(retries + 1):
+    def __init__(self, connect: Connect) -> None:
+        self._connect, self._connection = connect, None
+
+    def attempt(self, work: Callable[[Any], None], retries: int, backoff_seconds: float) -> None:
+        for failures in range(retries + 1):
             try:
-                cursor.executemany(insert, batch)
-                return
+                if self._connection is None:
+                    self._connection = self._connect()
+                return work(self._connection)
             except Exception:
-                # DB-API drivers share no base class for their errors.
-                if attempt == retries:
+                # DB-API clients share no base class for their errors.
+                self.close()
+                if failures == retries:
                     raise
-                cursor.execute("ROLLBACK TO SAVEPOINT before_batch")
-                time.sleep(backoff_seconds * 2**attempt)
-
-    def send(connection: Any, batches: Batches) -> None:
-        cursor = connection.cursor()
-        for batch in batches:
-            insert_batch(cursor, batch)
-        connection.commit()
-
-    deliver(df, connect, send, batch_rows)
+                time.sleep(backoff_seconds * 2**failures)
+
+    def close(self) -> None:
+        connection, self._connection = self._connection, None
+        if connection is not None:
+            # A connection that is lost may refuse even this.
+            with suppress(Exception):
+                connection.close()
 
 
 def write_hash(df: DataFrame, name: str, field: str, value: str, connect: Connect) -> None:

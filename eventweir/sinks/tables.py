@@ -6,6 +6,7 @@ visible, and a step that is repeated has no effect. A table has one writer at a
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -18,18 +19,30 @@ from pyspark.sql import functions as F
 from eventweir.storage import Folder, OwnFolder
 
 BATCH = "batch"
+# The column that tells what a row of a revised table is, and its values.
+REVISION, RESULT, RETRACTION, CORRECTION = "revision", "result", "retraction", "correction"
+# Files of this size hold rows for sure.
+_SURELY_FILLED_BYTES = 1 << 13
+_LAYERS_BEFORE_FOLDING = 8
 _STAGING = "_staging"
 _NOTES = "_notes.json"
 _PART = "part"
 
 
 def append_batch(df: DataFrame, folder: str, batch: int | str, file_format: str = "parquet", **options: Any) -> None:
-    """Add ``df`` to a table as the partition ``batch``, unless the table has that partition already."""
+    """Add ``df`` to a table as the partition ``batch``, unless the table has that partition already.
+
+    An empty batch adds nothing, except to a new table, which gets its schema that way.
+    """
     table = Folder(df.sparkSession, folder)
     # A repeated micro-batch is written too: Spark saves a stream's state only when its rows are consumed.
     staging = table.new_child(_STAGING)
     df.write.save(staging.path, file_format, "append", **options)
-    staging.commit_as(table.child(f"{BATCH}={quote(str(batch), safe='')}"))
+    may_be_idle = staging.size() < _SURELY_FILLED_BYTES and table.names()
+    if may_be_idle and df.sparkSession.read.load(_files_in(staging), file_format, df.schema).isEmpty():
+        staging.remove()
+    else:
+        staging.commit_as(table.child(f"{BATCH}={quote(str(batch), safe='')}"))
 
 
 def append_unseen(df: DataFrame, folder: str) -> None:
@@ -55,6 +68,17 @@ def read_latest(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFr
     return revisions.groupBy(*keys).agg(F.max_by(row, BATCH).alias("row")).select("row.*")
 
 
+def read_revised(spark: SparkSession, folder: str) -> DataFrame:
+    """The results that stand in a table of results, retractions and corrections."""
+    log = read_table(spark, folder)
+    is_retraction = F.col(REVISION) == RETRACTION
+    return log.where(~is_retraction).drop(REVISION).exceptAll(log.where(is_retraction).drop(REVISION))
+
+
+def _files_in(folder: Folder) -> list[str]:
+    return [folder.child(name).path for name in folder.names()]
+
+
 class VersionedTable:
     """A table whose content is replaced as a whole. Readers see the old version until the new one is complete."""
 
@@ -62,9 +86,10 @@ class VersionedTable:
         self._folder = Folder(spark, folder)
         self._written: dict[int, OwnFolder] = {}
 
-    def latest(self) -> int:
-        """The number of the current version, or -1 if there is none."""
-        return max((int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d+", name)), default=-1)
+    def latest(self, before: float = math.inf) -> int:
+        """The number of the current version, or of the last one before some number; -1 if there is none."""
+        versions = (int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d+", name))
+        return max((version for version in versions if version < before), default=-1)
 
     def path(self, version: int) -> str:
         return self._version(version).path
@@ -120,6 +145,58 @@ def replace_table(df: DataFrame, folder: str) -> DataFrame:
     return table.read()
 
 
+class LayeredTable:
+    """A table to which changes are added as layers, so that rows which a change does not touch are not rewritten.
+
+    ``combine`` turns the rows of several layers into their net content. Once there are many layers, the newest are
+    folded into the next change, as far as they are of a like size. A row is thus rewritten a logarithmic number of
+    times, and a reader opens a logarithmic number of layers.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        self._spark, self._combine = spark, combine
+        self._versions = VersionedTable(spark, folder)
+        self._folded: list[list[int]] = []
+
+    def notes(self) -> dict[str, Any]:
+        """What was noted with the latest change, if any."""
+        version = self._versions.latest()
+        return self._versions.notes(version) if version >= 0 else {}
+
+    def layers(self, before: float = math.inf) -> DataFrame | None:
+        """The rows of all layers, not combined, as they were before some version; None if there were none."""
+        layers = self._layers(before)
+        return self._read(layers) if layers else None
+
+    def add(self, rows: DataFrame, version: int | None = None, notes: Mapping[str, Any] | None = None) -> None:
+        """Add a change as the next version, or as the given one unless that exists."""
+        version = self._versions.latest() + 1 if version is None else version
+        if version <= self._versions.latest():
+            return
+        kept, folded = self._layers(version), []
+        if len(kept) >= _LAYERS_BEFORE_FOLDING:
+            sizes = {layer: Folder(self._spark, self._versions.path(layer)).size() for layer in kept}
+            while kept and (not folded or sizes[kept[-1]] <= 2 * sum(map(sizes.get, folded))):
+                folded.append(kept.pop())
+            if len(folded) > 1:
+                rows = self._combine(self._read(folded).unionByName(rows))
+            else:
+                kept.append(folded.pop())
+        self._versions.replace(rows, version, {**(notes or {}), "layers": [*kept, version]})
+        # The last few changes may yet be repeated, and would then need the layers that they folded.
+        self._folded.append(folded)
+        for layer in self._folded.pop(0) if len(self._folded) > 2 else ():
+            self._versions.discard(layer)
+
+    def _layers(self, before: float) -> list[int]:
+        version = self._versions.latest(before)
+        return self._versions.notes(version)["layers"] if version >= 0 else []
+
+    def _read(self, layers: Sequence[int]) -> DataFrame:
+        schema = self._versions.notes(max(layers))["schema"]
+        return self._spark.read.schema(schema).parquet(*map(self._versions.path, layers))
+
+
 class MergedTable:
     """A table of aggregates, one row per key, into which named loads are merged.
 
@@ -134,7 +211,7 @@ class MergedTable:
         folder: str,
         schema: str,
         merge: Mapping[str, Callable[[str], Column]],
-        part: Column | None = None,
+        part: Column,
     ) -> None:
         self._spark, self._schema, self._merge, self._part = spark, schema, merge, part
         self._versions = VersionedTable(spark, folder)
@@ -159,15 +236,13 @@ class MergedTable:
             stored.unionByName(rows)
             .groupBy(*keys)
             .agg(*(combine(column).alias(column) for column, combine in self._merge.items()))
-            .withColumn(_PART, F.lit(0) if self._part is None else self._part)
+            .withColumn(_PART, self._part)
         )
         notes = {"loads": [*before["loads"], name], "parts": before["parts"] | dict.fromkeys(touched, version)}
         self._versions.replace(merged, version, notes, partition_by=[_PART])
 
     def _parts_of(self, rows: DataFrame) -> set[str]:
         """The names of the partition folders that ``rows`` belong in."""
-        if self._part is None:
-            return set() if rows.isEmpty() else {"0"}
         return {str(part) for (part,) in rows.select(self._part).distinct().collect()}
 
     def _notes(self, version: int) -> dict[str, Any]:

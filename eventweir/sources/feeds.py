@@ -32,9 +32,10 @@ class Feed:
     name: str
     schema: str
 
-    def as_text(self) -> Feed:
-        """A log of lines without its arrival numbers, as it is in text files."""
-        return Feed(self.name, "line string")
+    @property
+    def is_numbered(self) -> bool:
+        """Whether its rows have arrival numbers."""
+        return self.schema.startswith("seq ")
 
     def path_in(self, data_dir: str) -> str:
         """Where a folder of stored tables keeps this feed."""

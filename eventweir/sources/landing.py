@@ -1,4 +1,4 @@
-"""Live feeds: folders in which files land, in arrival order.
+"""Live feeds: folders in or below which files land, in arrival order.
 
 A stream cannot tell a pause from the end of its input. A producer that has finished says so with
 ``close_feed``, and event-time jobs then release everything that they still hold.
@@ -18,8 +18,8 @@ CLOSED = "feed_closed"
 
 def stream_feed(spark: SparkSession, feed: Feed, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed's rows, and its closing notice if one comes: a row on which only ``CLOSED`` is set."""
-    if Folder(spark, folder).names():
-        feed.check(spark, folder)
+    if landed := Folder(spark, folder).names():
+        feed.check(spark, f"{folder}/{landed[0]}")
     stream = _reader(spark, files_per_batch).schema(f"{feed.schema}, {CLOSED} boolean").parquet(folder)
     return stream.withColumn(CLOSED, F.col(CLOSED).eqNullSafe(True))
 
@@ -53,4 +53,5 @@ def events_with(stream: DataFrame, *required: str) -> DataFrame:
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

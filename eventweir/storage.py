@@ -53,13 +53,6 @@ class Folder:
         """The bytes stored at or below this path."""
         return self._files.getContentSummary(self._handle).getLength()
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Change a file's modification time, or fail if the file system ignores that."""
-        file = self._handle.suffix(f"/{name}")
-        self._files.setTimes(file, epoch_millis, -1)
-        if self._files.getFileStatus(file).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self.path} does not let modification times be set")
-
     def write_json(self, name: str, value: Any) -> None:
         """Store a small value in a new file."""
         file = self._files.create(self._handle.suffix(f"/{name}"), False)
@@ -79,6 +72,10 @@ class Folder:
 class OwnFolder(Folder):
     """A folder that this process created with ``Folder.new_child``."""
 
+    def own_child(self, name: str) -> OwnFolder:
+        """A subfolder that was written into this one."""
+        return OwnFolder(self.spark, f"{self.path}/{name}")
+
     def commit_as(self, target: Folder) -> OwnFolder | None:
         """Give the finished folder its public name in one step.
 
@@ -88,6 +85,7 @@ class OwnFolder(Folder):
         if target.exists():
             self.remove()
             return None
+        self._files.mkdirs(target._handle.getParent())
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not rename {self.path} to {target.path}")
         return OwnFolder(self.spark, target.path)

@@ -1,78 +1,22 @@
-"""Order-dependent operators on live feeds.
+"""Operators on live feeds that hold only what is still open, and forget each result once it is sent.
 
-Spark's per-key state API would pass all of a hot key's rows through one Python call. Here each micro-batch
-instead runs the table form of an operator, which splits hot keys, over its own rows and those that earlier
-batches held: rows that were still ahead of the clock, and what the operator needs to remember of older ones.
-
-The held rows are a table in the job's checkpoint folder, which every micro-batch rewrites. That favours large
-micro-batches over frequent ones.
+Each micro-batch runs the table form of the operator over its own rows and those that the batch before it held. The
+held rows are rewritten every time, so this suits operators that hold a few seconds' worth. For memory that lasts,
+see ``eventweir.streaming.keyed``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from eventweir.functions.time import Duration, millis
 from eventweir.operators.routing import merge_feeds, stack
 from eventweir.sinks.tables import VersionedTable, append_batch
-from eventweir.sources.landing import CLOSED, events_only
-from eventweir.streaming.run import BatchHandler, StreamRun
-
-_LARGEST_LONG = 2**63 - 1
-# Where a clock stands before any row, and once its feed is closed.
-_BEGINNING, _END = -_LARGEST_LONG - 1, 2 * _LARGEST_LONG
-
-
-@dataclass(frozen=True)
-class Clock:
-    """The order in which rows are taken: the SQL expression ``reading``, trailed by ``lag``.
-
-    With a lag of None the clock stands still until the feed is closed.
-    """
-
-    reading: str
-    lag: int | None
-
-    @classmethod
-    def event_time(cls, delay: Duration | None) -> Clock:
-        return cls("unix_millis(ts)", None if delay is None else millis(delay))
-
-    @classmethod
-    def ascending(cls, column: str) -> Clock:
-        """The clock of a column that rises from batch to batch, so that its latest value has passed too."""
-        return cls(column, -1)
-
-    @classmethod
-    def arrival(cls) -> Clock:
-        return cls.ascending("seq")
-
-
-@dataclass(frozen=True)
-class Progress:
-    """All rows whose clock reading is below ``now`` have arrived. Before this batch that held for ``before``."""
-
-    before: int
-    now: int
-
-    @property
-    def is_final(self) -> bool:
-        """Whether all feeds are closed."""
-        return self.now == _END
-
-    def has_passed(self, reading: Column) -> Column:
-        return _is_below(reading, self.now)
-
-    def had_passed(self, reading: Column) -> Column:
-        return _is_below(reading, self.before)
-
-    def just_passed(self, reading: Column) -> Column:
-        return self.has_passed(reading) & ~self.had_passed(reading)
+from eventweir.sources.landing import events_only
+from eventweir.streaming.clocks import Clock, FeedClocks, Progress
+from eventweir.streaming.run import BatchHandler, Reports, Screen, StreamRun, cached, keep_all
 
 
 class Incremental(Protocol):
@@ -89,59 +33,35 @@ class Incremental(Protocol):
 
 
 def run_incremental(
-    feeds: Mapping[str, DataFrame],
+    feed: DataFrame,
     operator: Incremental,
     clock: Clock,
     write: BatchHandler,
     run: StreamRun,
-    late_folder: str | None,
-    screen: Callable[[DataFrame, int], DataFrame] = lambda rows, batch_id: rows,
-) -> StreamingQuery:
-    """Run ``operator`` over named feeds, passing each micro-batch's output to ``write``.
+    late_folder: str | None = None,
+    screen: Screen = keep_all,
+) -> Reports:
+    """Run ``operator`` over a feed, passing each micro-batch's output to ``write``.
 
-    Rows carry their feed's name in ``feed``, and progress is that of the slowest feed. Rows that arrive behind
-    the clock can no longer be put in order and go to the table ``late_folder``; without one the operator gets
-    them. ``screen`` can set aside some of a batch's rows and return the rest.
+    Rows that arrive behind the clock go to the table ``late_folder``; without one the operator gets them.
     """
-    stream = merge_feeds(feeds)
-    held = VersionedTable(stream.sparkSession, f"{run.checkpoint}/held")
+    clocks = FeedClocks(feed.sparkSession, run, ["only"], clock)
+    held = VersionedTable(feed.sparkSession, f"{run.checkpoint}/held")
     reading = F.expr(clock.reading)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = held.notes(batch_id - 1)["clocks"] if batch_id else dict.fromkeys(feeds, _BEGINNING)
-        clocks, earliest = _advance(before, batch, clock)
-        progress = Progress(min(before.values()), min(clocks.values()))
-        rows = screen(events_only(batch), batch_id)
-        if late_folder and earliest < progress.before:
+        progress = clocks.advance(batch, batch_id)
+        rows = screen(events_only(batch).drop("feed"), batch_id)
+        if late_folder and progress.has_late_rows:
             append_batch(rows.where(progress.had_passed(reading)), late_folder, batch_id)
             rows = rows.where(~progress.had_passed(reading))
         if batch_id:
             rows = stack(rows, held.read(batch_id - 1))
         ready, waiting = rows.where(progress.has_passed(reading)), rows.where(~progress.has_passed(reading))
-        results = operator.evaluate(ready).persist()
-        try:
+        with cached(operator.evaluate(ready)) as results:
             write(operator.settled(results, progress), batch_id)
-            held.replace(stack(waiting, operator.still_needed(ready, results, progress)), batch_id, {"clocks": clocks})
-        finally:
-            results.unpersist()
+            held.replace(stack(waiting, operator.still_needed(ready, results, progress)), batch_id)
         # This batch may yet be repeated, and would then need the version before it.
         held.discard(batch_id - 2)
 
-    return run.each_batch(stream, handle, mode="update")
-
-
-def _advance(clocks: Mapping[str, int], batch: DataFrame, clock: Clock) -> tuple[dict[str, int], int]:
-    """Each feed's clock after a batch, and the earliest reading in the batch."""
-    reading = F.expr(clock.reading)
-    spans = batch.groupBy("feed").agg(F.min(reading), F.max(reading), F.bool_or(CLOSED)).collect()
-    advanced = dict(clocks)
-    for feed, _, latest, is_closed in spans:
-        if is_closed:
-            advanced[feed] = _END
-        elif latest is not None and clock.lag is not None:
-            advanced[feed] = max(advanced[feed], latest - clock.lag)
-    return advanced, min((earliest for _, earliest, _, _ in spans if earliest is not None), default=_END)
-
-
-def _is_below(reading: Column, bound: int) -> Column:
-    return reading.isNotNull() if bound > _LARGEST_LONG else reading < bound
+    return run.each_batch(merge_feeds({"only": feed}), handle, mode="update")

@@ -1,4 +1,4 @@
-"""The order-dependent operators in the form that ``run_incremental`` takes, and what each one holds on to."""
+"""Table operators in the forms that live feeds need, and what each one remembers of earlier rows."""
 
 from __future__ import annotations
 
@@ -11,84 +11,59 @@ from pyspark.sql import functions as F
 from eventweir.functions.time import Duration, floor_time, millis, shift_time
 from eventweir.operators.lateness import window_closing_report
 from eventweir.operators.machines import Machines
-from eventweir.operators.patterns import followed_by, match_sequence
+from eventweir.operators.patterns import Step, match_pattern
 from eventweir.operators.reconcile import reconcile
-from eventweir.operators.routing import stack
 from eventweir.operators.rules import match_rules
-from eventweir.operators.running import running_leader
+from eventweir.operators.running import running, value_changes
+from eventweir.operators.sql import GroupedQuery
 from eventweir.operators.timers import periodic_counts
-from eventweir.streaming.incremental import Progress
+from eventweir.plans.skew import look_up
+from eventweir.plans.timeline import Fold
+from eventweir.streaming.clocks import Progress
 
 
 @dataclass(frozen=True)
-class Sequences:
-    """``match_sequence`` by event time. Holds the last few rows of each key, as far as they may begin a match."""
+class Patterns:
+    """``match_pattern``. Remembers the last rows of each key, as many as may begin a match."""
 
     keys: Sequence[str]
-    steps: Mapping[str, Column]
+    steps: Mapping[str, Step]
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
-        return match_sequence(rows, self.keys, self.steps)
+        return match_pattern(rows, self.keys, self.steps)
 
-    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
-        return results.where(progress.just_passed(F.unix_millis(F.col(list(self.steps)[-1])["ts"])))
-
-    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("ts"), F.desc("seq"))
-        tails = rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") < len(self.steps))
-        fits_a_step = F.array_contains(F.array(*self.steps.values()), True).eqNullSafe(True)
-        unbroken = tails.withColumn("_unbroken", F.bool_and(fits_a_step).over(newest_first)).where("_unbroken")
-        return unbroken.select(*rows.columns)
-
-
-@dataclass(frozen=True)
-class Timeouts:
-    """``followed_by`` by event time, with ``then`` only if it is in time. Holds the rows of one time limit."""
-
-    keys: Sequence[str]
-    first: Column
-    then: Column
-    within: Duration
-
-    def evaluate(self, rows: DataFrame) -> DataFrame:
-        results = followed_by(rows, self.keys, self.first, self.then, self.within)
-        return results.withColumn("then", F.when(F.col("in_time"), F.col("then")))
-
-    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
-        return results.where(progress.just_passed(F.coalesce(F.unix_millis("then.ts"), self._deadline("first.ts"))))
-
-    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
-        return rows.where((self.first | self.then) & ~progress.has_passed(self._deadline("ts")))
-
-    def _deadline(self, start: str) -> Column:
-        return F.unix_millis(start) + (millis(self.within) - 1)
+    def summarize(self, rows: DataFrame, results: DataFrame) -> DataFrame:
+        length = sum(step.times for step in self.steps.values())
+        return _last_rows(rows, self.keys, [F.col("ts"), F.col("seq")], max(length - 1, 1))
 
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """``reconcile`` by event time. Holds the rows whose outcome may still change."""
+    """``reconcile``. Remembers the one or two rows of each key's last outcome, the only one that may be open."""
 
-    on: Sequence[str]
+    keys: Sequence[str]
     feeds: tuple[str, str]
     tolerance: Duration
 
-    def evaluate(self, rows: DataFrame) -> DataFrame:
-        return reconcile(rows, self.on, self.feeds, self.tolerance)
+    @property
+    def due(self) -> Column:
+        """A pair is settled with its second row, and a single row when the tolerance has run out."""
+        one, other = (F.col(feed)["ts"] for feed in self.feeds)
+        is_single = one.isNull() | other.isNull()
+        return F.when(is_single, shift_time(F.coalesce(one, other), self.tolerance)).otherwise(F.greatest(one, other))
 
-    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
-        return results.where(progress.has_passed(self._deadline()))
-
-    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
-        undecided = results.where(~progress.has_passed(self._deadline()))
-        return undecided.select(F.inline(F.array_compact(F.array(*self.feeds))))
+    def evaluate(self, rows: DataFrame) -> DataFrame:
+        return reconcile(rows, self.keys, self.feeds, self.tolerance)
 
-    def _deadline(self) -> Column:
-        return F.unix_millis(F.least(*(F.col(feed)["ts"] for feed in self.feeds))) + millis(self.tolerance)
+    def summarize(self, rows: DataFrame, results: DataFrame) -> DataFrame:
+        places = (F.struct(f"{feed}.ts", F.lit(side), f"{feed}.seq") for side, feed in enumerate(self.feeds))
+        last = _last_rows(results, self.keys, [F.greatest(*places)])
+        return last.select(F.inline(F.array_compact(F.array(*self.feeds))))
 
 
 @dataclass(frozen=True)
 class PeriodicCounts:
-    """``periodic_counts`` by event time. Holds one row per key that stands for all its rows so far."""
+    """``periodic_counts``. Remembers one row per key that stands for all its rows so far."""
 
     keys: Sequence[str]
     period: Duration
@@ -96,153 +71,134 @@ class PeriodicCounts:
     def evaluate(self, rows: DataFrame) -> DataFrame:
         return periodic_counts(rows, self.keys, self.period, weight=_weight(rows))
 
-    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
-        return results.where(progress.just_passed(F.unix_millis("report_ts")))
-
-    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
+    def summarize(self, rows: DataFrame, results: DataFrame) -> DataFrame:
         # The summary has the time of the row that set the key's last report, and so sets that report again.
         set_at = shift_time(F.max("report_ts"), -millis(self.period))
         return results.groupBy(*self.keys).agg(set_at.alias("ts"), F.max("cnt").alias("_weight"))
 
 
 @dataclass(frozen=True)
-class BucketCounts:
-    """Counts per key and window, each reported and forgotten once event time reaches the window's end.
-
-    Run it without a table for late rows: they then reopen their window and are reported as a further count.
-    """
+class RunningFolds:
+    """``running``. Remembers each key's folds so far, in a row without ``seq``."""
 
     keys: Sequence[str]
-    size: Duration
+    folds: Mapping[str, Fold]
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
-        buckets = rows.groupBy(*self.keys, floor_time("ts", self.size).alias("window_start"))
-        return buckets.agg(F.sum(_weight(rows)).alias("cnt"))
-
-    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
-        end = shift_time("window_start", self.size).alias("window_end")
-        return results.where(self._is_over(progress)).select(*self.keys, "window_start", end, "cnt")
+        folds = {f"_{name}": fold for name, fold in self._resumed(rows).items()}
+        return running(rows, self.keys, folds).drop(*self.folds).withColumnsRenamed(dict(zip(folds, self.folds)))
 
-    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
-        return results.where(~self._is_over(progress)).toDF(*self.keys, "ts", "_weight")
+    def summarize(self, rows: DataFrame, results: DataFrame | None = None) -> DataFrame:
+        folds = self._resumed(rows).items()
+        return rows.groupBy(*self.keys).agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds))
 
-    def _is_over(self, progress: Progress) -> Column:
-        return progress.has_passed(F.unix_millis("window_start") + (millis(self.size) - 1))
+    def _resumed(self, rows: DataFrame) -> Mapping[str, Fold]:
+        """The folds, taking from a summary the value that they had reached."""
+        if not set(self.folds) <= set(rows.columns):
+            return self.folds
+        return {
+            name: Fold(F.when(F.isnull("seq"), F.col(name)).otherwise(fold.value), fold.aggregate, fold.combine)
+            for name, fold in self.folds.items()
+        }
 
 
 @dataclass(frozen=True)
-class RecentWindows:
-    """Any operator on tables whose results depend only on the rows of the ``span`` up to their time ``as_of``.
-
-    Each result is emitted when event time has passed it, even in mid-window. Holds the rows of one span.
-    """
+class RuleMatches:
+    """``match_rules``, reading the rules anew for every batch. Remembers each user's last action."""
 
-    operator: Callable[[DataFrame], DataFrame]
-    as_of: Column
-    span: Duration
+    read_rules: Callable[[], DataFrame]
+    keys: Sequence[str] = ("user_id",)
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
-        return self.operator(rows)
-
-    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
-        return results.where(progress.just_passed(F.unix_millis(self.as_of)))
+        return match_rules(rows, self.read_rules())
 
-    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
-        return rows.where(~progress.has_passed(F.unix_millis("ts") + millis(self.span)))
+    def summarize(self, rows: DataFrame, results: DataFrame) -> DataFrame:
+        return _last_rows(rows, self.keys, [F.col("seq")])
 
 
 @dataclass(frozen=True)
-class WindowClosings:
-    """``window_closing_report`` in arrival order, with a watermark that moves row by row and not batch by batch.
-
-    Holds the rows of the open windows, which include the latest row and so the watermark.
-    """
+class MachineMoves:
+    """``Machines.run``. Remembers each machine's last move for each key."""
 
+    machines: Machines
     keys: Sequence[str]
-    size: Duration
-    delay: Duration
+    symbol: str
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
-        return window_closing_report(rows, self.keys, self.size, self.delay)
-
-    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
-        return results if progress.is_final else results.dropna(subset="closing_watermark")
+        return self.machines.run(rows, self.keys, self.symbol)
 
-    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
-        still_open = results.where(F.isnull("closing_watermark") & F.lit(not progress.is_final))
-        return rows.where(F.col("ts") >= still_open.agg(F.min("window_start")).scalar())
+    def summarize(self, rows: DataFrame, results: DataFrame) -> DataFrame:
+        return _last_rows(results, self.keys, [F.col("seq")])
 
 
 @dataclass(frozen=True)
-class RunningMinimum:
-    """``running_min`` or ``running_min_by`` in arrival order. Holds each key's first and lowest row."""
-
-    operator: Callable[[DataFrame, Sequence[str], str], DataFrame]
-    keys: Sequence[str]
-    field: str
-
-    def evaluate(self, rows: DataFrame) -> DataFrame:
-        return self.operator(rows.drop("feed"), self.keys, self.field)
+class QueryChanges:
+    """The changes to a grouped query's result, after each load of rows with one ``ts``. Remembers each key's result."""
 
-    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
-        return results.where(progress.just_passed(F.col("seq")))
-
-    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
-        row, rank = F.struct(*rows.columns), F.struct(F.isnull(self.field), self.field, "seq")
-        extremes = F.array_distinct(F.array(F.min_by(row, "seq"), F.min_by(row, rank)))
-        return rows.groupBy(*self.keys).agg(extremes.alias("extremes")).select(F.inline("extremes"))
+    query: GroupedQuery
 
-
-@dataclass(frozen=True)
-class RunningLeader:
-    """``running_leader`` in arrival order. Holds each key's count, at the place of its last row."""
-
-    key: str
+    @property
+    def keys(self) -> Sequence[str]:
+        return [self.query.key]
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
-        return running_leader(rows, self.key, _weight(rows))
-
-    def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
-        return results.where(progress.just_passed(F.col("seq")))
+        key, value = self.query.key, self.query.value
+        rows = rows.withColumn("_key", F.struct(key))
+        # A key has few loads in one batch. Its rows count in their own load and in the later ones.
+        loads = rows.groupBy("_key").agg(F.collect_set("ts").alias("_loads"))
+        counted = look_up(rows, loads, ["_key"]).withColumn("_load", F.explode("_loads")).where("ts <= _load")
+        results = self.query.over(counted, F.struct(key, F.col("_load").alias("ts")), F.struct("ts", "seq"))
+        return value_changes(results.select(f"{key}.*", value), self.keys, "ts", value)
 
-    def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
-        return rows.groupBy(self.key).agg(F.max("seq").alias("seq"), F.sum(_weight(rows)).alias("_weight"))
+    def summarize(self, rows: DataFrame, results: DataFrame) -> DataFrame:
+        return _last_rows(results.where("op LIKE '+%'").drop("op"), self.keys, [F.col("ts")])
 
 
 @dataclass(frozen=True)
-class RuleMatches:
-    """``match_rules`` in arrival order, reading the rules anew for every batch. Holds each user's last action."""
+class BucketCounts:
+    """Counts per key and window, each reported and forgotten once event time reaches the window's end.
 
-    read_rules: Callable[[], DataFrame]
+    Run it without a table for late rows: they then reopen their window and are reported as a further count.
+    """
+
+    keys: Sequence[str]
+    size: Duration
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
-        return match_rules(rows, self.read_rules())
+        buckets = rows.groupBy(*self.keys, floor_time("ts", self.size).alias("window_start"))
+        return buckets.agg(F.sum(_weight(rows)).alias("cnt"))
 
     def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
-        return results.where(progress.just_passed(F.col("seq")))
+        end = shift_time("window_start", self.size).alias("window_end")
+        return results.where(self._is_over(progress)).select(*self.keys, "window_start", end, "cnt")
 
     def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
-        return _last_per_key(rows, ["user_id"])
+        return results.where(~self._is_over(progress)).toDF(*self.keys, "ts", "_weight")
+
+    def _is_over(self, progress: Progress) -> Column:
+        return progress.has_passed(F.unix_millis("window_start") + (millis(self.size) - 1))
 
 
 @dataclass(frozen=True)
-class MachineAlerts:
-    """``Machines.alerts`` in arrival order. Holds the states of the keys that have left the start."""
+class WindowClosings:
+    """``window_closing_report`` in arrival order, with a watermark that moves row by row and not batch by batch.
+
+    Holds the rows of the open windows, which include the latest row and so the watermark.
+    """
 
-    machines: Machines
     keys: Sequence[str]
-    symbol: str
+    size: Duration
+    delay: Duration
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
-        return self.machines.run(rows, self.keys, self.symbol)
+        return window_closing_report(rows, self.keys, self.size, self.delay)
 
     def settled(self, results: DataFrame, progress: Progress) -> DataFrame:
-        return self.machines.alerts_in(results)
+        return results if progress.is_final else results.dropna(subset="closing_watermark")
 
     def still_needed(self, rows: DataFrame, results: DataFrame, progress: Progress) -> DataFrame:
-        states = self.machines.state_columns
-        known = stack(results, rows).dropna(subset=states).select(*results.columns)
-        return _last_per_key(known, self.keys).where(F.array_max(F.array(*states)) > 0)
+        still_open = results.where(F.isnull("closing_watermark") & F.lit(not progress.is_final))
+        return rows.where(F.col("ts") >= still_open.agg(F.min("window_start")).scalar())
 
 
 def _weight(rows: DataFrame) -> Column:
@@ -250,5 +206,7 @@ def _weight(rows: DataFrame) -> Column:
     return F.coalesce("_weight", F.lit(1)) if "_weight" in rows.columns else F.lit(1)
 
 
-def _last_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.max_by(name, "seq").alias(name) for name in rows.drop(*keys).columns))
+def _last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int = 1) -> DataFrame:
+    """Each key's last rows, with ties. Spark drops the others before the shuffle, so a hot key costs no more."""
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") <= count).drop("_rank")

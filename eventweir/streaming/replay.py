@@ -3,92 +3,111 @@
 from __future__ import annotations
 
 import math
-import time
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.session import parallelism
+from eventweir.sinks.files import with_byte_order_marks
 from eventweir.sources.feeds import Feed
 from eventweir.sources.landing import close_feed
-from eventweir.storage import Folder, shared_folder
+from eventweir.storage import Folder, OwnFolder, shared_folder
 from eventweir.streaming.run import StreamRun
 
 MIN_BATCHES_SETTING = "spark.eventweir.replayBatches"
 MIN_BATCHES = 2
 MIN_FILE_BYTES = 256 << 10
-MAX_FILES = 50_000
 BATCH_BYTES_PER_CORE = 64 << 20
+# Repairs for late rows may read all history, so a replay of any length makes only about this many.
+REPAIRS = 8
+
+
+@dataclass(frozen=True)
+class _ReplayRun(StreamRun):
+    """A run that works off its landing folders again each time that ``landings`` has added to them."""
+
+    landings: Iterator[bool] = field(default_factory=lambda: iter(()))
+
+    def _has_more(self) -> bool:
+        return next(self.landings, False)
 
 
 class Replay:
-    """Landing folders (``sources``) that hold stored feeds in arrival order, a ``run`` and an ``output`` for a job.
+    """Landing folders (``sources``) in which stored feeds arrive, with a ``run`` and an ``output`` for a job.
 
-    Each feed is cut into the same number of micro-batches, of one file per core at most, and is closed at its end.
-    A feed without ``seq`` lands as text files. Leaving the ``with`` block frees the landed copies and the
-    checkpoint; the output stays.
+    The rows that meet ``where`` are cut by ``order`` into the same number of parts for each feed. A part lands only
+    when the job has worked off the one before, so the job cannot look ahead and nothing depends on file times. The
+    last part closes the feed. A feed without ``seq`` lands as text files. Leaving the ``with`` block frees the landed
+    copies and the checkpoint; the output stays.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, *feeds: Feed) -> None:
-        self._spark, self._data_dir, self._feeds = spark, data_dir, feeds
-        size = max(Folder(spark, feed.path_in(data_dir)).size() for feed in feeds)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        *feeds: Feed,
+        where: Column | str = "true",
+        order: Sequence[Column | str] = ("seq",),
+    ) -> None:
+        self._spark, self._data_dir, self._feeds, self._where, self._order = spark, data_dir, feeds, where, order
+        size = max(map(self._size, feeds))
         fewest = int(spark.conf.get(MIN_BATCHES_SETTING, str(MIN_BATCHES)))
         self._batches = max(fewest, math.ceil(size / (parallelism(spark) * BATCH_BYTES_PER_CORE)))
-        files = min(size // MIN_FILE_BYTES, MAX_FILES)
-        files_per_batch = min(max(files // self._batches, 2), parallelism(spark))
         self._root = shared_folder(spark).new_child("replay")
         self._scratch = self._root.new_child("scratch")
-        self.run = StreamRun(self._scratch.child("checkpoint").path, files_per_batch=files_per_batch)
-        self.sources = [self._landing(feed) for feed in feeds]
+        repair_every = math.ceil(self._batches / REPAIRS)
+        self.run = _ReplayRun(self.scratch("checkpoint"), repair_every=repair_every, landings=self._land())
+        self.sources = [self._scratch.new_child(feed.name).path for feed in feeds]
         self.source = self.sources[0]
         self.output = self.folder("output")
 
     def __enter__(self) -> Replay:
-        for feed in self._feeds:
-            self._land(feed)
+        next(self.run.landings)
         return self
 
     def __exit__(self, *error: object) -> None:
         self._scratch.remove()
 
+    def parts(self) -> Iterator[bool]:
+        """One step for each part as it lands. For a chain of jobs, which take turns with runs of their own."""
+        yield True
+        yield from self.run.landings
+
     def folder(self, name: str) -> str:
         """A place for a further output."""
         return self._root.child(name).path
 
-    def delay(self) -> int | None:
-        """The shortest wait for stragglers, in milliseconds, under which no row of this replay is late.
-
-        It is None, for no watermark at all, if some time is not after 1970, where Spark's watermark starts.
-        """
-        longest = 0
-        for feed in self._feeds:
-            latest = 0
-            for first, last in self._time_spans(feed):
-                if first <= 0:
-                    return None
-                longest, latest = max(longest, latest - first), max(latest, last)
-        return longest + 1
-
-    def _landing(self, feed: Feed) -> str:
-        return self._scratch.child(feed.name).path
-
-    def _land(self, feed: Feed) -> None:
-        rows, folder = feed.stored_in(self._spark, self._data_dir), Folder(self._spark, self._landing(feed))
-        files = self._batches * self.run.files_per_batch
-        if "seq" not in rows.columns:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).text(folder.path)
-            return
-        rows.repartitionByRange(files - 1, "seq").write.option("maxRecordsPerFile", 0).parquet(folder.path)
-        in_order = folder.names()
-        close_feed(self._spark, feed, folder.path)
-        # A file stream takes the oldest files first.
-        start = int(time.time()) - files
-        for position, name in enumerate(dict.fromkeys([*in_order, *folder.names()])):
-            folder.set_modified(name, (start + position) * 1_000)
-
-    def _time_spans(self, feed: Feed) -> list[tuple[int, int]]:
-        """The first and last event time in each landed file, in the files' order."""
-        rows = self._spark.read.schema(feed.schema).parquet(self._landing(feed))
-        times = rows.select("_metadata.file_name", F.unix_millis("ts").alias("time")).dropna()
-        spans = times.groupBy("file_name").agg(F.min("time"), F.max("time")).collect()
-        return [(first, last) for _, first, last in sorted(spans)]
+    def scratch(self, name: str) -> str:
+        """A place that is freed with the replay."""
+        return self._scratch.child(name).path
+
+    def _size(self, feed: Feed) -> int:
+        return Folder(self._spark, feed.path_in(self._data_dir)).size()
+
+    def _land(self) -> Iterator[bool]:
+        """Move one part of each feed to its landing folder at every step."""
+        staged = [self._cut(feed) for feed in self._feeds]
+        for part in range(self._batches):
+            for feed, parts, source in zip(self._feeds, staged, self.sources):
+                if (files := parts.own_child(f"part={part}")).exists():
+                    files.commit_as(Folder(self._spark, f"{source}/{part:08d}"))
+                if part == self._batches - 1 and feed.is_numbered:
+                    close_feed(self._spark, feed, source)
+            yield True
+
+    def _cut(self, feed: Feed) -> OwnFolder:
+        rows, folder = feed.stored_in(self._spark, self._data_dir).where(self._where), self._scratch.new_child("parts")
+        files_per_part = min(max(self._size(feed) // MIN_FILE_BYTES // self._batches, 1), parallelism(self._spark))
+        files, part = self._batches * files_per_part, F.expr(f"spark_partition_id() DIV {files_per_part}")
+        if feed.is_numbered:
+            writer = rows.repartitionByRange(files, *self._order).withColumn("part", part).write.format("parquet")
+        else:
+            lines = rows.repartition(files).withColumn("part", part).sortWithinPartitions("part")
+            writer = with_byte_order_marks(lines).write.format("text")
+        writer.partitionBy("part").save(folder.path, mode="append", maxRecordsPerFile=0)
+        if not feed.is_numbered and not folder.names():
+            # Text has no closing notice, so an empty file has to make the job run.
+            rows.write.text(folder.child("part=0").path)
+        return folder

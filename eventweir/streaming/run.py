@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from eventweir.session import parallelism, with_settings
-from eventweir.sinks.tables import append_batch
+from eventweir.sinks.tables import VersionedTable, append_batch
 from eventweir.sources.feeds import Feed
 from eventweir.sources.landing import events_only, stream_feed
 from eventweir.storage import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
+Screen = Callable[[DataFrame, int], DataFrame]
+"""Gets a micro-batch's rows and its number, may set some aside, and returns those that the job is to work on."""
+Reports = list[StreamingQueryProgress]
 
 _log = logging.getLogger(__name__)
 _CHECK_SECONDS = 30
@@ -41,12 +46,14 @@ class StreamRun:
 
     ``checkpoint`` is the shared folder that it resumes from; each job needs its own. With a ``trigger`` interval
     such as ``"5 seconds"`` the job runs until it is stopped; without one it works off what has landed and ends.
-    ``files_per_batch`` bounds the size of a micro-batch.
+    ``files_per_batch`` bounds the size of a micro-batch. Jobs that correct their results for late rows do so in
+    every ``repair_every``-th micro-batch, and when their feeds close; more at once costs less.
     """
 
     checkpoint: str
     trigger: str | None = None
     files_per_batch: int | None = None
+    repair_every: int = 1
 
     def feed(self, spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
         """A landing folder as a stream, including its closing notice."""
@@ -56,27 +63,23 @@ class StreamRun:
         """A landing folder as a stream of events only."""
         return events_only(self.feed(spark, feed, folder))
 
-    def append_to(self, stream: DataFrame, folder: str, idle_batches: bool = True) -> StreamingQuery:
-        """Append a stream's rows to a Parquet table, exactly once, and return the query when it has ended.
+    def append_to(self, stream: DataFrame, folder: str, idle_batches: bool = True) -> Reports:
+        """Append a stream's rows to a Parquet table, exactly once, and report on the latest micro-batches.
 
         ``idle_batches`` are micro-batches without input, which Spark runs to act on a watermark that has moved.
         A stream that only frees state then can leave that to the next input.
         """
         return self._run(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder), idle_batches)
 
-    def each_batch(
-        self, stream: DataFrame, handle: BatchHandler, mode: str = "append", cache: bool = True
-    ) -> StreamingQuery:
+    def each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append", cache: bool = True) -> Reports:
         """Call ``handle(rows, batch_id)`` for each micro-batch; after a stop, the last one may come again.
 
         ``cache`` keeps the rows at hand for a handler that uses them more than once.
         """
 
         def handle_cached(rows: DataFrame, batch_id: int) -> None:
-            try:
-                handle(rows.persist(), batch_id)
-            finally:
-                rows.unpersist()
+            with cached(rows):
+                handle(rows, batch_id)
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_cached if cache else handle)
         return self._run(stream.sparkSession, writer)
@@ -91,7 +94,17 @@ class StreamRun:
             staging.commit_as(saved)
         return saved.read_json("value.json")
 
-    def _run(self, spark: SparkSession, writer: DataStreamWriter, idle_batches: bool = True) -> StreamingQuery:
+    def _run(self, spark: SparkSession, writer: DataStreamWriter, idle_batches: bool = True) -> Reports:
+        reports = self._work_off(spark, writer, idle_batches)
+        while self._has_more():
+            reports += self._work_off(spark, writer, idle_batches)
+        return reports
+
+    def _has_more(self) -> bool:
+        """Whether more has been made to land since the job worked off its input."""
+        return False
+
+    def _work_off(self, spark: SparkSession, writer: DataStreamWriter, idle_batches: bool) -> Reports:
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
         with _STARTING:
@@ -104,7 +117,40 @@ class StreamRun:
         except KeyboardInterrupt:
             query.stop()
             raise
-        return query
+        return query.recentProgress
+
+
+class BatchNotes:
+    """A small JSON value that each micro-batch hands to the next, in the folder ``name`` of the checkpoint."""
+
+    def __init__(self, spark: SparkSession, run: StreamRun, name: str, initial: Any) -> None:
+        self._versions, self._initial = VersionedTable(spark, f"{run.checkpoint}/{name}"), initial
+        self._spark = spark
+
+    def before(self, batch_id: int) -> Any:
+        if not batch_id:
+            return self._initial
+        return Folder(self._spark, self._versions.path(batch_id - 1)).read_json("value.json")
+
+    def save(self, value: Any, batch_id: int) -> Any:
+        """Note a value and return the one that stands, which is an earlier attempt's if the batch is repeated."""
+        self._versions.commit(lambda folder: folder.write_json("value.json", value), batch_id)
+        self._versions.discard(batch_id - 2)
+        return self.before(batch_id + 1)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand within the block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def keep_all(rows: DataFrame, batch_id: int) -> DataFrame:
+    """The screen that sets nothing aside."""
+    return rows
 
 
 def appender(folder: str, shape: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> BatchHandler:

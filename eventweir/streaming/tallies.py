@@ -12,26 +12,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.operators.routing import stack
-from eventweir.operators.running import Tally
+from eventweir.operators.running import Tally, leaders_so_far, occurrence_number
 from eventweir.plans.timeline import Timeline, total
 from eventweir.sinks.tables import append_batch
-from eventweir.streaming.run import StreamRun
+from eventweir.streaming.run import BatchHandler, BatchNotes, StreamRun, cached
 
 _NUMBERS_PER_CHUNK = 10_000
 
 
-def stream_tally(events: DataFrame, tally: Tally, output: str, run: StreamRun) -> None:
-    """Append to ``output`` what ``tally.apply`` gives on the whole feed, which must land in ``seq`` order."""
+def stream_tally(events: DataFrame, tally: Tally, write: BatchHandler, run: StreamRun) -> None:
+    """Pass to ``write`` what ``tally.apply`` gives on the whole feed, which must land in ``seq`` order."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def count_back(batch: DataFrame, batch_id: int) -> None:
         sign = F.when(F.col("_is_total"), 1).otherwise(-1)
         remaining = {name: total(F.col(name) * sign) for name in tally.amounts}
         timeline = Timeline.of(batch, tally.keys, ["_is_total", "seq"])
         rows = timeline.running(remaining, inclusive=False, backwards=True).rows
-        append_batch(tally.finish(rows.where("NOT _is_total").drop("_is_total")), output, batch_id)
+        write(tally.finish(rows.where("NOT _is_total").drop("_is_total")), batch_id)
 
     rows = events.withColumns(dict(tally.amounts))
-    run.each_batch(_with_totals(rows, tally.keys, list(tally.amounts)), write, mode="update")
+    run.each_batch(_with_totals(rows, tally.keys, list(tally.amounts)), count_back, mode="update")
+
+
+def stream_leader(events: DataFrame, key: str, output: str, run: StreamRun) -> None:
+    """Append what ``running_leader`` gives for a text column. Beside the counts, only the leader is carried on."""
+    leader = BatchNotes(events.sparkSession, run, "leader", None)
+
+    def write(counted: DataFrame, batch_id: int) -> None:
+        before = leader.before(batch_id)
+        with cached(counted):
+            leaders = leaders_so_far(counted, key, "cnt")
+            if before:
+                is_ahead = F.col("leader_cnt") >= before["leader_cnt"]
+                leaders = leaders.withColumns(
+                    {name: F.when(is_ahead, F.col(name)).otherwise(value) for name, value in before.items()}
+                )
+            append_batch(leaders, output, batch_id)
+            best = counted.select(F.max(F.struct("cnt", "seq", key))).first()[0]
+        takes_over = best and (not before or best.cnt >= before["leader_cnt"])
+        leader.save({"leader": best[key], "leader_cnt": best.cnt} if takes_over else before, batch_id)
+
+    stream_tally(events.select("seq", key), occurrence_number([key]), write, run)
 
 
 def stream_totals(events: DataFrame, keys: Sequence[str], output: str, run: StreamRun) -> None:

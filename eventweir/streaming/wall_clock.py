@@ -7,53 +7,44 @@ micro-batch that fires the last one.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventweir.functions.time import Duration, positive_millis
 from eventweir.operators.routing import stack
 from eventweir.operators.timers import ARRIVAL, FOLLOW_UP
-from eventweir.session import parallelism
+from eventweir.sinks.tables import BATCH, append_batch
 from eventweir.sources.landing import CLOSED, pulse
 from eventweir.storage import Folder
-from eventweir.streaming.incremental import Clock, Progress, run_incremental
-from eventweir.streaming.run import StreamRun, appender
+from eventweir.streaming.clocks import Clock, Progress
+from eventweir.streaming.incremental import run_incremental
+from eventweir.streaming.run import BatchNotes, Reports, StreamRun, appender
 
 
 def stream_follow_ups(events: DataFrame, after: Duration, output: str, run: StreamRun) -> None:
     """Append for each ``seq`` a record of ``kind`` arrival when it is processed, and a follow-up that long after.
 
-    ``clock_time`` is the time of the micro-batch that emitted the record.
+    ``clock_time`` is the time of the micro-batch that emitted the record. A batch's rows are all due together, so
+    the job holds one timer for each batch, and reads the arrivals back from ``output`` when it fires.
     """
-    wait = positive_millis(after)
-
-    def hold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            kind, seqs = FOLLOW_UP, np.frombuffer(state.get[0], np.int64)
-            state.remove()
-        else:
-            kind, seqs = ARRIVAL, np.concatenate([chunk["seq"].to_numpy(np.int64) for chunk in chunks])
-            state.update((seqs.tobytes(),))
-            state.setTimeoutDuration(wait)
-        yield pd.DataFrame({"kind": kind, "clock_time": state.getCurrentProcessingTimeMs(), "seq": seqs})
-
-    def follow_up(rows: DataFrame) -> StreamingQuery:
-        # A micro-batch's rows are all due together. They are dealt into even groups that share one timer each.
-        share = F.pmod(F.hash("seq"), F.lit(4 * parallelism(events.sparkSession)))
-        groups = rows.where("_is_event").select("seq", "_now", share.alias("share")).groupBy("_now", "share")
-        schemas = "kind string, clock_time long, seq long", "seqs binary"
-        records = groups.applyInPandasWithState(hold, *schemas, "append", GroupStateTimeout.ProcessingTimeTimeout)
-        records = records.withColumn("clock_time", F.timestamp_millis("clock_time"))
-        return run.append_to(records, output, idle_batches=False)
-
-    _run_until_fired(events, follow_up, wait, run)
+    spark, wait = events.sparkSession, positive_millis(after)
+    timers = BatchNotes(spark, run, "timers", {})
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        now, has_events = rows.select(F.coalesce(F.max("_now"), F.lit(0)), F.bool_or("_is_event")).first()
+        pending = timers.before(batch_id) | ({batch_id: now + wait} if has_events else {})
+        records = rows.where("_is_event").select(F.lit(ARRIVAL).alias("kind"), "seq")
+        if fired := [f"{output}/{BATCH}={batch}" for batch, due in pending.items() if due <= now]:
+            arrivals = spark.read.schema(records.schema).parquet(*fired).where(F.col("kind") == ARRIVAL)
+            records = stack(records, arrivals.withColumn("kind", F.lit(FOLLOW_UP)))
+        clock_time = F.timestamp_millis(F.lit(now)).alias("clock_time")
+        append_batch(records.select("kind", clock_time, "seq"), output, batch_id)
+        timers.save({batch: due for batch, due in pending.items() if due > now}, batch_id)
+
+    _run_until_fired(events.select("seq"), lambda rows: run.each_batch(rows, handle), wait, run)
 
 
 def stream_count_reports(events: DataFrame, keys: Sequence[str], period: Duration, output: str, run: StreamRun) -> None:
@@ -64,10 +55,10 @@ def stream_count_reports(events: DataFrame, keys: Sequence[str], period: Duratio
     """
     reports = _PendingReports(keys, positive_millis(period))
 
-    def report(rows: DataFrame) -> StreamingQuery:
+    def report(rows: DataFrame) -> Reports:
         totals = rows.groupBy(*keys, "_is_event").agg(F.count("*").alias("cnt"), F.max("_now").alias("_now"))
-        feeds = {"totals": totals.withColumn(CLOSED, F.lit(False))}
-        return run_incremental(feeds, reports, Clock.ascending("_now"), appender(output), run, late_folder=None)
+        feed = totals.withColumn(CLOSED, F.lit(False))
+        return run_incremental(feed, reports, Clock.ascending("_now"), appender(output), run)
 
     _run_until_fired(events, report, reports.wait, run)
 
@@ -94,7 +85,7 @@ class _PendingReports:
         return progress.has_passed(F.col("_now") + self.wait)
 
 
-def _run_until_fired(events: DataFrame, job: Callable[[DataFrame], StreamingQuery], wait: int, run: StreamRun) -> None:
+def _run_until_fired(events: DataFrame, job: Callable[[DataFrame], Reports], wait: int, run: StreamRun) -> None:
     """Run ``job``, whose timers fire ``wait`` milliseconds after an event, until none is left.
 
     It gets the events and a pulse, told apart by ``_is_event``, with their micro-batch's time in ``_now``. That
@@ -108,7 +99,7 @@ def _run_until_fired(events: DataFrame, job: Callable[[DataFrame], StreamingQuer
     # An earlier run may have left timers behind.
     dues = [time.time() * 1_000 + wait] if Folder(spark, run.checkpoint).names() else []
     while True:
-        for progress in job(rows).recentProgress:
+        for progress in job(rows):
             batch = progress.observedMetrics.get("batch")
             if batch and batch.now:
                 dues = [due for due in dues if due >= batch.now]

@@ -1,4 +1,7 @@
-"""Event-time windows on live feeds, kept in Spark's state store and emitted once, when they close."""
+"""Event-time windows in Spark's state store, emitted once when they close and then forgotten.
+
+This is for consumers that cannot take corrections. To lose no late row, see ``eventweir.streaming.revising``.
+"""
 
 from __future__ import annotations
 
@@ -12,28 +15,27 @@ from eventweir.operators.routing import stack
 from eventweir.sources.landing import CLOSED, pulse
 
 _YEAR = 366 * 86_400_000
-# Longer than the distance between any two times with four-digit years.
-_UNTIL_CLOSED = 20_000 * _YEAR
 # The event time of a closing notice: so late that the watermark passes every real time, whatever the delay.
 _END_OF_TIME = 100_000 * _YEAR
 
 
 def on_event_time(
-    operator: Callable[..., DataFrame], *feeds: DataFrame, grid: Duration, delay: Duration | None
+    operator: Callable[[DataFrame], DataFrame], feed: DataFrame, grid: Duration, delay: Duration
 ) -> DataFrame:
-    """Apply a window operator to feeds, closing each window ``delay`` after event time has passed its end in all.
+    """Apply a window operator to a feed, closing each window ``delay`` after event time has passed its end.
 
-    Rows that come later still may be dropped. With no delay none is: all windows stay open until the feeds are
-    closed, which always closes the remaining ones. ``grid`` is a duration after which the windows repeat.
+    Rows that come later still may be dropped. Closing the feed closes the remaining windows. ``grid`` is a duration
+    after which the windows repeat.
 
     Spark's watermark starts at 1970 and would drop earlier rows unseen, so the operator sees all times moved ahead
     by a multiple of ``grid``. It must return times as top-level timestamp columns, which are moved back.
     """
     lead = 2_000 * _YEAR // positive_millis(grid) * positive_millis(grid)
-    time = F.when(F.col(CLOSED), F.timestamp_millis(F.lit(_END_OF_TIME))).otherwise(F.col("ts"))
-    wait = interval_text(_UNTIL_CLOSED if delay is None else delay)
-    watermarked = (_moved(feed, lead).withColumn("ts", time).withWatermark("ts", wait) for feed in feeds)
-    result = _moved(operator(*watermarked), -lead)
+    end = F.timestamp_millis(F.lit(_END_OF_TIME))
+    timed = _moved(feed, lead).withColumn("ts", F.when(F.col(CLOSED), end).otherwise(F.col("ts")))
+    # No filter is moved across an observation, so the operator's own cannot hide rows from the watermark.
+    watermarked = timed.withWatermark("ts", interval_text(delay)).observe("input", F.count("*").alias("rows"))
+    result = _moved(operator(watermarked.where(F.col("ts") < end).drop(CLOSED)), -lead)
     # Windows come out in the micro-batch after the one that closes them, which a restart would not run without input.
     return stack(result, pulse(result.sparkSession)).where("_pulse IS NULL").drop("_pulse")
 

@@ -8,6 +8,8 @@ import pytest
 from eventweir.plans.skew import SLICE_ROWS_SETTING
 from eventweir.session import build_session, with_settings
 from eventweir.streaming.replay import MIN_BATCHES_SETTING
+from eventweir.streaming.run import StreamRun
+from tests.helpers import Landing
 from tests.odd_tables import write_odd_tables
 
 
@@ -15,9 +17,9 @@ from tests.odd_tables import write_odd_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # Tests run many short streams. These settings let them share compiled code and write fewer small files.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # The tests' jobs are too short for the optimizing compiler to pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Tests run many short streams. These settings let them write fewer small files.
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -58,3 +60,23 @@ def tiny_slices(spark):
     """Treat a few dozen rows as a hot key, and replay feeds in more micro-batches than their size calls for."""
     with with_settings(spark, {SLICE_ROWS_SETTING: "3", MIN_BATCHES_SETTING: "3"}):
         yield
+
+
+@pytest.fixture
+def run(tmp_path):
+    return StreamRun(f"{tmp_path}/checkpoint")
+
+
+@pytest.fixture
+def landing(spark, tmp_path):
+    return lambda feed: Landing(spark, feed, tmp_path / feed.name)
+
+
+@pytest.fixture
+def output(tmp_path):
+    return f"{tmp_path}/output"
+
+
+@pytest.fixture
+def side(tmp_path):
+    return f"{tmp_path}/side"

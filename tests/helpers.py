@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,11 @@ def events(spark, schema, rows):
     return df.withColumn("ts", F.timestamp_millis("ts")) if "ts" in df.columns else df
 
 
+def click(user, ts, url="/start"):
+    """A row for a landing folder of page views."""
+    return user, url, ts, 0
+
+
 def tuples(result):
     """The rows of a Spark or Arrow table, with times as epoch milliseconds, lists as tuples and floats rounded."""
 
@@ -84,6 +90,11 @@ def lose_last_commit(run):
         path.unlink()
 
 
+def rows_under(folder):
+    """The number of rows in each Parquet file below a folder."""
+    return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")}
+
+
 class Landing:
     """A landing folder that a test fills file by file, numbering the rows as they arrive."""
 

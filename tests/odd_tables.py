@@ -1,7 +1,7 @@
 """Small, hostile copies of every feed. All names, addresses and corrupted lines are made up for the tests.
 
 A third of each feed belongs to one key. Times crowd around window borders and time limits, repeat, and arrive
-up to an hour late; every optional column has nulls; rows are sent twice.
+up to an hour late, and a few lie in 1969, in 1970 or far ahead; every optional column has nulls; rows are sent twice.
 """
 
 import random
@@ -33,6 +33,7 @@ def write_table(path, columns, rows):
 
 def write_odd_tables(folder, seed=7, rows=360, start=MIDNIGHT - 1_820_000):
     rng = random.Random(seed)
+    stray_times = {rows // 9: -1, rows // 2: start // 1_000, rows * 8 // 9: 2 * start}
 
     def skewed(hot, others):
         return hot if rng.random() < 1 / 3 else rng.choice(others)
@@ -43,6 +44,8 @@ def write_odd_tables(folder, seed=7, rows=360, start=MIDNIGHT - 1_820_000):
         return start + burst * 900_000 + place * 30 // rows * 1_000
 
     def time(index):
+        if index in stray_times:
+            return stray_times[index]
         lateness = rng.choices([0, 1, -1, 5_000, 10_000, 900_000, 3_600_000], [50, 10, 10, 12, 10, 4, 0.3])[0]
         return None if rng.random() < 0.03 else arrival(index) - lateness
 

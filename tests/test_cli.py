@@ -6,7 +6,7 @@ import pytest
 
 from eventweir.cli import commands, main
 from eventweir.sinks import standins
-from eventweir.sinks.tables import VersionedTable, read_table
+from eventweir.sinks.tables import VersionedTable, read_revised
 from eventweir.sources.feeds import PAGE_VIEWS
 from eventweir.storage import work_folder
 from tests.helpers import Landing, assert_rows
@@ -48,7 +48,7 @@ def test_streaming_job(spark, tmp_path):
     clicks.land(("ana", "/a", 1_000, 1), ("ana", "/a", 62_000, 1))
     paths = ["--source", clicks.path, "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/checkpoint"]
     main(["watch-counts", *paths, "--key", "url", "--size", "1 minute", "--delay", "2 seconds"], spark)
-    assert_rows(read_table(spark, f"{tmp_path}/out"), [("/a", 0, 60_000, 1)])
+    assert_rows(read_revised(spark, f"{tmp_path}/out"), [("/a", 0, 60_000, 1)])
 
 
 def test_client_and_settings_from_an_argument_file(spark, text, tmp_path):

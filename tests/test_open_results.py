@@ -11,6 +11,7 @@ import pytest
 from eventweir.queries import delivery, estimates, logins, navigation, routing, timers, windows
 from eventweir.queries.fragments import CLICKS, PARSED_LINES, windowed
 from eventweir.queries.lateness import LINE_WINDOW_CLOSING_REPORT_SQL
+from eventweir.queries.sql import stream_sql_closed_hours
 from tests.helpers import assert_rows, duck, tuples
 
 
@@ -72,6 +73,20 @@ def test_live_log_counts_lose_late_clicks_only(spark, data_dir):
     assert on_time <= counted <= all_clicks
 
 
+def test_closed_hours_lose_late_clicks_only(spark, data_dir):
+    truth = sql(
+        data_dir,
+        f"""SELECT user_id, start_ms, count(url) FILTER (in_time), count(url), bool_or(in_time)
+            FROM (SELECT *, max(ms) OVER (ORDER BY seq) < start_ms + 3600000 AS in_time
+                  FROM {windowed(CLICKS, 3_600_000)}) GROUP BY ALL""",
+    )
+    rows = tuples(stream_sql_closed_hours(spark, data_dir))
+    counted = {(user, start): cnt for user, start, _, cnt in rows}
+    assert len(counted) == len(rows)
+    assert {row[:2] for row in truth if row[4]} <= set(counted) <= {row[:2] for row in truth}
+    assert all(least <= counted.get((user, start), 0) <= most for user, start, least, most, _ in truth)
+
+
 def test_estimated_visitors_per_window(spark, data_dir):
     truth = sql(
         data_dir,

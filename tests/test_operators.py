@@ -7,7 +7,7 @@ from eventweir.operators import centrality, ranges
 from eventweir.operators.components import connected_components
 from eventweir.operators.joins import interval_join, window_cogroup, window_join
 from eventweir.operators.lateness import audit_watermark, classify_lateness, window_closing_report
-from eventweir.operators.machines import Machines
+from eventweir.operators.machines import Machines, Transition
 from eventweir.operators.measures import Divisible, RowMeasure, WindowMeasure, window_apply
 from eventweir.operators.parsing import parse_clicks
 from eventweir.operators.patterns import followed_by, match_repeated, match_sequence
@@ -198,11 +198,20 @@ def test_runs_overlap_and_break_on_anything_else(spark):
     df = events(spark, "key int, kind string, ts long", [(1, kind, 0) for kind in kinds])
     fails = F.col("kind") == "fail"
     assert_rows(match_repeated(df, ["key"], fails, 3).select("events.seq"), [((1, 2, 3),), ((2, 3, 4),)])
-    assert_rows(Machines.repeated("fail", 3).alerts(df, ["key"], "kind").select("seq"), [(3,), (4,)])
     guessed = match_sequence(df, ["key"], {"miss": fails, "hit": F.col("kind") == "success"})
     assert_rows(guessed.select("miss.seq"), [(7,)])
 
 
+@pytest.mark.parametrize("per_pass", [2, 1_000_000])
+def test_machines_of_any_size_run(spark, per_pass):
+    many = [Transition(number, "many", "start", f"kind {number}", "alert") for number in range(10_001)]
+    states = ["start", "one", "two", "alert"]
+    third = [Transition(-step, "third", states[step - 1], "fail", states[step]) for step in (1, 2, 3)]
+    df = events(spark, "key int, kind string", [(1, kind) for kind in ["fail"] * 4 + [None, "fail", "kind 10000"]])
+    alerts = Machines(many + third, per_pass).alerts(df, ["key"], "kind").drop("key")
+    assert_rows(alerts, [(3, "third", -3), (4, "third", -3), (7, "many", 10_000)])
+
+
 def test_one_answer_serves_several_starts_and_the_limit_is_strict(spark):
     rows = [("pay", 0), ("create", 0), ("create", 1), ("edit", 5), ("pay", 10), ("pay", 11), ("create", 11)]
     df = events(spark, "kind string, ts long", rows).withColumn("key", F.lit(1))
@@ -211,7 +220,7 @@ def test_one_answer_serves_several_starts_and_the_limit_is_strict(spark):
     assert_rows(answers, [(2, 5, False), (3, 5, True), (7, None, False)])
 
 
-def test_measures_give_the_same_in_parts(spark, tiny_slices):
+def test_divisible_measures_are_run_in_parts_at_any_size(spark):
     def count_and_keep_largest(so_far, row):
         return so_far[0] + 1, max(so_far[1], row.user_id)
 

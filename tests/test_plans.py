@@ -1,6 +1,6 @@
 """Slicing and salting change where rows are processed, and never the result."""
 
-from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -10,12 +10,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventweir.operators.joins import history_join
-from eventweir.operators.machines import Transition, _Moves
+from eventweir.operators.machines import _Moves
 from eventweir.operators.timers import _PendingTimer
 from eventweir.plans.search import with_count_at_most
-from eventweir.plans.skew import HotKeys, JoinSkew, look_up
+from eventweir.plans.skew import SLICE_ROWS_SETTING, look_up
 from eventweir.plans.timeline import SLICE, Timeline, highest, lowest, total
-from eventweir.queries import joins, lateness, orders, running, sql, windows
+from eventweir.queries import joins, lateness, orders, running, sql, timers, windows
+from eventweir.session import with_settings
+from eventweir.sources.feeds import PAGE_VIEWS
 from tests.helpers import assert_rows, physical_plan, tuples
 
 
@@ -91,36 +93,71 @@ def test_totals_are_joined_back_to_a_hot_key_in_several_tasks(spark):
     assert "skew=true" in physical_plan(joined)
 
 
-def test_salted_join_forms_each_pair_once(spark, tiny_slices):
+def test_a_spread_join_forms_each_pair_once(spark):
     left, right = skewed(spark, 150), skewed(spark, 90)
-    skew = JoinSkew(HotKeys.find(left, ["key"]), HotKeys.find(right, ["key"]))
-    assert skew.left.parts > 1 and skew.right.parts > 1
-    pairs = history_join(left, right, ["key"], skew).select("left.seq", F.col("right.seq").alias("partner"))
+    pairs = history_join(left, right, ["key"], spread=3).select("left.seq", F.col("right.seq").alias("partner"))
     lefts, rights = tuples(left.dropna(subset="key")), tuples(right)
     assert_rows(pairs, [(one[1], other[1]) for one in lefts for other in rights if one[0] == other[0]])
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.integers(0, 14), min_size=1, max_size=60), st.integers(0, 59))
-def test_timer_summary_skips_like_stepping(gaps, cut):
-    timer, times = _PendingTimer(10), np.cumsum(gaps)
-    cut %= len(times)
-    entry = reduce(timer.step, times[:cut], -1)
-    assert timer.skip(entry, timer.summarize(times[cut:])) == reduce(timer.step, times, -1)
+def assert_like_stepping(recurrence, step, values, cuts):
+    """Running, summarizing, joining and skipping all agree with taking one value after the other."""
+    states = np.array(list(accumulate(values.tolist(), step, initial=recurrence.initial)))
+    starts = np.unique([0, *(cut % len(values) for cut in cuts)])
+    assert recurrence.run(values, starts, states[starts]).tolist() == states[1:].tolist()
+    summary = None
+    for start, piece in reversed(list(zip(starts, np.split(values, starts[1:])))):
+        own = recurrence.summarize(piece)
+        summary = own if summary is None else recurrence.join(own, summary)
+        assert recurrence.skip(states[[start]], summary) == states[-1]
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.integers(0, 14), min_size=1, max_size=60), st.lists(st.integers(0, 59), max_size=6))
+def test_timers_run_like_stepping(gaps, cuts):
+    assert_like_stepping(_PendingTimer(10), lambda due, at: at + 10 if at > due else due, np.cumsum(gaps), cuts)
 
 
 @settings(database=None, deadline=None)
 @given(
-    st.dictionaries(
-        st.tuples(st.sampled_from(["start", "p", "q"]), st.sampled_from("xy")),
-        st.sampled_from(["start", "p", "q", "alert"]),
-    ),
-    st.lists(st.integers(0, 2), min_size=1, max_size=30),
+    st.dictionaries(st.tuples(st.integers(1, 2), st.integers(0, 2)), st.integers(0, 2)),
+    st.lists(st.integers(0, 2), min_size=1, max_size=8),
+    st.integers(1, 400),
+    st.lists(st.integers(0, 399), max_size=3),
+)
+def test_machines_run_like_stepping(table, symbols, length, cuts):
+    moves = sorted((*source, target) for source, target in table.items())
+    numbers = {move[:2]: number for number, move in enumerate(moves, 1)}
+
+    def step(latest, symbol):
+        return numbers.get((symbol, moves[latest - 1][2] if latest else 0), 0)
+
+    assert_like_stepping(_Moves(moves), step, np.resize(symbols, length), cuts)
+
+
+def records_read(spark):
+    """The input records of each stage that the session remembers."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    none = spark._jvm.java.util.ArrayList()
+    quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(none, False, False, quantiles, none).take(100)
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+
+@pytest.mark.parametrize(
+    ("query", "slice_rows", "passes"),
+    [
+        (running.running_user_views, 1_000, 2),
+        (running.most_active_user_so_far, 100, 4),
+        (timers.periodic_views_by_arrival, 100, 3),
+    ],
 )
-def test_machine_summary_skips_like_stepping(table, symbols):
-    moves = _Moves.of([Transition(0, "m", *source, target) for source, target in table.items()], ["x", "y"])
-    summary = moves.summarize(np.array(symbols))
-    assert all(moves.skip(state, summary) == reduce(moves.step, symbols, state) for state in range(len(table) + 1))
+def test_ordered_queries_read_their_table_few_times(spark, medium_tables, query, slice_rows, passes):
+    rows, before = PAGE_VIEWS.stored_in(spark, medium_tables).count(), max(records_read(spark))
+    with with_settings(spark, {SLICE_ROWS_SETTING: str(slice_rows)}):
+        query(spark, medium_tables).write.format("noop").mode("append").save()
+    assert round(sum(count for stage, count in records_read(spark).items() if stage > before) / rows) == passes
 
 
 @pytest.mark.parametrize(

@@ -5,13 +5,13 @@ from contextlib import closing
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventweir.jobs import delivery
 from eventweir.sinks import standins, stores
 from eventweir.sinks.tables import read_table
-from eventweir.sources.feeds import PAGE_VIEWS
+from eventweir.sources.feeds import CLICK_LINES, PAGE_VIEWS
 from eventweir.storage import work_folder
 from eventweir.streaming.run import StreamRun
 from tests.helpers import Landing, assert_rows, lose_last_commit
@@ -30,28 +30,43 @@ def stored_numbers(database):
         return [number for (number,) in connection.execute("SELECT id FROM numbers ORDER BY id")]
 
 
-def flaky(database, refusals):
-    """Connections that insert half of the second batch and then refuse it, ``refusals`` times over."""
+def flaky(database, failures, lost_at="insert"):
+    """Connections that are lost ``failures`` times in the second batch: half-way through it, or just after commit."""
+    inserts = []
 
     class Cursor(sqlite3.Cursor):
-        calls = 0
-
         def executemany(self, statement, rows):
-            self.calls += 1
+            inserts.append(len(rows))
             if len(rows) > 1_000:
                 raise sqlite3.DataError("batch too large")
-            if 1 < self.calls <= 1 + refusals:
-                super().executemany(statement, rows[: len(rows) // 2])
-                raise sqlite3.OperationalError("busy")
-            return super().executemany(statement, rows)
+            self.connection.is_doomed = 1 < len(inserts) <= 1 + failures
+            super().executemany(statement, rows[: len(rows) // 2])
+            self.connection.pass_by("insert")
+            super().executemany(statement, rows[len(rows) // 2 :])
 
     class Connection(sqlite3.Connection):
+        is_doomed = False
+
         def cursor(self):
             return super().cursor(Cursor)
 
+        def commit(self):
+            super().commit()
+            self.pass_by("commit")
+
+        def pass_by(self, moment):
+            if self.is_doomed and moment == lost_at:
+                self.close()
+                raise sqlite3.OperationalError("connection lost")
+
     return lambda: sqlite3.connect(database, factory=Connection)
 
 
+def insert_numbers(spark, connect, table="numbers"):
+    numbers = spark.range(2_500).withColumn("seq", F.col("id"))
+    stores.write_rows(numbers, table, connect, "one delivery", writers=1, backoff_seconds=0)
+
+
 def logging_client(log):
     """Clients that take any call and write its name to a file."""
 
@@ -70,20 +85,43 @@ def logging_client(log):
     return Client
 
 
-def test_a_batch_refused_five_times_adds_its_rows_once(spark, database):
-    stores.write_rows(spark.range(2_500, numPartitions=1), "numbers", flaky(database, 5), backoff_seconds=0)
+@pytest.mark.parametrize(("failures", "lost_at"), [(5, "insert"), (1, "commit")])
+def test_a_batch_whose_connection_is_lost_adds_its_rows_once(spark, database, failures, lost_at):
+    insert_numbers(spark, flaky(database, failures, lost_at))
     assert stored_numbers(database) == list(range(2_500))
 
 
-def test_a_batch_refused_six_times_fails_the_job_and_leaves_nothing(spark, database):
-    with pytest.raises(PythonException, match="busy"):
-        stores.write_rows(spark.range(2_500, numPartitions=1), "numbers", flaky(database, 6), backoff_seconds=0)
-    assert stored_numbers(database) == []
+def test_a_batch_that_fails_six_times_fails_the_job_and_a_repeat_adds_the_rest(spark, database):
+    with pytest.raises(PythonException, match="connection lost"):
+        insert_numbers(spark, flaky(database, 6))
+    assert stored_numbers(database) == list(range(1_000))
+    insert_numbers(spark, flaky(database, 0))
+    assert stored_numbers(database) == list(range(2_500))
 
 
 def test_names_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError, match="plain SQL names"):
-        stores.write_rows(spark.range(1), "numbers; DROP TABLE numbers", flaky(database, 0))
+        insert_numbers(spark, flaky(database, 0), "numbers; DROP TABLE numbers")
+
+
+def test_no_store_loses_or_doubles_a_click_when_one_of_them_fails(spark, landing, side, run):
+    def unreachable(**settings):
+        raise ConnectionError("the store is down")
+
+    log = landing(CLICK_LINES)
+    kinds = standins.Broker, standins.VisitTable, standins.SearchIndex, standins.WideColumnStore
+    topic, table, index, cells = (standins.StandIn(spark, kind, work_folder(spark, "store")) for kind in kinds)
+    others = [part for store in (topic, table, index) for part in (store.client, store.settings)]
+    # The corrupted line is made up for the test.
+    log.land(("ana, /a, 1",), ("ana, /a, 1",), ("no commas",))
+    with pytest.raises(StreamingQueryException, match="the store is down"):
+        delivery.deliver_click_log(spark, log.path, side, *others, unreachable, {}, run)
+    delivery.deliver_click_log(spark, log.path, side, *others, cells.client, cells.settings, run, writers=3)
+    assert_rows(topic.read().select("payload"), [("ana, /a, 1",), ("ana, /a, 1",), ("no commas",)])
+    assert_rows(table.read(), [("ana", "/a")] * 2)
+    assert_rows(index.read(), [("clicks", '{"ana":"/a"}')] * 2)
+    assert_rows(cells.read(), [("rowkey", "info", "/a", "1")])
+    assert read_table(spark, side).count() == 1
 
 
 def test_one_connection_takes_many_cells_and_is_closed(spark, tmp_path):

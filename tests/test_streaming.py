@@ -7,7 +7,6 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import combinations
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -15,77 +14,51 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from eventweir.functions.time import shift_time
-from eventweir.jobs import activity, click_log, ingest, joins, logins, orders, payments, timers, traffic, words
+from eventweir.jobs import activity, click_log, ingest, joins, logins, routing, sql, timers, traffic, words
 from eventweir.operators.joins import window_cogroup, window_join
-from eventweir.operators.measures import WindowMeasure, window_apply
-from eventweir.operators.running import every_nth, running_min
+from eventweir.operators.running import every_nth
+from eventweir.operators.sql import define_aggregate
 from eventweir.operators.windows import cumulate_agg, window_counts
-from eventweir.sinks.tables import VersionedTable, read_table
+from eventweir.sinks.tables import VersionedTable, read_latest, read_table
 from eventweir.sources import feeds
-from eventweir.streaming.incremental import Clock, run_incremental
-from eventweir.streaming.operators import RecentWindows, RunningMinimum
 from eventweir.streaming.replay import Replay
 from eventweir.streaming.run import StreamRun, appender
 from eventweir.streaming.tallies import stream_tally
 from eventweir.streaming.windows import on_event_time
-from tests.helpers import Landing, assert_rows, lose_last_commit, tuples
+from tests.helpers import Landing, assert_rows, click, lose_last_commit, rows_under, tuples
 from tests.odd_tables import write_table
 
 
-@pytest.fixture
-def run(tmp_path):
-    return StreamRun(f"{tmp_path}/checkpoint")
-
-
-@pytest.fixture
-def landing(spark, tmp_path):
-    return lambda feed: Landing(spark, feed, tmp_path / feed.name)
-
+def test_a_replay_lands_part_by_part_in_arrival_order_and_frees_its_copy(spark, odd_tables, tiny_slices):
+    def note(rows, batch_id):
+        batches.append(sorted(tuples(rows)))
+        assert len([path for path in landed.iterdir() if path.is_dir()]) == batch_id + 1
 
-@pytest.fixture
-def output(tmp_path):
-    return f"{tmp_path}/output"
-
-
-@pytest.fixture
-def side(tmp_path):
-    return f"{tmp_path}/side"
-
-
-def click(user, ts, url="/start"):
-    return user, url, ts, 0
-
-
-def test_a_replay_comes_in_arrival_order_and_frees_its_copy(spark, odd_tables, tiny_slices):
-    batches = []
     with Replay(spark, odd_tables, feeds.PAGE_VIEWS) as replay:
-        stream = replay.run.events(spark, feeds.PAGE_VIEWS, replay.source).select("seq", "ts")
-        replay.run.each_batch(stream, lambda rows, _: batches.append(sorted(tuples(rows))))
-        delay = replay.delay()
+        batches, landed = [], Path(urlparse(replay.source).path)
+        replay.run.each_batch(replay.run.events(spark, feeds.PAGE_VIEWS, replay.source).select("seq", "ts"), note)
     assert len(batches) == 3
     assert sum(batches, []) == sorted(tuples(feeds.PAGE_VIEWS.stored_in(spark, odd_tables).select("seq", "ts")))
-    times = [[ts for _, ts in batch if ts] for batch in batches]
-    assert all(max(earlier) - min(later) < delay for earlier, later in combinations(times, 2))
-    assert not Path(urlparse(replay.source).path).exists()
+    assert not landed.exists()
 
 
-def test_windows_close_as_event_time_passes(spark, landing, output, run, caplog):
+def test_sql_windows_are_sent_once_and_close_on_rows_that_the_query_filters_out(spark, landing, output, run, caplog):
     clicks = landing(feeds.PAGE_VIEWS)
 
-    def top_urls():
-        traffic.watch_top_urls(spark, clicks.path, output, run, size=10, slide=10, top=1, delay=5)
-        return read_table(spark, output).select("window_start", "url", "cnt")
+    def closed():
+        query = "SELECT window.start, count(*) FROM clicks WHERE user_id = 'ana' GROUP BY window(ts, '10 milliseconds')"
+        sql.run_closing_sql(spark, clicks.path, query, output, 10, run)
+        return read_table(spark, output)
 
-    clicks.land(click("ana", -3), click("ana", 1, "/a"), click("ana", 2, "/b"), click("ana", 14))
-    assert_rows(top_urls(), [(-10, "/start", 1)])
-    clicks.land(click("ana", 3, "/b"), click("ana", 15))
-    assert_rows(top_urls(), [(-10, "/start", 1), (0, "/b", 2)])
+    clicks.land(click("ana", -3), click("ana", 1), click("ben", 9))
+    assert_rows(closed(), [(-10, 1)])
+    clicks.land(click("ana", 3), click("ben", 10))
+    assert_rows(closed(), [(-10, 1), (0, 2)])
     lose_last_commit(run)
-    clicks.land(click("ana", 4, "/too-late"))
+    clicks.land(click("ana", 4), click("ana", 15))
     clicks.close()
     with caplog.at_level(logging.WARNING):
-        assert_rows(top_urls(), [(-10, "/start", 1), (0, "/b", 2), (10, "/start", 2)])
+        assert_rows(closed(), [(-10, 1), (0, 2), (10, 1)])
     assert "dropped rows" in caplog.text
 
 
@@ -102,15 +75,6 @@ def test_windows_close_after_a_stop_right_behind_the_closing_notice(spark, landi
     assert_rows(read_table(spark, output), [("ana", 0, 10, 1)])
 
 
-def test_without_a_delay_no_row_is_late(spark, landing, output, run):
-    clicks = landing(feeds.PAGE_VIEWS)
-    for user, ts in [("ana", 1), ("ana", 200_000_000_000_000), ("ana", 2), ("ben", 3)]:
-        clicks.land(click(user, ts))
-    clicks.close()
-    traffic.watch_visitors(spark, clicks.path, output, StreamRun(run.checkpoint, files_per_batch=1))
-    assert_rows(read_table(spark, output).drop("window_end"), [(0, 2), (200_000_000_000_000, 1)])
-
-
 def test_cumulative_steps_are_emitted_before_their_period_ends(spark, landing, output, run):
     clicks = landing(feeds.PAGE_VIEWS)
     clicks.land(click("ana", 1), click("ana", 6))
@@ -119,17 +83,91 @@ def test_cumulative_steps_are_emitted_before_their_period_ends(spark, landing, o
     assert_rows(read_table(spark, output), [("ana", 0, 5, 1)])
 
 
-def test_own_measures_run_on_windows_that_span_batches(spark, landing, output, side, run):
-    clicks = landing(feeds.PAGE_VIEWS)
-    names = WindowMeasure("names string", lambda rows: ("+".join(sorted(row.user_id for row in rows)),))
-    measure = partial(window_apply, keys=["url"], columns=["user_id"], measures=[names], size=10, slide=5)
-    recent = RecentWindows(measure, shift_time("window_end", -1), 10)
-    for rows in ([click("ana", 5), click("ben", 14)], [click("cy", 14), click("dee", 20)]):
-        clicks.land(*rows)
-        stream = {"clicks": run.feed(spark, clicks.feed, clicks.path)}
-        run_incremental(stream, recent, Clock.event_time(0), appender(output), run, side)
-    windows = read_table(spark, output).select("window_end", "names")
-    assert_rows(windows, [(10, "ana"), (15, "ana+ben+cy"), (20, "ben+cy")])
+@pytest.fixture
+def across_a_crash(landing, run):
+    """Runs a job after each landing of clicks, and has it repeat its last micro-batch every time."""
+
+    def play(job, *landings):
+        clicks = landing(feeds.PAGE_VIEWS)
+        for rows in landings:
+            clicks.land(*rows)
+            job(clicks.path)
+            lose_last_commit(run)
+
+    return play
+
+
+def test_updating_sql_resumes(spark, across_a_crash, output, run):
+    query = "SELECT user_id, count(url) AS cnt FROM clicks GROUP BY user_id"
+    landings = [click("ana", 1), click(None, 1, None)], [click("ana", 2)]
+    across_a_crash(lambda source: sql.run_updating_sql(spark, source, query, output, run), *landings)
+    assert_rows(read_latest(spark, output, ["user_id"]), [("ana", 2), (None, 0)])
+
+
+def test_inserting_sql_resumes(spark, across_a_crash, output, run):
+    query = "SELECT seq, explode(split(user_id, ',')) AS name FROM clicks"
+    landings = [click("ana,ben", 1)], [click("cy", 2)]
+    across_a_crash(lambda source: sql.run_inserting_sql(spark, source, query, output, run), *landings)
+    assert_rows(read_table(spark, output), [(1, "ana"), (1, "ben"), (2, "cy")])
+
+
+def test_an_aggregate_of_ones_own_is_published_load_by_load(spark, across_a_crash, output, run):
+    def publish(source):
+        query = "SELECT user_id, spelled(position, url) FROM clicks GROUP BY user_id"
+        sql.run_changelog_sql(spark, source, query, "user_id", "url", output, run, load=10)
+
+    define_aggregate(spark, "spelled", "string", lambda urls: "".join(urls.to_pylist()))
+    first = [("ana", "a", None, 1), ("ben", "x", None, 9), ("ana", "b", None, 10)]
+    across_a_crash(publish, first, [("ana", "c", None, 19), ("ben", "", None, 19), ("ana", "open", None, 20)])
+    changes = [("ana", 0, "+I", "a"), ("ben", 0, "+I", "x"), ("ana", 10, "-U", "a"), ("ana", 10, "+U", "abc")]
+    assert_rows(read_table(spark, output).drop("revision"), changes)
+
+
+def test_routing_resumes(spark, across_a_crash, output, run):
+    route = partial(routing.route_clicks, spark, output=output, conditions={"ana": "user_id = 'ana'"}, run=run)
+    across_a_crash(route, [click("ana", 1), click(None, 1)], [click("ana", 2)])
+    assert_rows(read_table(spark, f"{output}/ana").select("seq"), [(1,), (3,)])
+    assert_rows(read_table(spark, f"{output}/other").select("seq"), [(2,)])
+
+
+def test_both_stages_of_a_changelog_rollup_resume(spark, across_a_crash, output, side, run):
+    def both(source):
+        activity.publish_count_changes(spark, source, side, run)
+        activity.roll_up_count_changes(spark, side, output, second)
+        lose_last_commit(second)
+
+    second = StreamRun(f"{run.checkpoint}-rollup")
+    across_a_crash(both, [click("ana", 1), click("ben", 1, None)], [click("ana", 2)])
+    changes = [(1, "+I", "ana", 1), (2, "+I", "ben", 0), (3, "-U", "ana", 1), (3, "+U", "ana", 2)]
+    assert_rows(read_table(spark, side), changes)
+    assert_rows(VersionedTable(spark, output).read(), [(0, 1), (2, 1)])
+
+
+def test_mean_click_times_resume(spark, across_a_crash, output, run):
+    landings = [click("ana", ts) for ts in (1, 4, 5)], [click("ana", 20)]
+    across_a_crash(lambda source: activity.watch_mean_click_time(spark, source, output, run, every=2), *landings)
+    assert_rows(read_table(spark, output), [(2, "ana", 2, 2), (4, "ana", 4, 7)])
+
+
+def test_visitor_estimates_resume_and_take_any_late_click(spark, across_a_crash, output, run):
+    landings = [click("ana", -1), click("ana", 10**13)], [click("ana", -2), click("ben", -3)]
+    across_a_crash(lambda source: traffic.estimate_visitors(spark, source, output, run, 10, 10), *landings)
+    assert_rows(read_latest(spark, output, ["window_start"]).drop("window_end"), [(-10, 3, 2), (10**13, 1, 1)])
+
+
+def test_the_leader_stays_through_batches_without_their_clicks(spark, across_a_crash, output, run):
+    landings = ([click(user, 1) for user in users] for users in (["ana", "ana"], ["ben"], [None], ["ben", "cy"]))
+    across_a_crash(lambda source: activity.watch_most_active_user(spark, source, output, run), *landings)
+    assert_rows(read_table(spark, output), [(1, "ana", 1), (2, "ana", 2), (3, "ana", 2), (5, "ben", 2), (6, "ben", 2)])
+
+
+def test_history_is_counted_once_and_its_overlap_skipped(spark, across_a_crash, tmp_path, output, side, run):
+    history = Landing(spark, feeds.PAGE_VIEWS, tmp_path / "history")
+    history.land(click("ana", 1), click("ben", 2))
+    landings = [click("ana", 1)], [click("ben", 2), click("ana", 1), click(None, 3)], [click("ana", 4), click("cy", 5)]
+    count_on = partial(activity.continue_user_views, spark, history.path, output=output, late=side, run=run)
+    across_a_crash(count_on, *landings)
+    assert_rows(read_table(spark, output), [(3, "ana", 2), (5, "ana", 3), (6, "cy", 1)])
 
 
 def test_window_join_and_cogroup_take_streams(spark, landing, output, side, run):
@@ -159,6 +197,7 @@ def test_bad_lines_are_quarantined_once(spark, landing, output, side, run):
     click_log.watch_click_log(spark, log.path, output, side, run)
     assert_rows(read_table(spark, output), [("ana", 0, 10_000, 1)])
     assert_rows(read_table(spark, side), [(2, "no commas", "too_few_fields")])
+    assert len(list(Path(side).glob("batch=*"))) == 1
 
 
 def test_numbers_continue_after_a_crash(spark, landing, output, run):
@@ -175,7 +214,7 @@ def test_blocks_of_rows_span_batches(spark, landing, output, run):
     offers = landing(feeds.PRICE_OFFERS)
     for count in (2, 5):
         offers.land(*[("k", 1, None)] * count)
-        stream_tally(run.events(spark, offers.feed, offers.path), every_nth(["sku"], 3), output, run)
+        stream_tally(run.events(spark, offers.feed, offers.path), every_nth(["sku"], 3), appender(output), run)
     assert_rows(read_table(spark, output).select("seq", "block_no"), [(3, 1), (6, 2)])
 
 
@@ -187,40 +226,18 @@ def test_word_totals_continue_with_new_files(spark, tmp_path, output, run):
     assert_rows(read_table(spark, output), [("world", 1), *(("hello", total) for total in range(1, 10_003))])
 
 
-def test_a_partial_match_survives_a_crash_between_output_and_state(spark, landing, output, side, run, monkeypatch):
-    attempts = landing(feeds.LOGIN_EVENTS)
-
-    def land(*rows):
-        attempts.land(*(("ana", None, kind, ts) for kind, ts in rows))
-
-    def alerts():
-        logins.watch_login_failures(spark, attempts.path, output, side, run, delay=10)
-        return read_table(spark, output).select("third_ts")
-
-    def crash(*_):
-        raise OSError("lost the disk")
-
-    land(("fail", 1), ("fail", 2), ("fail", 20), ("fail", 25))
-    assert_rows(alerts(), [])
-    land(("success", 22), ("fail", 3), ("fail", 40))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the disk"):
-        patch.setattr(VersionedTable, "replace", crash)
-        alerts()
-    land(("fail", 30))
-    attempts.close()
-    assert_rows(alerts(), [(20,), (40,)])
-    assert_rows(read_table(spark, side).select("ts"), [(3,)])
-
-
-def test_machine_states_survive_batches_without_their_user(spark, landing, output, side, run):
-    attempts = landing(feeds.LOGIN_EVENTS)
+@pytest.mark.parametrize("from_table", [False, True])
+def test_login_states_survive_batches_without_their_user(spark, landing, output, side, run, from_table):
+    attempts, transitions = landing(feeds.LOGIN_EVENTS), landing(feeds.LOGIN_TRANSITIONS)
+    transitions.land(("m", "start", "fail", "one"), ("m", "one", "fail", "two"), ("m", "two", "fail", "alert"))
+    machines = partial(logins.watch_login_machines, transitions=transitions.path)
+    job = machines if from_table else logins.watch_login_states
     for users in (["ana", "ana"], ["ben"], ["ana"], ["ana"]):
         attempts.land(*((user, None, "fail", None) for user in users))
-    logins.watch_login_states(spark, attempts.path, output, side, StreamRun(run.checkpoint, files_per_batch=1))
+    job(spark, attempts.path, output=output, late=side, run=StreamRun(run.checkpoint, files_per_batch=1))
     lose_last_commit(run)
-    logins.watch_login_states(spark, attempts.path, output, side, run)
+    job(spark, attempts.path, output=output, late=side, run=run)
     assert_rows(read_table(spark, output).select("seq"), [(4,), (5,)])
-    assert len(list(Path(run.checkpoint, "held").glob("v*"))) == 2
 
 
 def test_new_rules_apply_to_actions_begun_under_old_ones(spark, landing, output, side, run):
@@ -234,66 +251,28 @@ def test_new_rules_apply_to_actions_begun_under_old_ones(spark, landing, output,
     assert_rows(read_table(spark, output).select("seq", "rule_id"), [(2, 1), (6, 2)])
 
 
-def test_running_minimum_remembers_the_first_row(spark, landing, output, side, run):
-    offers, minimum = landing(feeds.PRICE_OFFERS), RunningMinimum(running_min, ["sku"], "price_cents")
-    for rows in ([("k", 8, "first"), ("k", 3, "cheap"), ("k", None, "none")], [("k", 5, "later")]):
-        offers.land(*rows)
-        stream = {"offers": run.feed(spark, offers.feed, offers.path)}
-        run_incremental(stream, minimum, Clock.arrival(), appender(output), run, side)
-    assert_rows(read_table(spark, output).select("price_cents", "seller"), [(8, "first")] + [(3, "first")] * 3)
-
-
-def test_orders_time_out_as_event_time_passes(spark, landing, output, side, run, tmp_path):
-    events = landing(feeds.ORDER_EVENTS)
-
-    def outcomes():
-        orders.watch_order_timeouts(spark, events.path, output, side, f"{tmp_path}/late", run, limit=10, delay=0)
-        return [sorted(row.order_id for row in read_table(spark, table).collect()) for table in (output, side)]
-
-    events.land(("ana", "a", "create", 1), ("ana", "b", "create", 2), ("ana", "a", "pay", 3))
-    events.land(("ana", "c", "create", 11))
-    assert outcomes() == [["a"], []]
-    events.land(("ana", "b", "pay", 12), ("ana", "c", "pay", 20), ("ana", "d", "create", 21))
-    assert outcomes() == [["a", "c"], ["b"]]
-    events.close()
-    assert outcomes() == [["a", "c"], ["b", "d"]]
-
-
-def test_payments_wait_for_the_slower_feed(spark, landing, output, side, run, tmp_path):
-    app, provider = landing(feeds.APP_PAYMENTS), landing(feeds.PROVIDER_PAYMENTS)
-
-    def outcomes():
-        payments.watch_payments(spark, app.path, provider.path, output, side, f"{tmp_path}/late", run, 5, delay=0)
-        return read_table(spark, output).select("order_id", "outcome")
-
-    app.land(("a", "web", 1), ("b", "web", 2), (None, "web", 3), ("c", "web", 100))
-    assert_rows(outcomes(), [])
-    provider.land(("a", "bank", "settled", 6), ("d", "bank", "settled", 50))
-    assert_rows(outcomes(), [("a", "matched"), ("b", "app_only")])
-    assert_rows(read_table(spark, side).select("feed", "seq"), [("app", 3)])
+def test_a_price_digest_resumes_and_writes_only_the_keys_that_a_batch_touches(spark, landing, output, side, run):
+    offers = landing(feeds.PRICE_OFFERS)
+    offers.land(("k", 8, None), ("k", 3, "cheap"), ("k", None, "none"), *((f"other-{n}", 1, "") for n in range(5_000)))
+    activity.watch_item_prices(spark, offers.path, output, side, run, every=3)
+    before = rows_under(run.checkpoint)
+    lose_last_commit(run)
+    offers.land(("k", 5, "later"))
+    activity.watch_item_prices(spark, offers.path, output, side, run, every=3)
+    assert_rows(read_table(spark, output), [(5_004, "k", 1, 3, None)])
+    assert sum(rows for path, rows in rows_under(run.checkpoint).items() if path not in before) == 1
 
 
-def test_join_history_survives_a_key_turning_hot(spark, landing, output, run, tiny_slices):
+def test_a_join_started_on_an_empty_folder_spreads_a_key_that_turns_hot(spark, landing, output, run):
     app, provider = landing(feeds.APP_PAYMENTS), landing(feeds.PROVIDER_PAYMENTS)
     provider.land(("a", "bank", "settled", None))
     joins.join_payment_histories(spark, app.path, provider.path, output, run)
     app.land(*[("a", "web", 1)] * 40)
-    joins.join_payment_histories(spark, app.path, provider.path, output, run)
-    assert_rows(read_table(spark, output).select("app_seq"), [(seq,) for seq in range(1, 41)])
-
-
-def test_follow_ups_are_held_until_event_time_reaches_them(spark, landing, output, run):
-    clicks = landing(feeds.PAGE_VIEWS)
-
-    def due():
-        timers.follow_up_clicks(spark, clicks.path, output, run, after=10, delay=0)
-        return read_table(spark, output).where("kind = 'follow_up'").select("event_time")
-
-    clicks.land(click("ana", 1), click("ben", 2), click("ben", 11))
-    assert_rows(due(), [(11,)])
-    clicks.land(click("ana", 2))
-    clicks.close()
-    assert_rows(due(), [(11,), (12,), (21,)])
+    provider.land(*[("a", "bank", "settled", None)] * 9)
+    joins.join_payment_histories(spark, app.path, provider.path, output, run, spread=3)
+    pairs = [(one, other) for one in range(1, 41) for other in range(1, 11)]
+    assert_rows(read_table(spark, output).select("app_seq", "provider_seq"), pairs)
+    assert max(rows_under(output).values()) < 0.8 * len(pairs)
 
 
 def test_a_late_click_reopens_its_bucket(spark, landing, output, run):
@@ -329,7 +308,7 @@ def test_wall_clock_timers_fire_on_an_idle_feed_and_outlive_a_stop(spark, landin
 
     def await_records(count):
         deadline = time.monotonic() + 120
-        while not (Path(output, "_spark_metadata", "0").exists() and len(kinds()) >= count):
+        while not (Path(output, "batch=0").exists() and len(kinds()) >= count):
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.1)
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventweir.jobs import ingest, loads, payments, traffic
+from eventweir.queries import delivery, words
 from eventweir.sinks.tables import VersionedTable, append_batch, read_latest, read_table, replace_table
 from eventweir.sources.feeds import APP_PAYMENTS, CLICK_LINES, PAGE_VIEWS, PROVIDER_PAYMENTS, SchemaMismatch
 from eventweir.storage import OwnFolder, shared_folder, work_folder
-from tests.helpers import Landing, assert_rows, events, tuples
+from tests.helpers import Landing, assert_rows, events, rows_under, tuples
 from tests.odd_tables import write_table
 
 HOUR = 3_600_000
@@ -94,6 +95,32 @@ def test_a_late_load_rewrites_only_the_hours_it_touches(spark, tmp_path):
     assert [len(list(version.glob("part=*"))) for version in versions] == [2, 1]
 
 
+def test_small_loads_do_not_rewrite_the_users_that_they_leave_alone(spark, tmp_path):
+    def merge():
+        return loads.merge_user_counts(spark, f"{tmp_path}/loads", f"{tmp_path}/table")
+
+    Path(tmp_path, "loads", "hour-0").mkdir(parents=True)
+    crowd = [(-number, f"user-{number}", "/a", 0, 0) for number in range(20_000)]
+    write_table(f"{tmp_path}/loads/hour-0/clicks.parquet", "seq user_id url ts arrived_at", crowd)
+    merge()
+    before = rows_under(f"{tmp_path}/table")
+    for hour in range(1, 13):
+        write_load(tmp_path, hour, ("/a", 5))
+    for _ in range(2):
+        assert_rows(merge().where("user_id IN ('ana', 'user-7')"), [("ana", 12, 1_200), ("user-7", 1, -7)])
+    added = [rows for path, rows in rows_under(f"{tmp_path}/table").items() if path not in before]
+    assert 1 < sum(added) < 8
+
+
+def test_a_leading_byte_order_mark_is_text_wherever_its_line_lands(spark, tmp_path):
+    lines = ["\ufeffa", "\ufeffa", "\ufeffa b"]
+    write_table(tmp_path / "text_lines.parquet", "line", [(line,) for line in lines])
+    write_table(tmp_path / "click_lines.parquet", "seq line", list(enumerate([*lines, ""])))
+    assert_rows(words.word_count_files(spark, str(tmp_path)), [("\ufeffa", 3), ("b", 1)])
+    assert_rows(words.stream_word_totals(spark, str(tmp_path)), [("b", 1), *(("\ufeffa", n) for n in (1, 2, 3))])
+    assert_rows(delivery.click_lines_to_topic(spark, str(tmp_path)).select("payload"), zip([*lines, ""]))
+
+
 def test_a_merge_resumes_after_a_stop_within_a_load(spark, tmp_path, monkeypatch):
     def merge():
         return loads.merge_resent_clicks(spark, f"{tmp_path}/loads", f"{tmp_path}/table", f"{tmp_path}/aside")
