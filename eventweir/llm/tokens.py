@@ -18,8 +18,9 @@ from tokenizers import Tokenizer
 from eventweir.llm.arrays import binary_array, flat_bytes, offsets_of
 from eventweir.llm.corpus import small_batches, texts_of
 
-# The larger a batch, the more of its words are repeats that need no encoding.
-_BATCH_BYTES = 8 << 20
+# The larger a batch, the more of its words are repeats that need no encoding. Its arrays take some twenty
+# times its size, which a Python worker keeps even while it is idle.
+_BATCH_BYTES = 3 << 20
 # How byte-level BPE splits a text before it merges.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that byte-level vocabularies write as themselves. The others are written as U+0100 and up.
