@@ -1,9 +1,10 @@
 """Removing runs of bytes that an earlier document already has, found with a distributed suffix array.
 
 Equal strings are adjacent in the order of suffixes, so one sort finds all repeats (Lee et al., "Deduplicating
-training data makes language models better", 2022). Sorting moves some fifty bytes per byte of text, so two steps
+training data makes language models better", 2022). Sorting moves some fifty bytes per byte of text, so three steps
 that lose nothing come first:
 
+- A copy of an earlier document is a repeat as a whole. Only the first of equal documents goes on.
 - Suffixes that provably begin no repeat are left out. Equal strings have the same minimizer, the smallest hash
   among their shorter substrings, so a string whose minimizer no other document has is in no other document.
 - What remains is cut into passages by its content, and a passage that many documents share is sorted once.
@@ -11,6 +12,7 @@ that lose nothing come first:
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass
 
@@ -24,12 +26,14 @@ from eventweir.llm.corpus import SHARD_BYTES, Shards
 from eventweir.llm.parcels import PARCELS, SharedKeys
 from eventweir.llm.steps import Step
 from eventweir.llm.suffix_sort import STRINGS, Reading, Row, SuffixSorter, string_row
+from eventweir.operators.routing import stack
 from eventweir.plans.skew import look_up
 
-_MINIMIZERS_PER_PASSAGE = 32
+_MINIMIZERS_PER_PASSAGE = 8
 # Hashing goes through a text in pieces whose arrays stay in the processor's cache.
 _HASHED_AT_ONCE = 1 << 15
 
+_LAST_ID = np.iinfo(np.int64).max
 _SPANS = "array<struct<start: long, end: long>>"
 _OCCURRENCES = "shard int, doc_id long, start long, passage binary"
 _VERDICTS = f"passage binary, first_id long, spans {_SPANS}"
@@ -49,11 +53,32 @@ def remove_repeated_bytes(
         raise ValueError("a repeat needs at least one byte")
     shards = Shards.of(docs, shard_bytes)
     sieve = _Sieve.for_corpus(length, shards.size)
-    with Step.of(SharedKeys.replies(shards.visit(sieve.post_minimizers, PARCELS))) as shared:
-        passages = Step.of(shards.visit_with(shared, sieve.cut_passages, _OCCURRENCES))
-    with passages as occurrences, _judge(occurrences, length, shard_bytes // 4, sorter) as verdicts:
+    copies = _copies(shards, length)
+    with Step.of(SharedKeys.replies(shards.visit_with(copies, sieve.post_minimizers, PARCELS))) as shared:
+        passages = Step.of(shards.visit_with(stack(copies, shared), sieve.cut_passages, _OCCURRENCES))
+    with passages as occurrences, _find_repeats(occurrences, length, shard_bytes // 4, sorter) as verdicts:
         cuts = Step.of(_cuts(look_up(occurrences, verdicts, ["passage"]))).rows
-    return shards.visit_with(cuts, _remove, _RESULT)
+    return shards.visit_with(stack(copies, cuts), _remove, _RESULT)
+
+
+def _copies(shards: Shards, length: int) -> DataFrame:
+    """The ``shard``, ``doc_id`` and ``digest`` of each document of ``length`` or more that equals an earlier one."""
+    long_enough = shards.docs.where(F.length("text") >= length)
+    with Step.of(long_enough.select("doc_id", F.sha2("text", 256).alias("digest"))) as digests:
+        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+        later = look_up(digests, firsts, ["digest"]).where("doc_id > first_id")
+        return Step.of(later.select(shards.holding("doc_id").alias("shard"), "doc_id", "digest")).rows
+
+
+def _open_mail(docs: pa.Table, mail: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """A mask of the documents that the mail names as copies, and the rest of the mail."""
+    copies = mail.filter(mail["digest"].is_valid())
+    named, ids = set(zip(copies["doc_id"].to_pylist(), copies["digest"].to_pylist())), docs["doc_id"].to_numpy()
+    is_copy = np.isin(ids, copies["doc_id"].to_numpy())
+    # The digest tells apart rows that repeat an id.
+    for row in np.flatnonzero(is_copy):
+        is_copy[row] = (ids[row], hashlib.sha256(docs["text"][row].as_py()).hexdigest()) in named
+    return is_copy, mail.filter(mail["digest"].is_null())
 
 
 @dataclass(frozen=True)
@@ -69,15 +94,15 @@ class _Sieve:
         gram = 1 << (max(2 * length // 3, 1).bit_length() - 1)
         return cls(length, gram, SharedKeys.buckets_for(2 * size / (length - gram + 2)))
 
-    def post_minimizers(self, shard: int, docs: pa.Table) -> pa.Table:
-        data, offsets = arrays.flat_bytes(docs["text"])
-        starts, _, minimizers = self._runs(data, offsets)
+    def post_minimizers(self, shard: int, docs: pa.Table, mail: pa.Table) -> pa.Table:
+        (data, offsets), (is_copy, _) = arrays.flat_bytes(docs["text"]), _open_mail(docs, mail)
+        starts, _, minimizers = self._runs(data, offsets, is_copy)
         return self._keys(minimizers, arrays.rows_at(offsets, starts)).parcels(shard)
 
-    def cut_passages(self, shard: int, docs: pa.Table, replies: pa.Table) -> pa.Table:
+    def cut_passages(self, shard: int, docs: pa.Table, mail: pa.Table) -> pa.Table:
         """Passages that hold each possible repeat exactly once. ``start`` counts through the whole shard."""
-        data, offsets = arrays.flat_bytes(docs["text"])
-        starts, ends, minimizers = self._runs(data, offsets)
+        (data, offsets), (is_copy, replies) = arrays.flat_bytes(docs["text"]), _open_mail(docs, mail)
+        starts, ends, minimizers = self._runs(data, offsets, is_copy)
         rows = arrays.rows_at(offsets, starts)
         shared = self._keys(minimizers, rows).found(replies)
         starts, ends, rows = starts[shared], ends[shared], rows[shared]
@@ -97,13 +122,13 @@ class _Sieve:
     def _keys(self, minimizers: np.ndarray, rows: np.ndarray) -> SharedKeys:
         return SharedKeys(minimizers, rows, np.ones(len(rows), bool), self.buckets)
 
-    def _runs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _runs(self, data: np.ndarray, offsets: np.ndarray, is_copy: np.ndarray) -> tuple[np.ndarray, ...]:
         """The half-open ranges of positions at which strings with one minimizer begin, and those minimizers."""
         smallest = np.zeros(len(data), np.uint64)
         for start in range(0, len(data) - self.length + 1, _HASHED_AT_ONCE):
             found = self._minimizers(data[start : start + _HASHED_AT_ONCE + self.length - 1])
             smallest[start : start + len(found)] = found
-        fits = arrays.window_starts(offsets, self.length)
+        fits = arrays.window_starts(offsets, self.length) & np.repeat(~is_copy, np.diff(offsets))
         first = arrays.changes(smallest, fits)
         first[offsets[offsets < len(data)]] = True
         firsts, lasts = arrays.run_bounds(first)
@@ -125,7 +150,7 @@ class _Sieve:
         return hashes
 
 
-def _judge(occurrences: DataFrame, length: int, string_bytes: int, sorter: SuffixSorter) -> Step:
+def _find_repeats(occurrences: DataFrame, length: int, string_bytes: int, sorter: SuffixSorter) -> Step:
     """For each distinct passage, its first document and the spans that still earlier documents have."""
 
     def concatenate(key: tuple[pa.Scalar, ...], passages: pa.Table) -> pa.Table:
@@ -150,7 +175,8 @@ def _judge(occurrences: DataFrame, length: int, string_bytes: int, sorter: Suffi
     distinct = occurrences.groupBy("passage").agg(F.min("doc_id").alias("first_id"))
     dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("passage"), F.lit(count))).groupBy("shard")
     with Step.of(dealt.applyInArrow(concatenate, f"{STRINGS}, offsets binary, first_ids binary")) as strings:
-        return sorter.read(strings, length, Reading(_earliest, np.dtype(np.int64), verdicts, _VERDICTS, first_ids))
+        reading = Reading(_earliest, np.dtype(np.int64), verdicts, _VERDICTS, first_ids, if_unique=_LAST_ID)
+        return sorter.read(strings, length, reading)
 
 
 def _layout(row: Row) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +186,7 @@ def _layout(row: Row) -> tuple[np.ndarray, np.ndarray]:
 
 def _earliest(range_number: int, ranks: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """For each suffix, the smallest id in its run of adjacent suffixes with the same prefix."""
-    earliest = np.full(len(ranks), np.iinfo(np.int64).max)
+    earliest = np.full(len(ranks), _LAST_ID)
     np.minimum.at(earliest, ranks, doc_ids)
     return earliest[ranks]
 
@@ -173,9 +199,10 @@ def _cuts(judged: DataFrame) -> DataFrame:
     return ranges.selectExpr("shard", "base + start AS start", "base + end AS end")
 
 
-def _remove(shard: int, docs: pa.Table, cuts: pa.Table) -> pa.Table:
-    data, offsets = arrays.flat_bytes(docs["text"])
-    starts, ends = arrays.merge_ranges(cuts["start"].to_numpy(), cuts["end"].to_numpy(), offsets)
+def _remove(shard: int, docs: pa.Table, mail: pa.Table) -> pa.Table:
+    (data, offsets), (is_copy, cuts) = arrays.flat_bytes(docs["text"]), _open_mail(docs, mail)
+    starts = np.append(cuts["start"].to_numpy(), offsets[:-1][is_copy])
+    starts, ends = arrays.merge_ranges(starts, np.append(cuts["end"].to_numpy(), offsets[1:][is_copy]), offsets)
     return pa.table(
         {
             "doc_id": docs["doc_id"],

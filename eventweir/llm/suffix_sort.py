@@ -33,7 +33,7 @@ from eventweir.llm.steps import Step
 
 STRINGS = "shard int, symbols binary, wanted binary, n_wanted long"
 RANGE_SUFFIXES = 500_000
-WAVES = 3
+WAVES = 2
 # These two bound the sample that is collected, and the splitters that travel with the tasks.
 MAX_RANGES = 1 << 18
 SAMPLED_PER_RANGE = 32
@@ -63,7 +63,7 @@ class Reading:
 
     ``answer(range_number, ranks, tags)`` gets the suffixes of one range of the order, with dense ranks within it,
     and returns a value of ``dtype`` for each. ``tags(row)``, if given, has a 64-bit number for each wanted suffix
-    of a string; of equal suffixes in one string, the first may stand for the others. ``finish(row, answers)``
+    of a string; of equal suffixes in one string, all may get the answer of the first. ``finish(row, answers)``
     turns the answers for a string's wanted suffixes into rows of ``schema``.
     """
 
@@ -72,21 +72,27 @@ class Reading:
     finish: Callable[[Row, np.ndarray], pa.Table]
     schema: str
     tags: Callable[[Row], np.ndarray] | None = None
+    if_unique: int = 0
 
 
 @dataclass(frozen=True)
 class SuffixSorter:
-    """Sorts in ranges of about ``range_suffixes``. The ranges take turns in ``waves``, which divide the disk needed."""
+    """Sorts in ranges of about ``range_suffixes``. The ranges take turns in ``waves``, which divide the disk needed.
+
+    A suffix equals no other if both of the sampled suffixes that it runs into are unique. With ``discard_unique`` it
+    is left out of the last merge, and gets the reading's answer ``if_unique``.
+    """
 
     range_suffixes: int = RANGE_SUFFIXES
     waves: int = WAVES
+    discard_unique: bool = True
 
     def read(self, strings: DataFrame, depth: int, reading: Reading) -> Step:
         """Sort the wanted suffixes of byte strings by their first ``depth`` bytes, and apply a reading to them."""
-        return self._sort(strings, _Order(1, depth), lambda ranges: reading)[0]
+        return self._sort(strings, _Order(1, depth), lambda ranges: reading, self.discard_unique)[0]
 
     def _sort(
-        self, strings: DataFrame, order: _Order, reading: Callable[[_Ranges], Reading]
+        self, strings: DataFrame, order: _Order, reading: Callable[[_Ranges], Reading], discard_unique: bool = False
     ) -> tuple[Step, _Ranges]:
         if order.depth <= _DIRECT_DEPTH:
             return self._sample_sort(strings, order, reading)
@@ -96,7 +102,8 @@ class SuffixSorter:
         with ranks as sample_ranks:
             joined = Step.of(strings.join(sample_ranks.hint("merge"), "shard"))
         with joined as ranked:
-            return self._sample_sort(ranked, _MergeOrder(order.width, order.depth, ranges.rank_width), reading)
+            merge = _MergeOrder(order.width, order.depth, ranges.rank_width, discard_unique)
+            return self._sample_sort(ranked, merge, reading)
 
     def _name_triples(self, strings: DataFrame, order: _Order) -> tuple[Step, int]:
         """The strings of the sampled triples' names, and the width of a name."""
@@ -121,7 +128,8 @@ class SuffixSorter:
                 due = buckets % waves == number
                 records = suffixes.records(sent[due])
                 if reading.tags:
-                    records = np.hstack([records, reading.tags(row)[sent[due]].view(np.uint8).reshape(-1, 8)])
+                    tags = reading.tags(row)[suffixes.kept][sent[due]]
+                    records = _side_by_side(records, tags.view(np.uint8).reshape(-1, 8))
                 return post(row["shard"], buckets[due], records)
 
             return reply(_map_rows(strings, send, PARCELS), record, answer)
@@ -132,7 +140,11 @@ class SuffixSorter:
 
         def finish(string: pa.Table, replies: pa.Table) -> pa.Table:
             (row,) = string.to_pylist()
-            return reading.finish(row, unpack(replies, reading.dtype)[ranges.route(order.suffixes(row))[2]])
+            suffixes = order.suffixes(row)
+            places = np.full(len(suffixes.kept), -1)
+            places[suffixes.kept] = ranges.route(suffixes)[2]
+            answers = np.concatenate([unpack(replies, reading.dtype), np.full(1, reading.if_unique, reading.dtype)])
+            return reading.finish(row, answers.take(places, axis=0))
 
         with Step.of(*map(wave, range(waves))) as answers:
             both = strings.groupBy("shard").cogroup(answers.groupBy("shard"))
@@ -141,8 +153,9 @@ class SuffixSorter:
 
 @dataclass(frozen=True)
 class _Suffixes:
-    """The wanted suffixes of one string: their leading bytes as numbers, and the records of any of them."""
+    """Those wanted suffixes of one string that are ``kept``: their leading bytes as numbers, and any one's record."""
 
+    kept: np.ndarray
     leads: np.ndarray
     records: Callable[[np.ndarray], np.ndarray]
 
@@ -178,13 +191,12 @@ class _Order:
 
     def suffixes(self, row: Row) -> _Suffixes:
         positions = self.positions(row)
-        leads = eight_bytes(_bytes(row["symbols"]), ">u8")[:: self.width][positions]
-        beyond_depth = 8 * max(8 - self.width * self.depth, 0)
-        records = self.record_maker(row)
-        return _Suffixes(leads >> beyond_depth, lambda chosen: records(positions[chosen]))
+        everyone, leads = np.ones(len(positions), bool), self.leads_at(row, positions)
+        return _Suffixes(everyone, leads, lambda chosen: self.symbols_at(row, positions[chosen], self.depth))
 
-    def record_maker(self, row: Row) -> Callable[[np.ndarray], np.ndarray]:
-        return lambda positions: self.symbols_at(row, positions, self.depth)
+    def leads_at(self, row: Row, positions: np.ndarray) -> np.ndarray:
+        beyond_depth = 8 * max(8 - self.width * self.depth, 0)
+        return eight_bytes(_bytes(row["symbols"]), ">u8")[:: self.width][positions] >> beyond_depth
 
     def symbols_at(self, row: Row, positions: np.ndarray, count: int) -> np.ndarray:
         size = count * self.width
@@ -231,6 +243,7 @@ class _MergeOrder(_Order):
     """
 
     rank_width: int
+    discard_unique: bool
 
     @property
     def _tail(self) -> int:
@@ -240,24 +253,27 @@ class _MergeOrder(_Order):
     def record_width(self) -> int:
         return 1 + 2 * self.rank_width + (2 + self._tail) * self.width
 
-    def record_maker(self, row: Row) -> Callable[[np.ndarray], np.ndarray]:
+    def suffixes(self, row: Row) -> _Suffixes:
         sampled, reached = self.sample(row)
         ranks = np.zeros((len(sampled), self.rank_width), np.uint8)
         _as_items(ranks)[reached] = np.frombuffer(row["ranks"], f"V{self.rank_width}")
-        at_ones, at_twos = np.split(ranks, [(len(sampled) + 1) // 2])
-
-        def records(positions: np.ndarray) -> np.ndarray:
-            triples, residues = np.divmod(positions, 3)
-            parts = [
-                residues.astype(np.uint8)[:, None],
-                at_ones.take(triples + (residues == 2), axis=0),
-                at_twos.take(triples, axis=0),
-                self.symbols_at(row, positions, 2),
-                self.symbols_at(row, positions + 3 * self.inner_depth, self._tail),
-            ]
-            return np.hstack(parts)
-
-        return records
+        matters = (ranks[:, -1] & 1).view(bool) | (not self.discard_unique)
+        positions = self.positions(row)
+        ones, twos = (positions + 1) // 3, positions // 3 + (len(sampled) + 1) // 2
+        kept = matters[ones] | matters[twos]
+        positions, ones, twos = positions[kept], ones[kept], twos[kept]
+
+        def records(chosen: np.ndarray) -> np.ndarray:
+            starts = positions[chosen]
+            return _side_by_side(
+                (starts % 3).astype(np.uint8)[:, None],
+                ranks.take(ones[chosen], axis=0),
+                ranks.take(twos[chosen], axis=0),
+                self.symbols_at(row, starts, 2),
+                self.symbols_at(row, starts + 3 * self.inner_depth, self._tail),
+            )
+
+        return _Suffixes(kept, self.leads_at(row, positions), records)
 
     def ranks(self, records: np.ndarray) -> np.ndarray:
         """Merge the three classes of positions pair by pair, counting for each suffix the smaller ones."""
@@ -269,7 +285,7 @@ class _MergeOrder(_Order):
             # After these steps, one class stands on positions that are 1 modulo 3 and another on those that are 2.
             one, two, skipped = (1 - steps) % 3, (2 - steps) % 3, steps * self.width
             keys = [
-                np.hstack([parts[3][:, :skipped], parts[residue], parts[4][:, skipped:]])
+                _side_by_side(parts[3][:, :skipped], parts[residue], parts[4][:, skipped:])
                 for residue, parts in ((1, fields[one]), (2, fields[two]))
             ]
             of_ones, of_twos = np.split(_dense_ranks(np.vstack(keys)), [len(classes[one])])
@@ -294,12 +310,13 @@ class _Ranges:
         count = min(math.ceil(total / range_suffixes), MAX_RANGES)
         share = min(count * SAMPLED_PER_RANGE / total, 1)
         # Room for a range sixteen times as large as planned.
-        rank_bits = (16 * total // count).bit_length()
+        rank_bits = (16 * total // count).bit_length() + 1
 
         def draw(row: Row) -> pa.Table:
             suffixes, random = order.suffixes(row), np.random.default_rng(row["shard"])
             chosen = random.choice(len(suffixes.leads), random.binomial(len(suffixes.leads), share), replace=False)
-            return pa.table({"leads": [suffixes.leads[chosen].tobytes()], "records": [suffixes.records(chosen).tobytes()]})
+            leads, records = suffixes.leads[chosen], suffixes.records(chosen)
+            return pa.table({"leads": [leads.tobytes()], "records": [records.tobytes()]})
 
         drawn = _map_rows(strings, draw, "leads binary, records binary").toArrow()
         records = flat_bytes(drawn["records"])[0].reshape(-1, order.record_width)
@@ -317,10 +334,15 @@ class _Ranges:
         return math.ceil((self.rank_bits + len(self.leads).bit_length()) / 8)
 
     def global_ranks(self, number: int, ranks: np.ndarray, tags: np.ndarray) -> np.ndarray:
-        """Ranks that ascend through all ranges, as big-endian bytes. Gaps spare the ranges from knowing each other."""
-        if ranks.max() >> self.rank_bits:
+        """Ranks that ascend through all ranges, as big-endian bytes. An even one is sure to be unique.
+
+        Gaps between them spare the ranges from knowing each other's sizes.
+        """
+        if 2 * ranks.max() >> self.rank_bits:
             raise OverflowError(f"range {number} has {ranks.max()} distinct suffixes, far more than its sample showed")
-        return (ranks + (number << self.rank_bits)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, -self.rank_width :]
+        # A range's first suffix may stand for others that were not sent.
+        names = (number << self.rank_bits) + 2 * ranks + ((np.bincount(ranks) > 1)[ranks] | (ranks == 0))
+        return names.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -self.rank_width :]
 
     def route(self, suffixes: _Suffixes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The suffixes to send in the order of their ranges, those ranges, and for each suffix its answer's place.
@@ -391,5 +413,15 @@ def _as_items(matrix: np.ndarray) -> np.ndarray:
     return matrix.view(f"V{matrix.shape[1]}")[:, 0]
 
 
+def _side_by_side(*matrices: np.ndarray) -> np.ndarray:
+    """``np.hstack`` for narrow matrices of bytes, at a fraction of its cost."""
+    borders = np.cumsum([matrix.shape[1] for matrix in matrices])
+    joined = np.empty((len(matrices[0]), borders[-1]), np.uint8)
+    for columns, matrix in zip(np.hsplit(joined, borders), matrices):
+        if matrix.size:
+            _as_items(columns)[:] = _as_items(matrix)
+    return joined
+
+
 def _bytes(value: bytes) -> np.ndarray:
     return np.frombuffer(value, np.uint8)
