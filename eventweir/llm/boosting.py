@@ -66,7 +66,7 @@ class BoostedTrees:
 
             return tree["leaves"][F.aggregate(F.lit(list(range(inner.bit_length()))), F.lit(0), descend) - inner]
 
-        return let(features, lambda values: F.aggregate(trees, F.lit(0.0), lambda sum, tree: sum + leaf(tree, values)))
+        return let(features, lambda row: F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(tree, row)))
 
 
 def _grow(inputs: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int) -> Tree:

@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventweir.llm.arrays import changes, offsets_of
@@ -80,7 +80,7 @@ class Shards:
         both = self._grouped().cogroup(mail.groupBy("shard"))
         return both.applyInArrow(lambda key, docs, rows: handle(key[0].as_py(), _in_order(docs), rows), schema)
 
-    def _grouped(self):
+    def _grouped(self) -> GroupedData:
         return self.docs.withColumn("shard", self.holding("doc_id")).groupBy("shard")
 
 

@@ -46,9 +46,8 @@ def benchmark_overlap(
     found = next(scans) if len(parts) == 1 else _combine([Step.of(scan).rows for scan in scans])
     n_hit = F.size("hits").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
-    return found.select("doc_id", "n_words", "hits", F.sort_array("item_ids").alias("item_ids")).withColumn(
-        "contaminated", contaminated
-    )
+    item_ids = F.sort_array("item_ids").alias("item_ids")
+    return found.select("doc_id", "n_words", "hits", item_ids, contaminated.alias("contaminated"))
 
 
 def _parts(items: DataFrame, part_bytes: int) -> list[DataFrame]:
@@ -67,7 +66,8 @@ def _parts(items: DataFrame, part_bytes: int) -> list[DataFrame]:
 def _combine(scans: list[DataFrame]) -> DataFrame:
     """One row for each document row, of which each scan has one."""
     merged = reduce(DataFrame.unionByName, scans).groupBy("doc_id", "text_hash", "n_words")
-    lists = (F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in ("hits", "item_ids"))
+    names = "hits", "item_ids"
+    lists = (F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in names)
     rows = merged.agg(*lists, F.expr(f"count(*) DIV {len(scans)} AS rows"))
     return rows.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
 

@@ -8,6 +8,7 @@ on one row, so a corpus is searched where it lies, with no shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -128,12 +129,10 @@ def _without_nested(spans: Column) -> Column:
         spans, lambda span: F.struct(span["start"], -span["end"], ~span["strict"], -span["score"], span.alias("span"))
     )
 
-    def outermost(ordered: Column) -> Column:
-        return let(
-            _reach(ordered), lambda reach: F.filter(ordered, lambda span, at: span["strict"] | (span["end"] > reach[at]))
-        )
+    def outermost(ordered: Column, reach: Column) -> Column:
+        return F.filter(ordered, lambda span, at: span["strict"] | (span["end"] > reach[at]))
 
-    return let(F.sort_array(keyed)["span"], outermost)
+    return let(F.sort_array(keyed)["span"], lambda ordered: let(_reach(ordered), partial(outermost, ordered)))
 
 
 def _threshold(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray, precision: float) -> float:

@@ -71,7 +71,7 @@ class Generator:
     check: Callable[[Column], Column] | None = None
 
     def candidates(self, text: Column, has_digit: Column) -> Column:
-        """Structs of ``kind``, ``start``, ``end`` (in code points), ``value``, and the text ``before`` and ``after``."""
+        """Structs of ``kind``, ``start``, ``end`` (in code points), ``value``, ``before`` and ``after``."""
 
         def located(values: Column, gaps: Column) -> Column:
             ends = scan(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)), lambda a, b: a + b)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import string
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,15 @@ _SHAPES = {
         ["phone ", "Tel. ", "call me on ", "fax: "],
         ["(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####", "+## ## #### ####", "0# ## ## ## ##"],
         ["##########", "0### #######", "### ### ####", "0##/#######", "#### ### ###"],
-        ["1## ### ###", "1#.###.###", "2# 3# 4# 5# 6#", "19## 19## 20##", "#.##########", "ab##########", "#########cd"],
+        [
+            "1## ### ###",
+            "1#.###.###",
+            "2# 3# 4# 5# 6#",
+            "19## 19## 20##",
+            "#.##########",
+            "ab##########",
+            "#########cd",
+        ],
     ),
     "national_id": (
         ["SSN ", "social security number ", "tax id: "],
@@ -95,7 +104,8 @@ def _templates() -> list[tuple[str, str, str | None]]:
             (_HARMLESS, on_sight, None),
             (_NEUTRAL + _HARMLESS, after_cue + look_alikes, None),
         ]
-        templates += [(before, shape, label) for befores, shapes, label in cases for before in befores for shape in shapes]
+        for befores, shapes, label in cases:
+            templates += product(befores, shapes, [label])
     return templates
 
 

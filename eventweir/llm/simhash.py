@@ -102,8 +102,8 @@ def _cells_within(prints: DataFrame, radius: int, segment_bits: int) -> DataFram
     def segment(number: str) -> str:
         return f"(shiftrightunsigned({number}, shift) & {(1 << segment_bits) - 1})"
 
-    shifts, count = f"sequence(0, 63, {segment_bits})", segment("at")
-    own = f"aggregate({shifts}, 0L, (cell, shift) -> cell | shiftleft(bigint(bit_count({segment('fingerprint')})), shift))"
+    shifts, bits, count = f"sequence(0, 63, {segment_bits})", segment("fingerprint"), segment("at")
+    own = f"aggregate({shifts}, 0L, (cell, shift) -> cell | shiftleft(bigint(bit_count({bits})), shift))"
     adjacent_counts = f"array(greatest({count} - 1, 0), least({count} + 1, {segment_bits}))"
     along_segment = f"transform({adjacent_counts}, other -> at ^ shiftleft({count} ^ other, shift))"
     neighbours = f"flatten(transform({shifts}, shift -> {along_segment}))"

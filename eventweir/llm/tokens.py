@@ -87,8 +87,10 @@ class _Engine:
         raw, parts = data.tobytes(), [np.zeros(0, np.uint32)]
         for (start, end), size in zip(pairwise(offsets[stretches].tolist()), longest.tolist()):
             text = raw[start:end].decode()
-            is_safe = size <= _LONGEST_FAST_WORD
-            parts.append(self._fast.encode_to_numpy(text, disallowed_special=()) if is_safe else self._encode_whole(text))
+            if size <= _LONGEST_FAST_WORD:
+                parts.append(self._fast.encode_to_numpy(text, disallowed_special=()))
+            else:
+                parts.append(self._encode_whole(text))
         ids = np.concatenate(parts)
         firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return pa.LargeListArray.from_arrays(firsts, ids.astype(dtype))
@@ -128,6 +130,6 @@ def _merge_ranks(definition: dict[str, Any]) -> dict[bytes, int] | None:
     others = sorted(set(range(256)) - set(_PRINTED_BYTES))
     to_byte = {byte: byte for byte in _PRINTED_BYTES} | dict(enumerate(others, 0x100))
     tokens = [*map(chr, to_byte), *merged]
-    if any(token not in vocabulary for token in tokens) or any(vocabulary[a] >= vocabulary[b] for a, b in pairwise(merged)):
+    if set(tokens) - vocabulary.keys() or any(vocabulary[a] >= vocabulary[b] for a, b in pairwise(merged)):
         return None
     return {token.translate(to_byte).encode("latin-1"): vocabulary[token] for token in tokens}

@@ -24,7 +24,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -111,13 +111,14 @@ def read_archives(spark: SparkSession, source: str, split_bytes: int = SPLIT_BYT
 
     links = Step.of(splits.repartition(max(count, 1)).mapInArrow(partial(_find_links, split_bytes), _LINKS)).rows
     reached = _reachable(files.select("file", F.lit(0).cast("long").alias("offset")), links, (last_split or 0) + 1)
-    entries = reached.join(files, "file").where("offset < size").withColumn("split", F.expr(f"offset DIV {split_bytes}"))
+    entries = reached.join(files, "file").where("offset < size").selectExpr("*", f"offset DIV {split_bytes} AS split")
 
-    # The rows are tiny but each stands for megabytes to read, so Spark must not merge these partitions by size.
-    by_split = (rows.repartition(max(count, 1), "file", "split").groupBy("file", "split") for rows in (entries, links))
-    records = next(by_split).cogroup(next(by_split)).applyInArrow(
-        lambda entered, found: _read_split(entered, found, strict), from_arrow_schema(_RECORDS)
-    )
+    def by_split(rows: DataFrame) -> GroupedData:
+        # The rows are tiny but stand for megabytes to read, so Spark must not merge these partitions by size.
+        return rows.repartition(max(count, 1), "file", "split").groupBy("file", "split")
+
+    both = by_split(entries).cogroup(by_split(links))
+    records = both.applyInArrow(lambda entered, found: _read_split(entered, found, strict), from_arrow_schema(_RECORDS))
     columns = {name: F.col("headers")[header] for name, header in _COLUMNS.items()}
     return records.withColumns({**columns, "page_id": F.col("headers")["page-id"].try_cast("long")})
 

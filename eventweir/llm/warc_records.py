@@ -54,8 +54,8 @@ def payload_digest(payload: bytes) -> str:
 
 def serialize(headers: Mapping[str, object], block: bytes, gzip_level: int | None = None) -> bytes:
     """A record with the headers that are not None, as a gzip member if a level is given."""
-    lines = (f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
-    record = b"".join([f"WARC/1.1\r\n{''.join(lines)}Content-Length: {len(block)}".encode(), BLANK_LINE, block, BLANK_LINE])
+    lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
+    record = b"".join([f"WARC/1.1\r\n{lines}Content-Length: {len(block)}".encode(), BLANK_LINE, block, BLANK_LINE])
     if gzip_level is None:
         return record
     deflater = zlib.compressobj(gzip_level, wbits=_GZIP_FORMAT)

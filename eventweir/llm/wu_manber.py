@@ -1,4 +1,4 @@
-"""Wu and Manber's multi-pattern search ("A fast algorithm for multi-pattern searching", 1994), with words as letters."""
+"""The search of Wu and Manber ("A fast algorithm for multi-pattern searching", 1994), with words as letters."""
 
 from __future__ import annotations
 

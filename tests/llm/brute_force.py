@@ -42,8 +42,8 @@ def repeated_words(docs, window=13):
 
 
 def repeated_bytes(docs, length=50):
-    found = _removal([(doc_id, utf8(text)) for doc_id, text in docs], length)
-    return [(doc_id, len(gone), sum(gone), sum(key for key, _ in groupby(gone)), bytes(kept)) for doc_id, kept, gone in found]
+    for doc_id, kept, gone in _removal([(doc_id, utf8(text)) for doc_id, text in docs], length):
+        yield doc_id, len(gone), sum(gone), sum(key for key, _ in groupby(gone)), bytes(kept)
 
 
 def exact_duplicates(docs):

@@ -61,7 +61,8 @@ def write_tables(folder, docs, labels=(), items=ITEMS):
     }
     for name, (rows, columns) in tables.items():
         schema = pa.schema(columns | dict.fromkeys(CLASHING, pa.string()))
-        pq.write_table(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema), f"{folder}/{name}.parquet")
+        table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema)
+        pq.write_table(table, f"{folder}/{name}.parquet")
     return str(folder)
 
 

@@ -22,7 +22,8 @@ def test_chunks_spell_the_text_stay_small_and_survive_an_edit(spark):
 
 
 def test_colliding_chunk_hashes_and_reordered_chunks_make_no_duplicates(spark):
-    docs = [*odd_documents(), (100, "ab"), (101, "ba"), (102, prose(1, 500) + prose(2, 500)), (103, prose(2, 500) + prose(1, 500))]
+    one, other = prose(1, 500), prose(2, 500)
+    docs = [*odd_documents(), (100, "ab"), (101, "ba"), (102, one + other), (103, other + one)]
     found = exact_duplicates(frame(spark, docs), chunk_hash=lambda chunk: F.length(chunk) % 2)
     assert_rows(found, brute_force.exact_duplicates(docs))
     assert "Arrow" not in physical_plan(found) and "text#" not in physical_plan(found)

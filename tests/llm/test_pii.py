@@ -40,7 +40,7 @@ def detector(spark):
 
 
 def redacted(spark, detector, texts):
-    return redact(frame(spark, list(enumerate(texts))), detector).orderBy("doc_id").select("spans", "redacted").collect()
+    return redact(frame(spark, enumerate(texts)), detector).orderBy("doc_id").select("spans", "redacted").collect()
 
 
 def test_context_tells_personal_data_from_look_alikes(spark, detector):
@@ -50,7 +50,8 @@ def test_context_tells_personal_data_from_look_alikes(spark, detector):
 
 def test_strict_spans_are_those_of_the_plain_patterns(spark, detector):
     draw = random.Random(0)
-    parts = ["a", "é", "😀", "@", "@b.c", ".", "..", "-", "_", " ", "+", "(", "1", "00", "255", "256", "1.2.", "4111111111111111"]
+    parts = ["a", "é", "😀", "@", "@b.c", ".", "..", "-", "_", " ", "+", "("]
+    parts += ["1", "00", "255", "256", "1.2.", "4111111111111111"]
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(400)]
     for text, row in zip(texts, redacted(spark, detector, texts)):
         assert sorted(span[:3] for span in row.spans if span.strict) == sorted(brute_force.strict_personal_data(text))
@@ -73,7 +74,8 @@ def test_sentences_that_were_not_learned_from_are_judged_right_without_python_or
 
 def test_without_examples_only_strict_formats_are_found(spark):
     untrained = Detector.fit(made_up_examples(spark, per_template=0))
-    assert redacted(spark, untrained, ["a@example.org, phone 202-555-0143"])[0].redacted == "<EMAIL>, phone 202-555-0143"
+    (row,) = redacted(spark, untrained, ["a@example.org, phone 202-555-0143"])
+    assert row.redacted == "<EMAIL>, phone 202-555-0143"
 
 
 def test_spark_evaluates_the_trees_as_they_were_fitted(spark):

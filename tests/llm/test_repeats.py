@@ -44,7 +44,9 @@ def test_a_repeat_that_differs_from_its_source_is_cut_back_to_what_is_equal():
     assert _AnchorSearch(window=3, buckets=1).confirm_and_remove(0, docs, claimed)["kept"].to_pylist() == [b"d e f "]
 
 
-@pytest.mark.parametrize(("length", "docs"), [(3, tangled("abcdé", "", 20)), (12, tangled("a\0", "", 150)), (50, odd_documents())])
+@pytest.mark.parametrize(
+    ("length", "docs"), [(3, tangled("abcdé", "", 20)), (12, tangled("a\0", "", 150)), (50, odd_documents())]
+)
 def test_bytes_are_removed_as_by_brute_force(spark, monkeypatch, length, docs):
     monkeypatch.setattr(parcels, "KEYS_PER_BUCKET", 500)
     size = sum(len(text or "") for _, text in docs)

@@ -9,7 +9,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from eventweir.llm.feistel import Feistel
 from eventweir.llm.packing import assemble, best_fit, cut_into_pieces, plan_best_fit
@@ -41,16 +40,17 @@ def both_ways(request):
 def test_ids_are_those_of_the_plain_tokenizer(both_ways, texts):
     engine, tokenizer = both_ways
     ids, offsets = engine.encode(pa.array(texts), np.dtype("<u2"))
-    assert [[*own, 0] for own in np.split(ids, offsets[1:-1])] == [brute_force.token_ids(tokenizer, text) for text in texts]
+    found = [[*own, 0] for own in np.split(ids, offsets[1:-1])]
+    assert found == [brute_force.token_ids(tokenizer, text) for text in texts]
 
 
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.integers(1, 16), max_size=80))
 def test_the_plan_is_best_fit_decreasing(lengths):
     places = [
-        (rule.length, rule.first_sequence + at // rule.per_sequence, rule.first_offset + at % rule.per_sequence * rule.length)
+        (rule.length, rule.first_sequence + sequence, rule.first_offset + place * rule.length)
         for rule in plan_best_fit(Counter(lengths), 16)
-        for at in range(rule.count)
+        for sequence, place in (divmod(at, rule.per_sequence) for at in range(rule.count))
     ]
     assert loads(places) == brute_force.best_fit_loads(lengths, 16)
 
@@ -68,7 +68,7 @@ def test_a_piece_that_cannot_be_placed_is_refused(length):
 
 def test_packed_sequences_hold_every_document_whatever_the_partitioning(spark, encoder):
     docs, tokenizer = odd_documents(), plain_tokenizer()
-    pieces = cut_into_pieces(frame(spark, docs), encoder, 128).withColumns(dict.fromkeys(["offset", "rank"], F.lit("x")))
+    pieces = cut_into_pieces(frame(spark, docs), encoder, 128).selectExpr("*", "'clash' AS offset", "'clash' AS rank")
     placed = best_fit(pieces, 128)
     assert_rows(best_fit(pieces.repartition(2), 128), tuples(placed))
     sequences = {number: np.frombuffer(ids, "<u4") for number, ids, *_ in tuples(assemble(placed))}
@@ -93,7 +93,7 @@ def test_the_order_is_unrelated_to_the_stream_and_to_that_of_another_key():
 
 def test_shards_have_a_fixed_stride_can_be_resumed_and_do_not_depend_on_the_partitioning(spark, encoder, tmp_path):
     def write(name, docs, waves):
-        layout = write_training_order(docs, encoder, f"{tmp_path}/{name}", "key", 64, sequences_per_shard=200, waves=waves)
+        layout = write_training_order(docs, encoder, f"{tmp_path}/{name}", "key", 64, 200, waves)
         return layout, [path.read_bytes() for path in sorted(Path(tmp_path, name).glob("*.bin"))]
 
     docs, tokenizer = odd_documents(), plain_tokenizer()

@@ -30,7 +30,8 @@ def test_whole_archives_inside_a_payload_are_not_taken_for_records(spark, tmp_pa
 
 
 def test_pages_come_back_with_their_payloads_and_small_ones_are_not_revisited(spark, tmp_path):
-    pages = [(3, "/a b\r\nX: y", "é\r\n\r\nlong"), (1, None, "é\r\n\r\nlong"), (2, "", "tiny"), (4, "/ü", "tiny"), (5, "/", None)]
+    pages = [(3, "/a b\r\nX: y", "é\r\n\r\nlong"), (1, None, "é\r\n\r\nlong")]
+    pages += [(2, "", "tiny"), (4, "/ü", "tiny"), (5, "/", None)]
     table = frame(spark, pages, "page_id long, url string, html string")
     write_archives(table, f"{tmp_path}/a b", datetime(2024, 5, 17, tzinfo=timezone.utc), min_revisit_bytes=5)
     records = resolve_revisits(read_archives(spark, f"{tmp_path}/a b"), "page_id", "payload")
