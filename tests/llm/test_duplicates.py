@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventweir.llm.exact_dedup import content_chunks, exact_duplicates
 from eventweir.llm.simhash import close_pairs, near_duplicates
+from eventweir.sources.feeds import from_rows
 from tests.helpers import assert_rows, physical_plan, tuples
 from tests.llm import brute_force
 from tests.llm.samples import frame, odd_documents, prose
@@ -36,7 +37,7 @@ def test_the_grid_join_loses_no_pair(spark, distance, segment_bits):
         prints.append(draw.choice(prints) ^ 1 << draw.choice([0, 1, 2, 62, 63, draw.randrange(64)]))
     signed = sorted({value - (value >> 63 << 64) for value in prints})
     close = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
-    assert_rows(close_pairs(frame(spark, zip(signed), "fingerprint long"), distance, segment_bits), close)
+    assert_rows(close_pairs(from_rows(spark, zip(signed), "fingerprint long"), distance, segment_bits), close)
 
 
 def test_chains_of_small_edits_form_one_group(spark):
