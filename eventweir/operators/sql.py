@@ -56,7 +56,7 @@ def define_aggregate(spark: SparkSession, name: str, returns: str, compute: Call
     def aggregate(order: pa.Array, values: pa.Array) -> Any:
         return compute(values.take(pc.array_sort_indices(order)))
 
-    spark.udf.register(name, F.arrow_udf(aggregate, returns, F.ArrowUDFType.GROUPED_AGG))
+    spark.udf.register(name, F.arrow_udf(aggregate, returns))
 
 
 @dataclass(frozen=True)

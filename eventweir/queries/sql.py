@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.text import split_fields_sql, string_hash31_sql
+from eventweir.functions.time import floor_time
 from eventweir.jobs.sql import run_changelog_sql, run_closing_sql, run_inserting_sql, run_revising_sql, run_updating_sql
 from eventweir.operators.sql import GroupedQuery, as_table, define_aggregate, define_function
 from eventweir.queries.fragments import CLICKS, cumulated, floored, pieces, windowed
@@ -183,7 +184,7 @@ GROUP BY user_id"""
 def stream_sql_trail_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's joined urls as inserts, retractions and updates, after every hourly load of the live feed."""
     define_aggregate(spark, "url_trail", "string", _join_urls)
-    with Replay(spark, data_dir, PAGE_VIEWS, order=["arrived_at", "seq"]) as replay:
+    with Replay(spark, data_dir, PAGE_VIEWS, order=[floor_time("arrived_at", "1 hour"), "seq"]) as replay:
         run_changelog_sql(spark, replay.source, _TRAILS, "user_id", "url", replay.output, replay.run)
     return read_table(spark, replay.output).selectExpr("user_id", "ts AS load_start", "op", "url AS trail")
 

@@ -39,7 +39,7 @@ class Patterns:
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """``reconcile``. Remembers the one or two rows of each key's last outcome, the only one that may be open."""
+    """``reconcile``. Remembers the outcomes that began within the tolerance of a key's last row, as their rows."""
 
     keys: Sequence[str]
     feeds: tuple[str, str]
@@ -56,9 +56,10 @@ class Reconciliation:
         return reconcile(rows, self.keys, self.feeds, self.tolerance)
 
     def summarize(self, rows: DataFrame, results: DataFrame) -> DataFrame:
-        places = (F.struct(f"{feed}.ts", F.lit(side), f"{feed}.seq") for side, feed in enumerate(self.feeds))
-        last = _last_rows(results, self.keys, [F.greatest(*places)])
-        return last.select(F.inline(F.array_compact(F.array(*self.feeds))))
+        first = F.least(*(f"{feed}.ts" for feed in self.feeds))
+        latest = rows.groupBy(*self.keys).agg(F.max("ts").alias("_latest"))
+        recent = look_up(results, latest, self.keys).where(shift_time(first, self.tolerance) >= F.col("_latest"))
+        return recent.select(F.inline(F.array_compact(F.array(*self.feeds))))
 
 
 @dataclass(frozen=True)

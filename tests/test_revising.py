@@ -150,12 +150,12 @@ def test_payments_wait_for_the_slower_feed(spark, landing, output, side, run):
         payments.watch_payments(spark, app.path, provider.path, output, side, run, 5, delay=0)
         return read_revised(spark, output).select("order_id", "outcome")
 
-    app.land(("a", "web", 1), ("b", "web", 2), (None, "web", 3), ("e", "web", 48), ("c", "web", 100))
+    app.land(("a", "web", 1), ("b", "web", 2), (None, "web", 3), ("e", "web", 47), ("e", "web", 48), ("c", "web", 100))
     assert_rows(outcomes(), [])
     provider.land(("a", "bank", "settled", 6), ("d", "bank", "settled", 50))
     assert_rows(outcomes(), [("a", "matched"), ("b", "app_only")])
     provider.land(("b", "bank", "settled", 7), ("e", "bank", "settled", 53), ("f", "bank", "settled", 55))
-    assert_rows(outcomes(), [("a", "matched"), ("b", "matched"), ("e", "matched")])
+    assert_rows(outcomes(), [("a", "matched"), ("b", "matched"), ("e", "app_only"), ("e", "matched")])
     assert_rows(read_table(spark, side).select("feed", "seq"), [("app", 3)])
 
 
