@@ -9,6 +9,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,6 +129,19 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's estimate. Where a loop joins a result with itself, that number gains digits
     exponentially until planning stalls.
     """
-    folder = work_folder(df.sparkSession, "step")
+    return _stored_in(df, work_folder(df.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize_as_table``, for the length of the block."""
+    folder = shared_folder(df.sparkSession).new_child("step")
+    try:
+        yield _stored_in(df, folder.path)
+    finally:
+        folder.remove()
+
+
+def _stored_in(df: DataFrame, folder: str) -> DataFrame:
     df.write.mode("append").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

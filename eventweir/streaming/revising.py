@@ -20,10 +20,11 @@ from eventweir.functions.time import Duration, floor_to, millis, positive_millis
 from eventweir.operators.routing import merge_feeds, stack
 from eventweir.sinks.tables import CORRECTION, RESULT, RETRACTION, REVISION
 from eventweir.sources.landing import events_only
+from eventweir.storage import temporary_table
 from eventweir.streaming.clocks import BEGINNING, Clock, FeedClocks, Progress
 from eventweir.streaming.journal import BATCH, LATE, Journal, as_appended
 from eventweir.streaming.keyed import KeyedOperator, Summaries, matching
-from eventweir.streaming.run import BatchHandler, BatchNotes, Screen, StreamRun, cached, keep_all
+from eventweir.streaming.run import BatchHandler, BatchNotes, Screen, StreamRun, keep_all
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,8 @@ def revise_recent(
             return [settled]
         late = turn.late_rows()
         touched = late.select(F.explode(F.array(cell(-span), cell(0), cell(span))))
-        nearby = turn.cache(matching(turn.known_before(turn.journal.around(turn.repairs, 1)), cell(0), touched))
-        versions = (recent.evaluate(rows) for rows in (nearby, stack(nearby, late)))
+        nearby = matching(turn.known_before(turn.journal.around(turn.repairs, 1)), cell(0), touched)
+        versions = map(recent.evaluate, turn.without_and_with(late, nearby))
         return [settled, _difference(*(rows.where(turn.progress.had_passed(due)) for rows in versions))]
 
     _run(feeds, changes, write, delay, span, run, screen)
@@ -101,21 +102,21 @@ def revise_historic(
     summaries = Summaries(next(iter(feeds.values())).sparkSession, run, operator.keys)
 
     def evaluate(turn: _Turn, rows: DataFrame, version: int) -> DataFrame:
-        results = turn.cache(operator.evaluate(rows))
+        results = turn.store(operator.evaluate(rows))
         summaries.add(operator.summarize(rows, results), version)
         return results
 
     def repair(turn: _Turn) -> DataFrame:
         key, late = F.struct(*operator.keys), turn.late_rows()
         past = turn.known_before(turn.journal.between(BEGINNING, turn.progress.before))
-        history = turn.cache(matching(past, key, late.select(key)))
-        versions = operator.evaluate(history), evaluate(turn, stack(history, late), 2 * turn.batch_id)
+        history, whole = turn.without_and_with(late, matching(past, key, late.select(key)))
+        versions = operator.evaluate(history), evaluate(turn, whole, 2 * turn.batch_id)
         return _difference(*(rows.where(turn.progress.had_passed(due)) for rows in versions))
 
     def changes(turn: _Turn) -> list[DataFrame]:
         repairs, version = [repair(turn)] if turn.repairs else [], 2 * turn.batch_id + 1
         rows = summaries.joined_to(turn.since(turn.progress.before), turn.since(turn.progress.before - wait), version)
-        return [_marked(evaluate(turn, turn.cache(rows), version).where(turn.progress.just_passed(due))), *repairs]
+        return [_marked(evaluate(turn, turn.store(rows), version).where(turn.progress.just_passed(due))), *repairs]
 
     _run(feeds, changes, write, delay, wait, run, screen)
 
@@ -147,8 +148,13 @@ class _Turn:
         """Those of the journal's rows on which the results that were sent before this batch rest."""
         return as_appended(rows.where(~self._is_waiting() & (F.col(BATCH) < self.batch_id)))
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        return self.cleanup.enter_context(cached(rows))
+    def without_and_with(self, late: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+        both = self.store(stack(known, late.withColumn(LATE, F.lit(True))))
+        return both.where(F.isnull(LATE)).drop(LATE), both.drop(LATE)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once for this batch. An operator that slices hot keys would repeat their plan many times."""
+        return self.cleanup.enter_context(temporary_table(rows))
 
     def _is_waiting(self) -> Column:
         return F.col(LATE) & (F.col(BATCH) > self.repaired)
