@@ -46,7 +46,7 @@ class QualityModel:
         chosen = known.distinct().join(texts, "doc_id", "left_semi").orderBy(*draw).limit(max_labelled)
         pooled = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(pool, "doc_id long, quality int, pooled binary")
         examples = pooled.distinct().orderBy(*draw, "pooled").limit(max_labelled).toArrow()
-        inputs = flat_bytes(examples["pooled"])[0].view(float).reshape(-1, words.pooled_size)
+        inputs = flat_bytes(examples["pooled"])[0].view(np.float32).reshape(-1, words.pooled_size)
         return cls(words, Network.fit(inputs, examples["quality"].to_numpy(), seed))
 
     def score(self, column: str = "text") -> Column:

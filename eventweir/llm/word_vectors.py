@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventweir.llm import arrays
 from eventweir.llm.corpus import bytes_of, small_batches
@@ -52,16 +53,17 @@ class WordVectors:
             yield pa.record_batch([seen, *sums[seen].T], ["slot", *names])
 
         partial = bytes_of(docs).mapInArrow(sum_contexts, ", ".join(f"{name} long" for name in ["slot", *names]))
-        seen, *totals = (column.to_numpy() for column in partial.groupBy("slot").sum(*names).toArrow().columns)
-        contexts = np.zeros((slots, dimensions))
-        contexts[seen] = np.column_stack(totals)
+        totals = partial.groupBy("slot").agg(*(F.sum(name).cast("float").alias(name) for name in names)).toArrow()
+        contexts = np.zeros((slots, dimensions), np.float32)
+        for dimension, name in enumerate(names):
+            contexts[totals["slot"].to_numpy(), dimension] = totals[name].to_numpy()
         # Frequent neighbours pull all vectors the same way, which says nothing about any word.
         common = _unit(contexts.sum(axis=0))
         contexts -= np.outer(contexts @ common, common)
         # A word's own index vector tells apart those that were never seen.
         for entry, places in zip(_INDEX_ENTRIES, index):
             contexts[np.arange(slots), places] += entry
-        return cls(_unit(contexts).astype(np.float32))
+        return cls(_unit(contexts))
 
     @property
     def pooled_size(self) -> int:
@@ -91,7 +93,8 @@ class WordVectors:
             means[row], squares[row] = weights[own] @ vectors, weights[own] @ np.square(vectors)
         deviations = np.sqrt(np.maximum(squares - means**2, 0))
         shares = (count / np.maximum(sizes, 1) for count in repeats)
-        return np.column_stack([means, deviations, np.linalg.norm(means, axis=1), np.log1p(sizes), *shares])
+        pooled = [means, deviations, np.linalg.norm(means, axis=1), np.log1p(sizes), *shares]
+        return np.column_stack(pooled).astype(np.float32)
 
 
 def _words(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
