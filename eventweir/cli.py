@@ -10,6 +10,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
+from types import ModuleType
 from typing import Any, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
@@ -20,19 +21,19 @@ from eventweir.session import build_session
 from eventweir.streaming.run import StreamRun
 
 
-def commands() -> dict[str, Callable]:
-    """The jobs by command name."""
+def commands(package: ModuleType = jobs) -> dict[str, Callable]:
+    """A package's jobs by command name."""
     found = {}
-    for module_info in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
+    for module_info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
         for name, member in vars(importlib.import_module(module_info.name)).items():
             if inspect.isfunction(member) and member.__module__ == module_info.name and name[0] != "_":
                 found[name.replace("_", "-")] = member
     return found
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, package: ModuleType = jobs) -> None:
+    """Run the job of ``package`` that the arguments name."""
+    options = vars(_parser(package).parse_args(argv))
     job = options.pop("job")
     if "checkpoint" in options:
         options["run"] = StreamRun(**{name: options.pop(name) for name in get_type_hints(StreamRun)})
@@ -65,21 +66,26 @@ def importable(name: str) -> Callable:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(package: ModuleType) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        prog="eventweir",
-        description="Jobs over event feeds. @FILE reads arguments, such as passwords, from a file, one per line.",
+        prog=package.__name__.removesuffix(".jobs"),
+        description=_description(package),
+        epilog="@FILE reads arguments, such as passwords, from a file, one per line.",
         fromfile_prefix_chars="@",
     )
     subparsers = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in commands().items():
-        description = inspect.getdoc(job).replace("``", "")
+    for name, job in commands(package).items():
+        description = _description(job)
         subparser = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         subparser.set_defaults(job=job)
         _add_options(subparser, job)
     return parser
 
 
+def _description(documented: object) -> str:
+    return inspect.getdoc(documented).replace("``", "")
+
+
 def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
     hints = get_type_hints(target)
     for name, parameter in inspect.signature(target).parameters.items():

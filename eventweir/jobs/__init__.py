@@ -1,5 +1,5 @@
-"""Entry points that read from and write to paths. ``python -m eventweir`` offers each one as a command.
+"""Jobs over event feeds, which read from and write to paths. ``python -m eventweir`` offers each one as a command.
 
-Streaming jobs read landing folders and resume from ``run.checkpoint``. Where they take a ``delay``, it is how
-long they wait for stragglers; left out, they wait until the feed is closed and no row can be late.
+Streaming jobs read landing folders and resume from their checkpoint. Where they take a ``delay``, it is how long
+they wait for stragglers before they send a result. Unless a job says otherwise, later rows lead to corrections.
 """

@@ -94,15 +94,17 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return self._version(version).path
 
+    def current(self) -> Folder:
+        """The folder of the current version."""
+        return self._version(self._existing(self.latest()))
+
     def notes(self, version: int) -> dict[str, Any]:
         """What was noted with a version, and its ``schema``."""
         return self._version(version).read_json(_NOTES)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
-        version = self.latest() if version is None else version
-        if version < 0:
-            raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
+        version = self._existing(self.latest() if version is None else version)
         return self._folder.spark.read.schema(self.notes(version)["schema"]).parquet(self.path(version))
 
     def replace(
@@ -134,6 +136,11 @@ class VersionedTable:
         if version in self._written:
             self._written.pop(version).remove()
 
+    def _existing(self, version: int) -> int:
+        if version < 0:
+            raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
+        return version
+
     def _version(self, version: int) -> Folder:
         return self._folder.child(f"v{version:08d}")
 
@@ -145,6 +152,12 @@ def replace_table(df: DataFrame, folder: str) -> DataFrame:
     return table.read()
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a ``VersionedTable``, or all rows of plain Parquet."""
+    table = VersionedTable(spark, path)
+    return table.read() if table.latest() >= 0 else spark.read.parquet(path)
+
+
 class LayeredTable:
     """A table to which changes are added as layers, so that rows which a change does not touch are not rewritten.
 

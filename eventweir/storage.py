@@ -10,7 +10,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,20 +55,20 @@ class Folder:
         """The bytes stored at or below this path."""
         return self._files.getContentSummary(self._handle).getLength()
 
+    def write_bytes(self, name: str, data: bytes) -> None:
+        """Store a few megabytes at most in a new file."""
+        with closing(self._files.create(self._handle.suffix(f"/{name}"), False)) as file:
+            file.write(data)
+
+    def read_bytes(self, name: str) -> bytes:
+        with closing(self._files.open(self._handle.suffix(f"/{name}"))) as file:
+            return file.readAllBytes()
+
     def write_json(self, name: str, value: Any) -> None:
-        """Store a small value in a new file."""
-        file = self._files.create(self._handle.suffix(f"/{name}"), False)
-        try:
-            file.write(json.dumps(value).encode())
-        finally:
-            file.close()
+        self.write_bytes(name, json.dumps(value).encode())
 
     def read_json(self, name: str) -> Any:
-        file = self._files.open(self._handle.suffix(f"/{name}"))
-        try:
-            return json.loads(file.readAllBytes())
-        finally:
-            file.close()
+        return json.loads(self.read_bytes(name))
 
 
 class OwnFolder(Folder):
