@@ -1,11 +1,13 @@
 """Ready-made reports on a folder that holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet.
 
 Each applies one operator to its whole table. Where an operator returns texts or ids, the report has their digests.
+Where plain SQL can state a report, its definition in DuckDB's dialect stands below it.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,8 @@ from eventweir.storage import work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+_LOWER_CASE_TEXT = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -62,6 +66,27 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+REPEATED_WORDS_SQL = r"""
+WITH docs AS (
+    SELECT DISTINCT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
+), windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 13 THEN string_agg(word, ' ') OVER ahead END AS phrase
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), judged AS (
+    SELECT *, phrase IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY phrase) AS repeats FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM judged
+), totals AS (
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+    FROM docs LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+)
+SELECT totals.* FROM documents JOIN totals USING (doc_id)
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out."""
     docs, model = texts_of(table(spark, data_dir, "documents")), quality_model(spark, data_dir)
@@ -85,6 +110,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT DISTINCT page_id, coalesce(html, '') AS payload FROM pages WHERE page_id IS NOT NULL
+), records AS (
+    SELECT *, unhex(sha1(payload))::BIT::VARCHAR AS bits, min(page_id) OVER (PARTITION BY payload) AS first_id
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string(
+        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || five)::INT] FOR five IN regexp_extract_all(bits, '.{5}')], ''
+    ) AS payload_digest,
+    if(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to
+FROM records
+"""
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing_report(table(spark, data_dir, "documents"))
@@ -108,6 +149,14 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(table(spark, data_dir, "documents"))
 
 
+EXACT_DUPLICATE_GROUPS_SQL = f"""
+WITH docs AS (SELECT doc_id, {_LOWER_CASE_TEXT} AS text FROM documents WHERE doc_id IS NOT NULL)
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size, doc_id = keep_id AS kept,
+    sha256(text) AS text_sha256
+FROM docs WINDOW equal AS (PARTITION BY text)
+"""
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when strings of 50 bytes that an earlier document has are removed."""
     return remove_repeated_bytes(table(spark, data_dir, "documents"), length=50).select(
@@ -148,6 +197,35 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS = rf"regexp_extract_all({_LOWER_CASE_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+CONTAMINATED_DOCUMENTS_SQL = f"""
+WITH docs AS (
+    SELECT DISTINCT doc_id, {_WORDS} AS words FROM documents
+), items AS (
+    SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words, least(len(words), 13) AS size FROM benchmark
+), patterns AS (
+    SELECT item_id, size, unnest([words[i + 1 : i + size] FOR i IN range(len(words) - size + 1)]) AS phrase
+    FROM items WHERE size > 0
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
+), windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM words
+), phrases AS (
+    SELECT doc_id, place, ahead[:size] AS phrase
+    FROM windows JOIN (SELECT DISTINCT size FROM patterns) ON size <= len(ahead)
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit FROM phrases JOIN patterns USING (phrase)
+), totals AS (
+    SELECT doc_id, len(words) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
+        sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256
+    FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
+)
+SELECT totals.*, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated FROM documents JOIN totals USING (doc_id)
+"""
+
+
 def _listed(spans: Column) -> Column:
     """``kind:start:end`` for each span, by kind and then by start, joined by commas."""
 

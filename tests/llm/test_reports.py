@@ -1,4 +1,4 @@
-"""Each report equals its brute-force version, on the stored sample, on odd rows and on empty tables."""
+"""Each report equals its brute-force version and its SQL, on the stored sample, on odd rows and on empty tables."""
 
 import struct
 import zlib
@@ -6,7 +6,7 @@ import zlib
 import pytest
 
 from eventweir.llm import queries
-from tests.helpers import assert_rows, tuples
+from tests.helpers import assert_rows, duck, tuples
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 from tests.llm.samples import loads, odd_documents, plain_tokenizer, stored, write_tables
@@ -28,9 +28,16 @@ def docs(folder):
     return [row for row in stored(folder, "documents", "doc_id", "text") if row[0] is not None]
 
 
+def assert_report(report, sql, folder, expected):
+    defined = duck(folder, sql)
+    assert report.columns == defined.column_names
+    assert_rows(defined, expected)
+    assert_rows(report, tuples(defined))
+
+
 def test_repeated_words(spark, folder, docs):
     expected = [(*figures, sha256(kept)) for *figures, kept in brute_force.repeated_words(docs)]
-    assert_rows(queries.repeated_words(spark, folder), expected)
+    assert_report(queries.repeated_words(spark, folder), queries.REPEATED_WORDS_SQL, folder, expected)
 
 
 def test_repeated_bytes(spark, folder, docs):
@@ -39,7 +46,8 @@ def test_repeated_bytes(spark, folder, docs):
 
 
 def test_exact_duplicate_groups(spark, folder, docs):
-    assert_rows(queries.exact_duplicate_groups(spark, folder), brute_force.exact_duplicates(docs))
+    expected = brute_force.exact_duplicates(docs)
+    assert_report(queries.exact_duplicate_groups(spark, folder), queries.EXACT_DUPLICATE_GROUPS_SQL, folder, expected)
 
 
 def test_near_duplicate_groups(spark, folder, docs):
@@ -52,12 +60,13 @@ def test_contaminated_documents(spark, folder, docs):
         (doc_id, n_words, len(hits), len(items), sha256(",".join(items).encode()), contaminated)
         for doc_id, n_words, hits, items, contaminated in overlap
     ]
-    assert_rows(queries.contaminated_documents(spark, folder), expected)
+    assert_report(queries.contaminated_documents(spark, folder), queries.CONTAMINATED_DOCUMENTS_SQL, folder, expected)
 
 
 def test_archived_pages(spark, folder):
     pages = {page for page in stored(folder, "pages", "page_id", "html") if page[0] is not None}
-    assert_rows(queries.archived_pages(spark, folder), brute_force.archived_pages(pages))
+    expected = brute_force.archived_pages(pages)
+    assert_report(queries.archived_pages(spark, folder), queries.ARCHIVED_PAGES_SQL, folder, expected)
 
 
 def test_packed_pieces(spark, folder, docs):
