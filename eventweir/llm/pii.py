@@ -7,22 +7,24 @@ on one row, so a corpus is searched where it lies, with no shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.llm.boosting import BoostedTrees
+from eventweir.llm.boosting import BoostedTrees, Tree
 from eventweir.llm.corpus import text_or_empty
 from eventweir.llm.expressions import let, scan
 from eventweir.llm.network import fit_temperature, sigmoid
 from eventweir.llm.pii_candidates import KINDS, LOOSE, STRICT, features, propose
+from eventweir.sinks.tables import VersionedTable
 
 PRECISION = 0.95
 MAX_PATTERNS = 100_000
 
+_FILE = "detector.json"
 _NEVER = 2.0
 
 
@@ -65,6 +67,17 @@ class Detector:
             thresholds[kind] = _threshold(scores[own], labels[own], counts[own], precision)
         return cls(trees, temperature, thresholds)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Detector:
+        """The detector that was last saved in a folder."""
+        stored = VersionedTable(spark, folder).current().read_json(_FILE)
+        trees = BoostedTrees([Tree(**tree) for tree in stored["trees"]["trees"]])
+        return cls(trees, stored["temperature"], stored["thresholds"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Add the detector to a folder as its next version, in JSON."""
+        VersionedTable(spark, folder).commit(lambda version: version.write_json(_FILE, asdict(self)))
+
     def spans(self, column: str = "text") -> Column:
         """The personal data in a text column, ordered by start: ``kind``, ``start``, ``end``, ``score``, ``strict``.
 

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.llm.arrays import binary_array, flat_bytes
 from eventweir.llm.corpus import bytes_of, small_batches, text_or_empty, text_slices
 from eventweir.llm.network import Network
 from eventweir.llm.word_vectors import WordVectors
+from eventweir.sinks.tables import VersionedTable
 
 MAX_LABELLED = 50_000
 THRESHOLD = 0.3
 
+_FILE = "quality.npz"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -49,6 +53,20 @@ class QualityModel:
         inputs = flat_bytes(examples["pooled"])[0].view(np.float32).reshape(-1, words.pooled_size)
         return cls(words, Network.fit(inputs, examples["quality"].to_numpy(), seed))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that was last saved in a folder."""
+        stored = dict(np.load(io.BytesIO(VersionedTable(spark, folder).current().read_bytes(_FILE))))
+        vectors, center, scale, temperature = map(stored.pop, ("vectors", "center", "scale", "temperature"))
+        return cls(WordVectors(vectors), Network(center, scale, list(stored.values()), float(temperature)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Add the model to a folder as its next version. The file holds plain arrays, so loading it runs no code."""
+        network, file = self.network, io.BytesIO()
+        scaling = {"center": network.center, "scale": network.scale, "temperature": network.temperature}
+        np.savez(file, *network.layers, vectors=self.words.vectors, **scaling)
+        VersionedTable(spark, folder).commit(lambda version: version.write_bytes(_FILE, file.getvalue()))
+
     def score(self, column: str = "text") -> Column:
         """The calibrated probability that the whole text in a column would be labelled 1. Null scores as empty."""
 
