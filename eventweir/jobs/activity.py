@@ -79,7 +79,7 @@ def continue_user_views(spark: SparkSession, history: str, source: str, output:
             return clicks
         return clicks.join(stored.where(F.col("seq").between(first, last)), "seq", "left_anti")
 
-    clicks = events_with(run.feed(spark, PAGE_VIEWS, source).drop("url", "ts", "arrived_at"), "user_id")
+    clicks = events_with(run.feed(spark, PAGE_VIEWS, source, "seq", "user_id"), "user_id")
     views = RunningFolds(["user_id"], {"cnt": total(F.lit(1))})
     write = appender(output, lambda totals: totals.select("seq", "user_id", "cnt"))
     run_in_arrival_order(clicks, views, write, late, run, unseen, start_from=views.summarize(stored))

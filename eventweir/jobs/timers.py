@@ -38,7 +38,8 @@ def follow_up_clicks(
         return clicks.select("seq", "ts")
 
     timers = Recent(lambda clicks: records(clicks, FOLLOW_UP), shift_time("event_time", -1), after, ["ts"])
-    revise_recent({"clicks": run.feed(spark, PAGE_VIEWS, source)}, timers, appender(output), delay, run, announce)
+    feeds = {"clicks": run.feed(spark, PAGE_VIEWS, source, "seq", "ts")}
+    revise_recent(feeds, timers, appender(output), delay, run, announce)
 
 
 def follow_up_clicks_by_wall_clock(
@@ -60,8 +61,7 @@ def report_user_views(
 
     A click that comes later than ``delay`` corrects the user's later reports; ``read_revised`` gives those that stand.
     """
-    clicks = run.feed(spark, PAGE_VIEWS, source).drop("url", "arrived_at")
-    clicks = events_with(clicks, "user_id", "ts")
+    clicks = events_with(run.feed(spark, PAGE_VIEWS, source, "seq", "user_id", "ts"), "user_id", "ts")
     reports = Historic(PeriodicCounts(["user_id"], period), F.col("report_ts"), period)
     revise_historic({"clicks": clicks}, reports, appender(output), delay, run)
 

@@ -6,7 +6,7 @@ Jobs that take a ``delay`` send a window's result that long after its end, and c
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,7 @@ def watch_counts(
 ) -> None:
     """Count live clicks per window and value of the column ``key``, such as ``user_id`` or ``url``."""
     counts = Recent.windows(lambda panes: _counts(panes, key, size, slide), size, [key])
-    _watch(spark, source, _panes_with(key, size, slide), counts, output, delay, run)
+    _watch(spark, source, [key], _panes_with(key, size, slide), counts, output, delay, run)
 
 
 def watch_visitors(
@@ -53,7 +53,7 @@ def watch_visitors(
 ) -> None:
     """Count the site's distinct visitors per window of the live feed, exactly."""
     visitors = Recent.windows(partial(unique_visitors, user="user_id", size=size), size)
-    _watch(spark, source, _panes_with("user_id", size), visitors, output, delay, run)
+    _watch(spark, source, ["user_id"], _panes_with("user_id", size), visitors, output, delay, run)
 
 
 def watch_views_per_visitor(
@@ -67,7 +67,7 @@ def watch_views_per_visitor(
 ) -> None:
     """Track page views per distinct visitor over sliding windows of the live feed."""
     ratios = Recent.windows(partial(views_per_visitor, user="user_id", size=size, slide=slide, weight="views"), size)
-    _watch(spark, source, _panes_with("user_id", size, slide), ratios, output, delay, run)
+    _watch(spark, source, ["user_id"], _panes_with("user_id", size, slide), ratios, output, delay, run)
 
 
 def estimate_visitors(
@@ -98,7 +98,7 @@ def watch_top_urls(
 ) -> None:
     """Report the most viewed urls of each sliding window of the live feed."""
     ranking = Recent.windows(lambda panes: top_per_window(_counts(panes, "url", size, slide), "url", top), size)
-    _watch(spark, source, _panes_with("url", size, slide), ranking, output, delay, run)
+    _watch(spark, source, ["url"], _panes_with("url", size, slide), ranking, output, delay, run)
 
 
 def watch_top_users(
@@ -112,7 +112,8 @@ def watch_top_users(
 ) -> None:
     """Rank the users with the most visited urls in each window of the live feed. Unknown users count as one."""
     ranking = Recent.windows(lambda panes: top_per_window(_counts(panes, "user_id", size), "user_id", top), size)
-    _watch(spark, source, partial(pane_counts, keys=["user_id"], size=size, counted="url"), ranking, output, delay, run)
+    panes = partial(pane_counts, keys=["user_id"], size=size, counted="url")
+    _watch(spark, source, ["user_id", "url"], panes, ranking, output, delay, run)
 
 
 def watch_url_progress(
@@ -126,7 +127,7 @@ def watch_url_progress(
 ) -> None:
     """Report each url's count so far at every tick of its window, without waiting for the window to end."""
     progress = Recent(partial(early_counts, keys=["url"], size=size, every=every), F.col("tick"), size, ["url"])
-    _watch(spark, source, lambda clicks: clicks.select("url", "ts").dropna(), progress, output, delay, run)
+    _watch(spark, source, ["url"], lambda clicks: clicks.select("url", "ts").dropna(), progress, output, delay, run)
 
 
 def watch_url_measures(
@@ -152,14 +153,15 @@ def watch_url_measures(
         return timed.select(*dict.fromkeys(["url", "ts", *columns]))
 
     measure = partial(window_apply, keys=["url"], columns=columns, measures=measures(), size=size, slide=slide)
-    _watch(spark, source, needed, Recent.windows(measure, size, ["url"]), output, delay, run)
+    stored = ["url", *(name for name in columns if name != "millis")]
+    _watch(spark, source, stored, needed, Recent.windows(measure, size, ["url"]), output, delay, run)
 
 
 def watch_url_buckets(
     spark: SparkSession, source: str, output: str, run: StreamRun, size: Duration = "10 seconds"
 ) -> None:
     """Report views per url and bucket without waiting, then send further partial counts for late clicks."""
-    clicks = events_with(run.feed(spark, PAGE_VIEWS, source), "url", "ts")
+    clicks = events_with(run.feed(spark, PAGE_VIEWS, source, "url", "ts"), "url", "ts")
     run_incremental(clicks, BucketCounts(["url"], size), Clock.event_time(0), appender(output), run)
 
 
@@ -202,12 +204,13 @@ def _counts(panes: DataFrame, key: str, size: Duration, slide: Duration | None =
 def _watch(
     spark: SparkSession,
     source: str,
+    columns: Sequence[str],
     condense: Callable[[DataFrame], DataFrame],
     windows: Recent,
     output: str,
     delay: Duration,
     run: StreamRun,
 ) -> None:
-    """Run a window operator over what ``condense`` keeps of each micro-batch's clicks."""
-    feeds = {"clicks": run.feed(spark, PAGE_VIEWS, source)}
+    """Run a window operator over what ``condense`` keeps of the ``columns`` and times of each micro-batch."""
+    feeds = {"clicks": run.feed(spark, PAGE_VIEWS, source, *columns, "ts")}
     revise_recent(feeds, windows, appender(output), delay, run, lambda clicks, _: condense(clicks))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from eventweir.session import parallelism, with_settings
 from eventweir.sinks.tables import VersionedTable, append_batch
 from eventweir.sources.feeds import Feed
-from eventweir.sources.landing import events_only, stream_feed
+from eventweir.sources.landing import CLOSED, events_only, stream_feed
 from eventweir.storage import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -55,9 +55,13 @@ class StreamRun:
     files_per_batch: int | None = None
     repair_every: int = 1
 
-    def feed(self, spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-        """A landing folder as a stream, including its closing notice."""
-        return stream_feed(spark, feed, folder, self.files_per_batch)
+    def feed(self, spark: SparkSession, feed: Feed, folder: str, *columns: str) -> DataFrame:
+        """A landing folder as a stream, including its closing notice.
+
+        Spark cannot see which columns a batch handler uses, so it reads all unless some are named.
+        """
+        stream = stream_feed(spark, feed, folder, self.files_per_batch)
+        return stream.select(*dict.fromkeys(columns), CLOSED) if columns else stream
 
     def events(self, spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
         """A landing folder as a stream of events only."""
