@@ -52,10 +52,12 @@ class Journal:
         rows = self._read(lambda period: start - self._width < period < end)
         return rows.where(is_below(F.col(TIME), end) & ~is_below(F.col(TIME), start))
 
-    def around(self, periods: Collection[int], reach: int = 0) -> DataFrame:
-        """The rows of some periods, and of those up to ``reach`` periods away."""
-        wanted = {period + step * self._width for period in periods for step in range(-reach, reach + 1)}
-        return self._read(wanted.__contains__)
+    def around(self, periods: Collection[int], margin: int = 0) -> DataFrame:
+        """The rows of one or more periods, and of ``margin`` milliseconds on either side, at most the span."""
+        steps = (-self._width, 0, self._width) if margin else (0,)
+        rows = self._read({period + step for period in periods for step in steps}.__contains__)
+        ranges = (f"{TIME} >= {period - margin} AND {TIME} < {period + self._width + margin}" for period in periods)
+        return rows.where(" OR ".join(ranges))
 
     def _read(self, is_wanted: Callable[[int], bool]) -> DataFrame:
         spark, root = self._folder.spark, self._folder.path

@@ -79,7 +79,7 @@ def revise_recent(
             return [settled]
         late = turn.late_rows()
         touched = late.select(F.explode(F.array(cell(-span), cell(0), cell(span))))
-        nearby = matching(turn.known_before(turn.journal.around(turn.repairs, 1)), cell(0), touched)
+        nearby = matching(turn.known_before(turn.journal.around(turn.repairs, span)), cell(0), touched)
         versions = map(recent.evaluate, turn.without_and_with(late, nearby))
         return [settled, _difference(*(rows.where(turn.progress.had_passed(due)) for rows in versions))]
 

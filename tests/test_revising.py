@@ -54,6 +54,15 @@ def test_stray_times_neither_hold_results_back_nor_lose_rows(spark, landing, out
     assert sum(rows_under(run.checkpoint).values()) == 8
 
 
+def test_a_repair_reaches_across_the_hours_of_the_journal(spark, landing, output, run):
+    clicks, hour = landing(feeds.PAGE_VIEWS), 3_600_000
+    for times in ([-3, -2, hour + 1, hour + 2, 3 * hour], [0, hour - 1]):
+        clicks.land(*(click("ana", ts) for ts in times))
+        traffic.watch_counts(spark, clicks.path, output, "user_id", 3, run, slide=1, delay=0)
+    pairs = read_revised(spark, output).where("cnt = 2").select("window_start")
+    assert_rows(pairs, [(-4,), (-3,), (-2,), (hour - 1,), (hour,), (hour + 1,)])
+
+
 def test_own_measures_run_on_windows_that_span_batches(spark, landing, output, run):
     clicks = landing(feeds.PAGE_VIEWS)
     names = WindowMeasure("names string", lambda rows: ("+".join(sorted(row.user_id for row in rows)),))
