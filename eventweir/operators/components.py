@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.plans.skew import look_up
-from eventweir.storage import materialize_as_table
+from eventweir.storage import materialize_as_table, temporary_table
 
 # A contracted graph with at most this many links is finished in one task.
 MAX_FINISHING_LINKS = 500_000
@@ -22,11 +23,18 @@ def connected_components(links: DataFrame, finish_below: int = MAX_FINISHING_LIN
     In each step every node merges into the neighbour, or itself, that draws the lowest hash. That shrinks a
     graph of any shape by a steady factor, so the steps grow with the logarithm of its size and not with the length
     of its chains (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Only the result stays in the shared folder.
     """
+    with ExitStack() as steps:
+        components = _merge_all(links, finish_below, lambda rows: steps.enter_context(temporary_table(rows)))
+        return materialize_as_table(components)
+
+
+def _merge_all(links: DataFrame, finish_below: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     merges = []
     while True:
-        merges.append(materialize_as_table(_lowest_neighbours(links, seed=len(merges))))
-        links = materialize_as_table(_contract(links, merges[-1]))
+        merges.append(store(_lowest_neighbours(links, seed=len(merges))))
+        links = store(_contract(links, merges[-1]))
         remaining = links.count()
         if remaining <= finish_below:
             break
@@ -34,9 +42,8 @@ def connected_components(links: DataFrame, finish_below: int = MAX_FINISHING_LIN
         merges.append(links.coalesce(1).mapInArrow(_finish_components, merges[-1].schema))
     components = merges.pop()
     for merge in reversed(merges):
-        onward = components.toDF("component", "final")
-        merged = look_up(merge, onward, ["component"], "left")
-        components = materialize_as_table(merged.select("node", F.coalesce("final", "component").alias("component")))
+        merged = look_up(merge, store(components).toDF("component", "final"), ["component"], "left")
+        components = merged.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
