@@ -29,6 +29,8 @@ def spark():
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         # Small Arrow batches make groups span batch boundaries.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+        # Some tests lose shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -4,8 +4,11 @@ import importlib
 import inspect
 import os
 import pkgutil
+import threading
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -90,6 +93,33 @@ def lose_last_commit(run):
         path.unlink()
 
 
+@contextmanager
+def losing_executors(spark):
+    """Whenever a new shuffle has output, tell the scheduler that the machine with all shuffle output is gone.
+
+    Gives the set of those shuffles, which grows within the block.
+    """
+    context, done, struck = spark.sparkContext._jsc.sc(), threading.Event(), set()
+    tracker, host = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId().host()
+    first = context.newShuffleId()
+
+    def strike():
+        while not done.wait(0.05):
+            known = set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+            new = {number for number in known - struck if number > first and tracker.getNumAvailableOutputs(number)}
+            if new:
+                struck.update(new)
+                context.dagScheduler().workerRemoved("worker", host, "lost for the test")
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield struck
+        finally:
+            done.set()
+            striking.result()
+
+
 def rows_under(folder):
     """The number of rows in each Parquet file below a folder."""
     return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")}

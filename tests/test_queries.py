@@ -2,8 +2,8 @@
 
 import pytest
 
-from eventweir.queries import ingest, learning, logins, navigation, routing, windows, words
-from tests.helpers import all_queries, assert_matches_definition
+from eventweir.queries import delivery, ingest, learning, logins, navigation, routing, running, timers, windows, words
+from tests.helpers import all_queries, assert_matches_definition, losing_executors
 from tests.odd_tables import write_odd_tables
 
 DEFINED = [pytest.param(query, sql, id=query.__name__) for query, sql in all_queries() if sql]
@@ -20,6 +20,23 @@ def test_on_odd_rows_with_hot_keys_sliced(spark, odd_tables, tiny_slices, query,
     assert_matches_definition(spark, query, sql, odd_tables)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        delivery.clicks_to_relational_table,
+        running.most_active_user_so_far,
+        running.stream_occurrence_numbers,
+        timers.periodic_views_by_arrival,
+        windows.stream_top_urls,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_lost_executors_change_nothing(spark, odd_tables, tiny_slices, query):
+    with losing_executors(spark) as losses:
+        assert_matches_definition(spark, query, dict(all_queries())[query], odd_tables)
+    assert losses
+
+
 @pytest.mark.parametrize(
     "query",
     [
