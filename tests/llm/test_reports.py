@@ -1,4 +1,7 @@
-"""Each report equals its brute-force version and its SQL, on the stored sample, on odd rows and on empty tables."""
+"""Each report equals its brute-force version and its SQL, on the stored sample, on odd rows and on empty tables.
+
+On the stored sample, executors keep getting lost.
+"""
 
 import struct
 import zlib
@@ -6,7 +9,7 @@ import zlib
 import pytest
 
 from eventweir.llm import queries
-from tests.helpers import assert_rows, duck, tuples
+from tests.helpers import assert_rows, duck, losing_executors, tuples
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
 from tests.llm.samples import loads, odd_documents, plain_tokenizer, stored, write_tables
@@ -15,12 +18,14 @@ from tests.llm.samples import loads, odd_documents, plain_tokenizer, stored, wri
 @pytest.fixture(scope="module", params=["stored", "odd", "empty"])
 def folder(request, tmp_path_factory):
     if request.param == "stored":
-        return request.getfixturevalue("small_tables")
-    if request.param == "empty":
-        return write_tables(tmp_path_factory.mktemp("empty"), [], items=[])
-    docs = odd_documents()
-    labels = [(doc_id, at % 3 or None if at % 2 else 0) for at, (doc_id, _) in enumerate(docs)]
-    return write_tables(tmp_path_factory.mktemp("odd"), [*docs, *docs[8:11], (None, "no id")], labels * 2)
+        with losing_executors(request.getfixturevalue("spark")):
+            yield request.getfixturevalue("small_tables")
+    elif request.param == "empty":
+        yield write_tables(tmp_path_factory.mktemp("empty"), [], items=[])
+    else:
+        docs = odd_documents()
+        labels = [(doc_id, at % 3 or None if at % 2 else 0) for at, (doc_id, _) in enumerate(docs)]
+        yield write_tables(tmp_path_factory.mktemp("odd"), [*docs, *docs[8:11], (None, "no id")], labels * 2)
 
 
 @pytest.fixture
