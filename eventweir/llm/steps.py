@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame
 from eventweir.session import with_settings
 from eventweir.storage import OwnFolder, shared_folder
 
-# Nothing reads a step's shuffles once its table is written. Spark would keep them until a garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Nothing reads a step's shuffles once its table is written. Spark would keep them until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each task holds a batch of texts several times over, outside the heap and in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(6 << 20),
+}
 # A cell may hold megabytes, so sizes are checked after every row and row groups stay small.
 _TABLE_OPTIONS = {
     "compression": "zstd",
@@ -33,7 +37,7 @@ class Step:
         """Compute the parts into one table, one after the other, so that only one's shuffles take up disk."""
         spark = parts[0].sparkSession
         folder = shared_folder(spark).new_child("step")
-        with with_settings(spark, _FREE_SHUFFLES):
+        with with_settings(spark, _SETTINGS):
             for part in parts:
                 part.write.mode("append").options(**_TABLE_OPTIONS).parquet(folder.path)
         return cls(spark.read.schema(parts[0].schema).parquet(folder.path), folder)
