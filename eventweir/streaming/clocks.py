@@ -13,6 +13,8 @@ from eventweir.sources.landing import CLOSED
 from eventweir.streaming.run import BatchNotes, StreamRun
 
 DELAY = "5 seconds"
+# How far a sender's clock may run ahead of the true time and still be believed.
+MAX_LEAD = "1 minute"
 
 _LARGEST_LONG = 2**63 - 1
 # Where a clock stands before any row, and once its feed is closed.
@@ -21,15 +23,24 @@ BEGINNING, END = -_LARGEST_LONG - 1, 2 * _LARGEST_LONG
 
 @dataclass(frozen=True)
 class Clock:
-    """The order in which rows are taken: the SQL expression ``reading``, trailed by ``lag``."""
+    """The order in which rows are taken: the SQL expression ``reading``, trailed by ``lag``.
+
+    Only rows that meet the SQL condition ``trusted`` move the clock. The others wait until it reaches them.
+    """
 
     reading: str
     lag: int
+    trusted: str = "true"
 
     @classmethod
     def event_time(cls, delay: Duration) -> Clock:
         return cls("unix_millis(ts)", millis(delay))
 
+    @classmethod
+    def plausible_event_time(cls, delay: Duration) -> Clock:
+        """Event time that a row from the future cannot move. One such row would make all later ones late for good."""
+        return cls("unix_millis(ts)", millis(delay), f"unix_millis(ts) <= unix_millis(now()) + {millis(MAX_LEAD)}")
+
     @classmethod
     def ascending(cls, column: str) -> Clock:
         """The clock of a column that rises from batch to batch, so that its latest value has passed too."""
@@ -76,14 +87,16 @@ class FeedClocks:
     def advance(self, batch: DataFrame, batch_id: int) -> Progress:
         """Move the clocks by a micro-batch whose rows name their ``feed``."""
         reading, before = F.expr(self._clock.reading), self._notes.before(batch_id)
-        spans = batch.groupBy("feed").agg(F.min(reading), F.max(reading), F.bool_or(CLOSED)).collect()
+        trusted = F.when(F.expr(self._clock.trusted), reading)
+        spans = batch.groupBy("feed").agg(F.min(reading), F.max(trusted), F.bool_or(CLOSED)).collect()
         after = dict(before)
         for feed, _, latest, is_closed in spans:
             if is_closed:
                 after[feed] = END
             elif latest is not None:
                 after[feed] = max(after[feed], latest - self._clock.lag)
-        self._notes.save(after, batch_id)
+        # A repeated batch may trust more rows than its first attempt did, whose clocks then stand.
+        after = self._notes.save(after, batch_id)
         earliest = min((earliest for _, earliest, _, _ in spans if earliest is not None), default=END)
         return Progress(min(before.values()), min(after.values()), earliest < min(before.values()))
 

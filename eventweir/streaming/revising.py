@@ -65,7 +65,7 @@ def revise_recent(
     """Run an operator that looks back a bounded time. A micro-batch reads only the spans that it settles or repairs.
 
     Rows carry their feed's name in ``feed``, and event time is that of the slowest feed. ``screen`` may set aside or
-    pre-aggregate a batch's rows. Rows without ``ts`` are left out.
+    pre-aggregate a batch's rows. Rows without ``ts`` are left out, and those from the future wait for their time.
     """
     span, due = positive_millis(recent.span), F.unix_millis(recent.due)
 
@@ -171,7 +171,7 @@ def _run(
 ) -> None:
     stream = merge_feeds(feeds)
     spark = stream.sparkSession
-    clocks, journal = FeedClocks(spark, run, feeds, Clock.event_time(delay)), Journal(spark, run, span)
+    clocks, journal = FeedClocks(spark, run, feeds, Clock.plausible_event_time(delay)), Journal(spark, run, span)
     backlog = BatchNotes(spark, run, "repairs", {"repaired": -1, "periods": []})
 
     def handle(batch: DataFrame, batch_id: int) -> None:

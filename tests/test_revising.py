@@ -54,6 +54,23 @@ def test_stray_times_neither_hold_results_back_nor_lose_rows(spark, landing, out
     assert sum(rows_under(run.checkpoint).values()) == 8
 
 
+def test_a_time_in_the_future_makes_no_other_row_late(spark, landing, output, run):
+    clicks = landing(feeds.PAGE_VIEWS)
+
+    def sent():
+        traffic.watch_counts(spark, clicks.path, output, "user_id", 10, run, delay=0)
+        return read_table(spark, output).select("window_start", "cnt", "revision")
+
+    clicks.land(click("ana", NOW), click("ana", 100 * NOW), click("ana", NOW + 10))
+    assert_rows(sent(), [(NOW, 1, "result")])
+    lose_last_commit(run)
+    clicks.land(click("ana", NOW + 11), click("ana", NOW + 20))
+    results = [(NOW, 1, "result"), (NOW + 10, 2, "result")]
+    assert_rows(sent(), results)
+    clicks.close()
+    assert_rows(sent(), [*results, (NOW + 20, 1, "result"), (100 * NOW, 1, "result")])
+
+
 def test_a_repair_reaches_across_the_hours_of_the_journal(spark, landing, output, run):
     clicks, hour = landing(feeds.PAGE_VIEWS), 3_600_000
     for times in ([-3, -2, hour + 1, hour + 2, 3 * hour], [0, hour - 1]):
