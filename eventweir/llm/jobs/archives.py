@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventweir.llm.http_bodies import body_text
 from eventweir.llm.steps import Step
 from eventweir.llm.warc import read_archives, resolve_revisits, write_archives
 from eventweir.sinks.tables import read_current, replace_table
@@ -22,9 +23,10 @@ def archive_pages(
 def load_pages(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Turn a folder of archives into a table of pages, with a row for each response and revisit.
 
-    Payloads are read as UTF-8. A revisit gets the html of the record that it refers to, or null if that is missing.
+    Chunked and compressed bodies are unpacked, and read in their charset. A revisit gets the html of the record that
+    it refers to. The html is null if that record is missing or its body cannot be unpacked.
     """
     records = read_archives(spark, source).where(F.col("record_type").isin("response", "revisit"))
-    with Step.of(records.select("record_type", "record_id", "refers_to", "page_id", "url", "payload")) as stored:
-        html = F.make_valid_utf8(F.col("original.payload").cast("string"))
-        return replace_table(resolve_revisits(stored, "payload").select("page_id", "url", html.alias("html")), output)
+    html = body_text(F.col("http_head"), F.col("payload")).alias("html")
+    with Step.of(records.select("record_type", "record_id", "refers_to", "page_id", "url", html)) as stored:
+        return replace_table(resolve_revisits(stored, "html").select("page_id", "url", "original.html"), output)

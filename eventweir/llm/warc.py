@@ -38,6 +38,8 @@ from eventweir.session import parallelism
 
 FILE_BYTES = 256 << 20
 SPLIT_BYTES = 8 << 20
+# A task reads splits of about this many bytes in all, one split at a time.
+TASK_BYTES = 256 << 20
 FILE_LIST = "_files"
 
 _UNFIT_FOR_HEADERS = re.compile("[\x00-\x20\x7f]")
@@ -47,6 +49,7 @@ _RECORDS = pa.schema(
         "file": pa.string(),
         "offset": pa.int64(),
         "headers": pa.map_(pa.string(), pa.string()),
+        "http_head": pa.binary(),
         "payload": pa.binary(),
     }
 )
@@ -98,24 +101,25 @@ def write_archives(
 def read_archives(spark: SparkSession, source: str, split_bytes: int = SPLIT_BYTES, strict: bool = True) -> DataFrame:
     """The records of the ``.warc`` and ``.warc.gz`` files in and below a folder.
 
-    Each has ``file``, ``offset``, ``headers`` (by lower-case name) and ``payload``, and from its headers
-    ``record_type``, ``record_id``, ``refers_to``, ``url``, ``payload_digest`` and ``page_id``, or nulls. Damage fails
-    the read. If not ``strict`` it is logged instead: a record with a wrong digest is skipped, and a file ends where
-    its chain breaks, since nothing after that can be told from a payload.
+    Each has ``file``, ``offset``, ``headers`` (by lower-case name), ``http_head`` and ``payload`` (both as stored), and
+    from its headers ``record_type``, ``record_id``, ``refers_to``, ``url``, ``payload_digest`` and ``page_id``, or
+    nulls. Damage fails the read. If not ``strict`` it is logged instead: a record with a wrong digest is skipped, and
+    a file ends where its chain breaks, since nothing after that can be told from a payload.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     listed = listing.load(source).selectExpr("_metadata.file_path AS file", "length AS size")
     files = Step.of(listed.where("size > 0")).rows
     splits = files.selectExpr("file", "size", f"explode(sequence(0, (size - 1) DIV {split_bytes})) AS split")
     count, last_split = splits.select(F.count("*"), F.max("split")).first()
+    tasks = max(min(count, max(parallelism(spark), count * split_bytes // TASK_BYTES)), 1)
 
-    links = Step.of(splits.repartition(max(count, 1)).mapInArrow(partial(_find_links, split_bytes), _LINKS)).rows
+    links = Step.of(splits.repartition(tasks).mapInArrow(partial(_find_links, split_bytes), _LINKS)).rows
     reached = _reachable(files.select("file", F.lit(0).cast("long").alias("offset")), links, (last_split or 0) + 1)
     entries = reached.join(files, "file").where("offset < size").selectExpr("*", f"offset DIV {split_bytes} AS split")
 
     def by_split(rows: DataFrame) -> GroupedData:
         # The rows are tiny but stand for megabytes to read, so Spark must not merge these partitions by size.
-        return rows.repartition(max(count, 1), "file", "split").groupBy("file", "split")
+        return rows.repartition(tasks, "file", "split").groupBy("file", "split")
 
     both = by_split(entries).cogroup(by_split(links))
     records = both.applyInArrow(lambda entered, found: _read_split(entered, found, strict), from_arrow_schema(_RECORDS))
@@ -234,7 +238,7 @@ def _read_split(entries: pa.Table, links: pa.Table, strict: bool) -> pa.Table:
         for offset in offsets[reached].tolist():
             try:
                 record = warc_records.read_record(file, offset, _is_compressed(uri))
-                records.append({"file": uri, "offset": offset, "headers": record.headers, "payload": record.payload()})
+                records.append(dict(zip(_RECORDS.names, (uri, offset, record.headers, *record.head_and_payload()))))
             except NotARecord as error:
                 _report_damage(uri, offset, str(error), strict)
     for offset in np.setdiff1d(entered, offsets):

@@ -36,16 +36,16 @@ class Record:
     headers: Mapping[str, str]
     block: bytes
 
-    def payload(self) -> bytes:
-        """The block without any HTTP header. A response's must match its declared SHA-1 digest, unless truncated."""
+    def head_and_payload(self) -> tuple[bytes, bytes]:
+        """Any HTTP header, and the rest of the block. A response's must match its SHA-1 digest, unless truncated."""
         is_http = self.headers.get("content-type", "").startswith("application/http")
         head, _, payload = self.block.partition(BLANK_LINE) if is_http else (b"", b"", self.block)
         declared = self.headers.get("warc-payload-digest", "")
-        is_whole = "warc-truncated" not in self.headers and b"chunked" not in head
+        is_whole = "warc-truncated" not in self.headers and b"chunked" not in head.lower()
         if self.headers.get("warc-type") == "response" and is_whole and _SHA1.fullmatch(declared):
             if declared != payload_digest(payload):
                 raise NotARecord("the payload does not match its digest")
-        return payload
+        return head, payload
 
 
 def payload_digest(payload: bytes) -> str:
