@@ -1,8 +1,9 @@
 """Finding equal documents by comparing their recipes of content-defined chunks. It uses only Spark's own functions.
 
-Text crosses the network once, as small chunks that are deduplicated before the shuffle and spread evenly however
-long a document is. That pass proves which identifiers stand for exactly one chunk. Everything after it moves only
-lists of identifiers, about a hundredth of the text, and two lists are equal exactly if the texts are.
+Text is cut once and crosses the network once, as small chunks that are deduplicated before the shuffle and spread
+evenly however long a document is. That pass lists each document's chunk hashes, and proves which hashes stand for
+exactly one chunk. Only documents with any other hash are cut again. Everything after that moves only lists of
+identifiers, about a hundredth of the text, and two lists are equal exactly if the texts are.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from eventweir.plans.skew import look_up
 SENTENCES_PER_CHUNK = 16
 # A sentence or line, or the next 256 characters of a longer one. It also matches once, emptily, at the text's end.
 _SENTENCE = r"[^\n.]{0,255}+(?s:.)?"
+# What tells documents apart, even where rows with different texts repeat an id.
+_DOCUMENT = ["doc_id", "text_sha256"]
 
 
 def lower_ascii(text: Column) -> Column:
@@ -70,32 +73,55 @@ def exact_duplicates(
     of ``chunk_hash`` cost time but never change the result.
     """
     texts = texts_of(docs).select("doc_id", normalize(F.col("text")).alias("text"))
-    digested = texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"), "text")
-    chunks = digested.select(
-        "doc_id", "text_sha256", F.posexplode(content_chunks(F.col("text"))).alias("position", "chunk")
-    ).withColumn("hash", chunk_hash(F.col("chunk")))
-
-    with Step.of(_ambiguous_hashes(chunks)) as ambiguous:
-        recipes = Step.of(_recipes(chunks, ambiguous)).rows
-
+    recipes = _recipes(texts, chunk_hash)
     groups = recipes.groupBy("recipe").agg(keep("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"))
     members = look_up(recipes, groups, ["recipe"]).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     kept = F.col("doc_id") == F.col("keep_id")
     return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
-def _ambiguous_hashes(chunks: DataFrame) -> DataFrame:
-    """The hashes that several distinct chunks share, each with these ``variants``. Usually there are none."""
-    distinct = chunks.groupBy("hash").agg(F.collect_set("chunk").alias("variants"))
-    return distinct.where(F.size("variants") > 1).withColumn("variants", F.sort_array("variants"))
+def _recipes(texts: DataFrame, chunk_hash: Callable[[Column], Column]) -> DataFrame:
+    """Each document's ``recipe`` of verified chunk identifiers, and the number of ``rows`` that repeat the document."""
+    stored = Step.of(_deduplicate_chunks(_cut(texts), chunk_hash)).rows
+    drafts = stored.where("draft IS NOT NULL").select("draft.*", "rows")
+    collided = stored.where("draft IS NULL").select("hash", "variants")
+    if collided.isEmpty():
+        return drafts.withColumnRenamed("hashes", "recipe")
+
+    with Step.of(collided) as collisions:
+        uses = drafts.select("doc_id", F.explode("hashes").alias("hash")).join(collisions, "hash", "left_semi")
+        with Step.of(uses.select("doc_id").distinct()) as affected:
+            choices = Step.of(_choices(_cut(texts.join(affected, "doc_id", "left_semi")), collisions, chunk_hash)).rows
+    recipe = F.struct("hashes", "choices").alias("recipe")
+    return drafts.join(choices, _DOCUMENT, "left").select(*_DOCUMENT, recipe, "rows")
+
+
+def _cut(texts: DataFrame) -> DataFrame:
+    text = F.col("text")
+    return texts.select("doc_id", F.sha2(text, 256).alias("text_sha256"), content_chunks(text).alias("chunks"))
+
 
+def _deduplicate_chunks(cut: DataFrame, chunk_hash: Callable[[Column], Column]) -> DataFrame:
+    """A row with the ``draft`` of each document's recipe, and one with the ``variants`` of each ``hash`` that collides.
 
-def _recipes(chunks: DataFrame, ambiguous: DataFrame) -> DataFrame:
-    """Each document's ordered chunk identifiers, and the number of ``rows`` that repeat the document."""
-    variant = F.coalesce(F.array_position("variants", F.col("chunk")), F.lit(0))
-    identified = chunks.join(ambiguous, "hash", "left").withColumn("variant", variant.cast("int"))
-    listed = identified.groupBy("doc_id", "text_sha256").agg(
-        F.sort_array(F.collect_set(F.struct("position", "hash", "variant"))).alias("chunks"),
-        F.count_if(F.col("position") == 0).alias("rows"),
+    Drafts pass through the chunks' own shuffle, each as one more chunk that is null, so both come from one scan.
+    """
+    draft = F.struct(*_DOCUMENT, F.transform("chunks", lambda chunk: chunk_hash(chunk)).alias("hashes"))
+
+    def entry(chunk: Column) -> Column:
+        carried = F.when(chunk.isNull(), draft)
+        return F.struct(chunk_hash(chunk).alias("hash"), chunk.alias("chunk"), carried.alias("draft"))
+
+    entries = cut.select(F.inline(F.transform(F.array_append("chunks", F.lit(None).cast("string")), entry)))
+    distinct = entries.groupBy("hash", "draft").agg(
+        F.sort_array(F.collect_set("chunk")).alias("variants"), F.count("*").alias("rows")
     )
-    return listed.select("doc_id", "text_sha256", "rows", F.struct("chunks.hash", "chunks.variant").alias("recipe"))
+    return distinct.where("draft IS NOT NULL OR size(variants) > 1")
+
+
+def _choices(cut: DataFrame, collisions: DataFrame, chunk_hash: Callable[[Column], Column]) -> DataFrame:
+    """Each document's ``choices``: which variant stands at each position whose hash collides."""
+    chunks = cut.select(*_DOCUMENT, F.posexplode_outer("chunks").alias("position", "chunk"))
+    ambiguous = look_up(chunks.withColumn("hash", chunk_hash(F.col("chunk"))), collisions, ["hash"])
+    choice = F.struct("position", F.array_position("variants", F.col("chunk")).alias("variant"))
+    return ambiguous.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(choice)).alias("choices"))

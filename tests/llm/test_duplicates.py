@@ -30,6 +30,14 @@ def test_colliding_chunk_hashes_and_reordered_chunks_make_no_duplicates(spark):
     assert "Arrow" not in physical_plan(found) and "text#" not in physical_plan(found)
 
 
+def test_one_collision_leaves_the_other_documents_and_rows_with_the_same_id_right(spark):
+    def chunk_hash(chunk):
+        return F.xxhash64(F.translate(chunk, "b", "a"))
+
+    docs = [(1, "a"), (2, "b"), (3, "A"), (3, "other"), (4, "Other"), (5, "b"), (5, "b"), (6, None)]
+    assert_rows(exact_duplicates(frame(spark, docs), chunk_hash=chunk_hash), brute_force.exact_duplicates(docs))
+
+
 @pytest.mark.parametrize(("distance", "segment_bits"), [(1, 2), (2, 2), (2, 4), (3, 8)])
 def test_the_grid_join_loses_no_pair(spark, distance, segment_bits):
     draw, prints = random.Random(0), [0, 2**63, 2**64 - 1, 0x0123456789ABCDEF]
