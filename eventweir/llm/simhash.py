@@ -9,7 +9,7 @@ pairs that it finds are checked bit by bit. Equal fingerprints enter as one, so
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from itertools import product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -96,18 +96,23 @@ def _fingerprints(words: Words, shingle: int, seed: int) -> np.ndarray:
 def _cells_within(prints: DataFrame, radius: int, segment_bits: int) -> DataFrame:
     """Each fingerprint with every ``cell`` at a Manhattan distance of at most ``radius`` from its own.
 
-    A cell is a number in which each segment holds a count of bits.
+    A cell is a number in which each segment holds a count of bits. It is reached by moves that change one count by
+    one. Moves take the segments in rising order and never turn back, so only one path leads to each cell.
     """
-
-    def segment(number: str) -> str:
-        return f"(shiftrightunsigned({number}, shift) & {(1 << segment_bits) - 1})"
-
-    shifts, bits, count = f"sequence(0, 63, {segment_bits})", segment("fingerprint"), segment("at")
-    own = f"aggregate({shifts}, 0L, (cell, shift) -> cell | shiftleft(bigint(bit_count({bits})), shift))"
-    adjacent_counts = f"array(greatest({count} - 1, 0), least({count} + 1, {segment_bits}))"
-    along_segment = f"transform({adjacent_counts}, other -> at ^ shiftleft({count} ^ other, shift))"
-    neighbours = f"flatten(transform({shifts}, shift -> {along_segment}))"
-    cells = f"array({own})"
+    shifts, mask = range(0, 64, segment_bits), (1 << segment_bits) - 1
+    counts = (f"shiftleft(bigint(bit_count(shiftrightunsigned(fingerprint, {at}) & {mask})), {at})" for at in shifts)
+    # The last move changes nothing, and fills up the paths that are shorter than the radius.
+    moves = ", ".join(f"({shift}, {step})" for shift, step in [*product(shifts, (-1, 1)), (64, 0)])
+    count = f"(shiftrightunsigned(cell, shift) & {mask})"
+    is_onward = "shift > last_shift OR (shift = last_shift AND step = last_step)"
+
+    paths = prints.selectExpr("fingerprint", " | ".join(counts) + " AS cell", "-1 AS last_shift", "0 AS last_step")
     for _ in range(radius):
-        cells = f"array_distinct(flatten(transform({cells}, at -> array_append({neighbours}, at))))"
-    return prints.select("fingerprint", F.explode(F.expr(cells)).alias("cell"))
+        tried = paths.selectExpr("*", f"inline(array({moves})) AS (shift, step)")
+        paths = tried.where(f"({is_onward}) AND {count} + step BETWEEN 0 AND {segment_bits}").selectExpr(
+            "fingerprint",
+            f"cell ^ shiftleft({count} ^ ({count} + step), shift) AS cell",
+            "shift AS last_shift",
+            "step AS last_step",
+        )
+    return paths.select("fingerprint", "cell")
