@@ -17,11 +17,12 @@ from eventweir.llm.decontamination import benchmark_overlap
 from eventweir.llm.exact_dedup import exact_duplicates, lower_ascii
 from eventweir.llm.quality import THRESHOLD
 from eventweir.llm.simhash import near_duplicates
-from eventweir.llm.steps import Step
+from eventweir.llm.steps import Step, prefer_small_batches
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier accepts. It learns from the folder's documents, which the labels name."""
+    prefer_small_batches(spark)
     score = queries.quality_model(spark, sf_dir).score("row.text")
     scored = _wrapped(docs).where("doc_id IS NOT NULL").withColumn("score", score)
     return scored.where(F.col("score") >= THRESHOLD).select("row.*")
@@ -83,5 +84,6 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _one_per_id(wrapped: DataFrame) -> DataFrame:
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    # As a sort key, the text itself would be held twice in every row.
+    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
     return wrapped.withColumn("repeat", repeat).where("repeat = 1").select("row.*")

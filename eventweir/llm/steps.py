@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.session import with_settings
 from eventweir.storage import OwnFolder, shared_folder
 
+# Each task holds a batch of texts several times over, outside the heap and in its Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(6 << 20)
 _SETTINGS = {
     # Nothing reads a step's shuffles once its table is written. Spark would keep them until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Each task holds a batch of texts several times over, outside the heap and in its Python worker.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(6 << 20),
+    _BATCH_SETTING: _BATCH_BYTES,
 }
 # A cell may hold megabytes, so sizes are checked after every row and row groups stay small.
 _TABLE_OPTIONS = {
@@ -47,3 +48,12 @@ class Step:
 
     def __exit__(self, *error: object) -> None:
         self.folder.remove()
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let the session send Python batches as small as a step's from now on, unless it names a size of its own.
+
+    This is for results that the caller computes later, outside any step. No result depends on the size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from eventweir.llm.steps import prefer_small_batches
 from tests.helpers import assert_rows
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING, ITEMS, frame, junk, plain_tokenizer, prose, write_tables
@@ -44,3 +45,12 @@ def test_a_stage_keeps_whole_odd_rows(spark, unlabelled, stage, kept):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).collect() == []
+
+
+def test_small_batches_yield_to_a_size_that_the_session_names(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    prefer_small_batches(session)
+    assert session.conf.get(setting) == str(6 << 20)
+    session.conf.set(setting, "1000")
+    prefer_small_batches(session)
+    assert session.conf.get(setting) == "1000"
