@@ -23,6 +23,10 @@ from eventweir.functions.time import (
     steps_in,
     time_window,
 )
+from eventweir.plans.skew import estimate_rows, tasks_for
+
+# Overlapping windows are counted in stretches of time so long that only one row in this many lies in two of them.
+_OVERLAPS_PER_STRETCH = 16
 
 
 def with_bounds(df: DataFrame) -> DataFrame:
@@ -62,11 +66,17 @@ def views_per_visitor(
     """Per window: its rows ``cnt``, its exact distinct ``visitors``, and ``views_per_visitor``.
 
     Counting per visitor first keeps any window's set of visitors from being held in one place. A row counts
-    once, or as often as its column ``weight`` says.
+    once, or as often as its column ``weight`` says. Where a visitor has millions of rows in one window, pass
+    ``pane_counts`` with their ``views`` as the weight, so that those rows are not all shuffled to one task.
     """
-    views = F.sum(weight) if weight else F.count("*")
-    per_visitor = df.groupBy(time_window(size, slide), user).agg(views.alias("views"))
-    per_window = per_visitor.groupBy("window").agg(F.sum("views").alias("cnt"), F.count(user).alias("visitors"))
+    views = (F.sum(weight) if weight else F.count("*")).alias("views")
+    if df.isStreaming:
+        visits = df.groupBy(time_window(size, slide), user).agg(views)
+    else:
+        # Weighted rows may take far less room in a file than events do, so its size does not tell their number.
+        tasks = tasks_for(df.sparkSession, df.count() if weight else estimate_rows(df))
+        visits = _visits(df, user, views, positive_millis(size), positive_millis(slide or size), tasks)
+    per_window = visits.groupBy("window").agg(F.sum("views").alias("cnt"), F.count(user).alias("visitors"))
     return with_bounds(per_window).withColumn("views_per_visitor", F.try_divide("cnt", "visitors"))
 
 
@@ -146,6 +156,23 @@ def sessions(df: DataFrame, keys: Sequence[str], gap: Duration) -> DataFrame:
     )
 
 
+def _visits(df: DataFrame, user: str, views: Column, size: int, slide: int, tasks: int) -> DataFrame:
+    """The ``views`` per ``window``, visitor and pane. Only a visitor's first pane in a window names the ``user``.
+
+    Panes are copied into their windows after the shuffle, so no task has to remember pairs of window and visitor.
+    """
+    stretch = slide + _OVERLAPS_PER_STRETCH * (size - slide)
+    starts = floor_time(shift_time("ts", slide - size), slide), floor_time("ts", slide)
+    stretches = F.array_distinct(F.array(*(floor_time(start, stretch) for start in starts)))
+    rows = df.dropna(subset="ts").withColumn("_stretch", F.explode(stretches)).repartition(tasks, user, "_stretch")
+    panes = rows.groupBy(user, "_stretch", floor_time("ts", math.gcd(size, slide)).alias("ts")).agg(views)
+    panes = panes.withColumn("_before", F.lag("ts").over(Window.partitionBy(user, "_stretch").orderBy("ts")))
+    windows = panes.select("*", time_window(size, slide))
+    is_first = F.isnull("_before") | (F.col("_before") < F.col("window.start"))
+    own = windows.where(floor_time("window.start", stretch) == F.col("_stretch"))
+    return own.select("window", "views", F.when(is_first, F.col(user)).alias(user))
+
+
 def _counts_up_to(df: DataFrame, keys: Sequence[str], size: Duration, offsets: Sequence[int]) -> DataFrame:
     """Per key and window, ``counts``: for each offset, the rows at most that many milliseconds into it."""
     rows = df.withColumn("_offset", F.pmod(F.unix_millis("ts"), F.lit(millis(size))))

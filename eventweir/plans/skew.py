@@ -1,4 +1,4 @@
-"""Finding hot keys, and joining tables that have them.
+"""Sizing tasks, finding hot keys, and joining tables that have them.
 
 A sample only decides how work is divided. Results never depend on it.
 """
@@ -25,6 +25,11 @@ SAMPLED_PER_SLICE = 32
 # About what an event takes up in Parquet.
 _STORED_ROW_BYTES = 16
 
+TASK_ROWS_SETTING = "spark.eventweir.taskRows"
+TASK_ROWS = 500_000
+# A task with less than this share of those rows is not worth starting.
+_LEAST_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -48,6 +53,15 @@ def estimate_rows(df: DataFrame) -> int:
     return sum(int(str(source.computeStats().sizeInBytes())) for source in sources) // _STORED_ROW_BYTES
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many tasks should sort or group ``rows``, so that a task's memory does not grow with the data.
+
+    Adaptive execution merges an aggregate's partitions but never splits them. Large inputs fill all cores evenly.
+    """
+    shares, cores = rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))), parallelism(spark)
+    return max(min(math.ceil(shares / cores) * cores, math.ceil(shares / _LEAST_SHARE)), 1)
+
+
 def sample_for_skew(df: DataFrame, total: int, min_per_slice: int = 1) -> Sample | None:
     """A sample of ``df``, which has about ``total`` rows, or None if that is too few for a hot key.
 
