@@ -81,15 +81,20 @@ def run_changelog_sql(
     run: StreamRun,
     table: str = "clicks",
     load: Duration = "1 hour",
+    may_begin: str | None = None,
 ) -> None:
     """Publish the result of your own aggregate as inserts, retractions and updates, after each period of arrival.
 
     The query is ``SELECT key, f(position, value) FROM table GROUP BY key``, as ``operators.sql.GroupedQuery``
     describes. Each change has the start of its load as ``ts``.
+
+    If the result over any run of values can stand for them, provided that the first meets the SQL condition
+    ``may_begin``, name that condition. Hot keys are then aggregated in slices, which takes far less memory.
     """
     load_start = floor_time("arrived_at", load).alias("ts")
     clicks = run.feed(spark, PAGE_VIEWS, source).select("seq", key, value, load_start, CLOSED)
-    changes = Historic(QueryChanges(GroupedQuery(query, table, key, value)), due=F.col("ts"))
+    operator = QueryChanges(GroupedQuery(query, table, key, value), F.expr(may_begin) if may_begin else None)
+    changes = Historic(operator, due=F.col("ts"))
     revise_historic({"clicks": clicks}, changes, appender(output), 0, run)
 
 

@@ -57,14 +57,15 @@ def leaders_so_far(counted: DataFrame, key: str, count: str, like: DataFrame | N
 def value_changes(versions: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
     """A few successive versions of each key's ``value`` as a changelog, with ``op``. Equal versions give no row."""
     in_order = Window.partitionBy(*keys).orderBy(order)
-    old, new = F.col("_old")[value], F.col(value)
+    old, new = F.col("_old"), F.col(value)
 
     def change(op: str, content: Column) -> Column:
         return F.struct(F.lit(op).alias("op"), content.alias(value))
 
     insert, update = F.array(change(INSERT, new)), F.array(change(RETRACT, old), change(UPDATE, new))
-    caused = F.when(F.isnull("_old"), insert).when(~old.eqNullSafe(new), update)
-    return versions.withColumn("_old", F.lag(F.struct(value)).over(in_order)).select(*keys, order, F.inline(caused))
+    caused = F.when(F.col("_number") == 1, insert).when(~old.eqNullSafe(new), update)
+    numbered = versions.withColumns({"_number": F.row_number().over(in_order), "_old": F.lag(new).over(in_order)})
+    return numbered.select(*keys, order, F.inline(caused))
 
 
 @dataclass(frozen=True)

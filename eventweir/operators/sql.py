@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.time import Duration, interval_text
+from eventweir.plans.skew import estimate_rows, tasks_for
 from eventweir.plans.timeline import HOT_KEY, SLICE, Timeline
 
+# A load's rows are aggregated again with every later load, so its slices are much shorter than a table's.
+_LOAD_SLICE_ROWS = 10_000
+
 
 def as_table(
     df: DataFrame,
@@ -72,10 +76,29 @@ class GroupedQuery:
     key: str
     value: str
 
-    def over(self, rows: DataFrame, group: Column, position: Column) -> DataFrame:
-        """The query's result, as ``key`` and ``value``, where the table's key is the expression ``group``."""
-        as_table(rows.select(group.alias(self.key), position.alias("position"), self.value), self.table)
-        return rows.sparkSession.sql(self.text).toDF(self.key, self.value)
+    def over(self, rows: DataFrame, group: Column, position: Column, tasks: int | None = None) -> DataFrame:
+        """The query's result, as ``key`` and ``value``, where the table's key is the expression ``group``.
+
+        By default the number of ``tasks`` follows the size of ``rows``.
+        """
+        spark, table = rows.sparkSession, rows.select(group.alias(self.key), position.alias("position"), self.value)
+        as_table(table.repartition(tasks or tasks_for(spark, estimate_rows(rows)), self.key), self.table)
+        return spark.sql(self.text).toDF(self.key, self.value)
+
+    def condensed(self, loads: DataFrame, may_begin: Column) -> DataFrame:
+        """The rows of ``loads``, where the result over a slice stands for its rows if a key has many with one ``ts``.
+
+        They are in order by ``ts``, ``SLICE`` and ``seq``. A load's first slice stays as it is, since its first row
+        need not meet ``may_begin``.
+        """
+        group = [self.key, "ts"]
+        timeline = Timeline.of(loads, group, ["seq"], cut_before=may_begin, max_slice_rows=_LOAD_SLICE_ROWS)
+        if not timeline.is_sliced:
+            return timeline.frame
+        is_later = F.col(HOT_KEY).isNotNull() & (F.col(SLICE) > F.col(HOT_KEY))
+        slices = self.over(timeline.frame.where(is_later), F.struct(*group, SLICE), F.col("seq"))
+        whole = timeline.frame.where(~is_later).select(*group, SLICE, "seq", self.value)
+        return whole.union(slices.select(f"{self.key}.*", F.lit(0), self.value))
 
     def in_arrival_order(self, rows: DataFrame, may_begin: Column) -> DataFrame:
         """The result over a table in ``seq`` order, with hot keys aggregated in slices first.

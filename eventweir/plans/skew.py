@@ -62,13 +62,15 @@ def tasks_for(spark: SparkSession, rows: float) -> int:
     return max(min(math.ceil(shares / cores) * cores, math.ceil(shares / _LEAST_SHARE)), 1)
 
 
-def sample_for_skew(df: DataFrame, total: int, min_per_slice: int = 1) -> Sample | None:
+def sample_for_skew(
+    df: DataFrame, total: int, min_per_slice: int = 1, max_slice_rows: int = MAX_SLICE_ROWS
+) -> Sample | None:
     """A sample of ``df``, which has about ``total`` rows, or None if that is too few for a hot key.
 
     The slice size follows from the row count and the cluster, unless ``spark.eventweir.sliceRows`` sets it.
     """
     spark = df.sparkSession
-    even_share = min(max(total // (parallelism(spark) * SLICES_PER_TASK), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    even_share = min(max(total // (parallelism(spark) * SLICES_PER_TASK), MIN_SLICE_ROWS), max_slice_rows)
     wanted = int(spark.conf.get(SLICE_ROWS_SETTING, str(even_share)))
     slice_rows = max(wanted, math.ceil(total / MAX_SLICES), min_per_slice)
     if total <= slice_rows * SLICES_PER_TASK:

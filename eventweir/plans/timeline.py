@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventweir.plans.search import with_count_at_most
-from eventweir.plans.skew import MAX_SLICES, estimate_rows, sample_for_skew
+from eventweir.plans.skew import MAX_SLICE_ROWS, MAX_SLICES, estimate_rows, sample_for_skew
 
 SLICE = "_slice"
 HOT_KEY = "_hot_key"
@@ -69,6 +69,7 @@ class Timeline:
         reach: int = 1,
         cut_before: Column | None = None,
         like: DataFrame | None = None,
+        max_slice_rows: int = MAX_SLICE_ROWS,
     ) -> Timeline:
         """Order ``df`` by the columns ``order`` within ``keys``; no keys make the table one history.
 
@@ -76,13 +77,14 @@ class Timeline:
         costly or not deterministic. ``like`` is a cheaper table with the same keys and order, to sample instead.
 
         ``reach`` is the furthest offset that ``neighbours`` will be asked for. With ``cut_before``, only rows
-        that meet this condition can begin a key's second or later slice.
+        that meet this condition can begin a key's second or later slice. A lower ``max_slice_rows`` makes slices
+        shorter and more keys hot.
         """
         key, position = F.struct(*keys or [F.lit(0).alias("all")]), F.struct(*order)
         may_cut = F.lit(True) if cut_before is None else cut_before
         sampled = df if like is None else like
         positions = sampled.select(key.alias("_key"), F.when(may_cut, position).alias("position"))
-        cuts = _choose_cuts(positions, estimate_rows(positions), reach)
+        cuts = _choose_cuts(positions, estimate_rows(positions), reach, max_slice_rows)
         if cuts is None:
             return cls(df.withColumn(SLICE, F.lit(0)), keys, order, False, reach)
 
@@ -184,13 +186,15 @@ class Timeline:
         return nearest.groupBy(F.col(SLICE).alias("_adjoining")).agg(edge.alias("_edge"))
 
 
-def _choose_cuts(positions: DataFrame, total: int, min_slice_rows: int) -> pa.Table | None:
+def _choose_cuts(
+    positions: DataFrame, total: int, min_slice_rows: int, max_slice_rows: int = MAX_SLICE_ROWS
+) -> pa.Table | None:
     """Per hot key, the sorted positions at which its later slices begin; None without hot keys.
 
     Cuts are sampled rows, so each slice but a key's last is sure to hold ``min_slice_rows``. There are at most
     ``MAX_SLICES``. Collecting them fixes them, so that a task that runs again slices in the same way.
     """
-    sample = sample_for_skew(positions, total, min_slice_rows)
+    sample = sample_for_skew(positions, total, min_slice_rows, max_slice_rows)
     if sample is None:
         return None
     sampled = sample.rows.groupBy("_key").agg(F.collect_list("position").alias("sampled"))
@@ -198,7 +202,7 @@ def _choose_cuts(positions: DataFrame, total: int, min_slice_rows: int) -> pa.Ta
     hot = sampled.where(F.size("sampled") > sample.hot_above).select("_key", F.posexplode(spaced))
     cuts = hot.orderBy("_key", "pos").limit(MAX_SLICES + 1).toArrow().combine_chunks()
     if cuts.num_rows > MAX_SLICES:
-        return _choose_cuts(positions, max(positions.count(), 2 * total), min_slice_rows)
+        return _choose_cuts(positions, max(positions.count(), 2 * total), min_slice_rows, max_slice_rows)
     if not cuts.num_rows:
         return None
     firsts = np.flatnonzero(cuts["pos"].to_numpy() == 0)

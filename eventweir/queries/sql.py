@@ -185,7 +185,9 @@ def stream_sql_trail_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's joined urls as inserts, retractions and updates, after every hourly load of the live feed."""
     define_aggregate(spark, "url_trail", "string", _join_urls)
     with Replay(spark, data_dir, PAGE_VIEWS, order=[floor_time("arrived_at", "1 hour"), "seq"]) as replay:
-        run_changelog_sql(spark, replay.source, _TRAILS, "user_id", "url", replay.output, replay.run)
+        run_changelog_sql(
+            spark, replay.source, _TRAILS, "user_id", "url", replay.output, replay.run, may_begin="url != ''"
+        )
     return read_table(spark, replay.output).selectExpr("user_id", "ts AS load_start", "op", "url AS trail")
 
 

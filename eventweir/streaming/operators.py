@@ -17,8 +17,8 @@ from eventweir.operators.rules import match_rules
 from eventweir.operators.running import running, value_changes
 from eventweir.operators.sql import GroupedQuery
 from eventweir.operators.timers import periodic_counts
-from eventweir.plans.skew import look_up
-from eventweir.plans.timeline import Fold
+from eventweir.plans.skew import estimate_rows, look_up, tasks_for
+from eventweir.plans.timeline import SLICE, Fold
 from eventweir.streaming.clocks import Progress
 
 
@@ -134,25 +134,47 @@ class MachineMoves:
 
 @dataclass(frozen=True)
 class QueryChanges:
-    """The changes to a grouped query's result, after each load of rows with one ``ts``. Remembers each key's result."""
+    """The changes to a grouped query's result, after each load of rows with one ``ts``. Remembers each key's result.
+
+    With ``may_begin``, as in ``GroupedQuery.in_arrival_order``, hot keys are aggregated in slices first. A result may
+    be as large as all its key's values, so a key's results are never gathered: each meets only the one before it.
+    """
 
     query: GroupedQuery
+    may_begin: Column | None = None
 
     @property
     def keys(self) -> Sequence[str]:
         return [self.query.key]
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
-        key, value = self.query.key, self.query.value
-        rows = rows.withColumn("_key", F.struct(key))
+        key, value, order, tasks = self.query.key, self.query.value, ["ts", "seq"], self._tasks(rows)
+        if self.may_begin is not None:
+            rows, order = self.query.condensed(rows, self.may_begin), ["ts", SLICE, "seq"]
         # A key has few loads in one batch. Its rows count in their own load and in the later ones.
-        loads = rows.groupBy("_key").agg(F.collect_set("ts").alias("_loads"))
-        counted = look_up(rows, loads, ["_key"]).withColumn("_load", F.explode("_loads")).where("ts <= _load")
-        results = self.query.over(counted, F.struct(key, F.col("_load").alias("ts")), F.struct("ts", "seq"))
-        return value_changes(results.select(f"{key}.*", value), self.keys, "ts", value)
+        loads = F.sort_array(F.collect_set("ts").over(Window.partitionBy(key)))
+        rows = rows.repartition(tasks, key).withColumn("_loads", loads)
+        counted = rows.select("*", F.posexplode("_loads").alias("_number", "_load")).where("ts <= _load")
+        version = F.struct(key, F.col("_load").alias("ts"), F.get("_loads", F.col("_number") + 1).alias("_next"))
+        versions = self.query.over(counted, version, F.struct(*order), tasks).select(f"{key}.*", value)
+        pairs = versions.withColumn("_load", F.explode(F.array("ts", "_next"))).dropna(subset="_load")
+        changes = value_changes(pairs.repartition(tasks, key, "_load"), [key, "_load"], "ts", value)
+        return changes.where("ts = _load").drop("_load")
 
     def summarize(self, rows: DataFrame, results: DataFrame) -> DataFrame:
-        return _last_rows(results.where("op LIKE '+%'").drop("op"), self.keys, [F.col("ts")])
+        versions, version = results.where("op LIKE '+%'").drop("op"), F.struct(*self.keys, "ts").alias("_version")
+        latest = versions.groupBy(*self.keys).agg(F.max("ts").alias("ts")).select(version)
+        tasks = tasks_for(results.sparkSession, estimate_rows(results))
+        spread = versions.select("*", version).repartition(tasks, "_version")
+        # A hash join lets the values pass without being sorted.
+        return spread.join(latest.hint("shuffle_hash"), "_version", "left_semi").drop("_version")
+
+    def _tasks(self, rows: DataFrame) -> int:
+        """Enough tasks for every row to count in half of its key's loads."""
+        loads = rows.groupBy(*self.keys, "ts").agg(F.count("*").alias("_rows"))
+        keys = loads.groupBy(*self.keys).agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_loads"))
+        copies = keys.selectExpr("sum(_rows * (_loads + 1) / 2) / sum(_rows)").first()[0]
+        return tasks_for(rows.sparkSession, estimate_rows(rows) * (copies or 1))
 
 
 @dataclass(frozen=True)

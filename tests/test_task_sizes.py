@@ -4,9 +4,17 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventweir.jobs.sql import run_changelog_sql
+from eventweir.operators.sql import GroupedQuery, define_aggregate
 from eventweir.operators.windows import views_per_visitor
+from eventweir.plans.skew import SLICE_ROWS_SETTING
+from eventweir.queries.sql import _join_urls
 from eventweir.session import with_settings
+from eventweir.sinks.tables import read_table
+from eventweir.sources.feeds import PAGE_VIEWS
+from eventweir.streaming.operators import QueryChanges
 from tests.helpers import assert_rows, physical_plan, tuples
 
 TASK_ROWS = 100
@@ -39,3 +47,34 @@ def test_visitors_are_counted_in_tasks_of_bounded_size(spark, size, slide, rows,
     assert int(tasks) >= rows / TASK_ROWS
     assert "Expand" not in before_shuffle and "Aggregate" not in before_shuffle
     assert_rows(result, [(at, at + size, len(users), len(set(users) - {None})) for at, users in windows.items()])
+
+
+def test_the_results_of_a_key_are_not_gathered_in_one_task(spark):
+    rows = spark.range(1_000).selectExpr(
+        "id AS seq", "string(NULL) AS key", "if(id < 200, NULL, id) AS value", "timestamp_millis(id DIV 100) AS ts"
+    )
+    operator = QueryChanges(GroupedQuery("SELECT key, max(value) FROM loads GROUP BY key", "loads", "key", "value"))
+    changes = operator.evaluate(rows)
+    retractions = [(None, load, "-U", 100 * load - 1 if load > 2 else None) for load in range(2, 10)]
+    updates = [(None, load, "+U", 100 * load + 99) for load in range(2, 10)]
+    assert_rows(changes, [(None, 0, "+I", None), *retractions, *updates])
+    assert_rows(operator.summarize(rows, changes), [(None, 9, 999)])
+    assert len(set(tuples(changes.select(F.spark_partition_id())))) > 4
+
+
+def test_a_hot_key_reaches_a_live_aggregate_in_slices(spark, landing, output, run):
+    def join_few(urls):
+        if len(urls) > 300:
+            raise MemoryError(f"{len(urls)} values in one call")
+        return _join_urls(urls)
+
+    urls, feed = [(None, "", f"/{number}")[number % 3] for number in range(1_800)], landing(PAGE_VIEWS)
+    feed.land(*((None, url, None, number // 900) for number, url in enumerate(urls)))
+    feed.close()
+    define_aggregate(spark, "few", "string", join_few)
+    query = "SELECT user_id, few(position, url) FROM clicks GROUP BY user_id"
+    with with_settings(spark, {SLICE_ROWS_SETTING: "10"}):
+        run_changelog_sql(spark, feed.path, query, "user_id", "url", output, run, load=1, may_begin="url != ''")
+    first, whole = (", ".join(url or "" for url in urls[2:end]) for end in (900, 1_800))
+    changes = [(None, 0, "+I", first), (None, 1, "-U", first), (None, 1, "+U", whole)]
+    assert_rows(read_table(spark, output).drop("revision"), changes)
