@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventweir.functions.time import Duration, millis, time_window
+from eventweir.plans.skew import estimate_rows, tasks_for
 
 _RESULTS_PER_BATCH = 10_000
 
@@ -74,18 +76,20 @@ def window_apply(
 ) -> DataFrame:
     """Per key and window, the fields of all measures. They see rows as named tuples of ``columns``.
 
-    Equal rows are counted before they are shuffled, and groups stream through each task one after another. Without
-    ``divisible`` a group goes to one task, and with a ``WindowMeasure`` its distinct rows must fit in memory there.
+    The number of tasks follows the size of ``df``. Each counts its equal rows, and its groups then stream through
+    Python one after another. Without ``divisible`` a group goes to one task, and with a ``WindowMeasure`` its distinct
+    rows must fit in memory there.
     """
     group = [*keys, "_start"]
     rows = df.select(*keys, time_window(size, slide), F.struct(*columns).alias("_row"))
-    rows = rows.groupBy(*keys, F.unix_millis("window.start").alias("_start"), "_row").agg(F.count("*").alias("_copies"))
+    rows = rows.select(*keys, F.unix_millis("window.start").alias("_start"), "_row")
+    tasks = tasks_for(df.sparkSession, estimate_rows(df) * math.ceil(millis(size) / millis(slide or size)))
     if divisible:
         part = F.pmod(F.hash(f"_row.{divisible.by}"), F.lit(divisible.parts))
-        parts = _measure(rows.withColumn("_part", part), measures, millis(size))
+        parts = _measure(rows.withColumn("_part", part), measures, millis(size), tasks).repartition(tasks, *group)
         result = parts.groupBy(*group).agg(*(merge(name).alias(name) for name, merge in divisible.merge.items()))
     else:
-        result = _measure(rows, measures, millis(size))
+        result = _measure(rows, measures, millis(size), tasks)
     return result.select(
         *keys,
         F.timestamp_millis("_start").alias("window_start"),
@@ -94,9 +98,9 @@ def window_apply(
     )
 
 
-def _measure(rows: DataFrame, measures: Sequence[RowMeasure | WindowMeasure], size: int) -> DataFrame:
-    """Apply the measures to the struct ``_row`` with its ``_copies``, grouped by all other columns."""
-    group = rows.drop("_row", "_copies").columns
+def _measure(rows: DataFrame, measures: Sequence[RowMeasure | WindowMeasure], size: int, tasks: int) -> DataFrame:
+    """Apply the measures to the struct ``_row``, grouped by all other columns."""
+    group = rows.drop("_row").columns
     start = group.index("_start")
     fields = rows.schema["_row"].dataType.names
     schema = StructType([*rows.select(*group).schema, *_output_schema(measures)])
@@ -119,7 +123,9 @@ def _measure(rows: DataFrame, measures: Sequence[RowMeasure | WindowMeasure], si
         while chunk := list(itertools.islice(results, _RESULTS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    return rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(run, schema)
+    # Counting before the shuffle would hold nearly every row of an input file in memory, once for each of its windows.
+    counted = rows.repartition(tasks, *group).groupBy(*group, "_row").agg(F.count("*").alias("_copies"))
+    return counted.sortWithinPartitions(*group).mapInArrow(run, schema)
 
 
 def _evaluate(measures: Sequence[RowMeasure | WindowMeasure], rows: WindowRows) -> tuple:

@@ -1,12 +1,14 @@
 """More rows make more tasks and not larger ones, with the same results."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from eventweir.jobs.sql import run_changelog_sql
+from eventweir.operators.measures import Divisible, RowMeasure, WindowMeasure, window_apply
 from eventweir.operators.sql import GroupedQuery, define_aggregate
 from eventweir.operators.windows import views_per_visitor
 from eventweir.plans.skew import SLICE_ROWS_SETTING
@@ -78,3 +80,18 @@ def test_a_hot_key_reaches_a_live_aggregate_in_slices(spark, landing, output, ru
     first, whole = (", ".join(url or "" for url in urls[2:end]) for end in (900, 1_800))
     changes = [(None, 0, "+I", first), (None, 1, "-U", first), (None, 1, "+U", whole)]
     assert_rows(read_table(spark, output).drop("revision"), changes)
+
+
+@pytest.mark.parametrize("rows", [500, 2_000])
+def test_measures_run_in_tasks_of_bounded_size(spark, rows):
+    df = spark.range(rows, numPartitions=2).selectExpr("id DIV 2 AS url", "id AS user_id", "timestamp_millis(7) AS ts")
+    count = RowMeasure("cnt long", lambda: 0, lambda so_far, row: so_far + 1)
+    task = WindowMeasure("task int", lambda _: (TaskContext.get().partitionId(),))
+    measured = tuples(window_apply(df, ["url"], ["user_id"], [count, task], 10, 5).select("task", "cnt"))
+    assert max(Counter(task for task, cnt in measured for _ in range(cnt)).values()) < 2 * TASK_ROWS
+
+    divided = window_apply(df, ["url"], ["user_id"], [count], 10, 5, Divisible("user_id", {"cnt": F.sum}))
+    _, merging, _, measuring, before_shuffle = re.split(r"hashpartitioning\(.*, (\d+)\)", physical_plan(divided))
+    assert min(int(merging), int(measuring)) >= 2 * rows / TASK_ROWS
+    assert "Aggregate" not in before_shuffle
+    assert_rows(divided, [(url, start, start + 10, 2) for url in range(rows // 2) for start in (0, 5)])
